@@ -1,0 +1,28 @@
+"""Small Python tables as Spark literals."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def translate(key: Column | str, mapping: Mapping[str, Any], default: Any) -> Column:
+    """The entry of `mapping` for a text column, or `default` where it has none."""
+    if not mapping:
+        return F.lit(default)
+    table = F.create_map(*[F.lit(item) for entry in mapping.items() for item in entry])
+    return F.coalesce(F.try_element_at(table, key), F.lit(default))
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType
+) -> DataFrame:
+    """A few rows, such as a model's parameters. Going through Arrow avoids a Python stage."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,0 +1,59 @@
+"""Finding keys that would swamp one task, and joining in spite of them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_FRACTION = 0.01
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def tasks_needed(rows: DataFrame, key: str) -> Column:
+    """Over how many tasks the rows of each `key` should be spread: 1 unless the key is hot.
+
+    A key is hot if it would fill more than half an average shuffle partition, so there are fewer
+    hot keys than twice the partitions. They are found in a sample, which can only affect how even
+    the work is, never its result.
+    """
+    slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("hash"))
+    counts = sample.rollup("hash").agg(F.count("*").alias("rows"))
+    # The grand total, whose hash is null, sorts first.
+    largest = counts.orderBy(F.desc("rows"), "hash").limit(slots + 1).collect()
+    needs = {row.hash: math.ceil(slots * row.rows / largest[0].rows) for row in largest[1:]}
+    entries = ", ".join(f"{code}L, {tasks}" for code, tasks in needs.items() if tasks > 1)
+    if not entries:
+        return F.lit(1)
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key)), F.lit(1))
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Inner or left join of `facts` to a `dimension` that has one row per `key`.
+
+    A dimension of checked small size is broadcast. Beyond that both sides are shuffled, with the
+    facts of each hot key salted over several tasks and its dimension row copied to each of them.
+    The salt is a hash of `spread_by`, columns that tell facts apart: by default the first.
+    """
+    columns = [*facts.columns, *(name for name in dimension.columns if name != key)]
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how).select(columns)
+    tasks = tasks_needed(facts, key)
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*(spread_by or columns[:1])), tasks))
+    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return salted.join(copied, [key, "salt"], how).select(columns)

@@ -1,0 +1,35 @@
+"""Reading an order warehouse with TPC-H column names as if it were the fact table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.operators import rfm
+from tillscope.sources.schemas import HUNDREDTHS
+
+
+def _is_finite(column: str) -> Column:
+    # Spark orders NaN above infinity, so this one comparison rules out both.
+    return F.abs(column) < float("inf")
+
+
+def customer_totals(lineitem: DataFrame, orders: DataFrame, customer: DataFrame) -> DataFrame:
+    """Purchase totals of the warehouse's customers, as `rfm.customer_totals` gives them.
+
+    A line flagged `R` is a return; discount and tax are ignored. Lines are summed per order before
+    the join, so an order of any size reaches it as one row.
+    """
+    sign = F.when(F.col("l_returnflag") == "R", -1).otherwise(1)
+    lines = lineitem.where(_is_finite("l_quantity") & _is_finite("l_extendedprice")).select(
+        F.col("l_orderkey").alias("o_orderkey"),
+        (F.col("l_quantity") * sign).alias("quantity"),
+        (F.col("l_extendedprice") * sign).cast(HUNDREDTHS).alias("revenue"),
+    )
+    per_order = lines.where(F.col("quantity") != 0).groupBy("o_orderkey").agg(*rfm.line_totals())
+    day = F.col("o_orderdate").cast("date")
+    dated = per_order.join(orders, "o_orderkey").withColumns(
+        {"customer_id": F.col("o_custkey"), "last_purchase_date": day, "first_purchase_date": day}
+    )
+    known = customer.select(F.col("c_custkey").alias("customer_id"))
+    return rfm.combine_totals(dated).join(known, "customer_id", "left_semi")
