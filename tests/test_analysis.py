@@ -1,0 +1,149 @@
+"""The staged analysis and the command line, on the files they write."""
+
+from __future__ import annotations
+
+import csv
+import json
+from pathlib import Path
+from unittest import mock
+
+import pytest
+
+from tests.awkward import write_table
+from tests.rows import AS_OF, line, message
+from tillscope import cli
+from tillscope.plans import analysis
+from tillscope.plans.outputs import BUSINESS_REPORTS, REPORTS
+from tillscope.sources import schemas
+from tillscope.sources.dataset import Dataset
+
+
+def report(folder: Path) -> list[dict]:
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def everything(folder: Path) -> dict:
+    (document,) = (folder / "analytics.json").glob("*.json")
+    reports = {name: report(folder / f"{name}.csv") for name in REPORTS}
+    return reports | {"analytics": json.loads(document.read_text(encoding="utf-8"))}
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("inputs"))
+    Dataset(spark, awkward_dir).export_csv(folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def finished(spark, inputs, tmp_path_factory) -> dict:
+    folder = tmp_path_factory.mktemp("outputs")
+    analysis.run(spark, inputs, str(folder), AS_OF)
+    return everything(folder)
+
+
+def test_reports_have_their_columns_and_order(finished):
+    for name, declared in REPORTS.items():
+        assert list(finished[name][0]) == declared.schema.names
+        if declared.revenue and name != "monthly_trend":
+            key = declared.schema.names[0]
+            ranks = [(-float(row[declared.revenue]), row[key]) for row in finished[name]]
+            assert ranks == sorted(ranks), name
+    months = [row["month"] for row in finished["monthly_trend"]]
+    assert months == sorted(months)
+
+
+def test_the_bundle_is_one_document_that_agrees_with_the_reports(finished):
+    bundle = finished["analytics"]
+    sections = ["kpis", "segments", "rfm_scatter", "monthly_trend", "category", "country", "clusters"]
+    assert list(bundle) == sections
+    assert bundle["kpis"]["total_customers"] == len(finished["rfm_scored"])
+    assert sum(cluster["count"] for cluster in bundle["clusters"]) == len(finished["rfm_scored"])
+    assert [(entry["country"], entry["revenue"]) for entry in bundle["country"]] == [
+        (row["country"], float(row["revenue"])) for row in finished["country_summary"]
+    ]
+
+
+def test_a_failed_run_names_its_stage_and_resumes_there(spark, inputs, finished, tmp_path):
+    def first_stage_files():
+        folders = [tmp_path / "store", *(tmp_path / f"{name}.csv" for name in BUSINESS_REPORTS)]
+        return {path: path.stat().st_mtime_ns for folder in folders for path in folder.rglob("*")}
+
+    outage = mock.patch.object(analysis, "segment_summary", side_effect=OSError("made-up outage"))
+    with outage, pytest.raises(analysis.StageFailed, match="score_and_segment") as failure:
+        analysis.run(spark, inputs, str(tmp_path), AS_OF)
+    written = {path.stem for path in tmp_path.iterdir()}
+    assert written == {"store", *BUSINESS_REPORTS, "rfm_scored"}
+    before = first_stage_files()
+
+    analysis.run(spark, "no inputs needed", str(tmp_path), AS_OF, start_at=failure.value.stage)
+    assert first_stage_files() == before
+    assert everything(tmp_path) == finished
+
+
+def write_inputs(folder: Path, quantity: str = "2", second_id: str = "T2") -> str:
+    """Made-up inputs: five customers with a line each, and columns in an order of their own."""
+    folder.mkdir(exist_ok=True)
+    ids = ["T1", second_id, "T3", "T4", "T5"]
+    (folder / "transactions.csv").write_text(
+        "revenue,quantity,transaction_id,customer_id,product_id,transaction_date,unit_price,"
+        "country,channel\n"
+        + "".join(f"{n}0,{quantity},{key},C{n},P1,2024-0{n}-01,5,UK,\n" for n, key in enumerate(ids, 1))
+    )
+    (folder / "customers.csv").write_text(
+        ",".join(schemas.CUSTOMERS.names) + "".join(f"\nC{n},UK,,65+,F,1" for n in range(1, 6))
+    )
+    (folder / "products.csv").write_text(",".join(schemas.PRODUCTS.names) + "\nP1,Mug,Kitchen,4.5\n")
+    return str(folder)
+
+
+@pytest.mark.parametrize("fault", [{"quantity": ""}, {"quantity": "two"}, {"second_id": "T1"}])
+def test_faulty_inputs_stop_the_run_before_anything_is_published(spark, tmp_path, caplog, fault):
+    inputs, output = write_inputs(tmp_path / "in", **fault), tmp_path / "out"
+    assert cli.main(["run", "--input", inputs, "--output", str(output)]) == 1
+    assert "stage load_and_report failed: transactions has" in caplog.text
+    assert not list(output.glob("*.csv")) and not list(output.glob("store/_versions/*"))
+
+
+def test_a_rerun_with_own_rules_replaces_the_earlier_outputs(spark, tmp_path):
+    rules = {"rules": [{"segment": "Top", "monetary": [5, 5]}], "recommendations": {"Top": "Call"}}
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    run = ["run", "--input", write_inputs(tmp_path / "in"), "--output", str(tmp_path / "out")]
+    assert cli.main([*run, "--as-of", "2030-01-01", "--stop-after", "load_and_report"]) == 0
+    assert cli.main([*run, "--as-of", "2024-05-02", "--rules", str(tmp_path / "rules.json")]) == 0
+
+    outputs = everything(tmp_path / "out")
+    assert [row["recency_days"] for row in outputs["rfm_raw"]] == ["1", "31", "62", "91", "122"]
+    assert [(row["segment"], row["recommendation"]) for row in outputs["segments_summary"]] == [
+        ("Need Attention", "Targeted discount; limited-time offer"),
+        ("Top", "Call"),
+    ]
+
+
+def test_load_stream_and_query_a_store_from_the_command_line(spark, tmp_path, capsys):
+    store = ["--store", str(tmp_path / "store")]
+    load = ["load", "--input", write_inputs(tmp_path / "in", second_id="T1"), *store]
+    assert cli.main(load) == 1
+    assert cli.main([*load, "--quarantine"]) == 0
+
+    correction = [message(1, 0, line("T5", "C5", "2024-05-01", revenue=7))]
+    write_table(tmp_path / "inbox", "first", correction, schemas.TRANSACTION_FEED)
+    assert cli.main(["stream", "upsert", "--inbox", str(tmp_path / "inbox"), *store]) == 0
+
+    statement = "SELECT sum(revenue) AS total FROM transactions WHERE transaction_date >= ?"
+    assert cli.main(["sql", statement, "2024-04-01", *store, "--csv", str(tmp_path / "sum")]) == 0
+    assert report(tmp_path / "sum") == [{"total": "47.00"}]
+
+    assert cli.main(["superseded", *store]) == 0
+    assert capsys.readouterr().out.strip().endswith("part=2024-05")
+
+
+def test_analyses_can_be_listed_and_run_by_name(spark, small_dir, capsys):
+    assert cli.main(["list"]) == 0
+    assert cli.main(["analyse", "data_quality", "--data", small_dir]) == 0
+    printed = capsys.readouterr().out
+    assert "segment_summary" in printed and "null_customer_id" in printed

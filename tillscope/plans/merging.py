@@ -76,12 +76,6 @@ def save_totals(store: Store, lines: DataFrame) -> None:
     store.commit(CUSTOMER_TOTALS.replace(rfm.customer_totals(lines.dropna(subset="customer_id"))))
 
 
-def _saved_totals(store: Store) -> DataFrame:
-    if not store.layout(CUSTOMER_TOTALS):
-        raise FileNotFoundError(f"no customer totals have been saved in {store.root}")
-    return store.read(CUSTOMER_TOTALS)
-
-
 def _publish_metrics(
     store: Store, totals: DataFrame, register: DataFrame, as_of: date, *others: Change
 ) -> None:
@@ -102,8 +96,10 @@ def refresh_metrics(
 
     `lines` and `customers` are those tables before the feeds, as `save_totals` saw them.
     """
+    if not store.changed_in(CUSTOMER_TOTALS):
+        raise FileNotFoundError(f"no customer totals have been saved in {store.root}")
     winners = materialize(one_per_key(transaction_feed, "transaction_id"))
-    totals = totals_after(_saved_totals(store), lines, winners)
+    totals = totals_after(store.read(CUSTOMER_TOTALS), lines, winners)
     _publish_metrics(store, totals, register_after(customers, customer_feed), as_of)
 
 
@@ -113,10 +109,13 @@ def apply_feeds(
     """Merge both feeds into the store's own tables and update the saved totals and metrics.
 
     Lines, totals and metrics change in one commit, so a rerun after a failure finds them in step.
+    If another job has changed the lines since, the totals are first rebuilt in full.
     """
-    saved = _saved_totals(store)
+    lines = tables.read_transactions(store)
+    if store.changed_in(CUSTOMER_TOTALS) < store.changed_in(tables.TRANSACTIONS):
+        save_totals(store, lines)
     upsert_customers(store, customer_feed)
     winners = winning_messages(store, tables.TRANSACTIONS, transaction_feed)
-    totals = totals_after(saved, tables.read_transactions(store), winners)
+    totals = totals_after(store.read(CUSTOMER_TOTALS), lines, winners)
     merged = upsert(store, tables.TRANSACTIONS, winners)
     _publish_metrics(store, totals, tables.read_customers(store), as_of, merged)

@@ -53,7 +53,8 @@ class Folder:
         """Rename an entry inside this folder, never onto an existing one."""
         self._system.mkdirs(self._at(target).getParent())
         if self.has(target) or not self._system.rename(self._at(source), self._at(target)):
-            raise FileExistsError(f"{self.path}/{target} exists or cannot be written")
+            failure = FileExistsError if self.has(target) else OSError
+            raise failure(f"cannot move {source} to {target} in {self.path}")
 
 
 class TemporaryFolder(Folder):

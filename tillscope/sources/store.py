@@ -7,8 +7,9 @@ table. Until that file exists readers see the old tables, so a failed job can si
     <root>/<table>/<write id>/part=<partition>/*.parquet
     <root>/_versions/<number>.json
 
-A store has one writer at a time. Nothing is ever deleted; `Store.superseded` lists what a
-retention policy may remove.
+Each table must have one writer at a time. Jobs on different tables may share a store if its file
+system never renames onto an existing file, as HDFS guarantees. Nothing is ever deleted;
+`Store.superseded` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
@@ -76,7 +77,9 @@ class Store:
 
     def _current(self) -> tuple[int, dict[str, Any]]:
         version = self._versions.version()
-        return version, self._versions.load(version) if version else {"tables": {}, "batches": {}}
+        if not version:
+            return 0, {"tables": {}, "changed_in": {}, "batches": {}}
+        return version, self._versions.load(version)
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -95,6 +98,10 @@ class Store:
         wanted = [name for name in layout if partitions is None or name in partitions]
         return self._scan(table, [folder for name in wanted for folder in layout[name]])
 
+    def changed_in(self, table: Table) -> int:
+        """The number of the last commit that changed the table, 0 if none did."""
+        return self._current()[1]["changed_in"].get(table.name, 0)
+
     def last_batch(self, job: str) -> int:
         """The last micro-batch that a streaming job committed here, -1 if none."""
         return self._current()[1]["batches"].get(job, -1)
@@ -123,6 +130,7 @@ class Store:
         """Make staged changes visible in one step, with the (job, micro-batch) they came from."""
         version, state = self._current()
         for change in staged:
+            state["changed_in"][change.table.name] = version + 1
             layout = state["tables"].setdefault(change.table.name, {})
             for partition in list(layout) if change.drops is None else change.drops:
                 layout.pop(partition, None)
@@ -130,7 +138,11 @@ class Store:
                 layout.setdefault(partition, []).append(folder)
         if batch:
             state["batches"].update([batch])
-        self._versions.save(state, after=version)
+        try:
+            self._versions.save(state, after=version)
+        except FileExistsError:
+            # Another table's writer took this version number; build on its commit.
+            self.publish(staged, batch)
 
     def commit(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
         """Apply all the changes or none."""
