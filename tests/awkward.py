@@ -22,7 +22,8 @@ from tillscope.sources.dataset import EXTRACT_FILES
 # Deliberately corrupted text and numbers, made up for these tests.
 ODD_TEXT = [None, "", " ", " padded ", 'say "hi", \\ ok', "two\r\nlines\n", "#x", "é", "é", "🛒"]
 ODD_NUMBERS = [None, "", " 3 ", "+02", "4.505", "-4.505", "4.", ".5", "1e3", "3\n", "٣", "1" * 16]
-ODD_DATES = [None, "", "2024-11-31", "2024-12", "0000-12-01", "0001-01-01", " 2024-12-01", "2024-10-31"]
+UNREADABLE_DATES = [None, "", "2024-11-31", "2024-12", "0000-12-01", " 2024-12-01"]
+ODD_DATES = [*UNREADABLE_DATES, "0001-01-01", "2024-10-31"]
 
 COUNTRIES = ["Norland"] * 8 + ["Sudmark"] * 4 + [None, None, "", "", 'say "hi", \\ ok', "é"]
 CUSTOMER_IDS = [f"C{number:03d}" for number in range(100)]
@@ -58,8 +59,8 @@ def _line(draw: random.Random, key: str, first_day: date, days: int) -> tuple:
 def _lines(draw: random.Random) -> list[tuple]:
     lines = [_line(draw, f"T{number:04d}", date(2022, 9, 1), 900) for number in range(800)]
     lines += [
-        line(f"H{number:04d}", "HOT", "2024-12-24" if number % 4 else "2023-05-05", revenue=number / 8)
-        for number in range(430)
+        line(f"H{n:04d}", "HOT", "2024-12-24" if n % 4 else "2023-05-05", revenue=n / 8)
+        for n in range(430)
     ]
     lines += [line(f"W{key}", key, "2023-08-08", revenue="20.05") for key in TWIN_IDS]
     return lines + [
@@ -85,10 +86,8 @@ def _extract(draw: random.Random, rows: list[tuple], schema) -> list[tuple]:
 def _feeds(draw: random.Random, lines: list[tuple]) -> tuple[list, list]:
     keys = [row[0] for row in lines[::12]] + [f"F{number:03d}" for number in range(120)]
     periods = [(date(2025, 1, 1), 31)] * 3 + [(date(2024, 10, 1), 92)]
-    transactions = [
-        message(number, draw.randrange(12) * 5003, _line(draw, draw.choice(keys), *draw.choice(periods)))
-        for number in range(300)
-    ]
+    versions = [_line(draw, draw.choice(keys), *draw.choice(periods)) for _ in range(300)]
+    transactions = [message(n, draw.randrange(12) * 5003, row) for n, row in enumerate(versions)]
     people = []
     for number in range(90):
         key = draw.choice([*CUSTOMER_IDS[:30], "NEWCOMER", "STRANGER"])
@@ -122,13 +121,17 @@ def _write_warehouse(draw: random.Random, folder: Path) -> None:
         "lineitem": {
             "l_orderkey": [draw.choice([1, draw.randrange(130)]) for _ in range(600)],
             "l_quantity": [draw.choice(odd + [3.0] * 12) for _ in range(600)],
-            "l_extendedprice": [draw.choice(odd + [draw.randrange(9999) / 100] * 20) for _ in range(600)],
+            "l_extendedprice": [
+                draw.choice(odd + [draw.randrange(9999) / 100] * 20) for _ in range(600)
+            ],
             "l_returnflag": [draw.choice(["A", "N", "R", "r", None]) for _ in range(600)],
         },
         "orders": {
             "o_orderkey": list(range(120)),
             "o_custkey": [draw.choice([None, *range(45)]) for _ in range(120)],
-            "o_orderdate": [datetime(2001, 1 + key % 7, 9, 23) if key % 9 else None for key in range(120)],
+            "o_orderdate": [
+                datetime(2001, 1 + key % 7, 9, 23) if key % 9 else None for key in range(120)
+            ],
         },
         "customer": {"c_custkey": list(range(40))},
     }
@@ -140,6 +143,7 @@ def write_dataset(folder: Path) -> None:
     """Write every source table into `folder`; the same rows every time."""
     draw = random.Random(11)
     registered = [*CUSTOMER_IDS, *TWIN_IDS, "HOT", "", "UNDATED", "RETURNER", "NEGATIVE", "IDLE"]
+    categories = ["Kitchen", "Garden", "garden", None, ""]
     retail = {
         "transactions": _lines(draw),
         "customers": [
@@ -153,8 +157,7 @@ def write_dataset(folder: Path) -> None:
             for key in registered
         ],
         "products": [
-            product(key, draw.choice(["Kitchen", "Garden", "garden", None, ""]), draw.choice(ODD_TEXT))
-            for key in PRODUCT_IDS
+            product(key, draw.choice(categories), draw.choice(ODD_TEXT)) for key in PRODUCT_IDS
         ],
     }
     for name, rows in retail.items():
@@ -163,8 +166,11 @@ def write_dataset(folder: Path) -> None:
         if name == "transactions":
             moved_in = [line(row[0], on="2024-11-15") for row in rows[:12]]
             added = [line(f"X{number}", on="2024-12-31") for number in range(12)]
-            rows = [row for row in rows if row[3] and row[3] >= date(2024, 10, 20)] + moved_in + added
-        write_table(folder, EXTRACT_FILES[name], _extract(draw, rows, schema), schemas.as_text(schema))
+            recent = [row for row in rows if row[3] and row[3] >= date(2024, 10, 20)]
+            rows = recent + moved_in + added
+        write_table(
+            folder, EXTRACT_FILES[name], _extract(draw, rows, schema), schemas.as_text(schema)
+        )
 
     transaction_feed, customer_feed = _feeds(draw, retail["transactions"])
     write_table(folder, "transaction_feed", transaction_feed, schemas.TRANSACTION_FEED)

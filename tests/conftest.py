@@ -37,7 +37,12 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # On tables this small, compiling dominates, so do less of it and reuse more.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

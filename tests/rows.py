@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table
 from tillscope.sources import schemas
 
 AS_OF = date(2025, 1, 1)

@@ -59,7 +59,9 @@ def test_reports_have_their_columns_and_order(finished):
 
 def test_the_bundle_is_one_document_that_agrees_with_the_reports(finished):
     bundle = finished["analytics"]
-    sections = ["kpis", "segments", "rfm_scatter", "monthly_trend", "category", "country", "clusters"]
+    sections = [
+        "kpis", "segments", "rfm_scatter", "monthly_trend", "category", "country", "clusters"
+    ]
     assert list(bundle) == sections
     assert bundle["kpis"]["total_customers"] == len(finished["rfm_scored"])
     assert sum(cluster["count"] for cluster in bundle["clusters"]) == len(finished["rfm_scored"])
@@ -88,16 +90,18 @@ def test_a_failed_run_names_its_stage_and_resumes_there(spark, inputs, finished,
 def write_inputs(folder: Path, quantity: str = "2", second_id: str = "T2") -> str:
     """Made-up inputs: five customers with a line each, and columns in an order of their own."""
     folder.mkdir(exist_ok=True)
-    ids = ["T1", second_id, "T3", "T4", "T5"]
-    (folder / "transactions.csv").write_text(
-        "revenue,quantity,transaction_id,customer_id,product_id,transaction_date,unit_price,"
-        "country,channel\n"
-        + "".join(f"{n}0,{quantity},{key},C{n},P1,2024-0{n}-01,5,UK,\n" for n, key in enumerate(ids, 1))
-    )
-    (folder / "customers.csv").write_text(
-        ",".join(schemas.CUSTOMERS.names) + "".join(f"\nC{n},UK,,65+,F,1" for n in range(1, 6))
-    )
-    (folder / "products.csv").write_text(",".join(schemas.PRODUCTS.names) + "\nP1,Mug,Kitchen,4.5\n")
+    ids = enumerate(["T1", second_id, "T3", "T4", "T5"], start=1)
+    files = {
+        "transactions": [
+            "revenue,quantity,transaction_id,customer_id,product_id,transaction_date,unit_price,"
+            "country,channel",
+            *(f"{n}0,{quantity},{key},C{n},P1,2024-0{n}-01,5,UK," for n, key in ids),
+        ],
+        "customers": [",".join(schemas.CUSTOMERS.names), *(f"C{n},UK,,65+,F,1" for n in "12345")],
+        "products": [",".join(schemas.PRODUCTS.names), "P1,Mug,Kitchen,4.5"],
+    }
+    for name, records in files.items():
+        (folder / f"{name}.csv").write_text("\n".join(records))
     return str(folder)
 
 

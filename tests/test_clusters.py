@@ -123,7 +123,9 @@ def test_a_stopped_refit_resumes_to_the_same_model(spark, frames, tmp_path, save
 
     assert iterate.call_args_list[0].args[1][0].iterations == 4
     assert np.array_equal(models.load_cluster_model(spark, folder).centroids, unbroken.centroids)
-    assert np.array_equal(models.load_cluster_model(spark, folder, 1).centroids, saved_model.centroids)
+    assert np.array_equal(
+        models.load_cluster_model(spark, folder, 1).centroids, saved_model.centroids
+    )
 
 
 def test_progress_on_other_customers_is_not_resumed(frames, tmp_path, saved_model):

@@ -39,7 +39,8 @@ def test_approximate_percentiles_are_real_values_of_nearly_the_right_rank(cluste
     for feature, percentile, customers, value in estimates:
         values, target = exact[feature].to_numpy(), len(exact) * percentile / 100
         assert customers == len(exact) and value in values
-        assert np.sum(values < value) <= target + slack and np.sum(values <= value) >= target - slack
+        assert np.sum(values < value) <= target + slack
+        assert np.sum(values <= value) >= target - slack
 
 
 def test_sketches_count_customers_once_per_period(spark, folder):
@@ -51,7 +52,9 @@ def test_sketches_count_customers_once_per_period(spark, folder):
               FROM retail_transactions WHERE d IS NOT NULL)
         GROUP BY period
     """).fetchall()
-    estimates = {row.period: row for row in reporting.approx_active_customers(spark, folder).collect()}
+    estimates = {
+        row.period: row for row in reporting.approx_active_customers(spark, folder).collect()
+    }
     assert len(estimates) == len(exact)
     for period, lines, customers in exact:
         assert estimates[period].transactions == lines

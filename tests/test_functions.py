@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from tests.rows import money, tuples
 from tillscope.functions import formatting, numbers
-from tillscope.functions.mappings import translate
+from tillscope.functions.formatting import translate
 from tillscope.functions.parsing import COLUMN_DIGITS, parse
 from tillscope.sources.schemas import DATE, HUNDREDTHS, INT, LONG, MONEY, TEXT
 
@@ -24,7 +24,9 @@ def test_ratios_round_halves_away_from_zero_and_survive_a_zero_divisor(frames):
 @given(st.lists(st.tuples(st.integers(-(10**8), 10**8), st.integers(1, 10**13)), min_size=20))
 def test_ratios_just_short_of_a_half_are_not_rounded_twice(frames, cases):
     # The closest that whole cents can come to a tie from below, at counts of a very large table.
-    pairs = [(Decimal(quotient * count + (count - 1) // 2) / 100, count) for quotient, count in cases]
+    pairs = [
+        (Decimal(quotient * count + (count - 1) // 2) / 100, count) for quotient, count in cases
+    ]
     ratios = frames.of(pairs, a=HUNDREDTHS, b=LONG).select(numbers.ratio("a", "b", 2))
     with localcontext() as exact:
         exact.prec = 60
@@ -68,7 +70,9 @@ def test_column_digits_read_all_that_fits_the_column_and_no_more(frames):
 def test_display_text(frames):
     amounts = [money(text) for text in ("1234.50", "-1234567.05", "2.50", "-0.40", "1200")]
     shown = frames.of([(value,) for value in [*amounts, None]], value=HUNDREDTHS).select(
-        formatting.dollars("value"), formatting.dollars("value", 2), formatting.with_unit("value", "%")
+        formatting.dollars("value"),
+        formatting.dollars("value", 2),
+        formatting.with_unit("value", "%"),
     )
     assert tuples(shown) == [
         ("$1,235", "$1,234.5", "1234.5%"),

@@ -42,7 +42,8 @@ def test_learned_clusters_are_settled_and_tighter_than_the_plain_ones(spark, req
 
 
 def test_five_different_points_among_many_copies_each_get_a_cluster(frames):
-    rows = [buyer(f"COPY{n}") for n in range(60)] + [buyer(f"C{n}", returns=n) for n in (1, 2, 3, 50)]
+    rows = [buyer(f"COPY{n}") for n in range(60)]
+    rows += [buyer(f"C{n}", returns=n) for n in (1, 2, 3, 50)]
     placed = [
         by_key(learn_clusters(buyers).assign(buyers), "cluster_id")
         for buyers in (frames.buyers(rows), frames.buyers(rows[::-1]).repartition(5))
@@ -64,7 +65,9 @@ def test_features_end_and_outcomes_begin_on_the_cut(frames):
         line("E1", "E", "2024-01-05"),
     ]
     customers = frames.customers([customer(key) for key in "ABCDE"])
-    examples = prediction.examples(frames.lines(lines), customers, date(2024, 1, 1), horizon_days=10)
+    examples = prediction.examples(
+        frames.lines(lines), customers, date(2024, 1, 1), horizon_days=10
+    )
     assert by_key(examples, "recency_days", "frequency", "repurchased", "actual_spend") == {
         "A": (1, 1, True, 7),
         "B": (1, 1, True, 0),
@@ -120,7 +123,8 @@ def test_lines_from_the_test_cut_on_change_no_prediction(
     for name, rows in retail.items():
         rows.write.parquet(str(tmp_path / f"retail_{name}.parquet"))
     whole, cut_off = (
-        sorted(analysis(spark, folder).drop(outcome).collect()) for folder in (awkward_dir, str(tmp_path))
+        sorted(analysis(spark, folder).drop(outcome).collect())
+        for folder in (awkward_dir, str(tmp_path))
     )
     assert whole and [tuple(row) for row in whole] == [pytest.approx(tuple(row)) for row in cut_off]
 
@@ -149,12 +153,10 @@ def test_suggestions_equal_scoring_the_whole_catalogue(cluster_like, frames):
         own_share = buyers[key] / category_buyers[category[key]]
         return taste * own_share + suggestions.PRIOR_WEIGHT * (buyers[key] / buyers.total())
 
-    expected = [
-        (who, place, key)
-        for who, mine in owned.items()
-        for place, key in enumerate(sorted(category.keys() - mine, key=lambda k: (-score(mine, k), k)), 1)
-        if place <= 5
-    ]
+    def best_five(mine):
+        return sorted(category.keys() - mine, key=lambda key: (-score(mine, key), key))[:5]
+
+    expected = [(who, *pick) for who in owned for pick in enumerate(best_five(owned[who]), 1)]
     pairs = [(who, key) for who, mine in owned.items() for key in mine]
     suggested = suggestions.suggest(
         frames.of(pairs, customer_id=TEXT, product_id=TEXT),
@@ -174,7 +176,8 @@ def test_suggestions_are_bought_more_often_than_best_sellers(spark, medium_dir):
             SELECT * FROM (SELECT DISTINCT customer_id FROM history)
             JOIN (SELECT product_id, count(*) AS buyers FROM history GROUP BY 1) ON true
             ANTI JOIN history USING (customer_id, product_id)
-            QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) <= 5
+            QUALIFY row_number()
+                OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) <= 5
         ) SEMI JOIN (FROM sales WHERE NOT earlier) USING (customer_id, product_id)
     """).fetchall()
     hits = learning.product_recommendations(spark, medium_dir).where("bought_later").count()

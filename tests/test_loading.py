@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import AS_OF, by_key, customer, erasure, line, message, money, product, tuples
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table
 from tillscope.operators import changes, rfm
 from tillscope.plans import adhoc, loading, merging
 from tillscope.sources import schemas, tables
@@ -41,8 +41,9 @@ def stored_keys(store):
 
 
 def extracts(frames, products):
+    vaguely_dated = ("NEW", "C1", "P1", "soon", "1", "10", "10", "Norland", "Web")
     return {
-        "transactions": frames.extract("transactions", [("NEW", *line("")[1:3], "soon", *line("")[4:])]),
+        "transactions": frames.extract("transactions", [vaguely_dated]),
         "customers": frames.extract("customers", []),
         "products": frames.extract("products", products),
     }
@@ -105,7 +106,9 @@ def test_restating_touches_only_its_months_and_can_be_repeated(frames, stocked):
         line("VAGUE", on=None),
     ]
     for _ in range(2):
-        loading.restate_months(stocked, frames.extract("transactions", rows), ["2024-11", "2024-12"])
+        loading.restate_months(
+            stocked, frames.extract("transactions", rows), ["2024-11", "2024-12"]
+        )
 
     after = stocked.layout(tables.TRANSACTIONS)
     assert sorted(after) == ["2024-10", "2024-11", "undated"]
@@ -137,7 +140,9 @@ def test_order_lines_become_signed_fact_rows_or_are_set_aside(spark, frames, sto
 
 def test_a_merge_rewrites_only_the_months_that_lose_a_line(frames, stocked):
     before = stocked.layout(tables.TRANSACTIONS)
-    feed = [message(1, 0, line("NOV", on="2025-01-05")), message(2, 0, line("LATE", on="2024-10-01"))]
+    feed = [
+        message(1, 0, line("NOV", on="2025-01-05")), message(2, 0, line("LATE", on="2024-10-01"))
+    ]
     merging.upsert_transactions(stocked, frames.feed(feed))
 
     after = stocked.layout(tables.TRANSACTIONS)
@@ -150,7 +155,9 @@ def test_an_older_or_repeated_feed_never_undoes_a_correction(frames, stocked):
     newer = [message(5, 9, line("DEC", revenue=3)), message(4, 9, line("DEC", revenue=2))]
     merging.upsert_transactions(stocked, frames.feed(newer))
     layout = stocked.layout(tables.TRANSACTIONS)
-    merging.upsert_transactions(stocked, frames.feed([message(6, 8, line("DEC", revenue=1)), *newer]))
+    merging.upsert_transactions(
+        stocked, frames.feed([message(6, 8, line("DEC", revenue=1)), *newer])
+    )
     assert by_key(stocked.read(tables.TRANSACTIONS), "revenue", "message_id")["DEC"] == (3, 5)
     assert stocked.layout(tables.TRANSACTIONS) == layout
 
@@ -197,12 +204,18 @@ def test_applying_feeds_keeps_metrics_equal_to_a_rebuild(frames, stocked):
     assert by_key(stocked.read(merging.CUSTOMER_METRICS), "monetary") == {"C1": 77}
 
 
-def test_customers_whom_the_feed_does_not_touch_keep_their_saved_totals(frames):
-    lines = frames.lines([line("T1", "C1"), line("T2", "C2")])
+def test_only_customers_who_lose_their_first_or_last_line_are_rebuilt(frames):
+    def history(revenue):
+        days = {"1": "2024-01-01", "2": "2024-02-01", "3": "2024-03-01"}
+        return frames.lines(
+            [line(who + n, who, on, 1, revenue) for who in "ABCD" for n, on in days.items()]
+        )
+
     # Saved totals that the lines cannot explain reveal who was rebuilt.
-    saved = rfm.customer_totals(frames.lines([line("X", "C1", revenue=1), line("Y", "C2", revenue=1)]))
-    updated = changes.totals_after(saved, lines, frames.lines([line("T3", "C1")]))
-    assert by_key(updated, "monetary") == {"C1": 20, "C2": 1}
+    saved = rfm.customer_totals(history(revenue=1000))
+    versions = [line("B4", "B", revenue=1), line("C2", "C", revenue=1), line("D3", "D", revenue=1)]
+    updated = changes.totals_after(saved, history(revenue=10), frames.lines(versions))
+    assert by_key(updated, "monetary") == {"A": 3000, "B": 3001, "C": 2991, "D": 21}
 
 
 def test_sql_parameters_are_only_ever_values(spark, stocked):

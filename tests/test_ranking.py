@@ -88,7 +88,9 @@ def test_only_dominant_keys_are_spread(spark):
 
 def test_a_salted_lookup_gives_the_plain_join_in_even_tasks(cluster_like):
     facts = skewed_facts(cluster_like)
-    dimension = cluster_like.range(900).select(F.col("id").alias("key"), F.hash("id").alias("label"))
+    dimension = cluster_like.range(900).select(
+        F.col("id").alias("key"), F.hash("id").alias("label")
+    )
     for how in ("inner", "left"):
         joined = skew.lookup(facts, dimension, "key", how)
         plain = facts.join(dimension, "key", how).select(joined.columns)

@@ -91,7 +91,9 @@ def test_a_customer_leaves_the_rolling_window_after_exactly_its_length(frames):
 
 def test_purchase_intervals_count_days_rather_than_lines(frames, customers):
     days = ["2024-12-01", "2024-12-01", "2024-12-03", "2024-12-08"]
-    lines = frames.lines([line(f"T{n}", "C1", on) for n, on in enumerate(days)] + [line("T9", "C2")])
+    lines = frames.lines(
+        [line(f"T{n}", "C1", on) for n, on in enumerate(days)] + [line("T9", "C2")]
+    )
     assert tuples(purchases.purchase_intervals(lines, customers, AS_OF)) == [
         ("C1", 3, 3.5, 5, 24, 24 / 3.5)
     ]

@@ -15,7 +15,9 @@ from tillscope.sources.schemas import INT
 
 
 def with_equal_measures(frames, values):
-    return frames.buyers([buyer(f"C{n:03d}", value, value, value) for n, value in enumerate(values)])
+    return frames.buyers(
+        [buyer(f"C{n:03d}", value, value, value) for n, value in enumerate(values)]
+    )
 
 
 @pytest.mark.parametrize(

@@ -60,6 +60,14 @@ def test_an_empty_export_replaces_a_full_one(spark, frames, tmp_path):
     assert read_csv(spark, str(tmp_path / "out"), NOTES).collect() == []
 
 
+def test_an_export_never_replaces_files_that_are_not_an_export(frames, tmp_path):
+    (tmp_path / "budget.csv").write_text("kept")
+    for path in (tmp_path, tmp_path / "budget.csv"):
+        with pytest.raises(FileExistsError, match="budget.csv"):
+            write_csv(notes(frames, (1, "new")), str(path))
+    assert (tmp_path / "budget.csv").read_text() == "kept"
+
+
 def test_a_commit_that_fails_midway_changes_no_table(spark, frames, store):
     store.commit(FIRST.replace(notes(frames, (1, "a"))), SECOND.replace(notes(frames, (2, "a"))))
     broken = spark.range(4).select(

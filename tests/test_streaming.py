@@ -128,7 +128,7 @@ def test_a_crash_around_the_commit_neither_loses_nor_recounts_lines(store, job,
 
 
 def test_live_metrics_remember_an_early_return_across_compaction(frames, store, monkeypatch):
-    monkeypatch.setattr(memory, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(memory, "FOLD_AFTER", 2)
     customers = frames.customers([customer("C1"), customer("C2")])
     deliveries = [
         [line("T1", "C1", "2024-12-01", quantity=-1), line("T2", "C2")],
@@ -145,7 +145,7 @@ def test_live_metrics_remember_an_early_return_across_compaction(frames, store,
 
 
 def test_compaction_merges_small_appends_without_forgetting_anyone(store, monkeypatch):
-    monkeypatch.setattr(memory, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("tillscope.sources.store.COMPACT_AFTER", 2)
     feeder = Feeder("monthly-trend", store)
     for number, who in enumerate(["A", "B", "C", "A"]):
         feeder.deliver(line(f"T{number}", who, on=None))
@@ -155,12 +155,8 @@ def test_compaction_merges_small_appends_without_forgetting_anyone(store, monkey
 
 def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(frames, store):
     draw = random.Random(8)
-    history = frames.lines(
-        [
-            line(f"T{n}", f"C{n % 20}", date(2024, draw.randint(1, 12), 9), revenue=draw.randrange(90))
-            for n in range(60)
-        ]
-    )
+    sales = [(date(2024, draw.randint(1, 12), 9), 1, draw.randrange(90)) for _ in range(60)]
+    history = frames.lines([line(f"T{n}", f"C{n % 20}", *sale) for n, sale in enumerate(sales)])
     customers = frames.customers([customer(f"C{n}") for n in range(22)])
     seed(store, transactions=history, customers=customers)
     stored = rfm.scorable(rfm.rfm_metrics(history, customers, AS_OF))
@@ -176,7 +172,9 @@ def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(fram
     feeder.deliver(*first)
     feeder.deliver(*second)
 
-    now = rfm.rfm_metrics(changes.lines_after(history, frames.feed(first + second)), customers, AS_OF)
+    now = rfm.rfm_metrics(
+        changes.lines_after(history, frames.feed(first + second)), customers, AS_OF
+    )
     members = cluster_tracking.MEMBERS.read(store).dropna(subset="cluster_id")
     assert by_key(members, *rfm.MEASURES) == by_key(now, *rfm.MEASURES)
 

@@ -1,11 +1,21 @@
-"""Figures as display text. A null figure gives null text."""
+"""Codes and figures as display text. A null figure gives null text."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def translate(key: Column | str, mapping: Mapping[str, str], default: str) -> Column:
+    """The entry of `mapping` for a text column, or `default` where it has none."""
+    if not mapping:
+        return F.lit(default)
+    table = F.create_map(*[F.lit(item) for entry in mapping.items() for item in entry])
+    return F.coalesce(F.try_element_at(table, key), F.lit(default))
+
+
 def _formatted(value: Column | str, pattern: str) -> Column:
     return F.call_function("format_number", value, F.lit(pattern))
 
@@ -16,7 +26,7 @@ def grouped(value: Column | str) -> Column:
 
 
 def dollars(value: Column | str, places: int = 0) -> Column:
-    """`$1,235` or `$-12`. Rounds first, because the formatter alone sends halves to even."""
+    """`$1,235` or `$-12`. Halves go away from zero, not to even as in the bare formatter."""
     return F.concat(F.lit("$"), grouped(F.round(value, places)))
 
 

@@ -16,6 +16,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def double_sql(value: float) -> str:
+    """A finite number as a SQL literal that reads back as exactly the same double."""
+    return f"{float(value)!r}D"
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0 rather than null over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

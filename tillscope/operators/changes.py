@@ -47,15 +47,25 @@ def register_after(customers: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def totals_after(totals: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Update `rfm.customer_totals` of `lines` for new line versions, one per transaction id.
+    """Update the `rfm.customer_totals` of `lines` for new line versions, one per transaction id.
 
-    Only customers who gain or lose a line are totalled again. They are rebuilt rather than
-    adjusted, because a first or last date cannot be taken back, and so a repeat changes nothing.
+    New versions are added to the totals and replaced ones subtracted. A first or last date cannot
+    be subtracted, so the few customers who lose a line on one of theirs are totalled afresh.
     """
-    replaced = lines.join(winners.select("transaction_id"), "transaction_id", "left_semi")
-    owners = replaced.select("customer_id").union(winners.select("customer_id"))
-    affected = materialize(owners.dropna().distinct())
-    needed = lines.select("transaction_id", "customer_id", "transaction_date", "quantity", "revenue")
-    history = overlay(lookup(needed, affected, "customer_id"), winners, "transaction_id")
-    rebuilt = rfm.customer_totals(history.dropna(subset="customer_id"))
-    return totals.join(affected, "customer_id", "left_anti").unionByName(rebuilt)
+    lines = lines.dropna(subset="customer_id")
+    ids = winners.select("transaction_id")
+    lost = materialize(rfm.customer_totals(lines.join(ids, "transaction_id", "left_semi")))
+    taken_back = lost.select("customer_id", *[(-F.col(name)).alias(name) for name in rfm.SUMMED])
+
+    on_an_extreme = lost.alias("lost").join(totals.alias("saved"), "customer_id").where(
+        "lost.first_purchase_date = saved.first_purchase_date"
+        " OR lost.last_purchase_date = saved.last_purchase_date"
+    )
+    unsettled = materialize(on_an_extreme.select("customer_id"))
+    remaining = lookup(lines, unsettled, "customer_id").join(ids, "transaction_id", "left_anti")
+
+    adjusted = totals.unionByName(taken_back, allowMissingColumns=True)
+    added = remaining.unionByName(winners.select(lines.columns).dropna(subset="customer_id"))
+    return rfm.combine_totals(
+        adjusted.join(unsettled, "customer_id", "left_anti").unionByName(rfm.customer_totals(added))
+    )

@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.centroids import Fit, Scaling
-from tillscope.functions.mappings import literal_table
-from tillscope.functions.numbers import share
+from tillscope.functions.frames import literal_table
+from tillscope.functions.numbers import double_sql, share
 from tillscope.operators import kmeans
 from tillscope.operators.features import coordinates, unit_scaling
 from tillscope.operators.ranking import largest_first, value_order, with_position
 from tillscope.operators.rfm import MEASURES
 from tillscope.session import concurrently
 from tillscope.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+from tillscope.sources.scratch import materialize
 
 ITERATIONS = 50
 
@@ -45,7 +46,7 @@ def _axes(scaling: Scaling) -> list[str]:
 
 
 def _squared_distance(axes: Sequence[str], centre: Sequence[float]) -> Column:
-    gaps = [f"({axis} - {float(value)!r}D)" for axis, value in zip(axes, centre, strict=True)]
+    gaps = [f"({axis} - {double_sql(value)})" for axis, value in zip(axes, centre, strict=True)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
@@ -219,7 +220,8 @@ def silhouettes(clustered: DataFrame, scaling: Scaling) -> DataFrame:
     variance, so two passes replace the comparison of all pairs.
     """
     axes = _axes(scaling)
-    points = clustered.select("cluster_id", "cluster_label", *coordinates(scaling, axes))
+    scaled = clustered.select("cluster_id", "cluster_label", *coordinates(scaling, axes))
+    points = materialize(scaled)
     shapes = points.groupBy("cluster_id").agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, axes)).alias("centre"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import month_label, month_start, sale_revenue
@@ -11,6 +14,16 @@ from tillscope.sources.schemas import HUNDREDTHS, LONG, TEXT, schema_of
 
 DIMENSIONS = ("month", "country", "category", "channel")
 
+# The fewest sort orders such that every subset of the dimensions leads one of them.
+_SORT_ORDERS = (
+    ("month", "country", "category", "channel"),
+    ("country", "category", "channel"),
+    ("category", "channel", "month"),
+    ("channel", "month", "country"),
+    ("month", "category"),
+    ("country", "channel"),
+)
+
 REVENUE_CUBE = schema_of(
     grouped_by=TEXT,
     **dict.fromkeys(DIMENSIONS, TEXT),
@@ -20,37 +33,53 @@ REVENUE_CUBE = schema_of(
 )
 
 
-def _subset_name(subset: int) -> str:
-    return ",".join(name for bit, name in enumerate(DIMENSIONS) if subset >> bit & 1) or "all"
+def _subsets() -> list[tuple[str, ...]]:
+    sizes = range(len(DIMENSIONS) + 1)
+    return [chosen for size in sizes for chosen in combinations(DIMENSIONS, size)]
+
+
+def _credit(subset: Collection[str]) -> str:
+    return "_".join(["credit", *sorted(subset)])
+
+
+def _opens_group(subset: Collection[str]) -> str:
+    differences = ["previous IS NULL", *(f"NOT previous.{name} <=> {name}" for name in subset)]
+    return f"customer_id IS NOT NULL AND ({' OR '.join(differences)}) AS {_credit(subset)}"
+
+
+def _with_credits(cells: DataFrame) -> DataFrame:
+    """For each subset, mark exactly one of a customer's cells in every group that they reach."""
+    for order in _SORT_ORDERS:
+        prefixes = (order[:size] for size in range(len(order) + 1))
+        marks = [_opens_group(lead) for lead in prefixes if _credit(lead) not in cells.columns]
+        previous = F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order))
+        cells = cells.withColumn("previous", previous).selectExpr("*", *marks).drop("previous")
+    return cells
 
 
 def revenue_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per subset of `DIMENSIONS` and mix of their values, with exact customer counts.
 
-    `cube` with a distinct count would shuffle sixteen copies of every customer's rows. Here a
-    customer's cells are brought together first, so the copies are made, deduplicated and summed
-    inside each task. Even a dominant customer has no more cells than the result has rows.
+    `cube` with a distinct count would shuffle sixteen copies of every customer's rows. Instead each
+    customer is credited to one of their cells per group, which makes the counts additive, and only
+    the small table of cell totals is copied. Lines are reduced to cells first, so even a dominant
+    customer brings no more rows to the windows than the result has.
     """
     described = lookup(lines, products.select("product_id", "category"), "product_id", "left")
-    cells = (
+    customer_cells = (
         described.withColumn("month", month_start())
         .groupBy("customer_id", *DIMENSIONS)
         .agg(F.count("*").alias("transactions"), F.sum(sale_revenue()).alias("revenue"))
-        .repartition("customer_id")
-    )
-    subsets = range(2 ** len(DIMENSIONS))
-    copies = cells.withColumn("subset", F.explode(F.lit(list(subsets)))).withColumns(
-        {
-            name: F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name))
-            for bit, name in enumerate(DIMENSIONS)
-        }
     )
     sums = [F.sum(name).alias(name) for name in ("transactions", "revenue")]
-    per_customer = copies.groupBy("customer_id", "subset", *DIMENSIONS).agg(*sums)
-    totals = per_customer.groupBy("subset", *DIMENSIONS).agg(
-        F.count("customer_id").alias("customers"), *sums
+    subset_of = {_credit(subset): ",".join(subset) or "all" for subset in _subsets()}
+    credited = [F.count_if(credit).alias(credit) for credit in subset_of]
+    cells = _with_credits(customer_cells).groupBy(*DIMENSIONS).agg(*sums, *credited)
+
+    per_subset = ", ".join(f"'{name}', {credit}" for credit, name in subset_of.items())
+    copies = cells.withColumn("month", month_label("month")).selectExpr(
+        "*", f"explode(map({per_subset})) AS (grouped_by, customers)"
     )
-    names = F.lit([_subset_name(subset) for subset in subsets])
-    return totals.withColumns(
-        {"grouped_by": F.get(names, "subset"), "month": month_label("month")}
-    ).select(REVENUE_CUBE.names)
+    kept = F.split("grouped_by", ",")
+    keys = [F.when(F.array_contains(kept, name), F.col(name)).alias(name) for name in DIMENSIONS]
+    return copies.groupBy("grouped_by", *keys).agg(F.sum("customers").alias("customers"), *sums)

@@ -31,7 +31,7 @@ def scored_customers(
     labels: Sequence[str] = VALUE_LABELS,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Widen `rfm.scorable` customers to `SCORED_CUSTOMERS`.
+    """Add scores, segment and cluster to `rfm.scorable` customers, giving `SCORED_CUSTOMERS`.
 
     Cut points and centroids are found side by side; applying both is one projection, with no join.
     """
@@ -42,4 +42,4 @@ def scored_customers(
             lambda: value_model(customers, labels, iterations),
         ],
     )
-    return model.assign(with_score_codes(segmented)).select(SCORED_CUSTOMERS.names)
+    return model.assign(with_score_codes(segmented)).drop("squared_distance")

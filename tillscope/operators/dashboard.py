@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tillscope.functions.formatting import dollars, grouped, with_unit
-from tillscope.functions.mappings import translate
+from tillscope.functions.formatting import dollars, grouped, translate, with_unit
 from tillscope.functions.numbers import mean, percent, ratio, total
 from tillscope.operators.ranking import value_order, with_position
 from tillscope.operators.segments import AT_RISK_SEGMENTS

@@ -66,6 +66,7 @@ def enriched_lines(lines: DataFrame, customers: DataFrame, products: DataFrame)
         "customer_id", F.col("country").alias("customer_country"), "age_group", "email_opt_in"
     )
     catalogue = products.select("product_id", "product_name", "category")
-    joined = lookup(lookup(lines, catalogue, "product_id"), register, "customer_id")
+    # The register may need a shuffle, which the long product names should not go through.
+    joined = lookup(lookup(lines, register, "customer_id"), catalogue, "product_id")
     classed = joined.withColumns({"line_class": line_class(), "sale_revenue": sale_revenue()})
     return classed.select(ENRICHED_LINES.names)

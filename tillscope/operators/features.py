@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.centroids import Scaling
 from tillscope.functions.numbers import mean
 from tillscope.operators.rfm import FEATURES, MEASURES
-from tillscope.sources.schemas import THOUSANDTHS
+from tillscope.sources.schemas import TEXT, THOUSANDTHS, schema_of
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 POINT_COLUMNS = ("r_norm", "f_norm", "m_norm")
@@ -20,6 +20,12 @@ STANDARD_COLUMNS = ("recency_z", "frequency_z", "monetary_z", "order_value_z", "
 # The advice printed beside every feature of the profile.
 PROFILE_ADVICE = {"use_in_ml": "Yes", "notes": "Normalise before model training"}
 
+FEATURE_PROFILE = schema_of(
+    feature=TEXT,
+    **dict.fromkeys(("mean", "std_dev", "min", "max"), THOUSANDTHS),
+    **dict.fromkeys(PROFILE_ADVICE, TEXT),
+)
+
 
 def _statistics(customers: DataFrame, features: Sequence[str], *functions: str) -> np.ndarray:
     """One row per SQL aggregate function and one column per feature; 0 without customers."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.functions.centroids import PER_UNIT, Fit, Scaling
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table
 from tillscope.operators import kmeans
 from tillscope.operators.clusters import CENTROIDS, ITERATIONS, VALUE_LABELS, centroid_rows
 from tillscope.operators.ranking import largest_first, value_order, with_position

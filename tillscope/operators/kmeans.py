@@ -29,14 +29,13 @@ def in_hundredths(features: Sequence[str]) -> list[Column]:
 def cluster_totals(
     members: DataFrame, features: Sequence[str], k: int, weight: Column | int = 1
 ) -> np.ndarray:
-    """`Fit.totals` for rows that already have a `cluster_id`, each counted `weight` times."""
-    measured = members.dropna(subset="cluster_id").select(
-        "cluster_id", F.lit(weight).alias("weight"), *in_hundredths(features)
-    )
+    """`Fit.totals` for the rows that already have a `cluster_id`, each counted `weight` times."""
+    measured = members.select("cluster_id", F.lit(weight).alias("weight"), *in_hundredths(features))
     sums = [F.sum(F.col("weight") * F.col(name)) for name in features]
     totals = np.zeros((k, 1 + len(features)))
     for cluster, *values in measured.groupBy("cluster_id").agg(F.sum("weight"), *sums).collect():
-        totals[cluster] = values
+        if cluster is not None:
+            totals[cluster] = values
     return totals
 
 

@@ -61,7 +61,9 @@ def examples(
     )
 
 
-def _fit(training: DataFrame, label: str, terms: Sequence[str], learner: Estimator) -> PipelineModel:
+def _fit(
+    training: DataFrame, label: str, terms: Sequence[str], learner: Estimator
+) -> PipelineModel:
     """The terms are part of the fitted model, so a saved one needs only the five features."""
     if training.isEmpty():
         raise ValueError("there are no buyers before the training cut")

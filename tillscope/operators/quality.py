@@ -15,10 +15,15 @@ from tillscope.functions.lines import (
 )
 from tillscope.functions.numbers import percent
 from tillscope.operators.skew import lookup
+from tillscope.sources.schemas import LONG, TENTHS, TEXT, schema_of
+
+COUNTS = ("total_rows", "null_customer_id", "null_dates", "bad_prices", "returns")
+FIGURES = schema_of(**dict.fromkeys(COUNTS, LONG), return_rate_pct=TENTHS)
+DATA_QUALITY = schema_of(schema_of(table_name=TEXT), FIGURES)
 
 
 def quality_counts() -> list[Column]:
-    """Aggregates that count all lines and each kind of doubtful line."""
+    """Aggregates for `COUNTS`: all lines, and each kind of doubtful line."""
     return [
         F.count("*").alias("total_rows"),
         F.count_if(is_blank("customer_id")).alias("null_customer_id"),
@@ -68,11 +73,11 @@ def revenue_reconciliation(
 
 def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Customer and product ids that match nothing, with the lines and revenue they carry."""
-    keys = lines.withColumnsRenamed({"customer_id": "customer", "product_id": "product"}).unpivot(
-        ["transaction_date", "quantity", "revenue"], ["customer", "product"], "key_type", "key_value"
-    )
+    measures = ["transaction_date", "quantity", "revenue"]
     used = (
-        keys.dropna(subset="key_value")
+        lines.withColumnsRenamed({"customer_id": "customer", "product_id": "product"})
+        .unpivot(measures, ["customer", "product"], "key_type", "key_value")
+        .dropna(subset="key_value")
         .groupBy("key_type", "key_value")
         .agg(
             F.count("*").alias("line_count"),

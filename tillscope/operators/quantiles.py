@@ -11,16 +11,19 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.ranking import with_preceding
+from tillscope.functions.numbers import double_sql
+from tillscope.operators.ranking import preceding_in_window
 
 # The first pass cuts every factor of e into this many bins, a few thousand for any amount.
 LOG_BINS = 64
 # Later passes cut each bin that still holds a quantile into this many.
 LINEAR_BINS = 4096
 
+_COARSE_BIN = f"floor(signum(value) * log1p(abs(value)) * {LOG_BINS})"
+
 
 class _Search(NamedTuple):
     """The value sought is the `rank`-th smallest of `measure` from `low` to `high`."""
@@ -54,11 +57,13 @@ def _histogram(values: DataFrame, bin_sql: str) -> list[Row]:
 
 
 def _finer_bins(searches: Sequence[_Search]) -> str:
-    cases = [
-        f"WHEN measure = '{name}' AND value BETWEEN {low!r}D AND {high!r}D THEN"
-        f" {index * (LINEAR_BINS + 1)} + width_bucket(value, {low!r}D, {high!r}D, {LINEAR_BINS})"
-        for index, (name, low, high, _) in enumerate(searches)
-    ]
+    cases = []
+    for index, search in enumerate(searches):
+        low, high = double_sql(search.low), double_sql(search.high)
+        cases.append(
+            f"WHEN value BETWEEN {low} AND {high} AND measure = '{search.measure}'"
+            f" THEN {index * (LINEAR_BINS + 1)} + width_bucket(value, {low}, {high}, {LINEAR_BINS})"
+        )
     return f"CASE {' '.join(cases)} END"
 
 
@@ -72,7 +77,7 @@ def exact_quantiles(
     counts leave the tasks.
     """
     values = _long_form(rows, measures)
-    bins = _histogram(values, f"floor(signum(value) * log1p(abs(value)) * {LOG_BINS})")
+    bins = _histogram(values, _COARSE_BIN)
     sizes = {name: sum(cell.rows for cell in bins if cell.measure == name) for name in measures}
     searches = [
         _Search(name, -math.inf, math.inf, math.ceil(fraction * size)).narrowed(bins)
@@ -91,21 +96,32 @@ def exact_quantiles_by(
 ) -> DataFrame:
     """Per non-null `group`, an array `<measure>_quantiles` for each measure.
 
-    Equal values are counted first and the counts are ranked in even slices, so it holds for any
-    number of groups of any size.
+    The same search, kept in tables so that it holds for any number of groups of any size. One
+    window runs over a group's bins and one over the distinct values of a chosen bin. For days,
+    counts and cents, both are few however many rows the group has.
     """
     series = [group, "measure"]
-    counts = _long_form(rows, measures, [group]).groupBy(*series, "value").count()
-    ranked = with_preceding(counts, series, ["value"], sums={"below": F.col("count")})
-    sizes = ranked.groupBy(series).agg(F.sum("count").alias("size"))
+    values = _long_form(rows, measures, [group]).groupBy(*series, "value").count()
+    binned = values.withColumn("bin", F.expr(_COARSE_BIN))
+    bins = binned.groupBy(*series, "bin").agg(F.sum("count").alias("in_bin"))
+    placed = preceding_in_window(bins, series, ["bin"], {"before_bin": F.col("in_bin")})
+    sized = placed.withColumn("size", F.sum("in_bin").over(Window.partitionBy(series)))
+
+    def short_of(count: str, fraction: Fraction) -> str:
+        return f"({count}) * {fraction.denominator} < size * {fraction.numerator}"
+
+    holds_a_quantile = " OR ".join(
+        f"{short_of('before_bin', at)} AND NOT {short_of('before_bin + in_bin', at)}"
+        for at in fractions
+    )
+    candidates = binned.join(sized.where(holds_a_quantile), [*series, "bin"])
+    ranked = preceding_in_window(candidates, [*series, "bin"], ["value"], {"below": F.col("count")})
 
     def quantiles_of(name: str) -> str:
-        last_short_of = [
-            f"max(value) FILTER (WHERE measure = '{name}'"
-            f" AND below * {fraction.denominator} < size * {fraction.numerator})"
-            for fraction in fractions
+        last_short = [
+            f"max(value) FILTER (WHERE measure = '{name}' AND {short_of('before_bin + below', at)})"
+            for at in fractions
         ]
-        return f"array({', '.join(last_short_of)}) AS {name}_quantiles"
+        return f"array({', '.join(last_short)}) AS {name}_quantiles"
 
-    per_group = ranked.join(sizes, series).groupBy(group)
-    return per_group.agg(*[F.expr(quantiles_of(name)) for name in measures])
+    return ranked.groupBy(group).agg(*[F.expr(quantiles_of(name)) for name in measures])

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.session import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
 
@@ -56,7 +57,9 @@ def with_preceding(
     """
     maxima = maxima or {}
     names = [*sums, *maxima]
-    sliced = rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+    ranges = rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+    # Left to itself the window would hash the slices, putting several in some tasks.
+    sliced = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "slice")
     # Range boundaries are sampled anew on every run, so the slices are pinned before reuse.
     local = materialize(preceding_in_window(sliced, ["slice", *by], order, sums, maxima))
 
@@ -85,5 +88,23 @@ def with_preceding(
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `pos`, the exact 0-based place of each row in the whole table or in its `by` group."""
-    return with_preceding(rows, by, order, sums={"pos": F.lit(1)})
+    """Add `pos`, the exact 0-based place of each row in the whole table or in its `by` group.
+
+    After one distributed sort each slice numbers its own rows, and the sizes of the slices before
+    it give the offset. `order` must be unique within a group.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    serials = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(serials))
+
+    spans = numbered.groupBy("slice", *by).agg(
+        F.count("*").alias("size"), F.min("serial").alias("start")
+    )
+    part = F.struct("slice", *by).alias("part")
+    shifts = preceding_in_window(spans, by, ["slice"], {"before": F.col("size")}).select(
+        part, (F.col("before") - F.col("start")).alias("shift")
+    )
+    # Without groups there is one shift per slice. With them, Spark goes by the measured size.
+    shifts = materialize(shifts) if by else F.broadcast(shifts)
+    shifted = numbered.select("*", part).join(shifts, "part")
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("pos"))

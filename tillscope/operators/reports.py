@@ -14,6 +14,30 @@ from tillscope.functions.lines import is_sale, month_label, month_start, sale_re
 from tillscope.functions.numbers import mean, percent, ratio
 from tillscope.operators.ranking import largest_first, top
 from tillscope.operators.skew import lookup
+from tillscope.sources.schemas import HUNDREDTHS, LONG, TENTHS, TEXT, schema_of
+
+CATEGORY_REVENUE = schema_of(
+    category=TEXT,
+    unique_customers=LONG,
+    total_transactions=LONG,
+    gross_revenue=HUNDREDTHS,
+    avg_unit_price=HUNDREDTHS,
+    revenue_share_pct=TENTHS,
+)
+MONTHLY_TREND = schema_of(
+    month=TEXT,
+    active_customers=LONG,
+    transactions=LONG,
+    net_revenue=HUNDREDTHS,
+    avg_transaction_value=HUNDREDTHS,
+)
+COUNTRY_SUMMARY = schema_of(
+    country=TEXT,
+    customers=LONG,
+    transactions=LONG,
+    revenue=HUNDREDTHS,
+    revenue_per_customer=HUNDREDTHS,
+)
 
 
 def _activity(customers: str, lines: str, revenue: str) -> list[Column]:

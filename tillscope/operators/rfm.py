@@ -20,6 +20,7 @@ from tillscope.operators.ranking import value_order, with_preceding
 from tillscope.sources.schemas import RFM_METRICS
 from tillscope.sources.scratch import materialize
 
+SUMMED = ("frequency", "returns", "monetary")
 MEASURES = ("recency_days", "frequency", "monetary")
 FEATURES = (*MEASURES, "avg_order_value", "return_rate_pct")
 
@@ -49,7 +50,7 @@ def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def combine_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold totals over separate sets of lines into one row per customer."""
     return totals.groupBy("customer_id", *by).agg(
-        *[F.sum(name).alias(name) for name in ("frequency", "returns", "monetary")],
+        *[F.sum(name).alias(name) for name in SUMMED],
         F.max("last_purchase_date").alias("last_purchase_date"),
         F.min("first_purchase_date").alias("first_purchase_date"),
     )

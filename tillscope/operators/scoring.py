@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.numbers import double_sql
 from tillscope.operators.quantiles import exact_quantiles, exact_quantiles_by
 from tillscope.operators.rfm import MEASURES
 from tillscope.operators.skew import lookup
@@ -23,7 +24,7 @@ LEVELS = 5
 BOUNDARIES = tuple(Fraction(step, LEVELS) for step in range(1, LEVELS))
 SCORES = ("r_score", "f_score", "m_score")
 
-CutPoints = Mapping[str, Sequence[float | Column]]
+CutPoints = Mapping[str, Sequence[float]]
 
 
 def exact_cut_points(customers: DataFrame) -> dict[str, list[float]]:
@@ -37,22 +38,22 @@ def approximate_cut_points(customers: DataFrame, error: float = 0.002) -> dict[s
     return dict(zip(MEASURES, found, strict=True))
 
 
-def _quintile(measure: str, cut_points: Sequence[float | Column]) -> Column:
-    value = F.col(measure).cast("double")
-    return sum(((value > cut).cast("int") for cut in cut_points), F.lit(1))
+def _scored(customers: DataFrame, cut_sql: Mapping[str, Sequence[str]]) -> DataFrame:
+    recency, frequency, monetary = (
+        F.expr(" + ".join(["1", *(f"int(double({name}) > {cut})" for cut in cut_sql[name])]))
+        for name in MEASURES
+    )
+    # Fewer days are better, so the recency score is its quintile reversed.
+    return customers.withColumns(
+        {"r_score": LEVELS + 1 - recency, "f_score": frequency, "m_score": monetary}
+    )
 
 
 def with_scores(customers: DataFrame, cut_points: CutPoints | None = None) -> DataFrame:
-    """Add the three `SCORES`, against these customers' own exact cut points unless given others.
-
-    Fewer days are better, so the recency score is its quintile turned round.
-    """
+    """Add the three `SCORES`, against these customers' own exact cut points unless given others."""
     if cut_points is None:
         cut_points = exact_cut_points(customers)
-    recency, frequency, monetary = (_quintile(name, cut_points[name]) for name in MEASURES)
-    return customers.withColumns(
-        {"r_score": LEVELS + 1 - recency, "f_score": frequency, "m_score": monetary}
-    )
+    return _scored(customers, {name: list(map(double_sql, cut_points[name])) for name in MEASURES})
 
 
 def with_scores_within(customers: DataFrame, group: str) -> DataFrame:
@@ -60,11 +61,9 @@ def with_scores_within(customers: DataFrame, group: str) -> DataFrame:
     # Wrapped in a struct, null joins like any other value.
     keyed = customers.withColumn("peers", F.struct(group))
     boundaries = materialize(exact_quantiles_by(keyed, "peers", MEASURES, BOUNDARIES))
-    cut_points = {
-        name: [F.col(f"{name}_quantiles")[index] for index in range(len(BOUNDARIES))]
-        for name in MEASURES
-    }
-    return with_scores(lookup(keyed, boundaries, "peers"), cut_points).drop(*boundaries.columns)
+    places = range(len(BOUNDARIES))
+    cut_sql = {name: [f"{name}_quantiles[{place}]" for place in places] for name in MEASURES}
+    return _scored(lookup(keyed, boundaries, "peers"), cut_sql).drop(*boundaries.columns)
 
 
 def with_score_codes(scored: DataFrame) -> DataFrame:

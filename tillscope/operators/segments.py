@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.mappings import translate
-from tillscope.functions.numbers import mean, percent
+from tillscope.functions.formatting import translate
+from tillscope.functions.frames import literal_table
+from tillscope.functions.numbers import mean, percent, total
 from tillscope.operators.ranking import largest_first
 from tillscope.operators.scoring import LEVELS, SCORES, with_scores
+from tillscope.sources.schemas import HUNDREDTHS, INT, LONG, TENTHS, TEXT, schema_of
 
 ANY_SCORE = (1, LEVELS)
 
+_COMBINATIONS = tuple(product(range(1, LEVELS + 1), repeat=len(SCORES)))
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -32,10 +35,10 @@ class Rule:
             if not 1 <= lowest <= highest <= LEVELS:
                 raise ValueError(f"{self.segment}: {lowest} to {highest} is not a range of scores")
 
-    def matches(self) -> Column:
-        """Whether a row's scores all lie within the bounds."""
-        bounds = zip(SCORES, (self.recency, self.frequency, self.monetary), strict=True)
-        return reduce(operator.and_, (F.col(score).between(*limits) for score, limits in bounds))
+    def covers(self, scores: Sequence[int]) -> bool:
+        """Whether the three scores all lie within their bounds."""
+        bounds = zip(scores, (self.recency, self.frequency, self.monetary), strict=True)
+        return all(lowest <= score <= highest for score, (lowest, highest) in bounds)
 
 
 # The standard segments; the first match wins. In this order At Risk takes everyone who would be
@@ -69,6 +72,17 @@ FALLBACK_RECOMMENDATION = "Monitor and engage"
 AT_RISK_SEGMENTS = ("At Risk", "Cannot Lose Them")
 LAPSED_SEGMENTS = (*AT_RISK_SEGMENTS, "Hibernating", "Lost")
 
+SEGMENT_SUMMARY = schema_of(
+    segment=TEXT,
+    customer_count=LONG,
+    pct_of_customers=TENTHS,
+    avg_recency_days=TENTHS,
+    avg_frequency=TENTHS,
+    avg_monetary=HUNDREDTHS,
+    total_revenue=HUNDREDTHS,
+    recommendation=TEXT,
+)
+
 
 def promote(rules: Sequence[Rule], segment: str, ahead_of: str) -> tuple[Rule, ...]:
     """The same rules, with those of `segment` tried just before the first of `ahead_of`."""
@@ -79,9 +93,19 @@ def promote(rules: Sequence[Rule], segment: str, ahead_of: str) -> tuple[Rule, .
 
 
 def segment_of(rules: Sequence[Rule] = STANDARD_RULES) -> Column:
-    """The segment of the first matching rule. End with a boundless rule for another fallback."""
-    matches = [F.when(rule.matches(), rule.segment) for rule in rules]
-    return F.coalesce(*matches, F.lit(FALLBACK_SEGMENT))
+    """The segment of the first matching rule. End with a boundless rule for another fallback.
+
+    The rules are decided once for each combination of scores, so a row costs one array lookup
+    however many rules there are.
+    """
+    complete = [*rules, Rule(FALLBACK_SEGMENT)]
+    winners = [
+        next(str(number) for number, rule in enumerate(complete) if rule.covers(scores))
+        for scores in _COMBINATIONS
+    ]
+    combination = f"((r_score - 1) * {LEVELS} + f_score - 1) * {LEVELS} + m_score - 1"
+    winner = F.expr(f"array({', '.join(winners)})[{combination}]")
+    return F.get(F.lit([rule.segment for rule in complete]), winner)
 
 
 def recommendation_of(recommendations: Mapping[str, str] = RECOMMENDATIONS) -> Column:
@@ -132,14 +156,14 @@ def segment_summary(
 
 def score_grid(scored: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Every combination of scores, taken or not, with its segment, customers and revenue."""
-    cells = scored.sparkSession.range(1, numPartitions=1).drop("id")
-    for score in SCORES:
-        cells = cells.withColumn(score, F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
+    cells = literal_table(
+        scored.sparkSession, _COMBINATIONS, schema_of(**dict.fromkeys(SCORES, INT))
+    )
     # A cell's own row has no measures, so it keeps the cell without counting in it.
     stacked = scored.unionByName(cells, allowMissingColumns=True)
     return stacked.groupBy(*SCORES).agg(
         segment_of(rules).alias("segment"),
         F.count("monetary").alias("customers"),
-        F.coalesce(F.sum("monetary"), F.lit(0)).alias("revenue"),
+        total("monetary").alias("revenue"),
         F.avg("recency_days").alias("avg_recency_days"),
     )

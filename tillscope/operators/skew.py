@@ -8,7 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
+# Salts are hashed to tasks, so several per task are needed to even out the collisions.
+SALTS_PER_TASK = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,7 +29,7 @@ def tasks_needed(rows: DataFrame, key: str) -> Column:
     hot keys than twice the partitions. They are found in a sample, which can only affect how even
     the work is, never its result.
     """
-    slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("hash"))
     counts = sample.rollup("hash").agg(F.count("*").alias("rows"))
     # The grand total, whose hash is null, sorts first.
@@ -44,7 +48,7 @@ def lookup(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Inner or left join of `facts` to a `dimension` that has one row per `key`.
+    """Inner or left join of `facts` to a `dimension` that has few rows per `key`.
 
     A dimension of checked small size is broadcast. Beyond that both sides are shuffled, with the
     facts of each hot key salted over several tasks and its dimension row copied to each of them.
@@ -54,6 +58,7 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how).select(columns)
     tasks = tasks_needed(facts, key)
-    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*(spread_by or columns[:1])), tasks))
-    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    salts = F.when(tasks > 1, tasks * SALTS_PER_TASK).otherwise(1)
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*(spread_by or columns[:1])), salts))
+    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, "salt"], how).select(columns)

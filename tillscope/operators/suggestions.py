@@ -59,24 +59,19 @@ def suggest(
     shelves = materialize(_shelves(owned, products))
     # A customer's spots on a shelf are bounded by the catalogue, however many lines they have.
     taken = (
-        owned.repartition("customer_id")
-        .join(shelves, "product_id")
+        lookup(owned.repartition("customer_id"), shelves, "product_id", spread_by=["customer_id"])
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("spot").alias("taken"))
     )
     leading = F.sequence(F.lit(1), F.size("taken") + count)
-    candidates = taken.select(
-        "customer_id",
-        "shelf",
-        F.when(F.col("shelf") != _STORE_SHELF, F.size("taken")).otherwise(0).alias("taste"),
-        F.explode(F.slice(F.array_except(leading, "taken"), 1, count)).alias("spot"),
+    free = taken.withColumn("spot", F.explode(F.slice(F.array_except(leading, "taken"), 1, count)))
+    address = (F.shiftleft(F.col("shelf").cast("long"), 32) + F.col("spot")).alias("address")
+    taste = F.when(F.col("shelf") != _STORE_SHELF, F.size("taken")).otherwise(0).alias("taste")
+    candidates = lookup(
+        free.select("customer_id", address, taste), shelves.select(address, "*"), "address"
     )
     score = F.col("taste") * F.zeroifnull("own_share") + prior_weight * F.col("store_share")
-    scored = (
-        candidates.join(shelves, ["shelf", "spot"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-    )
+    scored = candidates.groupBy("customer_id", "product_id").agg(F.max(score).alias("score"))
     best_first = Window.partitionBy("customer_id").orderBy(largest_first("score", "product_id"))
     ranked = scored.withColumn("place", F.row_number().over(best_first))
     return ranked.where(F.col("place") <= count).select(SUGGESTIONS.names)

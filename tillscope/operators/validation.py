@@ -10,18 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tillscope.functions.frames import stack
 from tillscope.functions.parsing import EXTRACT_DIGITS, Digits, parse
 from tillscope.operators.skew import lookup
 from tillscope.sources.schemas import RETAIL, TRANSACTIONS, columns_of_type
 from tillscope.sources.scratch import materialize
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Tables of one shape on top of each other, with each one's name in a first column `label`."""
-    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, named)
-
-
 def _raw_fields(extract: DataFrame, schema: StructType) -> DataFrame:
     return extract.select(schema.names).fillna("")
 

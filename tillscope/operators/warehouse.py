@@ -1,4 +1,4 @@
-"""Reading an order warehouse with TPC-H column names as if it were the fact table."""
+"""Purchase totals from an order warehouse with TPC-H column names, in place of the fact table."""
 
 from __future__ import annotations
 

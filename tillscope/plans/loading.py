@@ -104,7 +104,7 @@ def load_csv_inputs(store: Store, folder: str, multiline: bool = True) -> dict[s
         for name, raw in read_extracts(store.spark, folder, multiline=multiline).items()
     ]
     staged = store.stage(*changes)
-    audits = _require_clean({change.table.name: change.rows for change in staged})
+    audits = _require_clean({change.table.name: store.preview(change) for change in staged})
     store.publish(staged)
     return audits
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table
 from tillscope.operators import cube, features, snapshots, suggestions, trends
 from tillscope.operators.segment_profiles import audiences
 from tillscope.operators.segments import STANDARD_RULES, Rule

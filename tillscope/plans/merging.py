@@ -31,7 +31,7 @@ def winning_messages(
     `stored_in` names the partition of the row it replaces, and is null for a new key. Finding those
     rows reads only the table's key, message and partitioning columns.
     """
-    candidates = materialize(one_per_key(messages, table.key, earliest=earliest))
+    candidates = one_per_key(messages, table.key, earliest=earliest)
     version = F.struct(*MESSAGE_ORDER)
     incumbents = (
         store.read(table)
@@ -76,14 +76,6 @@ def save_totals(store: Store, lines: DataFrame) -> None:
     store.commit(CUSTOMER_TOTALS.replace(rfm.customer_totals(lines.dropna(subset="customer_id"))))
 
 
-def _publish_metrics(
-    store: Store, totals: DataFrame, register: DataFrame, as_of: date, *others: Change
-) -> None:
-    staged = store.stage(CUSTOMER_TOTALS.replace(totals), *others)
-    metrics = rfm.metrics_from_totals(staged[0].rows, register, as_of)
-    store.publish(staged + store.stage(CUSTOMER_METRICS.replace(metrics)))
-
-
 def refresh_metrics(
     store: Store,
     lines: DataFrame,
@@ -92,15 +84,17 @@ def refresh_metrics(
     customer_feed: DataFrame,
     as_of: date,
 ) -> None:
-    """Update the saved totals and metrics from the feeds, for retail tables kept outside the store.
+    """Write current metrics for retail tables kept outside the store, from their saved totals.
 
-    `lines` and `customers` are those tables before the feeds, as `save_totals` saw them.
+    `lines` are those that `save_totals` saw, and the feeds hold all messages since. The saved
+    totals go on describing `lines`, so a repeat gives the same metrics.
     """
     if not store.changed_in(CUSTOMER_TOTALS):
         raise FileNotFoundError(f"no customer totals have been saved in {store.root}")
-    winners = materialize(one_per_key(transaction_feed, "transaction_id"))
+    winners = one_per_key(transaction_feed, "transaction_id")
     totals = totals_after(store.read(CUSTOMER_TOTALS), lines, winners)
-    _publish_metrics(store, totals, register_after(customers, customer_feed), as_of)
+    register = register_after(customers, customer_feed)
+    store.commit(CUSTOMER_METRICS.replace(rfm.metrics_from_totals(totals, register, as_of)))
 
 
 def apply_feeds(
@@ -116,6 +110,9 @@ def apply_feeds(
         save_totals(store, lines)
     upsert_customers(store, customer_feed)
     winners = winning_messages(store, tables.TRANSACTIONS, transaction_feed)
-    totals = totals_after(store.read(CUSTOMER_TOTALS), lines, winners)
-    merged = upsert(store, tables.TRANSACTIONS, winners)
-    _publish_metrics(store, totals, tables.read_customers(store), as_of, merged)
+    merged, totals = store.stage(
+        upsert(store, tables.TRANSACTIONS, winners),
+        CUSTOMER_TOTALS.replace(totals_after(store.read(CUSTOMER_TOTALS), lines, winners)),
+    )
+    metrics = rfm.metrics_from_totals(store.preview(totals), tables.read_customers(store), as_of)
+    store.commit(merged, totals, CUSTOMER_METRICS.replace(metrics))

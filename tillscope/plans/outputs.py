@@ -11,19 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tillscope.functions.frames import stack
 from tillscope.operators.customer_table import SCORED_CUSTOMERS
 from tillscope.operators.dashboard import BUNDLE
-from tillscope.operators.validation import stack
+from tillscope.operators.features import FEATURE_PROFILE
+from tillscope.operators.quality import DATA_QUALITY
+from tillscope.operators.reports import CATEGORY_REVENUE, COUNTRY_SUMMARY, MONTHLY_TREND
+from tillscope.operators.segments import SEGMENT_SUMMARY
 from tillscope.session import concurrently
-from tillscope.sources.schemas import (
-    HUNDREDTHS,
-    LONG,
-    RFM_METRICS,
-    TENTHS,
-    TEXT,
-    THOUSANDTHS,
-    schema_of,
-)
+from tillscope.sources.schemas import HUNDREDTHS, LONG, RFM_METRICS
 from tillscope.sources.store import Store
 from tillscope.sources.text_formats import read_csv, read_json, write_csv, write_json
 
@@ -38,86 +34,19 @@ class Report(NamedTuple):
 
 
 BUSINESS_REPORTS = {
-    "rfm_raw": Report(RFM_METRICS, revenue="monetary", lines="frequency"),
+    "rfm_raw": Report(RFM_METRICS, "monetary", "frequency"),
     "category_revenue": Report(
-        schema_of(
-            category=TEXT,
-            unique_customers=LONG,
-            total_transactions=LONG,
-            gross_revenue=HUNDREDTHS,
-            avg_unit_price=HUNDREDTHS,
-            revenue_share_pct=TENTHS,
-        ),
-        revenue="gross_revenue",
-        lines="total_transactions",
-        customers="unique_customers",
-    ),
-    "monthly_trend": Report(
-        schema_of(
-            month=TEXT,
-            active_customers=LONG,
-            transactions=LONG,
-            net_revenue=HUNDREDTHS,
-            avg_transaction_value=HUNDREDTHS,
-        ),
-        revenue="net_revenue",
-        lines="transactions",
-        customers="active_customers",
-    ),
-    "country_summary": Report(
-        schema_of(
-            country=TEXT,
-            customers=LONG,
-            transactions=LONG,
-            revenue=HUNDREDTHS,
-            revenue_per_customer=HUNDREDTHS,
-        ),
-        revenue="revenue",
-        lines="transactions",
-        customers="customers",
-    ),
-    "data_quality": Report(
-        schema_of(
-            table_name=TEXT,
-            total_rows=LONG,
-            null_customer_id=LONG,
-            null_dates=LONG,
-            bad_prices=LONG,
-            returns=LONG,
-            return_rate_pct=TENTHS,
-        ),
-        lines="total_rows",
+        CATEGORY_REVENUE, "gross_revenue", "total_transactions", "unique_customers"
     ),
+    "monthly_trend": Report(MONTHLY_TREND, "net_revenue", "transactions", "active_customers"),
+    "country_summary": Report(COUNTRY_SUMMARY, "revenue", "transactions", "customers"),
+    "data_quality": Report(DATA_QUALITY, lines="total_rows"),
 }
-
 SCORING_REPORTS = {
-    "rfm_scored": Report(SCORED_CUSTOMERS, revenue="monetary"),
-    "segments_summary": Report(
-        schema_of(
-            segment=TEXT,
-            customer_count=LONG,
-            pct_of_customers=TENTHS,
-            avg_recency_days=TENTHS,
-            avg_frequency=TENTHS,
-            avg_monetary=HUNDREDTHS,
-            total_revenue=HUNDREDTHS,
-            recommendation=TEXT,
-        ),
-        revenue="total_revenue",
-    ),
-    "feature_importance": Report(
-        schema_of(
-            feature=TEXT,
-            mean=THOUSANDTHS,
-            std_dev=THOUSANDTHS,
-            min=THOUSANDTHS,
-            max=THOUSANDTHS,
-            use_in_ml=TEXT,
-            notes=TEXT,
-        )
-    ),
+    "rfm_scored": Report(SCORED_CUSTOMERS, "monetary"),
+    "segments_summary": Report(SEGMENT_SUMMARY, "total_revenue"),
+    "feature_importance": Report(FEATURE_PROFILE),
 }
-
 REPORTS = BUSINESS_REPORTS | SCORING_REPORTS
 
 

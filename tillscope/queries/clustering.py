@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table
 from tillscope.functions.numbers import as_doubles
 from tillscope.operators import clusters, customer_table, features, grouped_clusters, rfm
 from tillscope.operators.clusters import CENTROIDS, ClusterModel
@@ -71,7 +71,8 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate set of five value clusters for each home country."""
-    return grouped_clusters.clusters_by(cycle.buyers(Dataset(spark, data_dir)), "country")
+    buyers = cycle.buyers(Dataset(spark, data_dir), ["country", *rfm.MEASURES])
+    return grouped_clusters.clusters_by(buyers, "country")
 
 
 def assign_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

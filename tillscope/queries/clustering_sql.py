@@ -88,7 +88,8 @@ CLUSTER_SUMMARY = _value_fit(f"""
 """)
 
 SEGMENT_CLUSTER_CROSSTAB = f"""
-    SELECT segment, cluster_label, count(*) AS customers, {exact_sum("monetary")}::DOUBLE AS revenue,
+    SELECT segment, cluster_label, count(*) AS customers,
+           {exact_sum("monetary")}::DOUBLE AS revenue,
            count(*) / sum(count(*)) OVER (PARTITION BY segment) AS share_of_segment,
            count(*) / sum(count(*)) OVER (PARTITION BY cluster_label) AS share_of_cluster
     FROM ({SEGMENTED}) JOIN ({CUSTOMER_CLUSTERS}) USING (customer_id) GROUP BY 1, 2

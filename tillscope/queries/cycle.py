@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,14 @@ def metrics(data: Dataset) -> DataFrame:
     return rfm.rfm_metrics(data.transactions, data.customers, AS_OF)
 
 
-def buyers(data: Dataset) -> DataFrame:
-    """The buyers who can be scored on `AS_OF`."""
-    return rfm.scorable(metrics(data))
+def buyers(data: Dataset, columns: Sequence[str] = rfm.MEASURES) -> DataFrame:
+    """The buyers who can be scored on `AS_OF`, with only those metrics that will be used."""
+    return rfm.scorable(metrics(data).select("customer_id", *columns))
 
 
-def segmented(data: Dataset) -> DataFrame:
+def segmented(data: Dataset, columns: Sequence[str] = rfm.MEASURES) -> DataFrame:
     """`buyers` with their scores and standard segment."""
-    return segment_customers(buyers(data))
+    return segment_customers(buyers(data, columns))
 
 
 def refreshed_metrics(data: Dataset) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.numbers import as_doubles
 from tillscope.operators import features, prediction, suggestions
 from tillscope.operators.learned_clusters import learn_clusters
+from tillscope.operators.rfm import FEATURES
 from tillscope.plans import marts, models
 from tillscope.queries import cycle
 from tillscope.sources import scratch
@@ -37,13 +38,14 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the five features with mean 0 and standard deviation 1."""
     store = cycle.trial_store(spark)
-    marts.publish_standard_features(store, cycle.buyers(Dataset(spark, data_dir)))
+    marts.publish_standard_features(store, cycle.buyers(Dataset(spark, data_dir), FEATURES))
     return store.read(marts.STANDARD_FEATURES)
 
 
 def learned_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's cluster under a saved model learned from all five standardised features."""
-    buyers, folder = cycle.buyers(Dataset(spark, data_dir)), scratch.new_path(spark, "model")
+    buyers = cycle.buyers(Dataset(spark, data_dir), FEATURES)
+    folder = scratch.new_path(spark, "model")
     models.save_cluster_model(spark, folder, learn_clusters(buyers))
     placed = models.load_cluster_model(spark, folder).assign(buyers)
     return placed.select("customer_id", "cluster_id", "cluster_label")
@@ -76,6 +78,6 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stored product suggestions per customer, and whether each was bought later."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
     earlier = F.col("transaction_date") < TEST_CUT
-    history = data.transactions.where(earlier)
+    history, later = data.transactions.where(earlier), data.transactions.where(~earlier)
     marts.publish_suggestions(store, history, data.customers, data.products)
-    return suggestions.with_outcome(store.read(marts.SUGGESTIONS), data.transactions.where(~earlier))
+    return suggestions.with_outcome(store.read(marts.SUGGESTIONS), later)

@@ -34,14 +34,16 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend as kept current while the lines arrive."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
-    replay(data.transactions, lambda lines: line_jobs.track_monthly_trend(lines, store))
+    recording = data.transactions.select(line_jobs.COLUMNS)
+    replay(recording, lambda lines: line_jobs.track_monthly_trend(lines, store))
     return as_doubles(store.read(line_jobs.MONTHLY_TREND))
 
 
 def stream_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's metrics as kept current while the lines arrive."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
-    replay(data.transactions, lambda lines: line_jobs.track_customer_totals(lines, store))
+    recording = data.transactions.select(line_jobs.COLUMNS)
+    replay(recording, lambda lines: line_jobs.track_customer_totals(lines, store))
     return as_doubles(line_jobs.live_metrics(store, data.customers, cycle.AS_OF))
 
 
@@ -77,5 +79,5 @@ def stream_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value clusters after following the live feed, and how far each has drifted."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
     cluster_tracking.start_tracking(store, data.transactions, data.customers, cycle.AS_OF)
-    replay(data.transaction_feed, lambda feed: cluster_tracking.track(feed, store, data.customers))
+    replay(data.transaction_feed, lambda feed: cluster_tracking.track(feed, store))
     return cluster_tracking.cluster_drift(store)

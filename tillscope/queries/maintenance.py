@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table, stack
 from tillscope.functions.numbers import as_doubles
 from tillscope.operators import quality, validation
 from tillscope.plans import loading, merging
@@ -33,7 +33,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         name: validation.duplicate_keys(extract, schemas.RETAIL[name])
         for name, extract in Dataset(spark, data_dir).extracts().items()
     }
-    return validation.stack(violations, "table_name")
+    return stack(violations, "table_name")
 
 
 def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         name: validation.reject_summary(store.read(tables.quarantine(name)))
         for name in schemas.RETAIL
     }
-    return validation.stack(summaries, "table_name")
+    return stack(summaries, "table_name")
 
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> Store:

@@ -58,7 +58,7 @@ CUSTOMER_VALUE_RANKING = f"""
 """
 
 TOP_CATEGORIES = f"""
-    SELECT (row_number() OVER (ORDER BY gross_revenue DESC, category NULLS FIRST))::INTEGER AS place,
+    SELECT (row_number() OVER (ORDER BY gross_revenue DESC, category NULLS FIRST))::INT AS place,
            category, gross_revenue, revenue_share_pct
     FROM ({CATEGORY_REVENUE}) QUALIFY place <= 3
 """
@@ -125,9 +125,9 @@ def blanked(rows: str, *columns: str) -> str:
     return f"SELECT * REPLACE ({replaced}) FROM ({rows})"
 
 
-CSV_EXPORT = blanked(
-    ENRICHED_LINES, "country", "channel", "customer_country", "age_group", "product_name", "category"
-)
+_NULLABLE_TEXT = ("country", "channel", "customer_country", "age_group", "product_name", "category")
+
+CSV_EXPORT = blanked(ENRICHED_LINES, *_NULLABLE_TEXT)
 
 PARAMETER_SQL = f"""
     SELECT category, age_group, count(DISTINCT customer_id) AS customers, count(*) AS sale_lines,

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.numbers import as_doubles
-from tillscope.operators import dashboard
+from tillscope.operators import dashboard, rfm
 from tillscope.operators.customer_table import scored_customers
 from tillscope.operators.segments import segment_summary
 from tillscope.plans import analysis
@@ -51,7 +51,7 @@ def analytics_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     data, outputs = Dataset(spark, data_dir), _new_outputs(spark)
 
     def save_customer_reports() -> None:
-        scored = scored_customers(cycle.buyers(data))
+        scored = scored_customers(rfm.scorable(cycle.metrics(data)))
         outputs.write(rfm_scored=scored, segments_summary=segment_summary(scored))
 
     line_reports = analysis.line_reports(data.transactions, data.products)

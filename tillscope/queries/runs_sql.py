@@ -70,21 +70,21 @@ def _section(name: str, rows: str, order: str, schema: StructType) -> str:
     """
 
 
-_FEED_ROWS = {
+def _by_revenue(rows: str, key: str) -> tuple[str, str]:
+    saved = blanked(f"SELECT *, {key} AS original FROM ({rows})", key)
+    return saved, "revenue DESC, original NULLS FIRST"
+
+
+_ROWS_AND_ORDER = {
     "segments": (charts_sql.SEGMENT_FEED, "total_revenue DESC, segment"),
     "rfm_scatter": (charts_sql.SCATTER_SAMPLE, "pos"),
     "monthly_trend": (blanked(charts_sql.MONTHLY_FEED, "month"), "month"),
-    **{
-        name: (
-            blanked(f"SELECT *, {name} AS original FROM ({rows})", name),
-            "revenue DESC, original NULLS FIRST",
-        )
-        for name, rows in (("category", charts_sql.CATEGORY_FEED), ("country", charts_sql.COUNTRY_FEED))
-    },
+    "category": _by_revenue(charts_sql.CATEGORY_FEED, "category"),
+    "country": _by_revenue(charts_sql.COUNTRY_FEED, "country"),
     "clusters": (CLUSTER_SUMMARY, "revenue DESC, cluster"),
 }
 
 ANALYTICS_BUNDLE = " UNION ALL ".join(
     [_section("kpis", charts_sql.HEADLINE_KPIS, "total_revenue", KPIS)]
-    + [_section(name, rows, order, FEEDS[name].schema) for name, (rows, order) in _FEED_ROWS.items()]
+    + [_section(name, *_ROWS_AND_ORDER[name], feed.schema) for name, feed in FEEDS.items()]
 )

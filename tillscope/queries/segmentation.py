@@ -7,11 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.numbers import as_doubles
-from tillscope.operators import changes, features, rfm, scoring, segment_profiles, segments, snapshots
+from tillscope.operators import (
+    changes,
+    features,
+    rfm,
+    scoring,
+    segment_profiles,
+    segments,
+    snapshots,
+    warehouse,
+)
 from tillscope.operators.scoring import SCORES
 from tillscope.plans import marts, models
 from tillscope.queries import cycle
-from tillscope.sources import scratch, warehouse
+from tillscope.sources import scratch
 from tillscope.sources.dataset import Dataset
 
 HISTORY_START = date(2023, 1, 1)
@@ -53,7 +62,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments among each customer's own country's buyers, beside the global segment."""
-    overall = cycle.segmented(Dataset(spark, data_dir))
+    overall = cycle.segmented(Dataset(spark, data_dir), ["country", *rfm.MEASURES])
     local = scoring.with_scores_within(
         overall.withColumnRenamed("segment", "global_segment"), "country"
     )
@@ -103,7 +112,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_feature_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean and variance per segment, and how much of it the segments explain."""
-    return features.variance_by_segment(cycle.segmented(Dataset(spark, data_dir)))
+    return features.variance_by_segment(cycle.segmented(Dataset(spark, data_dir), rfm.FEATURES))
 
 
 def segment_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

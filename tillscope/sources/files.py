@@ -78,7 +78,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        self._seen = max((int(name.split(".")[0]) for name in self._folder.names()), default=0)
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        self._seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
     @staticmethod
     def _file(version: int) -> str:

@@ -24,19 +24,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.session import concurrently
+from tillscope.session import concurrently, shuffle_partitions
 from tillscope.sources.files import Folder, Journal
 
 WHOLE = "all"
+COMPACT_AFTER = 32
+# Enough that partitions seldom hash together; Spark merges small buckets again afterwards.
+MIN_REBALANCE_BUCKETS = 256
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `partition` is a SQL expression that gives a row's folder name."""
+    """A stored table. `partition` is a SQL expression for a row's path-safe folder name.
+
+    Set `rebalance` if one write tends to touch many partitions. Its rows are then shuffled so that
+    a small partition gets one file and a large one is spread over many tasks.
+    """
 
     name: str
     schema: StructType
     partition: str | None = None
+    rebalance: bool = False
 
     @property
     def key(self) -> str:
@@ -61,10 +69,12 @@ class Change:
 
 
 @dataclass(frozen=True)
-class StagedChange(Change):
-    """A change that is written but not yet visible; `rows` reads the written files."""
+class StagedChange:
+    """A change whose rows are written, to a folder per partition, but not yet visible."""
 
+    table: Table
     folders: dict[str, str]
+    drops: Collection[str] | None
 
 
 class Store:
@@ -106,26 +116,33 @@ class Store:
         """The last micro-batch that a streaming job committed here, -1 if none."""
         return self._current()[1]["batches"].get(job, -1)
 
-    def _write(self, change: Change) -> StagedChange:
+    def _write(self, change: Change | StagedChange) -> StagedChange:
+        if isinstance(change, StagedChange):
+            return change
         table = change.table
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = change.rows.select(table.schema.names).to(table.schema)
         if table.partition:
-            # Rebalancing gives small partitions one file and spreads large ones over many tasks.
-            placed = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(path)
-            written = Folder(self.spark, path).names()
-            folders = {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+            rows = rows.withColumn("part", F.expr(table.partition))
+            if table.rebalance:
+                buckets = max(MIN_REBALANCE_BUCKETS, shuffle_partitions(self.spark))
+                rows = rows.hint("rebalance", buckets, "part")
+            rows.write.partitionBy("part").parquet(path)
         else:
-            folders = {WHOLE: f"{folder}/part={WHOLE}"}
             rows.write.parquet(f"{path}/part={WHOLE}")
-        return StagedChange(table, self._scan(table, folders.values()), change.drops, folders)
+        written = Folder(self.spark, path).names()
+        folders = {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+        return StagedChange(table, folders, change.drops)
 
-    def stage(self, *changes: Change) -> list[StagedChange]:
-        """Write the changes' rows without making them visible, so that they can be audited."""
+    def stage(self, *changes: Change | StagedChange) -> list[StagedChange]:
+        """Write the changes' rows side by side, without making them visible."""
         return concurrently(self.spark, [partial(self._write, change) for change in changes])
 
+    def preview(self, change: StagedChange) -> DataFrame:
+        """The rows that a staged change would add, to audit them or build on them."""
+        return self._scan(change.table, change.folders.values())
+
     def publish(self, staged: Sequence[StagedChange], batch: tuple[str, int] | None = None) -> None:
         """Make staged changes visible in one step, with the (job, micro-batch) they came from."""
         version, state = self._current()
@@ -144,10 +161,19 @@ class Store:
             # Another table's writer took this version number; build on its commit.
             self.publish(staged, batch)
 
-    def commit(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
+    def commit(self, *changes: Change | StagedChange, batch: tuple[str, int] | None = None) -> None:
         """Apply all the changes or none."""
         self.publish(self.stage(*changes), batch)
 
+    def fragmented(self, table: Table, folders: int) -> list[str]:
+        """The partitions that appends have spread over at least that many folders."""
+        return [name for name, found in self.layout(table).items() if len(found) >= folders]
+
+    def compact(self, table: Table) -> None:
+        """Rewrite in one piece each partition that has been appended to `COMPACT_AFTER` times."""
+        if partitions := self.fragmented(table, COMPACT_AFTER):
+            self.commit(table.replace(self.read(table, partitions).hint("rebalance"), partitions))
+
     def superseded(self) -> list[str]:
         """Data folders that no table uses any more, safe to remove while no job is running."""
         unused = []

@@ -22,7 +22,10 @@ def by_month(column: str) -> str:
 
 
 TRANSACTIONS = Table(
-    "transactions", schema_of(schemas.TRANSACTIONS, MESSAGE), by_month("transaction_date")
+    "transactions",
+    schema_of(schemas.TRANSACTIONS, MESSAGE),
+    by_month("transaction_date"),
+    rebalance=True,
 )
 CUSTOMERS = Table(
     "customers",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fnmatch import fnmatchcase
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tillscope.sources.files import Folder
 from tillscope.sources.schemas import TEXT
 
 # Headed UTF-8 CSV with doubled quotes. Spark's defaults would trim text and use backslashes.
@@ -17,14 +20,25 @@ CSV_DIALECT = {
 }
 
 
+def _replacing_export(rows: DataFrame, path: str, entry_pattern: str) -> DataFrameWriter:
+    """An overwriting writer, once `path` is known to hold nothing but an earlier export."""
+    entries = Folder(rows.sparkSession, path).names()
+    if foreign := [name for name in entries if not fnmatchcase(name, entry_pattern)]:
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write a folder of CSV files in place of an earlier export, even if there are no rows.
 
     Sorted rows keep their order when the files are taken by name. Nulls become empty fields.
     With `split_by`, each value of that column gets a subfolder.
     """
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **CSV_DIALECT)
-    (writer.partitionBy(split_by) if split_by else writer).csv(path)
+    if split_by:
+        writer = _replacing_export(rows, path, f"{split_by}=*").partitionBy(split_by)
+    else:
+        writer = _replacing_export(rows, path, "part-*.csv")
+    writer.options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(
@@ -49,7 +63,7 @@ def read_csv(
 
 def write_json(documents: DataFrame, path: str) -> None:
     """Write one JSON document per row, null fields included, in place of an earlier export."""
-    documents.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing_export(documents, path, "part-*.json").json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

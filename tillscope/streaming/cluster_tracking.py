@@ -14,32 +14,31 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from tillscope.functions.centroids import Fit
-from tillscope.functions.mappings import literal_table
+from tillscope.functions.frames import literal_table
+from tillscope.functions.lines import is_sale, sale_revenue
 from tillscope.operators import clusters, kmeans, rfm
 from tillscope.operators.clusters import ClusterModel
-from tillscope.operators.skew import lookup
-from tillscope.sources import schemas
 from tillscope.sources.files import Journal
 from tillscope.sources.schemas import DOUBLE, HUNDREDTHS, INT, LONG, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Change, Store, Table
 from tillscope.streaming import memory
-from tillscope.streaming.runner import maintain
+from tillscope.streaming.runner import Changes, maintain
+
+_MEASURES = schema_of(recency_days=INT, frequency=LONG, monetary=HUNDREDTHS)
 
-FITTED_TOTALS = Table("cluster_fitted_totals", schemas.CUSTOMER_TOTALS)
 LEDGER = memory.LineLedger("cluster_ledger")
+# Every registered customer's measures at the fit and now. Only buyers have a cluster.
 MEMBERS = memory.Changelog(
     Table(
         "cluster_members",
-        schema_of(
-            customer_id=TEXT, recency_days=INT, frequency=LONG, monetary=HUNDREDTHS, cluster_id=INT
-        ),
+        schema_of(schema_of(customer_id=TEXT, fitted=_MEASURES), _MEASURES, cluster_id=INT),
     )
 )
 # Per cluster, its row of `Fit.totals` and its centroid.
@@ -65,49 +64,84 @@ def _write_centres(store: Store, totals: np.ndarray, centroids: np.ndarray) -> C
     return CENTRES.replace(literal_table(store.spark, rows, CENTRES.schema))
 
 
+def _is_buyer() -> Column:
+    return (F.col("frequency") > 0) & F.col("recency_days").isNotNull()
+
+
+def _placed(members: DataFrame, model: ClusterModel) -> DataFrame:
+    return model.assign(members).withColumn("cluster_id", F.when(_is_buyer(), F.col("cluster_id")))
+
+
+def _live_measures(earlier: DataFrame, booked: DataFrame, as_of: date) -> DataFrame:
+    """For customers with a newly `booked` entry, the measures of all their standing feed lines."""
+    sign = F.col("sign")
+    entries = earlier.withColumn("new", F.lit(False)).union(booked.withColumn("new", F.lit(True)))
+    days = (
+        entries.where((F.col("transaction_date") >= as_of) & (F.col("quantity") != 0))
+        .groupBy("customer_id", F.datediff(F.lit(as_of), "transaction_date").alias("age"))
+        .agg(
+            F.sum(sign).alias("lines"),
+            F.sum(sign * is_sale().cast("int")).alias("sales"),
+            F.sum(sign * sale_revenue()).alias("revenue"),
+            F.max("new").alias("new"),
+        )
+    )
+    live = F.struct(
+        F.min(F.when(F.col("lines") > 0, F.col("age"))).alias("recency_days"),
+        F.sum("sales").alias("frequency"),
+        F.sum("revenue").alias("monetary"),
+    )
+    customers = days.groupBy("customer_id").agg(live.alias("live"), F.max("new").alias("new"))
+    return customers.where("new").drop("new")
+
+
 def start_tracking(store: Store, lines: DataFrame, customers: DataFrame, as_of: date) -> None:
     """Fit the value clusters on the stored lines and make them the state that `track` moves."""
-    (totals,) = store.stage(FITTED_TOTALS.replace(rfm.customer_totals(lines)))
-    buyers = rfm.scorable(rfm.metrics_from_totals(totals.rows, customers, as_of))
-    fit = clusters.fit_value_clusters(buyers)
-    members = ClusterModel.as_assigned(fit).assign(buyers)
-    sums = kmeans.cluster_totals(members, rfm.MEASURES, len(fit.centroids))
+    totals = customers.join(rfm.customer_totals(lines), "customer_id", "left")
+    recency = F.datediff(F.lit(as_of), "last_purchase_date").alias("recency_days")
+    measured = totals.select("customer_id", recency, "frequency", "monetary")
+    members = materialize(measured.fillna(0, ["frequency", "monetary"]))
+    fit = clusters.fit_value_clusters(members.where(_is_buyer()))
+    placed = _placed(members, ClusterModel.as_assigned(fit))
+    sums = kmeans.cluster_totals(placed, rfm.MEASURES, len(fit.centroids))
+    first_rows = placed.withColumns({"fitted": F.struct(*rfm.MEASURES), "batch_id": F.lit(-1)})
     staged = store.stage(
-        MEMBERS.table.replace(members.withColumn("batch_id", F.lit(-1))),
+        MEMBERS.table.replace(first_rows),
         LEDGER.table.replace(store.read(LEDGER.table, partitions=())),
         _write_centres(store, sums, fit.centroids),
     )
     settings = {"as_of": as_of.isoformat(), "sizes": fit.sizes.tolist()}
     _fitted(store).save(ClusterModel.final(fit).to_document() | settings)
-    store.publish([totals, *staged])
+    store.publish(staged)
 
 
-def track(feed: DataFrame, store: Store, customers: DataFrame) -> DataStreamWriter:
+def track(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Move the clusters of `start_tracking` with each batch of the transaction feed."""
     document = _fitted(store).load()
     fitted, as_of = ClusterModel.from_document(document), date.fromisoformat(document["as_of"])
-    is_live = F.col("transaction_date") >= as_of
-
-    def changes(batch: DataFrame, batch_id: int) -> list[Change]:
-        entries = LEDGER.entries_for(store, batch)
-        buyers = entries.where(is_live).select("customer_id").distinct()
-        touched = materialize(buyers.join(customers, "customer_id", "left_semi"))
-        history = store.read(LEDGER.table).union(entries).where(is_live)
-        live = rfm.customer_totals(LEDGER.standing(lookup(history, touched, "customer_id")))
-        stored = store.read(FITTED_TOTALS).join(touched, "customer_id", "left_semi")
-        measured = rfm.with_features(rfm.combine_totals(stored.unionByName(live)), as_of)
-
+    membership = F.struct(*rfm.MEASURES, "cluster_id")
+
+    def changes(batch: DataFrame, batch_id: int) -> Changes:
+        booked = LEDGER.book(store, batch)
+        live = _live_measures(store.read(LEDGER.table), store.preview(booked), as_of)
+        remeasured = MEMBERS.read(store, joined_with=live).select(
+            "customer_id",
+            "fitted",
+            membership.alias("before"),
+            F.least("fitted.recency_days", "live.recency_days").alias("recency_days"),
+            F.expr("fitted.frequency + live.frequency AS frequency"),
+            F.expr("fitted.monetary + live.monetary AS monetary"),
+        )
         totals, centroids = _read_centres(store)
         model = ClusterModel(fitted.scaling, centroids, fitted.labels)
-        # A customer whose only sale was corrected away keeps a row, without a cluster.
-        placed = model.assign(measured.dropna(subset="recency_days"))
-        joining = materialize(touched.join(placed, "customer_id", "left"))
-        leaving = MEMBERS.read(store, touched).withColumn("sign", F.lit(-1))
-        moves = leaving.union(joining.withColumn("sign", F.lit(1)).select(leaving.columns))
-        totals += kmeans.cluster_totals(moves, rfm.MEASURES, len(centroids), F.col("sign"))
+        moved = materialize(_placed(remeasured, model))
+
+        leaving_and_joining = F.create_map(F.lit(-1), "before", F.lit(1), membership)
+        moves = moved.select(F.explode(leaving_and_joining)).select("key", "value.*")
+        totals += kmeans.cluster_totals(moves, rfm.MEASURES, len(centroids), weight=F.col("key"))
         return [
-            memory.append(store, LEDGER.table, entries),
-            MEMBERS.record(store, joining, batch_id),
+            booked,
+            MEMBERS.record(store, moved, batch_id),
             _write_centres(store, totals, Fit(fitted.scaling, centroids).moved(totals).centroids),
         ]
 

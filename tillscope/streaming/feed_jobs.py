@@ -15,21 +15,18 @@ from tillscope.operators.segments import LAPSED_SEGMENTS
 from tillscope.operators.skew import lookup
 from tillscope.plans.merging import merge
 from tillscope.sources import schemas, tables
-from tillscope.sources.schemas import DATE, HUNDREDTHS, LONG, MONEY, TENTHS, TEXT, TIME, schema_of
-from tillscope.sources.store import Change, Store, Table
+from tillscope.sources.schemas import DATE, HUNDREDTHS, LONG, MONEY, TEXT, TIME, schema_of
+from tillscope.sources.scratch import materialize
+from tillscope.sources.store import Store, Table
 from tillscope.streaming import memory
-from tillscope.streaming.runner import maintain
+from tillscope.streaming.runner import Changes, maintain
 
 _BY_MONTH_SENT = tables.by_month("sent_at")
-_QUALITY_COUNTS = ("total_rows", "null_customer_id", "null_dates", "bad_prices", "returns")
 
 FEED_MESSAGES = Table("feed_messages", schemas.TRANSACTION_FEED, _BY_MONTH_SENT)
 
 MONITORED_MESSAGES = Table("monitored_messages", schemas.MESSAGE, _BY_MONTH_SENT)
-HOURLY_QUALITY = Table(
-    "hourly_quality",
-    schema_of(hour_start=TIME, **dict.fromkeys(_QUALITY_COUNTS, LONG), return_rate_pct=TENTHS),
-)
+HOURLY_QUALITY = Table("hourly_quality", schema_of(schema_of(hour_start=TIME), quality.FIGURES))
 
 CATEGORY_LEDGER = memory.LineLedger("category_revenue_ledger")
 DAILY_CATEGORY_REVENUE = Table(
@@ -54,9 +51,8 @@ WINBACK_ALERTS = Table(
 def ingest(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Append each message once to `FEED_MESSAGES`, however late it or its repeats arrive."""
 
-    def changes(batch: DataFrame, _: int) -> list[Change]:
-        fresh = memory.unseen(store, FEED_MESSAGES, batch, ["message_id"])
-        return [memory.append(store, FEED_MESSAGES, fresh)]
+    def changes(batch: DataFrame, _: int) -> Changes:
+        return [FEED_MESSAGES.append(memory.unseen(store, FEED_MESSAGES, batch, ["message_id"]))]
 
     return maintain(feed, store, "ingest", changes)
 
@@ -68,7 +64,7 @@ def upsert_transactions(feed: DataFrame, store: Store) -> DataStreamWriter:
     much cheaper than many small ones.
     """
 
-    def changes(batch: DataFrame, _: int) -> list[Change]:
+    def changes(batch: DataFrame, _: int) -> Changes:
         return [merge(store, tables.TRANSACTIONS, batch)]
 
     return maintain(feed, store, "upsert_transactions", changes)
@@ -77,22 +73,23 @@ def upsert_transactions(feed: DataFrame, store: Store) -> DataStreamWriter:
 def monitor_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Keep `HOURLY_QUALITY` current, counting each message once, in the hour it was sent."""
 
-    def changes(batch: DataFrame, _: int) -> list[Change]:
-        fresh = memory.unseen(store, MONITORED_MESSAGES, batch, ["message_id"])
+    def changes(batch: DataFrame, _: int) -> Changes:
+        fresh = materialize(memory.unseen(store, MONITORED_MESSAGES, batch, ["message_id"]))
         # Unlike date_trunc, a window leaves the session's time zone out of it.
         hourly = fresh.groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
         added = hourly.agg(*quality.quality_counts())
         counts = (
             added.union(store.read(HOURLY_QUALITY).select(added.columns))
             .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in _QUALITY_COUNTS])
+            .agg(*[F.sum(name).alias(name) for name in quality.COUNTS])
         )
         return [
-            memory.append(store, MONITORED_MESSAGES, fresh),
+            MONITORED_MESSAGES.append(fresh),
             HOURLY_QUALITY.replace(quality.with_return_rate(counts)),
         ]
 
-    return maintain(feed, store, "monitor_quality", changes)
+    needed = [*schemas.MESSAGE.names, "customer_id", "transaction_date", "quantity", "unit_price"]
+    return maintain(feed.select(needed), store, "monitor_quality", changes)
 
 
 def track_category_revenue(feed: DataFrame, store: Store, products: DataFrame) -> DataStreamWriter:
@@ -103,9 +100,9 @@ def track_category_revenue(feed: DataFrame, store: Store, products: DataFrame) -
     """
     catalogue = products.select("product_id", "category")
 
-    def changes(batch: DataFrame, _: int) -> list[Change]:
-        entries = CATEGORY_LEDGER.entries_for(store, batch)
-        adjustments = lookup(entries, catalogue, "product_id").select(
+    def changes(batch: DataFrame, _: int) -> Changes:
+        entries = CATEGORY_LEDGER.book(store, batch)
+        adjustments = lookup(store.preview(entries), catalogue, "product_id").select(
             "transaction_date", "category", "sign", F.col("sign") * sale_revenue()
         )
         report = (
@@ -114,10 +111,7 @@ def track_category_revenue(feed: DataFrame, store: Store, products: DataFrame) -
             .groupBy("transaction_date", "category")
             .agg(*[F.sum(name).alias(name) for name in ("transactions", "gross_revenue")])
         )
-        return [
-            memory.append(store, CATEGORY_LEDGER.table, entries),
-            DAILY_CATEGORY_REVENUE.replace(report.where("transactions > 0")),
-        ]
+        return [entries, DAILY_CATEGORY_REVENUE.replace(report.where("transactions > 0"))]
 
     return maintain(feed, store, "track_category_revenue", changes)
 
@@ -131,7 +125,7 @@ def alert_on_winbacks(
     """
     lapsed = segmented.where(F.col("segment").isin(*LAPSED_SEGMENTS))
 
-    def changes(batch: DataFrame, _: int) -> list[Change]:
+    def changes(batch: DataFrame, _: int) -> Changes:
         first_sales = one_per_key(batch, "customer_id", earliest=True)
         alerts = first_sales.join(lapsed.select("customer_id", "segment"), "customer_id")
         return [merge(store, WINBACK_ALERTS, alerts, earliest=True)]

@@ -28,10 +28,10 @@ def _winback_alerts(feed: DataFrame, store: Store, as_of: date) -> DataStreamWri
 
 
 def _clusters(feed: DataFrame, store: Store, as_of: date) -> DataStreamWriter:
-    customers = tables.read_customers(store)
-    if not store.changed_in(cluster_tracking.FITTED_TOTALS):
-        cluster_tracking.start_tracking(store, tables.read_transactions(store), customers, as_of)
-    return cluster_tracking.track(feed, store, customers)
+    if not store.changed_in(cluster_tracking.CENTRES):
+        lines, customers = tables.read_transactions(store), tables.read_customers(store)
+        cluster_tracking.start_tracking(store, lines, customers, as_of)
+    return cluster_tracking.track(feed, store)
 
 
 ON_MESSAGES: dict[str, Job] = {

@@ -8,26 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.functions.lines import month_label, month_start, sale_revenue
+from tillscope.functions.lines import month_label, sale_revenue
 from tillscope.operators import reports, rfm
 from tillscope.sources import schemas
-from tillscope.sources.schemas import HUNDREDTHS, LONG, TEXT, schema_of
-from tillscope.sources.store import Change, Store, Table
+from tillscope.sources.schemas import TEXT, schema_of
+from tillscope.sources.store import Store, Table
 from tillscope.streaming import memory
-from tillscope.streaming.runner import maintain
-
-MONTHLY_TREND = Table(
-    "monthly_trend",
-    schema_of(
-        month=TEXT,
-        active_customers=LONG,
-        transactions=LONG,
-        net_revenue=HUNDREDTHS,
-        avg_transaction_value=HUNDREDTHS,
-    ),
-)
+from tillscope.streaming.runner import Changes, maintain
+
+# All that these jobs read of a line.
+COLUMNS = ["customer_id", "transaction_date", "quantity", "revenue"]
+
+MONTHLY_TREND = Table("monthly_trend", reports.MONTHLY_TREND)
 MONTHLY_CUSTOMERS = Table(
-    "monthly_customers", schema_of(customer_id=TEXT, month=TEXT), "coalesce(month, 'undated')"
+    "monthly_customers",
+    schema_of(customer_id=TEXT, month=TEXT),
+    "coalesce(month, 'undated')",
+    rebalance=True,
 )
 
 LIVE_TOTALS = memory.Changelog(Table("live_customer_totals", schemas.CUSTOMER_TOTALS))
@@ -40,24 +37,22 @@ def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
     `MONTHLY_CUSTOMERS`.
     """
 
-    def changes(batch: DataFrame, _: int) -> list[Change]:
-        monthly = batch.withColumn("month", month_label(month_start()))
+    def changes(batch: DataFrame, _: int) -> Changes:
+        monthly = batch.withColumn("month", month_label("transaction_date"))
         visitors = monthly.select("customer_id", "month").dropna(subset="customer_id")
-        newcomers = memory.unseen(store, MONTHLY_CUSTOMERS, visitors, visitors.columns)
+        first_visits = memory.unseen(store, MONTHLY_CUSTOMERS, visitors, visitors.columns)
+        (newcomers,) = store.stage(MONTHLY_CUSTOMERS.append(first_visits))
         parts = (
             store.read(MONTHLY_TREND)
             .drop("avg_transaction_value")
-            .union(newcomers.select("month", F.lit(1), F.lit(0), F.lit(0)))
+            .union(store.preview(newcomers).select("month", F.lit(1), F.lit(0), F.lit(0)))
             .union(monthly.select("month", F.lit(0), F.lit(1), sale_revenue()))
         )
         sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
-        return [
-            memory.append(store, MONTHLY_CUSTOMERS, newcomers),
-            MONTHLY_TREND.replace(reports.with_line_value(parts.groupBy("month").agg(*sums))),
-        ]
+        trend = reports.with_line_value(parts.groupBy("month").agg(*sums))
+        return [newcomers, MONTHLY_TREND.replace(trend)]
 
-    needed = lines.select("customer_id", "transaction_date", "quantity", "revenue")
-    return maintain(needed, store, "track_monthly_trend", changes)
+    return maintain(lines.select(COLUMNS), store, "track_monthly_trend", changes)
 
 
 def track_customer_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
@@ -66,7 +61,7 @@ def track_customer_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     Spark's state holds one small row per customer, and a batch writes only the rows it changed.
     """
 
-    def changes(changed: DataFrame, batch_id: int) -> list[Change]:
+    def changes(changed: DataFrame, batch_id: int) -> Changes:
         return [LIVE_TOTALS.record(store, changed, batch_id)]
 
     totals = rfm.customer_totals(lines.dropna(subset="customer_id"))

@@ -9,23 +9,11 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.changes import MESSAGE_ORDER, one_per_key
 from tillscope.sources.schemas import DATE, INT, LONG, MONEY, TEXT, TIME, schema_of
-from tillscope.sources.scratch import materialize
-from tillscope.sources.store import Change, Store, Table
+from tillscope.sources.store import Change, StagedChange, Store, Table
 from tillscope.sources.tables import by_month
 
-# A partition that has been appended to this often is rewritten in one piece.
-COMPACT_AFTER = 32
-
-
-def _crowded(store: Store, table: Table) -> list[str]:
-    return [name for name, folders in store.layout(table).items() if len(folders) >= COMPACT_AFTER]
-
-
-def append(store: Store, table: Table, rows: DataFrame) -> Change:
-    """Add rows, and merge the files of any partition that many small appends have fragmented."""
-    crowded = _crowded(store, table)
-    added = rows.select(table.schema.names)
-    return table.replace(added.union(store.read(table, crowded)) if crowded else added, crowded)
+# A changelog drops its superseded rows once in this many batches.
+FOLD_AFTER = 24
 
 
 def unseen(store: Store, seen: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -34,12 +22,11 @@ def unseen(store: Store, seen: Table, rows: DataFrame, identity: Sequence[str])
     A repeat always falls in the partition of its original, so only the partitions that the batch
     touches are read, however long the stream has run.
     """
-    distinct = materialize(rows.distinct())
     if not store.layout(seen):
-        return distinct
-    touched = [name for (name,) in distinct.selectExpr(seen.partition).distinct().collect()]
+        return rows.distinct()
+    touched = [name for (name,) in rows.selectExpr(seen.partition).distinct().collect()]
     known = store.read(seen, touched).select(F.struct(*identity).alias("known"))
-    return distinct.join(known, F.struct(*identity) == F.col("known"), "left_anti")
+    return rows.distinct().join(known, F.struct(*identity) == F.col("known"), "left_anti")
 
 
 class Changelog:
@@ -51,16 +38,16 @@ class Changelog:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return one_per_key(rows, self.table.key, order=["batch_id"])
 
-    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those in `keys`."""
+    def read(self, store: Store, joined_with: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in `joined_with` along with its columns."""
         rows = store.read(self.table)
-        wanted = rows if keys is None else rows.join(keys, self.table.key, "left_semi")
+        wanted = rows if joined_with is None else rows.join(joined_with, self.table.key)
         return self._latest(wanted).drop("batch_id")
 
     def record(self, store: Store, rows: DataFrame, batch_id: int) -> Change:
         """Add a batch's rows, now and then dropping the rows that later ones have superseded."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id)).select(self.table.schema.names)
-        if _crowded(store, self.table):
+        if store.fragmented(self.table, FOLD_AFTER):
             return self.table.replace(self._latest(store.read(self.table).union(stamped)))
         return self.table.append(stamped)
 
@@ -82,22 +69,18 @@ class LineLedger:
     def __init__(self, name: str) -> None:
         self.table = Table(name, schema_of(self.LINE, sign=INT), by_month("sent_at"))
 
-    def standing(self, entries: DataFrame) -> DataFrame:
-        """The versions among `entries` that have not been taken back."""
-        balances = entries.groupBy(self.LINE.names).agg(F.sum("sign").alias("balance"))
-        return balances.where("balance > 0").drop("balance")
-
-    def entries_for(self, store: Store, messages: DataFrame) -> DataFrame:
-        """The entries that a batch causes. Repeats and late old messages cause none."""
+    def book(self, store: Store, messages: DataFrame) -> StagedChange:
+        """Stage the entries that a batch causes. Repeats and late old messages cause none."""
         key, *fields = self.LINE.names
         version = F.struct(*MESSAGE_ORDER)
         arrivals = one_per_key(messages.select(self.LINE.names), key)
-        booked = self.standing(store.read(self.table).join(arrivals, key, "left_semi"))
-        incumbents = booked.select(
+        earlier = store.read(self.table).where("sign > 0").join(arrivals, key, "left_semi")
+        incumbents = one_per_key(earlier, key).select(
             key, version.alias("booked"), F.struct(*fields, F.lit(-1)).alias("undo")
         )
         winners = arrivals.join(incumbents, key, "left").where(
             F.col("booked").isNull() | (version > F.col("booked"))
         )
         pair = F.array_compact(F.array(F.struct(*fields, F.lit(1)), "undo"))
-        return materialize(winners.select(key, F.inline(pair)).toDF(*self.table.schema.names))
+        entries = winners.select(key, F.inline(pair)).toDF(*self.table.schema.names)
+        return store.stage(self.table.append(entries))[0]

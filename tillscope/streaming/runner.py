@@ -6,14 +6,16 @@ What a job has to remember is kept in tables beside its result and changes in th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillscope.sources import scratch
-from tillscope.sources.store import Change, Store
+from tillscope.sources.store import Change, StagedChange, Store
+
+Changes = Sequence[Change | StagedChange]
 
 # A backlog is worked off in micro-batches of about this many bytes.
 BATCH_BYTES = 64 * 1024**3
@@ -31,7 +33,7 @@ def maintain(
     stream: DataFrame,
     store: Store,
     job: str,
-    changes_for: Callable[[DataFrame, int], Iterable[Change]],
+    changes_for: Callable[[DataFrame, int], Changes],
 ) -> DataStreamWriter:
     """A writer that commits `changes_for(batch, batch_id)`; the caller picks a trigger and starts.
 
@@ -45,7 +47,10 @@ def maintain(
             batch.write.format("noop").mode("append").save()
             return
         with scratch.scope(store.spark):
-            store.commit(*changes_for(batch, batch_id), batch=(job, batch_id))
+            changes = changes_for(batch, batch_id)
+            store.commit(*changes, batch=(job, batch_id))
+        for change in changes:
+            store.compact(change.table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{job}")
