@@ -28,6 +28,21 @@ def one_per_key(
     return winners.select(key, "winner.*")
 
 
+def within_range_of(wanted: DataFrame, key: str) -> Column:
+    """Whether `key` lies between the smallest and largest of `wanted`.
+
+    Where ids grow with time, Parquet's statistics then let a scan skip most of the history.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+
+
+def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` occurs in the smaller `wanted`."""
+    nearby = rows.where(within_range_of(wanted, key))
+    return nearby.join(wanted.select(key).distinct(), key, "left_semi")
+
+
 def overlay(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
     """`rows` with each of `replacements` taking the place of the row with its key, or added."""
     kept = rows.join(replacements.select(key), key, "left_anti")
@@ -36,7 +51,9 @@ def overlay(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
 
 def lines_after(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The fact table as the transaction feed leaves it."""
-    return overlay(lines, one_per_key(feed, "transaction_id"), "transaction_id")
+    key = "transaction_id"
+    exposed = within_range_of(feed, key)
+    return lines.where(~exposed).union(overlay(lines.where(exposed), one_per_key(feed, key), key))
 
 
 def register_after(customers: DataFrame, feed: DataFrame) -> DataFrame:
@@ -52,20 +69,25 @@ def totals_after(totals: DataFrame, lines: DataFrame, winners: DataFrame) -> Dat
     New versions are added to the totals and replaced ones subtracted. A first or last date cannot
     be subtracted, so the few customers who lose a line on one of theirs are totalled afresh.
     """
-    lines = lines.dropna(subset="customer_id")
-    ids = winners.select("transaction_id")
-    lost = materialize(rfm.customer_totals(lines.join(ids, "transaction_id", "left_semi")))
+    needed = ["transaction_id", *rfm.LINE_COLUMNS]
+    lines = lines.select(needed).dropna(subset="customer_id")
+    replaced = materialize(matching(lines, winners, "transaction_id"))
+    lost = rfm.customer_totals(replaced)
     taken_back = lost.select("customer_id", *[(-F.col(name)).alias(name) for name in rfm.SUMMED])
 
-    on_an_extreme = lost.alias("lost").join(totals.alias("saved"), "customer_id").where(
-        "lost.first_purchase_date = saved.first_purchase_date"
-        " OR lost.last_purchase_date = saved.last_purchase_date"
+    compared = lost.alias("lost").join(totals.alias("saved"), "customer_id")
+    unsettled = materialize(
+        compared.where(
+            "lost.first_purchase_date = saved.first_purchase_date"
+            " OR lost.last_purchase_date = saved.last_purchase_date"
+        ).select("customer_id")
     )
-    unsettled = materialize(on_an_extreme.select("customer_id"))
-    remaining = lookup(lines, unsettled, "customer_id").join(ids, "transaction_id", "left_anti")
+    # Spark would move an anti join ahead of the lookup and so shuffle every customer's lines.
+    marks = replaced.select("transaction_id", F.lit(True).alias("gone"))
+    history = lookup(lines, unsettled, "customer_id").join(marks, "transaction_id", "left")
+    remaining = history.where(F.col("gone").isNull()).select(needed)
 
     adjusted = totals.unionByName(taken_back, allowMissingColumns=True)
-    added = remaining.unionByName(winners.select(lines.columns).dropna(subset="customer_id"))
-    return rfm.combine_totals(
-        adjusted.join(unsettled, "customer_id", "left_anti").unionByName(rfm.customer_totals(added))
-    )
+    settled = adjusted.join(unsettled, "customer_id", "left_anti")
+    added = remaining.union(winners.select(needed).dropna(subset="customer_id"))
+    return rfm.combine_totals(settled.unionByName(rfm.customer_totals(added)))

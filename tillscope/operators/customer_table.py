@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillscope.operators.clusters import ITERATIONS, VALUE_LABELS, value_model
-from tillscope.operators.scoring import with_score_codes
-from tillscope.operators.segments import STANDARD_RULES, Rule, segment_customers
+from tillscope.operators.scoring import with_score_codes, with_scores
+from tillscope.operators.segments import STANDARD_RULES, Rule, with_segments
 from tillscope.session import concurrently
 from tillscope.sources.schemas import DOUBLE, INT, RFM_METRICS, TEXT, schema_of
 
@@ -35,11 +35,8 @@ def scored_customers(
 
     Cut points and centroids are found side by side; applying both is one projection, with no join.
     """
-    segmented, model = concurrently(
+    scored, model = concurrently(
         customers.sparkSession,
-        [
-            lambda: segment_customers(customers, rules),
-            lambda: value_model(customers, labels, iterations),
-        ],
+        [lambda: with_scores(customers), lambda: value_model(customers, labels, iterations)],
     )
-    return model.assign(with_score_codes(segmented)).drop("squared_distance")
+    return model.assign(with_segments(with_score_codes(scored), rules)).drop("squared_distance")

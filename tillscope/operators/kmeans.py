@@ -1,9 +1,9 @@
 """Lloyd's k-means from given starting points, for any number of fits in the same passes.
 
 `pyspark.ml` cannot be given its starting points and fits one model at a time. Here customers are
-packed once into cached NumPy blocks. Each iteration is then a single pass without a shuffle, in
-which tasks total their blocks for every unfinished fit and a tree reduction adds up those few
-numbers. The blocks are an RDD because planning a query per iteration costs more than the pass does.
+packed once into cached NumPy blocks. Each iteration is then a single pass that moves no customer:
+tasks total their blocks for every unfinished fit, and only those few numbers are added up.
+The blocks are an RDD because planning a query per iteration costs more than the pass does.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.centroids import PER_UNIT, Fit
 
+# Beyond this many partitions, their totals are added up in a tree rather than all in one place.
+DIRECT_SUM_PARTITIONS = 64
+
 
 def in_hundredths(features: Sequence[str]) -> list[Column]:
     """The features as blocks hold them. None of them has more than two decimal places."""
@@ -82,7 +85,8 @@ def _sum_over_blocks(
         concerned = by_group.get(number, {})
         return merge(sums, {index: measure(fit, block) for index, fit in concerned.items()})
 
-    return blocks.treeAggregate({}, add, merge)
+    depth = 1 if blocks.getNumPartitions() <= DIRECT_SUM_PARTITIONS else 2
+    return blocks.treeAggregate({}, add, merge, depth)
 
 
 def iterate(blocks: RDD, fits: Sequence[Fit], iterations: int) -> list[Fit]:

@@ -16,6 +16,7 @@ from tillscope.functions.lines import (
 from tillscope.functions.numbers import percent
 from tillscope.operators.skew import lookup
 from tillscope.sources.schemas import LONG, TENTHS, TEXT, schema_of
+from tillscope.sources.scratch import materialize
 
 COUNTS = ("total_rows", "null_customer_id", "null_dates", "bad_prices", "returns")
 FIGURES = schema_of(**dict.fromkeys(COUNTS, LONG), return_rate_pct=TENTHS)
@@ -94,6 +95,51 @@ def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
     return used.join(known, ["key_type", "key_value"], "left_anti")
 
 
+def repairable_customer_ids(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Unregistered ids that differ from exactly one registered id only in case or outer spaces."""
+    tidied = F.upper(F.trim("customer_id")).alias("tidied")
+    strays = (
+        lines.groupBy("customer_id")
+        .agg(F.count("*").alias("line_count"), F.sum(sale_revenue()).alias("sale_revenue"))
+        .join(customers, "customer_id", "left_anti")
+        .select("*", tidied)
+    )
+    unambiguous = (
+        customers.groupBy(tidied)
+        .agg(F.min("customer_id").alias("registered_id"), F.count("*").alias("matches"))
+        .where("matches = 1 AND tidied != ''")
+    )
+    return strays.join(unambiguous, "tidied").select(
+        "customer_id", "registered_id", "line_count", "sale_revenue"
+    )
+
+
+def double_bookings(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sets of a registered customer's dated lines that are equal in everything but their id.
+
+    Each may be one line booked more than once, which inflates frequency and monetary value.
+    `excess_revenue` is the sale revenue of all but one of them.
+    """
+    key, *fields = lines.columns
+    bookings = F.count("*")
+    repeated = (
+        lines.where(is_dated())
+        .groupBy(fields)
+        .agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"), bookings.alias("bookings"))
+        .where("bookings > 1")
+    )
+    register = customers.select("customer_id")
+    return lookup(materialize(repeated), register, "customer_id", spread_by=["first_id"]).select(
+        "first_id",
+        "last_id",
+        "customer_id",
+        "product_id",
+        "transaction_date",
+        "bookings",
+        ((F.col("bookings") - 1) * sale_revenue()).alias("excess_revenue"),
+    )
+
+
 def control_totals(lines: DataFrame) -> DataFrame:
     """Per month, the row count, signed sums and id range by which a load is checked."""
     months = lines.groupBy(month_start().alias("month")).agg(

@@ -20,6 +20,9 @@ from tillscope.operators.ranking import value_order, with_preceding
 from tillscope.sources.schemas import RFM_METRICS
 from tillscope.sources.scratch import materialize
 
+# All that the totals need of a line.
+LINE_COLUMNS = ("customer_id", "transaction_date", "quantity", "revenue")
+
 SUMMED = ("frequency", "returns", "monetary")
 MEASURES = ("recency_days", "frequency", "monetary")
 FEATURES = (*MEASURES, "avg_order_value", "return_rate_pct")

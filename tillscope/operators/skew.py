@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +32,14 @@ def tasks_needed(rows: DataFrame, key: str) -> Column:
     """
     slots = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("hash"))
-    counts = sample.rollup("hash").agg(F.count("*").alias("rows"))
-    # The grand total, whose hash is null, sorts first.
-    largest = counts.orderBy(F.desc("rows"), "hash").limit(slots + 1).collect()
-    needs = {row.hash: math.ceil(slots * row.rows / largest[0].rows) for row in largest[1:]}
-    entries = ", ".join(f"{code}L, {tasks}" for code, tasks in needs.items() if tasks > 1)
-    if not entries:
-        return F.lit(1)
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key)), F.lit(1))
+    counts = sample.groupBy("hash").agg(F.count("*").alias("rows"))
+    load = slots * F.col("rows") / counts.agg(F.sum("rows")).scalar()
+    # Needs are powers of two, so that a row takes a few set lookups however many keys are hot.
+    hashes_by_need = defaultdict(list)
+    for code, need in counts.where(load > 1).select("hash", load).collect():
+        hashes_by_need[2 ** math.ceil(math.log2(need))].append(code)
+    tiers = [F.when(F.xxhash64(key).isin(codes), need) for need, codes in hashes_by_need.items()]
+    return F.coalesce(*tiers, F.lit(1))
 
 
 def lookup(

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tillscope.functions.frames import stack
 from tillscope.functions.parsing import EXTRACT_DIGITS, Digits, parse
+from tillscope.operators.changes import matching
 from tillscope.operators.skew import lookup
 from tillscope.sources.schemas import RETAIL, TRANSACTIONS, columns_of_type
 from tillscope.sources.scratch import materialize
@@ -113,7 +114,7 @@ def differences(new: DataFrame, stored: DataFrame, first_day: date, last_day: da
     period = stored.where(day.between(first_day, last_day))
     elsewhere = stored.where(day.isNull() | ~day.between(first_day, last_day))
     strays = materialize(new.select(key).join(period, key, "left_anti"))
-    old = period.unionByName(elsewhere.join(strays, key, "left_semi"))
+    old = period.unionByName(matching(elsewhere, strays, key))
 
     def side(lines: DataFrame, name: str) -> DataFrame:
         return lines.fillna("").select(key, F.struct(fields).alias(name))

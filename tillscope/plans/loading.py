@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.parsing import COLUMN_DIGITS, parse
 from tillscope.operators import facts, validation
+from tillscope.operators.changes import matching
 from tillscope.operators.skew import lookup
 from tillscope.session import concurrently
 from tillscope.sources import schemas, tables
@@ -148,9 +149,8 @@ def restate_months(store: Store, extract: DataFrame, months: Collection[str]) ->
     records = validation.classify(extract, schema)
 
     kept = tables.read_transactions(store, store.layout(tables.TRANSACTIONS).keys() - months)
-    clashes = kept.join(records.select(key).distinct(), key, "left_semi").select(
-        key, F.lit("stored_elsewhere").alias("clash")
-    )
+    sound = records.where(F.col("reason").isNull())
+    clashes = matching(kept, sound, key).select(key, F.lit("stored_elsewhere").alias("clash"))
     judged = lookup(records, materialize(clashes), key, "left", spread_by=schema.names).withColumn(
         "reason", F.coalesce("reason", misdated, "clash")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.operators import rfm
 from tillscope.operators.changes import (
     MESSAGE_ORDER,
+    matching,
     one_per_key,
     overlay,
     register_after,
@@ -33,14 +34,10 @@ def winning_messages(
     """
     candidates = one_per_key(messages, table.key, earliest=earliest)
     version = F.struct(*MESSAGE_ORDER)
-    incumbents = (
-        store.read(table)
-        .join(candidates, table.key, "left_semi")
-        .select(
-            table.key,
-            version.alias("stored_version"),
-            F.expr(table.partition or repr(WHOLE)).alias("stored_in"),
-        )
+    incumbents = matching(store.read(table), messages, table.key).select(
+        table.key,
+        version.alias("stored_version"),
+        F.expr(table.partition or repr(WHOLE)).alias("stored_in"),
     )
     # A bulk-loaded row has a version of nulls, which sorts before that of any message.
     stored = F.col("stored_version")

@@ -46,6 +46,12 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustered(Dataset(spark, data_dir)).select("customer_id", "cluster_id", "cluster_label")
 
 
+def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide customer table for BI tools: metrics, scores, segment and value cluster."""
+    buyers = rfm.scorable(cycle.metrics(Dataset(spark, data_dir)))
+    return as_doubles(customer_table.scored_customers(buyers))
+
+
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue per value cluster."""
     return as_doubles(clusters.cluster_summary(_clustered(Dataset(spark, data_dir))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillscope.operators.clusters import VALUE_LABELS
 from tillscope.queries.cycle_sql import BUYERS, REFRESHED_BUYERS, SEGMENTED, exact_sum
+from tillscope.queries.segmentation_sql import RFM_SCORES
 
 _AXES = {"x": "recency_days", "y": "frequency", "z": "monetary"}
 _DISTANCE = " + ".join(f"(p.{axis} - c.{axis}) * (p.{axis} - c.{axis})" for axis in _AXES)
@@ -82,6 +83,12 @@ KMEANS_CENTROIDS = _value_fit(f"""
 
 CUSTOMER_CLUSTERS = _value_fit(f"SELECT customer_id, cluster_id, cluster_label FROM {_LABELLED}")
 
+SCORED_CUSTOMERS = f"""
+    SELECT * FROM ({BUYERS}) JOIN ({RFM_SCORES}) USING (customer_id)
+    JOIN (SELECT customer_id, segment FROM ({SEGMENTED})) USING (customer_id)
+    JOIN ({CUSTOMER_CLUSTERS}) USING (customer_id)
+"""
+
 CLUSTER_SUMMARY = _value_fit(f"""
     SELECT cluster_label AS cluster, count(*) AS count, {exact_sum("monetary")}::DOUBLE AS revenue
     FROM {_LABELLED} GROUP BY 1 ORDER BY 3 DESC, 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import as_doubles
+from tillscope.operators import changes, rfm
 from tillscope.queries import cycle
 from tillscope.sources import tables
 from tillscope.sources.dataset import Dataset
@@ -26,7 +27,7 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = cycle.trial_store(spark, transactions=data.transactions)
     replay(data.transaction_feed, lambda feed: feed_jobs.upsert_transactions(feed, store))
     merged = store.read(tables.TRANSACTIONS).where(F.col("message_id").isNotNull()).drop("sent_at")
-    replaced = data.transactions.join(merged, "transaction_id", "left_semi")
+    replaced = changes.matching(data.transactions, data.transaction_feed, "transaction_id")
     flags = replaced.select("transaction_id", F.lit(True).alias("was_stored"))
     return merged.join(flags, "transaction_id", "left").fillna({"was_stored": False})
 
@@ -34,7 +35,7 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend as kept current while the lines arrive."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
-    recording = data.transactions.select(line_jobs.COLUMNS)
+    recording = data.transactions.select(*rfm.LINE_COLUMNS)
     replay(recording, lambda lines: line_jobs.track_monthly_trend(lines, store))
     return as_doubles(store.read(line_jobs.MONTHLY_TREND))
 
@@ -42,7 +43,7 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's metrics as kept current while the lines arrive."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
-    recording = data.transactions.select(line_jobs.COLUMNS)
+    recording = data.transactions.select(*rfm.LINE_COLUMNS)
     replay(recording, lambda lines: line_jobs.track_customer_totals(lines, store))
     return as_doubles(line_jobs.live_metrics(store, data.customers, cycle.AS_OF))
 

@@ -83,6 +83,18 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(quality.unmatched_keys(data.transactions, data.customers, data.products))
 
 
+def repairable_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded or wrongly cased customer ids, each with the registered id it stands for."""
+    data = Dataset(spark, data_dir)
+    return as_doubles(quality.repairable_customer_ids(data.transactions, data.customers))
+
+
+def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that seem to be booked under several ids, with the revenue they overstate."""
+    data = Dataset(spark, data_dir)
+    return as_doubles(quality.double_bookings(data.transactions, data.customers))
+
+
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with its customer's and product's attributes, classed as sale, return or zero."""
     data = Dataset(spark, data_dir)

@@ -108,6 +108,24 @@ UNMATCHED_KEYS = " UNION ALL ".join(
     for kind in ("customer", "product")
 )
 
+REPAIRABLE_CUSTOMER_IDS = f"""
+    SELECT l.customer_id, min(c.customer_id) AS registered_id, count(*) AS line_count,
+           {SALE_REVENUE}::DOUBLE AS sale_revenue
+    FROM (FROM retail_transactions ANTI JOIN retail_customers USING (customer_id)) l
+    JOIN retail_customers c ON upper(trim(l.customer_id, ' ')) = upper(trim(c.customer_id, ' '))
+    WHERE trim(l.customer_id, ' ') <> ''
+    GROUP BY l.customer_id HAVING count(DISTINCT c.customer_id) = 1
+"""
+
+DOUBLE_BOOKED_LINES = """
+    SELECT min(transaction_id) AS first_id, max(transaction_id) AS last_id, customer_id, product_id,
+           transaction_date, count(*) AS bookings,
+           if(quantity > 0, sum(revenue) - revenue, 0)::DOUBLE AS excess_revenue
+    FROM retail_transactions SEMI JOIN retail_customers USING (customer_id)
+    WHERE transaction_date IS NOT NULL
+    GROUP BY 3, 4, 5, quantity, unit_price, revenue, country, channel HAVING count(*) > 1
+"""
+
 ENRICHED_LINES = """
     SELECT l.*, c.country AS customer_country, age_group, email_opt_in, product_name, category,
            CASE sign(quantity) WHEN 1 THEN 'sale' WHEN -1 THEN 'return' ELSE 'zero' END

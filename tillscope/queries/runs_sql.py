@@ -6,10 +6,9 @@ from pyspark.sql.types import StructType
 
 from tillscope.operators.dashboard import FEEDS, KPIS
 from tillscope.queries import charts_sql
-from tillscope.queries.clustering_sql import CLUSTER_SUMMARY, CUSTOMER_CLUSTERS
+from tillscope.queries.clustering_sql import CLUSTER_SUMMARY, SCORED_CUSTOMERS
 from tillscope.queries.cycle_sql import exact_sum, metrics, segmented
 from tillscope.queries.reporting_sql import blanked, by_category, by_country, by_month
-from tillscope.queries.segmentation_sql import RFM_SCORES, RFM_SEGMENTS
 from tillscope.sources.schemas import TEXT
 
 _LINES = f"({blanked('FROM retail_transactions', 'customer_id', 'product_id', 'country')})"
@@ -50,12 +49,7 @@ FULL_RUN = f"""
     UNION ALL SELECT 'analytics', 1, revenue FROM scored
 """
 
-SCORE_AND_SEGMENT = f"""
-    SELECT * FROM ({blanked(metrics(), "country", "age_group")})
-    JOIN ({RFM_SCORES}) USING (customer_id)
-    JOIN (SELECT customer_id, segment FROM ({RFM_SEGMENTS})) USING (customer_id)
-    JOIN ({CUSTOMER_CLUSTERS}) USING (customer_id)
-"""
+SCORE_AND_SEGMENT = blanked(SCORED_CUSTOMERS, "country", "age_group")
 
 
 def _section(name: str, rows: str, order: str, schema: StructType) -> str:

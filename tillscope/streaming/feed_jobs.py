@@ -128,7 +128,7 @@ def alert_on_winbacks(
     def changes(batch: DataFrame, _: int) -> Changes:
         first_sales = one_per_key(batch, "customer_id", earliest=True)
         alerts = first_sales.join(lapsed.select("customer_id", "segment"), "customer_id")
-        return [merge(store, WINBACK_ALERTS, alerts, earliest=True)]
+        return [merge(store, WINBACK_ALERTS, materialize(alerts), earliest=True)]
 
     sales = feed.where(is_sale() & (F.col("transaction_date") >= since))
     needed = [name for name in WINBACK_ALERTS.schema.names if name in feed.columns]

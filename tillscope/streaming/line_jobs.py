@@ -16,9 +16,6 @@ from tillscope.sources.store import Store, Table
 from tillscope.streaming import memory
 from tillscope.streaming.runner import Changes, maintain
 
-# All that these jobs read of a line.
-COLUMNS = ["customer_id", "transaction_date", "quantity", "revenue"]
-
 MONTHLY_TREND = Table("monthly_trend", reports.MONTHLY_TREND)
 MONTHLY_CUSTOMERS = Table(
     "monthly_customers",
@@ -52,7 +49,7 @@ def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
         trend = reports.with_line_value(parts.groupBy("month").agg(*sums))
         return [newcomers, MONTHLY_TREND.replace(trend)]
 
-    return maintain(lines.select(COLUMNS), store, "track_monthly_trend", changes)
+    return maintain(lines.select(*rfm.LINE_COLUMNS), store, "track_monthly_trend", changes)
 
 
 def track_customer_totals(lines: DataFrame, store: Store) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.changes import MESSAGE_ORDER, one_per_key
+from tillscope.operators.changes import MESSAGE_ORDER, matching, one_per_key
 from tillscope.sources.schemas import DATE, INT, LONG, MONEY, TEXT, TIME, schema_of
 from tillscope.sources.store import Change, StagedChange, Store, Table
 from tillscope.sources.tables import by_month
@@ -74,7 +74,7 @@ class LineLedger:
         key, *fields = self.LINE.names
         version = F.struct(*MESSAGE_ORDER)
         arrivals = one_per_key(messages.select(self.LINE.names), key)
-        earlier = store.read(self.table).where("sign > 0").join(arrivals, key, "left_semi")
+        earlier = matching(store.read(self.table).where("sign > 0"), messages, key)
         incumbents = one_per_key(earlier, key).select(
             key, version.alias("booked"), F.struct(*fields, F.lit(-1)).alias("undo")
         )
