@@ -23,12 +23,6 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-# Under these, small tables take the paths of large ones: salted joins and many slices.
-CLUSTER_LIKE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -51,10 +45,10 @@ def spark():
 
 @pytest.fixture
 def cluster_like(spark):
-    for name, value in CLUSTER_LIKE.items():
+    for name, value in awkward.CLUSTER_LIKE.items():
         spark.conf.set(name, value)
     yield spark
-    for name in CLUSTER_LIKE:
+    for name in awkward.CLUSTER_LIKE:
         spark.conf.unset(name)
 
 

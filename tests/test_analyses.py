@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from tests.awkward import CLUSTER_LIKE
 from tests.comparison import assert_matches_sql
 from tillscope.queries.catalogue import ANALYSES
 
@@ -47,11 +49,25 @@ def check(spark, name, folder):
         assert unscalable not in plan
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_the_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, awkward_dir):
+    """The selected checks, run a few at a time: on tables this small, one alone uses one core."""
+    without_broadcasts = spark.newSession()
+    for setting, value in CLUSTER_LIKE.items():
+        without_broadcasts.conf.set(setting, value)
+    setups = {"sample": (spark, small_dir), "awkward": (without_broadcasts, awkward_dir)}
+
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, dataset = item.callspec.params["name"], item.callspec.params["dataset"]
+            session, folder = setups[dataset]
+            started[name, dataset] = pool.submit(check, session, name, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_awkward_tables_without_broadcasts(cluster_like, awkward_dir, name):
-    check(cluster_like, name, awkward_dir)
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_the_analysis_matches_its_sql(checks, name, dataset):
+    checks[name, dataset].result()

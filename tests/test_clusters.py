@@ -62,7 +62,8 @@ def test_too_few_customers_are_an_error_except_in_a_sweep(frames):
     assert clusters.sweep(frames.buyers([])).collect() == []
 
 
-def test_the_fit_is_identical_for_any_order_and_partitioning(frames):
+def test_the_fit_is_identical_for_any_order_and_partitioning(frames, monkeypatch):
+    monkeypatch.setattr(kmeans, "DIRECT_SUM_BLOCKS", 1)
     rows = random_buyers(300)
     one = clusters.fit_value_clusters(frames.buyers(rows).coalesce(1))
     many = clusters.fit_value_clusters(frames.buyers(rows[::-1]).repartition(7))
@@ -74,7 +75,7 @@ def test_a_fit_survives_losing_its_cached_blocks(frames):
     start = clusters.evenly_spaced_start(buyers).fit
     with kmeans.cached_blocks(buyers, MEASURES) as blocks:
         halfway = kmeans.iterate(blocks, [start], 2)
-        blocks.unpersist(blocking=True)
+        blocks.rows.unpersist(blocking=True)
         (finished,) = kmeans.iterate(blocks, halfway, 4)
     assert np.array_equal(finished.centroids, clusters.fit_from(buyers, start, 4).centroids)
 

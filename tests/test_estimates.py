@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from tests.comparison import connect
+from tests.rows import line
+from tillscope.operators import trends
 from tillscope.operators.rfm import FEATURES
+from tillscope.plans import marts
 from tillscope.queries import learning, reporting, segmentation
 from tillscope.queries.cycle_sql import BUYERS
 
@@ -59,3 +62,12 @@ def test_sketches_count_customers_once_per_period(spark, folder):
     for period, lines, customers in exact:
         assert estimates[period].transactions == lines
         assert abs(estimates[period].active_customers - customers) <= 0.03 * customers
+
+
+def test_a_month_is_sketched_again_without_the_lines_of_the_others(frames, store):
+    first = [line("T1", "A", "2024-01-05"), line("T2", "B", "2024-02-05")]
+    marts.publish_sketches(store, frames.lines(first))
+    restated = [line("T2", "A", "2024-02-05"), line("T3", None, "2024-02-06")]
+    marts.publish_sketches(store, frames.lines(restated))
+    periods = trends.activity_from_sketches(store.read(marts.MONTHLY_SKETCHES))
+    assert tuple(periods.where("grain = 'quarter'").first()) == ("quarter", "2024-Q1", 3, 1)

@@ -8,12 +8,14 @@ from unittest import mock
 
 import pytest
 
+from tests.awkward import write_table
 from tests.comparison import assert_same_rows
 from tests.rows import AS_OF, by_key, customer, erasure, line, message, money, product, tuples
 from tillscope.functions.frames import literal_table
 from tillscope.operators import changes, rfm
 from tillscope.plans import adhoc, loading, merging
 from tillscope.sources import schemas, tables
+from tillscope.sources.dataset import Dataset
 from tillscope.sources.store import Store
 
 
@@ -81,6 +83,23 @@ def test_a_refresh_leaves_nothing_old_and_refuses_a_repeated_key(frames, stocked
     assert tuples(tables.read_transactions(stocked)) == snapshot
 
 
+def test_extreme_values_survive_export_and_reload(spark, store, tmp_path):
+    most = "9999999999999999.99"
+    rows = {
+        "transactions": [
+            line("", on="0001-01-01", quantity=2**31 - 1, revenue=most, price=f"-{most}"),
+            line("#1", on="9999-12-31", quantity=-(2**31), country="a\rb", channel='"'),
+        ],
+        "customers": [],
+        "products": [product("P1", name="long" * 20_000)],
+    }
+    for name, schema in schemas.RETAIL.items():
+        write_table(tmp_path, f"retail_{name}", rows[name], schema)
+    Dataset(spark, str(tmp_path)).export_csv(str(tmp_path / "csv"))
+    loading.load_csv_inputs(store, str(tmp_path / "csv"))
+    assert {name: sorted(tuples(got)) for name, got in tables.read_retail(store).items()} == rows
+
+
 def test_a_tolerant_load_accounts_for_every_record(frames, store):
     rows = [
         *[("P1", None, " Kitchen ", " +4.505 "), ("P1", "", " Kitchen ", " +4.505 ")],

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.awkward import ODD_TEXT
 from tests.rows import by_key, line, tuples
 from tillscope.plans.loading import seed
+from tillscope.session import concurrently
 from tillscope.sources import scratch, tables
 from tillscope.sources.files import Journal
 from tillscope.sources.schemas import INT, TEXT, schema_of
-from tillscope.sources.store import Store, Table
+from tillscope.sources.store import ConcurrentChange, Store, Table
 from tillscope.sources.text_formats import read_csv, write_csv
 
 NOTES = schema_of(number=INT, note=TEXT)
@@ -116,6 +117,38 @@ def test_writers_of_different_tables_do_not_lose_each_others_commits(
     assert tuples(store.read(FIRST)) + tuples(store.read(SECOND)) == [(1, "a"), (2, "b")]
 
 
+def test_threads_sharing_a_journal_agree_on_its_newest_version(spark, tmp_path):
+    reader, writer = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for number in range(1, 11):
+        writer.save({"number": number})
+        assert concurrently(spark, [reader.load] * 8) == [{"number": number}] * 8
+
+
+def test_a_change_based_on_a_stale_read_is_refused_until_redone(spark, frames, store):
+    def doubled():
+        return FIRST.replace(store.read(FIRST).withColumn("number", 2 * F.col("number")))
+
+    store.commit(FIRST.replace(notes(frames, (1, "a"))))
+    stale = doubled()
+    Store(spark, store.root).commit(FIRST.append(notes(frames, (5, "b"))))
+    with pytest.raises(ConcurrentChange):
+        store.commit(stale)
+    store.commit(doubled())
+    assert sorted(tuples(store.read(FIRST))) == [(2, "a"), (10, "b")]
+
+
+def test_compaction_merges_each_append_only_once(frames, store, monkeypatch):
+    monkeypatch.setattr("tillscope.sources.store.COMPACT_AFTER", 2)
+    layouts = []
+    for number in range(5):
+        store.commit(SECOND.append(notes(frames, (number, "a"))))
+        store.compact(SECOND)
+        layouts.append(store.layout(SECOND)["a"])
+    assert [len(folders) for folders in layouts] == [1, 1, 2, 2, 3]
+    assert layouts[4][0] == layouts[1][0]
+    assert sorted(by_key(store.read(SECOND), "note")) == [0, 1, 2, 3, 4]
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark):
     def location(rows):
         return Path(rows.inputFiles()[0].removeprefix("file:"))

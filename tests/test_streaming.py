@@ -59,6 +59,12 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, store, tmp_path):
     assert store.read(feed_jobs.FEED_MESSAGES).count() == 4
 
 
+def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(store):
+    store.commit(batch=("ingest", 7))
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        Feeder("ingest", store).deliver(message(1, 0, line("T1")))
+
+
 def test_a_late_old_message_does_not_undo_a_correction(frames, store):
     seed(store, transactions=frames.lines([line("T1"), line("UNTOUCHED")]))
     feeder = Feeder("upsert", store)
@@ -150,7 +156,8 @@ def test_compaction_merges_small_appends_without_forgetting_anyone(store, monkey
     for number, who in enumerate(["A", "B", "C", "A"]):
         feeder.deliver(line(f"T{number}", who, on=None))
     assert tuples(store.read(line_jobs.MONTHLY_TREND)) == [(None, 3, 4, 40, 10)]
-    assert len(store.layout(line_jobs.MONTHLY_CUSTOMERS)["undated"]) == 1
+    # A and B were merged into one folder, C is the only append since, and the repeat added none.
+    assert len(store.layout(line_jobs.MONTHLY_CUSTOMERS)["undated"]) == 2
 
 
 def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(frames, store):

@@ -1,27 +1,40 @@
 """Lloyd's k-means from given starting points, for any number of fits in the same passes.
 
 `pyspark.ml` cannot be given its starting points and fits one model at a time. Here customers are
-packed once into cached NumPy blocks. Each iteration is then a single pass that moves no customer:
-tasks total their blocks for every unfinished fit, and only those few numbers are added up.
-The blocks are an RDD because planning a query per iteration costs more than the pass does.
+packed once into a cached table of NumPy blocks. Each iteration is then a single pass that moves no
+customer: tasks total their blocks for every unfinished fit, and only those few numbers are added
+up. Column expressions would instead be planned and compiled again for each new set of centroids.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.centroids import PER_UNIT, Fit
+from tillscope.sources.schemas import DOUBLE, LONG, schema_of
 
-# Beyond this many partitions, their totals are added up in a tree rather than all in one place.
-DIRECT_SUM_PARTITIONS = 64
+# Up to this many blocks, the tasks' totals are so few that they are fetched without a shuffle.
+DIRECT_SUM_BLOCKS = 128
+
+_PARTIAL_SUMS = schema_of(fit=LONG, cell=LONG, value=DOUBLE)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Packed customers: `count` rows of a group `number` and a `block` with `width` features."""
+
+    rows: DataFrame
+    count: int
+    width: int
 
 
 def in_hundredths(features: Sequence[str]) -> list[Column]:
@@ -45,12 +58,11 @@ def cluster_totals(
 @contextmanager
 def cached_blocks(
     customers: DataFrame, features: Sequence[str], group: str | None = None
-) -> Iterator[RDD]:
-    """The customers as (group number, block) pairs, cached for the length of the `with` block.
+) -> Iterator[Blocks]:
+    """The customers packed by their integer column `group`, if any, and cached while in use.
 
     A lost executor's blocks are rebuilt from `customers`, which should therefore be materialized.
     """
-    width = len(features)
     number = F.col(group) if group else F.lit(0)
     rows = customers.select(number.alias("number"), *in_hundredths(features))
 
@@ -62,47 +74,55 @@ def cached_blocks(
             yield pa.record_batch({"number": present, "block": [part.tobytes() for part in blocks]})
 
     grouped = rows.sortWithinPartitions("number") if group else rows
-    packed = grouped.mapInArrow(pack, "number int, block binary").rdd
-    blocks = packed.map(lambda row: (row.number, np.frombuffer(row.block).reshape(width, -1)))
+    packed = grouped.mapInArrow(pack, "number int, block binary").persist()
     try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        yield Blocks(packed, packed.count(), len(features))
     finally:
-        blocks.unpersist()
+        packed.unpersist()
 
 
 def _sum_over_blocks(
-    blocks: RDD, fits: Mapping[int, Fit], measure: Callable[[Fit, np.ndarray], Any]
-) -> dict[int, Any]:
-    by_group: dict[int, dict[int, Fit]] = {}
+    blocks: Blocks, fits: Mapping[int, Fit], measure: Callable[[Fit, np.ndarray], Any]
+) -> dict[int, np.ndarray]:
+    """For each fit, `measure` summed over the blocks of its group, as a flat array."""
+    width, by_group = blocks.width, defaultdict(dict)
     for index, fit in fits.items():
-        by_group.setdefault(fit.group, {})[index] = fit
-
-    def merge(sums: dict[int, Any], more: dict[int, Any]) -> dict[int, Any]:
-        return sums | {index: sums.get(index, 0) + value for index, value in more.items()}
+        by_group[fit.group][index] = fit
 
-    def add(sums: dict[int, Any], numbered: tuple[int, np.ndarray]) -> dict[int, Any]:
-        number, block = numbered
-        concerned = by_group.get(number, {})
-        return merge(sums, {index: measure(fit, block) for index, fit in concerned.items()})
-
-    depth = 1 if blocks.getNumPartitions() <= DIRECT_SUM_PARTITIONS else 2
-    return blocks.treeAggregate({}, add, merge, depth)
-
-
-def iterate(blocks: RDD, fits: Sequence[Fit], iterations: int) -> list[Fit]:
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for number, packed in zip(batch["number"].to_pylist(), batch["block"], strict=True):
+                block = np.frombuffer(packed.as_buffer()).reshape(width, -1)
+                for index, fit in by_group[number].items():
+                    sums[index] += np.ravel(measure(fit, block))
+        for index, values in sums.items():
+            cells = np.arange(len(values))
+            yield pa.record_batch({"fit": [index] * len(cells), "cell": cells, "value": values})
+
+    partial = blocks.rows.mapInArrow(sum_in_task, _PARTIAL_SUMS)
+    if blocks.count > DIRECT_SUM_BLOCKS:
+        partial = partial.groupBy("fit", "cell").sum("value")
+    found = {index: defaultdict(float) for index in fits}
+    for index, cell, value in partial.collect():
+        found[index][cell] += value
+    if not all(found.values()):
+        raise ValueError("there are no customers to cluster")
+    return {index: np.array([sums[cell] for cell in sorted(sums)]) for index, sums in found.items()}
+
+
+def iterate(blocks: Blocks, fits: Sequence[Fit], iterations: int) -> list[Fit]:
     """Advance each fit until it has had `iterations` in all or has reached a fixed point."""
     if iterations < 1:
         raise ValueError("k-means needs at least one iteration")
     states = list(fits)
     while active := {index: fit for index, fit in enumerate(states) if not fit.done(iterations)}:
         for index, totals in _sum_over_blocks(blocks, active, Fit.totals).items():
-            states[index] = active.pop(index).moved(totals)
-        if active:
-            raise ValueError("there are no customers to cluster")
+            states[index] = states[index].moved(totals.reshape(-1, 1 + blocks.width))
     return states
 
 
-def inertias(blocks: RDD, fits: Sequence[Fit]) -> list[float]:
+def inertias(blocks: Blocks, fits: Sequence[Fit]) -> list[float]:
     """Each finished fit's sum of squared distances from customers to their centroids."""
     sums = _sum_over_blocks(blocks, dict(enumerate(fits)), Fit.inertia)
-    return [sums[index] for index in range(len(fits))]
+    return [spread.item() for spread in sums.values()]

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.frames import literal_table
 from tillscope.operators import cube, features, snapshots, suggestions, trends
+from tillscope.operators.changes import overlay
 from tillscope.operators.segment_profiles import audiences
 from tillscope.operators.segments import STANDARD_RULES, Rule
 from tillscope.sources.schemas import DOUBLE, TEXT, schema_of
+from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Store, Table
 from tillscope.sources.text_formats import write_csv
 
@@ -45,8 +47,9 @@ def backfill_snapshots(
 
 
 def publish_sketches(store: Store, lines: DataFrame) -> None:
-    """Replace the monthly summaries from which `trends.activity_from_sketches` estimates."""
-    store.commit(MONTHLY_SKETCHES.replace(trends.monthly_sketches(lines)))
+    """Store the summaries of the whole months in `lines`, keeping those of all other months."""
+    fresh = materialize(trends.monthly_sketches(lines))
+    store.commit(MONTHLY_SKETCHES.replace(overlay(store.read(MONTHLY_SKETCHES), fresh, "month")))
 
 
 def publish_standard_features(store: Store, customers: DataFrame) -> None:

@@ -87,9 +87,12 @@ class Journal:
 
     def version(self) -> int:
         """The number of the newest document, 0 if there is none."""
-        while self._folder.has(self._file(self._seen + 1)):
-            self._seen += 1
-        return self._seen
+        # Counted in a local, because several threads may be catching up at once.
+        newest = self._seen
+        while self._folder.has(self._file(newest + 1)):
+            newest += 1
+        self._seen = newest
+        return newest
 
     def load(self, version: int | None = None) -> dict[str, Any]:
         """One document, by default the newest."""

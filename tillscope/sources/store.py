@@ -7,15 +7,16 @@ table. Until that file exists readers see the old tables, so a failed job can si
     <root>/<table>/<write id>/part=<partition>/*.parquet
     <root>/_versions/<number>.json
 
-Each table must have one writer at a time. Jobs on different tables may share a store if its file
-system never renames onto an existing file, as HDFS guarantees. Nothing is ever deleted;
-`Store.superseded` lists what a retention policy may remove.
+Jobs may share a store if its file system never renames onto an existing file, as HDFS guarantees.
+Of two that change the same table at once, the later fails instead of undoing the other's work.
+Nothing is ever deleted; `Store.superseded` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillscope.functions.frames import literal_table
 from tillscope.session import concurrently, shuffle_partitions
 from tillscope.sources.files import Folder, Journal
 
 WHOLE = "all"
 COMPACT_AFTER = 32
+_COMPACTED = "compacted-"
 # Enough that partitions seldom hash together; Spark merges small buckets again afterwards.
 MIN_REBALANCE_BUCKETS = 256
 
@@ -74,7 +77,18 @@ class StagedChange:
 
     table: Table
     folders: dict[str, str]
-    drops: Collection[str] | None
+    retires: Collection[str]
+
+    def applied_to(self, layout: dict[str, list[str]]) -> dict[str, list[str]]:
+        """A table's folders per partition after this change."""
+        after = {name: [f for f in old if f not in self.retires] for name, old in layout.items()}
+        for name, folder in self.folders.items():
+            after.setdefault(name, []).append(folder)
+        return {name: folders for name, folders in after.items() if folders}
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table after this one had read it. Nothing was published; run again."""
 
 
 class Store:
@@ -84,6 +98,7 @@ class Store:
         self.spark = spark
         self.root = str(root)
         self._versions = Journal(spark, f"{root}/_versions")
+        self._read_as_of: dict[str, int] = {}
 
     def _current(self) -> tuple[int, dict[str, Any]]:
         version = self._versions.version()
@@ -91,22 +106,11 @@ class Store:
             return 0, {"tables": {}, "changed_in": {}, "batches": {}}
         return version, self._versions.load(version)
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
     def layout(self, table: Table) -> dict[str, list[str]]:
         """The table's partitions, each with its folders relative to the root."""
-        return self._current()[1]["tables"].get(table.name, {})
-
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table or some of its partitions as of now; later commits don't alter the result."""
-        layout = self.layout(table)
-        wanted = [name for name in layout if partitions is None or name in partitions]
-        return self._scan(table, [folder for name in wanted for folder in layout[name]])
+        _, state = self._current()
+        self._read_as_of.setdefault(table.name, state["changed_in"].get(table.name, 0))
+        return state["tables"].get(table.name, {})
 
     def changed_in(self, table: Table) -> int:
         """The number of the last commit that changed the table, 0 if none did."""
@@ -116,11 +120,27 @@ class Store:
         """The last micro-batch that a streaming job committed here, -1 if none."""
         return self._current()[1]["batches"].get(job, -1)
 
-    def _write(self, change: Change | StagedChange) -> StagedChange:
+    def _folders(self, table: Table, partitions: Collection[str] | None) -> list[str]:
+        layout = self.layout(table)
+        wanted = [name for name in layout if partitions is None or name in partitions]
+        return [folder for name in wanted for folder in layout[name]]
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], table.schema)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table or some of its partitions as of now; later commits don't alter the result."""
+        return self._scan(table, self._folders(table, partitions))
+
+    def _write(self, change: Change | StagedChange, prefix: str = "") -> StagedChange:
         if isinstance(change, StagedChange):
             return change
         table = change.table
-        folder = f"{table.name}/{uuid4().hex}"
+        retires = self._folders(table, change.drops)
+        folder = f"{table.name}/{prefix}{uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = change.rows.select(table.schema.names).to(table.schema)
         if table.partition:
@@ -133,7 +153,7 @@ class Store:
             rows.write.parquet(f"{path}/part={WHOLE}")
         written = Folder(self.spark, path).names()
         folders = {name.removeprefix("part="): f"{folder}/{name}" for name in written}
-        return StagedChange(table, folders, change.drops)
+        return StagedChange(table, folders, retires)
 
     def stage(self, *changes: Change | StagedChange) -> list[StagedChange]:
         """Write the changes' rows side by side, without making them visible."""
@@ -145,34 +165,35 @@ class Store:
 
     def publish(self, staged: Sequence[StagedChange], batch: tuple[str, int] | None = None) -> None:
         """Make staged changes visible in one step, with the (job, micro-batch) they came from."""
-        version, state = self._current()
-        for change in staged:
-            state["changed_in"][change.table.name] = version + 1
-            layout = state["tables"].setdefault(change.table.name, {})
-            for partition in list(layout) if change.drops is None else change.drops:
-                layout.pop(partition, None)
-            for partition, folder in change.folders.items():
-                layout.setdefault(partition, []).append(folder)
-        if batch:
-            state["batches"].update([batch])
-        try:
-            self._versions.save(state, after=version)
-        except FileExistsError:
-            # Another table's writer took this version number; build on its commit.
-            self.publish(staged, batch)
+        based_on = {c.table.name: self._read_as_of.pop(c.table.name, None) for c in staged}
+        while True:
+            version, state = self._current()
+            for change in staged:
+                name = change.table.name
+                if state["changed_in"].get(name, 0) != based_on[name]:
+                    raise ConcurrentChange(f"table {name} in {self.root} was changed meanwhile")
+                state["changed_in"][name] = version + 1
+                state["tables"][name] = change.applied_to(state["tables"].get(name, {}))
+            state["batches"].update([batch] if batch else [])
+            # If another job took this version number, go again on top of its commit.
+            with suppress(FileExistsError):
+                self._versions.save(state, after=version)
+                return
 
     def commit(self, *changes: Change | StagedChange, batch: tuple[str, int] | None = None) -> None:
         """Apply all the changes or none."""
         self.publish(self.stage(*changes), batch)
 
-    def fragmented(self, table: Table, folders: int) -> list[str]:
-        """The partitions that appends have spread over at least that many folders."""
-        return [name for name, found in self.layout(table).items() if len(found) >= folders]
-
     def compact(self, table: Table) -> None:
-        """Rewrite in one piece each partition that has been appended to `COMPACT_AFTER` times."""
-        if partitions := self.fragmented(table, COMPACT_AFTER):
-            self.commit(table.replace(self.read(table, partitions).hint("rebalance"), partitions))
+        """Merge the appends of one partition that has `COMPACT_AFTER`; no row is merged twice."""
+        _, state = self._current()
+        for folders in state["tables"].get(table.name, {}).values():
+            appended = [folder for folder in folders if f"/{_COMPACTED}" not in folder]
+            if len(appended) >= COMPACT_AFTER:
+                self._read_as_of[table.name] = state["changed_in"][table.name]
+                merged = table.append(self._scan(table, appended).hint("rebalance"))
+                self.publish([replace(self._write(merged, _COMPACTED), retires=appended)])
+                return
 
     def superseded(self) -> list[str]:
         """Data folders that no table uses any more, safe to remove while no job is running."""

@@ -4,9 +4,10 @@ This is MacQueen's sequential k-means with customers who can change. A customer
 is taken out of their cluster, measured again and put into the nearest one; everyone else stays put.
 Each centroid is always the exact mean of its members, so it moves a little with every batch.
 
-The fit covers the stored lines. The feed adds the lines dated from the fit's as-of date on, each in
-its latest version; messages about earlier days wait for the next refit. Recency keeps counting from
-that date, which shifts all customers alike and so changes no distance.
+The fit covers the stored lines and the register of its day. The feed adds the lines dated from the
+fit's as-of date on, each in its latest version. The fact table is not read again, so messages about
+earlier days, and taking back a corrected stored line, wait for the next refit. Recency keeps
+counting from the as-of date, which shifts all customers alike and so changes no distance.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.changes import MESSAGE_ORDER, matching, one_per_key
 from tillscope.sources.schemas import DATE, INT, LONG, MONEY, TEXT, TIME, schema_of
-from tillscope.sources.store import Change, StagedChange, Store, Table
+from tillscope.sources.store import WHOLE, Change, StagedChange, Store, Table
 from tillscope.sources.tables import by_month
 
 # A changelog drops its superseded rows once in this many batches.
@@ -47,7 +47,7 @@ class Changelog:
     def record(self, store: Store, rows: DataFrame, batch_id: int) -> Change:
         """Add a batch's rows, now and then dropping the rows that later ones have superseded."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id)).select(self.table.schema.names)
-        if store.fragmented(self.table, FOLD_AFTER):
+        if len(store.layout(self.table).get(WHOLE, ())) >= FOLD_AFTER:
             return self.table.replace(self._latest(store.read(self.table).union(stamped)))
         return self.table.append(stamped)
 

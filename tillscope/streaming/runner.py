@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillscope.sources import scratch
+from tillscope.sources.files import Folder
 from tillscope.sources.store import Change, StagedChange, Store
 
 Changes = Sequence[Change | StagedChange]
@@ -38,8 +39,11 @@ def maintain(
     """A writer that commits `changes_for(batch, batch_id)`; the caller picks a trigger and starts.
 
     The batch id is committed with the changes, so a batch that Spark replays after a failure is
-    recognised and skipped. The checkpoint lies inside the store, so the two cannot drift apart.
+    recognised and skipped. Batch ids mean nothing without the checkpoint, so it lies in the store.
     """
+    checkpoints = Folder(store.spark, f"{store.root}/_streams")
+    if store.last_batch(job) >= 0 and not checkpoints.has(job):
+        raise FileNotFoundError(f"{job} has run on {store.root}, but its checkpoint is gone")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch(job):
@@ -53,7 +57,7 @@ def maintain(
             store.compact(change.table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{job}")
+    return writer.option("checkpointLocation", f"{checkpoints.path}/{job}")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
