@@ -12,7 +12,7 @@ import pytest
 from tests.awkward import write_table
 from tests.rows import AS_OF, line, message
 from tillscope import cli
-from tillscope.plans import analysis
+from tillscope.plans import analysis, publishing
 from tillscope.plans.outputs import BUSINESS_REPORTS, REPORTS
 from tillscope.sources import schemas
 from tillscope.sources.dataset import Dataset
@@ -146,6 +146,29 @@ def test_load_stream_and_query_a_store_from_the_command_line(spark, tmp_path, ca
     assert capsys.readouterr().out.strip().endswith("part=2024-05")
 
 
+def test_publishing_from_a_store_and_reading_the_results(spark, tmp_path, caplog):
+    store = ["--store", str(tmp_path / "store")]
+
+    def shown(name):
+        assert cli.main(["show", name, *store, "--csv", str(tmp_path / name)]) == 0
+        return report(tmp_path / name)
+
+    assert cli.main(["publish", "cube", *store]) == 1
+    assert "no table transactions" in caplog.text
+    assert cli.main(["load", "--input", write_inputs(tmp_path / "in"), *store]) == 0
+    assert cli.main(["publish", *publishing.JOBS, "models", *store, "--as-of", "2024-06-01"]) == 0
+    assert cli.main(["publish", "scores", *store, "--as-of", "2026-01-01"]) == 0
+
+    # Against the frozen boundaries everyone has lapsed; fresh quintiles would still run 1 to 5.
+    scores = {(row["r_score"], row["m_score"]) for row in shown("customer_scores")}
+    assert scores == {("1", score) for score in "12345"}
+    assert len(list((tmp_path / "store/models/clusters").glob("*.json"))) == 2
+    assert len(shown("segment_snapshots")) == len(shown("standard_features")) == 5
+    everything_row = {"grain": "all", "period": "all", "transactions": "5", "active_customers": "5"}
+    assert everything_row in shown("active_customers")
+    assert cli.main(["show", "hourly_quality", *store]) == 1
+
+
 def test_analyses_can_be_listed_and_run_by_name(spark, small_dir, capsys):
     assert cli.main(["list"]) == 0
     assert cli.main(["analyse", "data_quality", "--data", small_dir]) == 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.rows import AS_OF, by_key, customer, line, product, tuples
 from tillscope.functions.numbers import as_doubles
@@ -99,6 +101,32 @@ def test_purchase_intervals_count_days_rather_than_lines(frames, customers):
     ]
 
 
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["C1", "C2", "C3"]),
+            st.dates(date(2023, 11, 1), date(2025, 2, 1)),
+            st.integers(-2, 5),
+            st.decimals(-50, 5000, places=2),
+            st.sampled_from(["P1", "P2"]),
+        ),
+        min_size=5,
+    )
+)
+def test_every_report_adds_up_to_the_same_revenue_when_all_ids_match(frames, customers, entries):
+    lines = frames.lines([line(f"T{number}", *entry) for number, entry in enumerate(entries)])
+    products = frames.products([product("P1", None), product("P2", "")])
+    buyers = rfm.scorable(rfm.rfm_metrics(lines, customers, AS_OF))
+    revenues = [
+        by_key(reports.category_revenue(lines, products), "gross_revenue"),
+        by_key(reports.monthly_trend(lines), "net_revenue"),
+        by_key(reports.country_summary(lines), "revenue"),
+        by_key(segment_summary(segment_customers(buyers)), "total_revenue"),
+    ]
+    sold = sum(revenue for _, _, quantity, revenue, _ in entries if quantity > 0)
+    assert {sum(report.values()) for report in revenues} == {sold}
+
+
 def test_no_lines_give_empty_reports_and_null_ratios(frames, customers):
     lines = frames.lines([])
     buyers = rfm.scorable(rfm.rfm_metrics(lines, customers, AS_OF))

@@ -15,7 +15,7 @@ from tillscope.sources import scratch, tables
 from tillscope.sources.files import Journal
 from tillscope.sources.schemas import INT, TEXT, schema_of
 from tillscope.sources.store import ConcurrentChange, Store, Table
-from tillscope.sources.text_formats import read_csv, write_csv
+from tillscope.sources.text_formats import read_csv, read_raw_csv, write_csv
 
 NOTES = schema_of(number=INT, note=TEXT)
 FIRST, SECOND = Table("first", NOTES), Table("second", NOTES, partition="note")
@@ -40,10 +40,21 @@ def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, frames, t
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_csv_columns_bind_by_name_in_a_spreadsheet_export(spark, tmp_path, multiline):
+def test_raw_csv_binds_by_name_and_pads_short_records(spark, tmp_path, multiline):
     path = tmp_path / "notes.csv"
-    path.write_bytes('﻿note,extra,number\r\n"a, b",x,1\r\n,y,2\r\n'.encode())
-    assert tuples(read_csv(spark, str(path), NOTES, multiline)) == [(1, "a, b"), (2, "")]
+    path.write_text('note,extra.1,number\r\n"a, b",x,1\r\n,y,2\r\ncut short\r\n', "utf-8-sig")
+    assert tuples(read_raw_csv(spark, str(path), NOTES, multiline)) == [
+        ("1", "a, b"),
+        ("2", None),
+        (None, "cut short"),
+    ]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_raw_record_with_too_many_fields_is_an_error(spark, tmp_path, multiline):
+    (tmp_path / "notes.csv").write_text("number,note\n12,50,an unquoted decimal comma\n")
+    with pytest.raises(Exception, match="too many fields"):
+        read_raw_csv(spark, str(tmp_path), NOTES, multiline).select("number").collect()
 
 
 def test_csv_that_does_not_fit_is_an_error(spark, tmp_path):

@@ -12,12 +12,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope import results
 from tillscope.operators.segments import RECOMMENDATIONS, Rule
-from tillscope.plans import adhoc, analysis, loading, merging
+from tillscope.plans import adhoc, analysis, loading, merging, publishing
 from tillscope.queries.catalogue import ANALYSES
 from tillscope.session import build_session
 from tillscope.sources import schemas, tables
-from tillscope.sources.store import Store
+from tillscope.sources.store import ConcurrentChange, Store
 from tillscope.sources.text_formats import CSV_DIALECT
 from tillscope.streaming import launch
 from tillscope.streaming.runner import catch_up
@@ -81,6 +82,12 @@ def _apply_feeds(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Derive tables, e-mail lists or models from the stored tables, in the order given."""
+    for job in options.jobs:
+        publishing.JOBS[job](Store(spark, options.store), options.as_of)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     writer = launch.prepare(options.job, Store(spark, options.store), options.inbox, options.as_of)
@@ -90,6 +97,11 @@ def _stream(spark: SparkSession, options: Options) -> None:
         catch_up(writer)
 
 
+def _show(spark: SparkSession, options: Options) -> None:
+    """Show or export what a job has left in the store."""
+    _emit(results.READERS[options.name](Store(spark, options.store), options.as_of), options)
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Query the stored transactions, customers and products."""
     retail = tables.read_retail(Store(spark, options.store))
@@ -154,11 +166,17 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--transactions", required=True, help="path of the transaction feed")
     feeds.add_argument("--customers", required=True, help="path of the customer feed")
 
+    publish = command("publish", _publish, store, dated)
+    publish.add_argument("jobs", nargs="+", choices=publishing.JOBS)
+
     stream = command("stream", _stream, store, dated)
     stream.add_argument("job", choices=launch.JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    show = command("show", _show, store, dated, result)
+    show.add_argument("name", choices=results.READERS)
+
     sql = command("sql", _sql, store, result)
     sql.add_argument("statement")
     sql.add_argument("parameters", nargs="*", help="a value for each ? in the statement")
@@ -173,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a stage failed or a load was refused."""
+    """Run one command and return the exit status: 0, or 1 with the reason logged."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, function in ANALYSES.items():
@@ -183,7 +201,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.handler(SparkSession.getActiveSession() or build_session(), options)
-    except (analysis.StageFailed, loading.LoadRefused) as failure:
+    except (analysis.StageFailed, loading.LoadRefused, ConcurrentChange, OSError) as failure:
         log.error("%s", failure)
         return 1
     return 0

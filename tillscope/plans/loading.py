@@ -18,7 +18,7 @@ from tillscope.session import concurrently
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Store, Table
-from tillscope.sources.text_formats import read_csv
+from tillscope.sources.text_formats import read_raw_csv
 
 UNPRICED_ORDER_LINES = Table("unpriced_order_lines", schemas.ORDER_LINES)
 
@@ -85,13 +85,11 @@ def read_extracts(
     multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """The files or folders `<folder>/<name>.csv` as all-text extracts of those retail tables."""
-
-    def read(name: str) -> DataFrame:
-        fields = schemas.as_text(schemas.RETAIL[name])
-        return read_csv(spark, f"{folder}/{name}.csv", fields, multiline)
-
-    extracts = concurrently(spark, [partial(read, name) for name in names])
-    return dict(zip(names, extracts, strict=True))
+    reads = [
+        partial(read_raw_csv, spark, f"{folder}/{name}.csv", schemas.RETAIL[name], multiline)
+        for name in names
+    ]
+    return dict(zip(names, concurrently(spark, reads), strict=True))
 
 
 def load_csv_inputs(store: Store, folder: str, multiline: bool = True) -> dict[str, Audit]:

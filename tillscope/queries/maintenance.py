@@ -79,7 +79,7 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed catalogue loaded from the product extract, bad records set aside."""
-    return _loaded(spark, data_dir, "products").read(tables.PRODUCTS)
+    return tables.read_products(_loaded(spark, data_dir, "products"))
 
 
 def build_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

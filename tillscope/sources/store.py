@@ -135,6 +135,12 @@ class Store:
         """The table or some of its partitions as of now; later commits don't alter the result."""
         return self._scan(table, self._folders(table, partitions))
 
+    def require(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but a table that was never written is an error rather than empty."""
+        if not self.changed_in(table):
+            raise FileNotFoundError(f"there is no table {table.name} in {self.root}")
+        return self.read(table, partitions)
+
     def _write(self, change: Change | StagedChange, prefix: str = "") -> StagedChange:
         if isinstance(change, StagedChange):
             return change

@@ -53,12 +53,17 @@ def loaded(name: str, rows: DataFrame, partitions: Collection[str] | None = None
 
 def read_transactions(store: Store, months: Collection[str] | None = None) -> DataFrame:
     """The stored lines. With `months` (`YYYY-MM` or `undated`), only those files are opened."""
-    return store.read(TRANSACTIONS, months).select(schemas.TRANSACTIONS.names)
+    return store.require(TRANSACTIONS, months).select(schemas.TRANSACTIONS.names)
 
 
 def read_customers(store: Store) -> DataFrame:
     """The stored register."""
-    return store.read(CUSTOMERS, ["registered"]).select(schemas.CUSTOMERS.names)
+    return store.require(CUSTOMERS, ["registered"]).select(schemas.CUSTOMERS.names)
+
+
+def read_products(store: Store) -> DataFrame:
+    """The stored catalogue."""
+    return store.require(PRODUCTS)
 
 
 def read_retail(store: Store) -> dict[str, DataFrame]:
@@ -66,5 +71,5 @@ def read_retail(store: Store) -> dict[str, DataFrame]:
     return {
         "transactions": read_transactions(store),
         "customers": read_customers(store),
-        "products": store.read(PRODUCTS),
+        "products": read_products(store),
     }

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillscope.sources.files import Folder
-from tillscope.sources.schemas import TEXT
+from tillscope.sources.schemas import TEXT, as_text, schema_of
 
 # Headed UTF-8 CSV with doubled quotes. Spark's defaults would trim text and use backslashes.
 CSV_DIALECT = {
@@ -41,24 +42,41 @@ def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     writer.options(**CSV_DIALECT).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
+def _in_file_order(reader: DataFrameReader, path: str, schema: StructType) -> StructType:
+    header = reader.csv(path).columns
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return StructType([schema[n] if n in schema.names else StructField(n, TEXT) for n in header])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder, binding the columns of `schema` by their header names.
 
     An empty field is empty text in a text column and null elsewhere. A missing column, a malformed
-    record or a file with a different header is an error. Files that may hold quoted line breaks
-    cannot be split, so each is one task; pass `multiline=False` for huge files without them.
+    record or a file with a different header is an error.
     """
-    dialect = {**CSV_DIALECT, "multiLine": multiline}
-    header = spark.read.options(**dialect).csv(path).columns
-    if missing := [name for name in schema.names if name not in header]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    in_file_order = StructType(
-        [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
-    )
-    reader = spark.read.options(mode="FAILFAST", enforceSchema=False, **dialect)
-    return reader.schema(in_file_order).csv(path).select(schema.names).fillna("")
+    reader = spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT)
+    rows = reader.csv(path, _in_file_order(reader, path, schema), mode="FAILFAST")
+    return rows.select(schema.names).fillna("")
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+) -> DataFrame:
+    """Read someone else's CSV with the columns of `schema` as text, to be validated afterwards.
+
+    A record that was cut short gets null fields. One with too many is an error, because its values
+    may have slipped into the wrong columns. Files that may hold quoted line breaks cannot be split,
+    so each is one task; pass `multiline=False` for huge files without them.
+    """
+    reader = spark.read.options(multiLine=multiline, enforceSchema=False, **CSV_DIALECT)
+    fields = _in_file_order(reader, path, as_text(schema))
+    rows = reader.csv(path, schema_of(fields, _ragged=TEXT), columnNameOfCorruptRecord="_ragged")
+    # Naming every field keeps Spark from skipping some, which would hide their number from it.
+    last_field = F.try_element_at(F.array(*[rows[f"`{name}`"] for name in fields.names]), F.lit(-1))
+    overlong = F.col("_ragged").isNotNull() & last_field.isNotNull()
+    complaint = F.concat(F.lit(f"too many fields in {path}: "), "_ragged")
+    return rows.where(F.assert_true(~overlong, complaint).isNull()).select(schema.names)
 
 
 def write_json(documents: DataFrame, path: str) -> None:

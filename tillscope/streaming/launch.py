@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.operators import rfm
-from tillscope.operators.segments import segment_customers
+from tillscope.plans.publishing import stored_segments
 from tillscope.sources import schemas, tables
 from tillscope.sources.store import Store
 from tillscope.streaming import cluster_tracking, feed_jobs, line_jobs
@@ -19,12 +18,11 @@ Job = Callable[[DataFrame, Store, date], DataStreamWriter]
 
 
 def _category_revenue(feed: DataFrame, store: Store, _: date) -> DataStreamWriter:
-    return feed_jobs.track_category_revenue(feed, store, store.read(tables.PRODUCTS))
+    return feed_jobs.track_category_revenue(feed, store, tables.read_products(store))
 
 
 def _winback_alerts(feed: DataFrame, store: Store, as_of: date) -> DataStreamWriter:
-    metrics = rfm.rfm_metrics(tables.read_transactions(store), tables.read_customers(store), as_of)
-    return feed_jobs.alert_on_winbacks(feed, store, segment_customers(rfm.scorable(metrics)), as_of)
+    return feed_jobs.alert_on_winbacks(feed, store, stored_segments(store, as_of), since=as_of)
 
 
 def _clusters(feed: DataFrame, store: Store, as_of: date) -> DataStreamWriter:
