@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import by_key
-from tillscope.operators import changes, ranking
+from tillscope.operators import joins, ranking
 from tillscope.queries import reporting
 from tillscope.queries.catalogue import ANALYSES
 from tillscope.sources.dataset import Dataset
@@ -51,7 +51,7 @@ def test_sql_parameters_reach_the_scan(spark, small_dir):
 def test_a_key_lookup_lets_the_scan_skip_other_ids(spark, small_dir):
     data = Dataset(spark, small_dir)
     (scan,) = fact_scans(
-        changes.matching(data.transactions, data.transaction_feed, "transaction_id")
+        joins.matching(data.transactions, data.transaction_feed, "transaction_id")
     )
     assert "GreaterThanOrEqual(transaction_id," in scan
 

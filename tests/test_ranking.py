@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import by_key
-from tillscope.operators import quantiles, ranking, skew
+from tillscope.operators import joins, quantiles, ranking
 from tillscope.sources.schemas import DOUBLE, INT, LONG, TEXT
 
 FRACTIONS = [Fraction(1, 100), Fraction(1, 5), Fraction(3, 5), Fraction(1)]
@@ -81,7 +81,7 @@ def skewed_facts(spark):
 
 def test_only_dominant_keys_are_spread(spark):
     facts = skewed_facts(spark)
-    tasks = by_key(facts.select("key", skew.tasks_needed(facts, "key").alias("n")).distinct(), "n")
+    tasks = by_key(facts.select("key", joins.tasks_needed(facts, "key").alias("n")).distinct(), "n")
     assert {key for key, count in tasks.items() if count > 1} == {0, None}
     assert tasks[0] > tasks[None]
 
@@ -92,7 +92,7 @@ def test_a_salted_lookup_gives_the_plain_join_in_even_tasks(cluster_like):
         F.col("id").alias("key"), F.hash("id").alias("label")
     )
     for how in ("inner", "left"):
-        joined = skew.lookup(facts, dimension, "key", how)
+        joined = joins.lookup(facts, dimension, "key", how)
         plain = facts.join(dimension, "key", how).select(joined.columns)
         assert_same_rows(joined.collect(), plain.collect())
     per_task = by_key(joined.groupBy(F.spark_partition_id()).agg(F.count("label").alias("n")), "n")
@@ -100,5 +100,15 @@ def test_a_salted_lookup_gives_the_plain_join_in_even_tasks(cluster_like):
 
 
 def test_only_a_dimension_within_the_threshold_counts_as_small(spark):
-    assert skew.fits_broadcast(spark.range(1000))
-    assert not skew.fits_broadcast(spark.range(10**9))
+    assert joins.fits_broadcast(spark.range(1000))
+    assert not joins.fits_broadcast(spark.range(10**9))
+
+
+def test_the_bloom_filter_loses_no_match_and_passes_few_others(cluster_like):
+    rows = cluster_like.range(200_000).select("id", F.concat(F.lit("T"), "id").alias("key"))
+    wanted = rows.where("id % 100 = 0").select("key")
+    passed = joins.probably_matching(rows, wanted, "key", words=2000 // joins.BEST_KEYS_PER_WORD)
+    matches, others = passed.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 > 0)").first()
+    assert matches == 2000 and others < 0.01 * 200_000
+    assert joins.matching(rows, wanted.union(wanted), "key").count() == 2000
+    assert joins.matching(rows, wanted.limit(0), "key").isEmpty()

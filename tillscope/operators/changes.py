@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators import rfm
-from tillscope.operators.skew import lookup
+from tillscope.operators.joins import fits_broadcast, lookup, matching
 from tillscope.sources.scratch import materialize
 
 MESSAGE_ORDER = ("sent_at", "message_id")
@@ -28,32 +28,26 @@ def one_per_key(
     return winners.select(key, "winner.*")
 
 
-def within_range_of(wanted: DataFrame, key: str) -> Column:
-    """Whether `key` lies between the smallest and largest of `wanted`.
+def overlay(
+    rows: DataFrame, replacements: DataFrame, key: str, replaced: DataFrame | None = None
+) -> DataFrame:
+    """`rows` with each of `replacements` taking the place of the row with its key, or added.
 
-    Where ids grow with time, Parquet's statistics then let a scan skip most of the history.
+    If the keys that both have are known, passing them as `replaced` makes for a smaller join.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
-
-
-def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose `key` occurs in the smaller `wanted`."""
-    nearby = rows.where(within_range_of(wanted, key))
-    return nearby.join(wanted.select(key).distinct(), key, "left_semi")
-
-
-def overlay(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
-    """`rows` with each of `replacements` taking the place of the row with its key, or added."""
-    kept = rows.join(replacements.select(key), key, "left_anti")
+    kept = rows.join((replacements if replaced is None else replaced).select(key), key, "left_anti")
     return kept.unionByName(replacements.select(rows.columns))
 
 
 def lines_after(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The fact table as the transaction feed leaves it."""
     key = "transaction_id"
-    exposed = within_range_of(feed, key)
-    return lines.where(~exposed).union(overlay(lines.where(exposed), one_per_key(feed, key), key))
+    winners = one_per_key(feed, key)
+    if fits_broadcast(winners.select(key)):
+        return overlay(lines, winners, key)
+    # Most messages are new lines. The few stored ids that they replace may still fit a broadcast.
+    replaced = materialize(matching(lines.select(key), feed, key))
+    return overlay(lines, winners, key, replaced)
 
 
 def register_after(customers: DataFrame, feed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import month_label, month_start, sale_revenue
-from tillscope.operators.skew import lookup
+from tillscope.operators.joins import lookup
 from tillscope.sources.schemas import HUNDREDTHS, LONG, TEXT, schema_of
 
 DIMENSIONS = ("month", "country", "category", "channel")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import line_class, sale_revenue
-from tillscope.operators.skew import lookup
+from tillscope.operators.joins import lookup
 from tillscope.sources.schemas import INT, MONEY, TEXT, TRANSACTIONS, schema_of
 
 ORDER_DIGITS = 10

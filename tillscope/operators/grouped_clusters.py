@@ -19,9 +19,9 @@ from tillscope.functions.centroids import PER_UNIT, Fit, Scaling
 from tillscope.functions.frames import literal_table
 from tillscope.operators import kmeans
 from tillscope.operators.clusters import CENTROIDS, ITERATIONS, VALUE_LABELS, centroid_rows
+from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import largest_first, value_order, with_position
 from tillscope.operators.rfm import MEASURES
-from tillscope.operators.skew import lookup
 from tillscope.sources.schemas import INT, schema_of
 from tillscope.sources.scratch import materialize
 

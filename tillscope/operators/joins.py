@@ -1,4 +1,4 @@
-"""Finding keys that would swamp one task, and joining in spite of them."""
+"""Joins with the fact table that neither swamp one task nor shuffle more of it than they must."""
 
 from __future__ import annotations
 
@@ -15,6 +15,12 @@ SAMPLE_FRACTION = 0.01
 # Salts are hashed to tasks, so several per task are needed to even out the collisions.
 SALTS_PER_TASK = 8
 
+# A Bloom filter of at most 16 MB of bits. It lets under 1% of other keys pass at the best density,
+# and about 20% at the worst at which it is still used.
+MAX_FILTER_WORDS = 2**21
+BEST_KEYS_PER_WORD = 4
+WORST_KEYS_PER_WORD = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -63,3 +69,31 @@ def lookup(
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(*(spread_by or columns[:1])), salts))
     copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, "salt"], how).select(columns)
+
+
+def probably_matching(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> DataFrame:
+    """The rows whose `key` is in `wanted` and a few more, by a Bloom filter of 64-bit `words`."""
+    digest = f"xxhash64({key})"
+    word = F.expr(f"pmod(shiftright({digest}, 24), {words})")
+    picks = [f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12, 18)]
+    bits = F.expr(" | ".join(picks))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    all_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows of a large table whose `key` occurs in the smaller `wanted`.
+
+    The scan is limited to the range of the wanted keys, which skips most files where ids grow with
+    time. If the keys are too many to broadcast, a filter of bounded size keeps nearly all other
+    rows out of the shuffle.
+    """
+    lowest, highest, count = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
+    nearby = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    keys = wanted.select(key).distinct()
+    worthwhile = count <= WORST_KEYS_PER_WORD * MAX_FILTER_WORDS and not fits_broadcast(nearby)
+    if worthwhile and not fits_broadcast(keys):
+        words = min(count // BEST_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        nearby = probably_matching(nearby, wanted, key, words)
+    return nearby.join(keys, key, "left_semi")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_dated, is_sale
+from tillscope.operators.joins import tasks_needed
 from tillscope.operators.ranking import preceding_in_window, with_preceding
-from tillscope.operators.skew import tasks_needed
 
 
 def purchase_intervals(lines: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:

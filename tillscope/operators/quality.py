@@ -14,7 +14,7 @@ from tillscope.functions.lines import (
     sale_revenue,
 )
 from tillscope.functions.numbers import percent
-from tillscope.operators.skew import lookup
+from tillscope.operators.joins import lookup
 from tillscope.sources.schemas import LONG, TENTHS, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 

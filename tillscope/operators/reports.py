@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_sale, month_label, month_start, sale_revenue
 from tillscope.functions.numbers import mean, percent, ratio
+from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import largest_first, top
-from tillscope.operators.skew import lookup
 from tillscope.sources.schemas import HUNDREDTHS, LONG, TENTHS, TEXT, schema_of
 
 CATEGORY_REVENUE = schema_of(

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import double_sql
+from tillscope.operators.joins import lookup
 from tillscope.operators.quantiles import exact_quantiles, exact_quantiles_by
 from tillscope.operators.rfm import MEASURES
-from tillscope.operators.skew import lookup
 from tillscope.sources.scratch import materialize
 
 LEVELS = 5

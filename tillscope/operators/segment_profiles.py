@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_sale
 from tillscope.functions.numbers import share
+from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import value_order, with_position
 from tillscope.operators.rfm import line_totals
 from tillscope.operators.segments import RECOMMENDATIONS, recommendation_of
-from tillscope.operators.skew import lookup
 
 ATTRIBUTES = ("country", "age_group", "gender", "email_opt_in")
 

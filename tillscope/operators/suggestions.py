@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_sale
 from tillscope.functions.numbers import share
+from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import largest_first
-from tillscope.operators.skew import lookup
 from tillscope.sources.schemas import INT, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 

@@ -12,8 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tillscope.functions.frames import stack
 from tillscope.functions.parsing import EXTRACT_DIGITS, Digits, parse
-from tillscope.operators.changes import matching
-from tillscope.operators.skew import lookup
+from tillscope.operators.joins import lookup, matching
 from tillscope.sources.schemas import RETAIL, TRANSACTIONS, columns_of_type
 from tillscope.sources.scratch import materialize
 

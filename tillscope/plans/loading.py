@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.parsing import COLUMN_DIGITS, parse
 from tillscope.operators import facts, validation
-from tillscope.operators.changes import matching
-from tillscope.operators.skew import lookup
+from tillscope.operators.joins import lookup, matching
 from tillscope.session import concurrently
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillscope.operators import rfm
 from tillscope.operators.changes import (
     MESSAGE_ORDER,
-    matching,
     one_per_key,
     overlay,
     register_after,
     totals_after,
 )
+from tillscope.operators.joins import fits_broadcast, matching
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import WHOLE, Change, Store, Table
@@ -47,8 +47,12 @@ def winning_messages(
 
 def upsert(store: Store, table: Table, winners: DataFrame) -> Change:
     """The change that applies `winning_messages`; only partitions that lose a row are rewritten."""
-    touched = [row.stored_in for row in winners.select("stored_in").dropna().distinct().collect()]
-    return table.replace(overlay(store.read(table, touched), winners, table.key), touched)
+    replaced = winners.select(table.key, "stored_in").dropna(subset="stored_in")
+    if not fits_broadcast(replaced):
+        # Spark's estimate ignores the filter; a written table shows how few keys are left.
+        replaced = materialize(replaced)
+    touched = [name for (name,) in replaced.select("stored_in").distinct().collect()]
+    return table.replace(overlay(store.read(table, touched), winners, table.key, replaced), touched)
 
 
 def merge(store: Store, table: Table, messages: DataFrame, earliest: bool = False) -> Change:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import as_doubles
-from tillscope.operators import changes, rfm
+from tillscope.operators import joins, rfm
 from tillscope.queries import cycle
 from tillscope.sources import tables
 from tillscope.sources.dataset import Dataset
@@ -27,7 +27,7 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = cycle.trial_store(spark, transactions=data.transactions)
     replay(data.transaction_feed, lambda feed: feed_jobs.upsert_transactions(feed, store))
     merged = store.read(tables.TRANSACTIONS).where(F.col("message_id").isNotNull()).drop("sent_at")
-    replaced = changes.matching(data.transactions, data.transaction_feed, "transaction_id")
+    replaced = joins.matching(data.transactions, data.transaction_feed, "transaction_id")
     flags = replaced.select("transaction_id", F.lit(True).alias("was_stored"))
     return merged.join(flags, "transaction_id", "left").fillna({"was_stored": False})
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillscope.functions.lines import is_sale, sale_revenue
 from tillscope.operators import quality
 from tillscope.operators.changes import one_per_key
+from tillscope.operators.joins import lookup
 from tillscope.operators.segments import LAPSED_SEGMENTS
-from tillscope.operators.skew import lookup
 from tillscope.plans.merging import merge
 from tillscope.sources import schemas, tables
 from tillscope.sources.schemas import DATE, HUNDREDTHS, LONG, MONEY, TEXT, TIME, schema_of

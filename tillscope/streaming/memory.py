@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.changes import MESSAGE_ORDER, matching, one_per_key
+from tillscope.operators.changes import MESSAGE_ORDER, one_per_key
+from tillscope.operators.joins import matching
 from tillscope.sources.schemas import DATE, INT, LONG, MONEY, TEXT, TIME, schema_of
 from tillscope.sources.store import WHOLE, Change, StagedChange, Store, Table
 from tillscope.sources.tables import by_month
