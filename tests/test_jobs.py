@@ -13,7 +13,7 @@ from tests.awkward import write_table
 from tests.rows import AS_OF, line, message
 from tillscope import cli
 from tillscope.plans import analysis, publishing
-from tillscope.plans.outputs import BUSINESS_REPORTS, REPORTS
+from tillscope.plans.outputs import BUSINESS_REPORTS, REPORTS, SCORING_REPORTS, Outputs
 from tillscope.sources import schemas
 from tillscope.sources.dataset import Dataset
 
@@ -87,6 +87,23 @@ def test_a_failed_run_names_its_stage_and_resumes_there(spark, inputs, finished,
     assert everything(tmp_path) == finished
 
 
+def test_scoring_starts_from_a_single_metrics_file_in_any_order(spark, finished, tmp_path):
+    metrics = finished["rfm_raw"]
+    with (tmp_path / "rfm_raw.csv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, sorted(metrics[0]))
+        writer.writeheader()
+        writer.writerows(reversed(metrics))
+    analysis.score_and_segment(Outputs(spark, str(tmp_path)))
+    for name in SCORING_REPORTS:
+        assert report(tmp_path / f"{name}.csv") == finished[name]
+
+
+def test_a_stage_does_not_start_from_a_half_written_report(spark, tmp_path):
+    (tmp_path / "rfm_raw.csv" / "_temporary").mkdir(parents=True)
+    with pytest.raises(analysis.StageFailed, match="rfm_raw.csv is incomplete"):
+        analysis.run(spark, "unused", str(tmp_path), AS_OF, start_at="score_and_segment")
+
+
 def write_inputs(folder: Path, quantity: str = "2", second_id: str = "T2") -> str:
     """Made-up inputs: five customers with a line each, and columns in an order of their own."""
     folder.mkdir(exist_ok=True)

@@ -72,12 +72,13 @@ def test_an_empty_export_replaces_a_full_one(spark, frames, tmp_path):
     assert read_csv(spark, str(tmp_path / "out"), NOTES).collect() == []
 
 
-def test_an_export_never_replaces_files_that_are_not_an_export(frames, tmp_path):
-    (tmp_path / "budget.csv").write_text("kept")
-    for path in (tmp_path, tmp_path / "budget.csv"):
-        with pytest.raises(FileExistsError, match="budget.csv"):
+@pytest.mark.parametrize("name", ["budget.csv", ".settings"])
+def test_an_export_never_replaces_files_that_are_not_an_export(frames, tmp_path, name):
+    (tmp_path / name).write_text("kept")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
             write_csv(notes(frames, (1, "new")), str(path))
-    assert (tmp_path / "budget.csv").read_text() == "kept"
+    assert (tmp_path / name).read_text() == "kept"
 
 
 def test_a_commit_that_fails_midway_changes_no_table(spark, frames, store):

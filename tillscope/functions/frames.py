@@ -1,4 +1,4 @@
-"""Putting small tables together."""
+"""Making tables from plain values, and from other tables."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillscope.functions.numbers import total
+
 
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType
@@ -21,6 +23,12 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def add_up(parts: Iterable[DataFrame], by: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Sum `figures` per group over several tables; a figure that a table lacks counts as 0."""
+    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    return rows.groupBy(*by).agg(*[total(name).alias(name) for name in figures])
+
+
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Tables of one shape on top of each other, with each one's name in a first column `label`."""
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

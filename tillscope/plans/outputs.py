@@ -19,6 +19,7 @@ from tillscope.operators.quality import DATA_QUALITY
 from tillscope.operators.reports import CATEGORY_REVENUE, COUNTRY_SUMMARY, MONTHLY_TREND
 from tillscope.operators.segments import SEGMENT_SUMMARY
 from tillscope.session import concurrently
+from tillscope.sources.files import Folder
 from tillscope.sources.schemas import HUNDREDTHS, LONG, RFM_METRICS
 from tillscope.sources.store import Store
 from tillscope.sources.text_formats import read_csv, read_json, write_csv, write_json
@@ -74,8 +75,11 @@ class Outputs:
         concurrently(self.spark, actions)
 
     def read(self, name: str) -> DataFrame:
-        """A saved report with its declared types."""
-        return read_csv(self.spark, f"{self.folder}/{name}.csv", REPORTS[name].schema)
+        """A saved report with its declared types. One that was left half-written is an error."""
+        path = f"{self.folder}/{name}.csv"
+        if Folder(self.spark, self.folder).has(f"{name}.csv/_temporary"):
+            raise OSError(f"{path} is incomplete; rerun the stage that writes it")
+        return read_csv(self.spark, path, REPORTS[name].schema)
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several saved reports by name."""

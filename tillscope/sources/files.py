@@ -24,12 +24,12 @@ class Folder:
         """Whether a file or folder of that name is inside."""
         return self._system.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries that Spark doesn't treat as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """Sorted names of the entries, by default without those that Spark treats as hidden."""
         if not self._system.exists(self._at()):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._at()))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -20,12 +20,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark's output committers put beside the data files.
+_WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", "__magic*", ".spark-staging-*", ".*.crc")
+
 
 def _replacing_export(rows: DataFrame, path: str, entry_pattern: str) -> DataFrameWriter:
     """An overwriting writer, once `path` is known to hold nothing but an earlier export."""
-    entries = Folder(rows.sparkSession, path).names()
-    if foreign := [name for name in entries if not fnmatchcase(name, entry_pattern)]:
-        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
+    for name in Folder(rows.sparkSession, path).names(hidden=True):
+        if not any(fnmatchcase(name, pattern) for pattern in (entry_pattern, *_WRITER_LEFTOVERS)):
+            raise FileExistsError(f"{path} is not an earlier export: it holds {name}")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

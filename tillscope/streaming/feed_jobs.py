@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillscope.functions.frames import add_up
 from tillscope.functions.lines import is_sale, sale_revenue
 from tillscope.operators import quality
 from tillscope.operators.changes import one_per_key
@@ -77,12 +78,8 @@ def monitor_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
         fresh = materialize(memory.unseen(store, MONITORED_MESSAGES, batch, ["message_id"]))
         # Unlike date_trunc, a window leaves the session's time zone out of it.
         hourly = fresh.groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
-        added = hourly.agg(*quality.quality_counts())
-        counts = (
-            added.union(store.read(HOURLY_QUALITY).select(added.columns))
-            .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in quality.COUNTS])
-        )
+        parts = [store.read(HOURLY_QUALITY), hourly.agg(*quality.quality_counts())]
+        counts = add_up(parts, ["hour_start"], quality.COUNTS)
         return [
             MONITORED_MESSAGES.append(fresh),
             HOURLY_QUALITY.replace(quality.with_return_rate(counts)),
@@ -99,18 +96,13 @@ def track_category_revenue(feed: DataFrame, store: Store, products: DataFrame) -
     `products` must not change while the report is kept.
     """
     catalogue = products.select("product_id", "category")
+    signed = {"transactions": F.col("sign"), "gross_revenue": F.col("sign") * sale_revenue()}
 
     def changes(batch: DataFrame, _: int) -> Changes:
         entries = CATEGORY_LEDGER.book(store, batch)
-        adjustments = lookup(store.preview(entries), catalogue, "product_id").select(
-            "transaction_date", "category", "sign", F.col("sign") * sale_revenue()
-        )
-        report = (
-            store.read(DAILY_CATEGORY_REVENUE)
-            .union(adjustments)
-            .groupBy("transaction_date", "category")
-            .agg(*[F.sum(name).alias(name) for name in ("transactions", "gross_revenue")])
-        )
+        adjustments = lookup(store.preview(entries), catalogue, "product_id").withColumns(signed)
+        parts = [store.read(DAILY_CATEGORY_REVENUE), adjustments]
+        report = add_up(parts, ["transaction_date", "category"], list(signed))
         return [entries, DAILY_CATEGORY_REVENUE.replace(report.where("transactions > 0"))]
 
     return maintain(feed, store, "track_category_revenue", changes)

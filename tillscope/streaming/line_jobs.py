@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillscope.functions.frames import add_up
 from tillscope.functions.lines import month_label, sale_revenue
 from tillscope.operators import reports, rfm
 from tillscope.sources import schemas
@@ -39,15 +40,13 @@ def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
         visitors = monthly.select("customer_id", "month").dropna(subset="customer_id")
         first_visits = memory.unseen(store, MONTHLY_CUSTOMERS, visitors, visitors.columns)
         (newcomers,) = store.stage(MONTHLY_CUSTOMERS.append(first_visits))
-        parts = (
-            store.read(MONTHLY_TREND)
-            .drop("avg_transaction_value")
-            .union(store.preview(newcomers).select("month", F.lit(1), F.lit(0), F.lit(0)))
-            .union(monthly.select("month", F.lit(0), F.lit(1), sale_revenue()))
-        )
-        sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
-        trend = reports.with_line_value(parts.groupBy("month").agg(*sums))
-        return [newcomers, MONTHLY_TREND.replace(trend)]
+        parts = [
+            store.read(MONTHLY_TREND),
+            store.preview(newcomers).withColumn("active_customers", F.lit(1)),
+            monthly.withColumns({"transactions": F.lit(1), "net_revenue": sale_revenue()}),
+        ]
+        trend = add_up(parts, ["month"], ["active_customers", "transactions", "net_revenue"])
+        return [newcomers, MONTHLY_TREND.replace(reports.with_line_value(trend))]
 
     return maintain(lines.select(*rfm.LINE_COLUMNS), store, "track_monthly_trend", changes)
 
