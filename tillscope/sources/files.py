@@ -41,10 +41,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft = f".{name}.{uuid4().hex}"
         stream = self._system.create(self._at(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

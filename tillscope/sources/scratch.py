@@ -32,7 +32,8 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """Working space that lasts until the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _by_application:
         folder = TemporaryFolder(spark, shared_root(spark))
@@ -43,7 +44,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that lasts until the enclosing `scope`, or else the application, ends."""
-    parent = _in_scope.get() or _application_folder(spark)
+    parent = _in_scope.get() or application_folder(spark)
     return f"{parent.path}/{purpose}-{uuid4().hex[:12]}"
 
 
