@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import bpe, mixing, quality, token_files
+from tillscope.llm import bpe, embeddings, licenses, mixing, quality, token_files
 from tillscope.llm.batches import annotate, from_lists
+from tillscope.llm.chats import ChatLog
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.near_duplicates import NearDuplicates
 from tillscope.llm.substrings import Repeats
@@ -36,6 +37,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixer.quotas(plan_standard_mix(mixer)).drop("share")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences in each document, where they stand, and the strictest of their terms."""
+    return licenses.scan(_documents(spark, folder))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group under a cosine of 0.95."""
+    return embeddings.near_duplicates(Dataset(spark, folder).read("embeddings"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 between five-word shingles."""
     return NearDuplicates(_documents(spark, folder), MinHash(threshold=0.85)).components()
@@ -78,3 +89,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that are no snapshot of a longer one, rendered as ChatML."""
+    return ChatLog(Dataset(spark, folder).read("conversations")).render()
