@@ -6,20 +6,51 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillscope.session import shuffle_partitions
+from tillscope.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 # Salts are hashed to tasks, so several per task are needed to even out the collisions.
 SALTS_PER_TASK = 8
 
-# A Bloom filter of at most 16 MB of bits. It lets under 1% of other keys pass at the best density,
-# and about 20% at the worst at which it is still used.
-MAX_FILTER_WORDS = 2**21
-BEST_KEYS_PER_WORD = 4
-WORST_KEYS_PER_WORD = 16
+# The most that a table whose rows were counted may take in a broadcast, and what a narrow row takes.
+BROADCAST_BYTES = 32 * 2**20
+NARROW_ROW_BYTES = 96
+
+
+def broadcast_if_small(rows: DataFrame, count: int, extra_bytes: int = 0) -> DataFrame:
+    """`count` narrow rows with `extra_bytes` of text or lists, marked for broadcast if they fit.
+
+    Beyond `BROADCAST_BYTES`, or with broadcasts switched off, a join shuffles both sides.
+    """
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    small = count * NARROW_ROW_BYTES + extra_bytes <= BROADCAST_BYTES
+    return F.broadcast(rows) if allowed and small else rows
+
+
+class Stored:
+    """A table written to the shared folder and measured on the way, which takes no job of its own.
+
+    `count` is its number of rows and `total` the sum of `measure` over them.
+    """
+
+    def __init__(self, rows: DataFrame, measure: str = "0") -> None:
+        seen = Observation()
+        figures = F.expr("count(*) AS count"), F.expr(f"sum(bigint({measure})) AS total")
+        self.rows = materialize(rows.observe(seen, *figures))
+        self.count, self.total = (value or 0 for value in map(seen.get.get, ("count", "total")))
+
+    def for_join(self, *columns: str, extra_bytes: int = 0) -> DataFrame:
+        """Some narrow `columns`, by default all, as the small side of a join.
+
+        If they are too many to broadcast, Spark can still split the other side's hot keys, because
+        a stored table, unlike a fresh aggregate, brings no partitioning of its own.
+        """
+        chosen = self.rows.selectExpr(*columns) if columns else self.rows
+        return broadcast_if_small(chosen, self.count, extra_bytes)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

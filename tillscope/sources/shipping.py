@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,15 @@ from tillscope.sources.scratch import application_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _shipped: set[str] = set()
+_shipping = Lock()
+
+
+def _archive() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -20,13 +30,9 @@ def ship_library(spark: SparkSession) -> None:
     A library that runs from an archive was given to spark-submit, which has sent it already.
     """
     context = spark.sparkContext
-    if context.applicationId in _shipped or not _PACKAGE.is_dir():
-        return
-    _shipped.add(context.applicationId)
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder, name = application_folder(spark), f"{_PACKAGE.name}-sources.zip"
-    folder.create(name, content.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
+    with _shipping:
+        if context.applicationId not in _shipped and _PACKAGE.is_dir():
+            folder, name = application_folder(spark), f"{_PACKAGE.name}-sources.zip"
+            folder.create(name, _archive())
+            context.addPyFile(f"{folder.path}/{name}")
+            _shipped.add(context.applicationId)
