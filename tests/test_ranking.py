@@ -104,11 +104,9 @@ def test_only_a_dimension_within_the_threshold_counts_as_small(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
-def test_the_bloom_filter_loses_no_match_and_passes_few_others(cluster_like):
+def test_a_key_lookup_finds_each_match_once(cluster_like):
     rows = cluster_like.range(200_000).select("id", F.concat(F.lit("T"), "id").alias("key"))
     wanted = rows.where("id % 100 = 0").select("key")
-    passed = joins.probably_matching(rows, wanted, "key", words=2000 // joins.BEST_KEYS_PER_WORD)
-    matches, others = passed.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 > 0)").first()
-    assert matches == 2000 and others < 0.01 * 200_000
+    assert joins.without(rows, wanted, "key").count() == 198_000
     assert joins.matching(rows, wanted.union(wanted), "key").count() == 2000
     assert joins.matching(rows, wanted.limit(0), "key").isEmpty()

@@ -18,8 +18,9 @@ from tillscope.operators import changes, clusters, features, rfm
 from tillscope.plans.loading import seed
 from tillscope.queries import live
 from tillscope.sources import schemas, tables
+from tillscope.sources.dataset import Dataset
 from tillscope.sources.store import Store
-from tillscope.streaming import cluster_tracking, feed_jobs, launch, line_jobs, memory
+from tillscope.streaming import cluster_tracking, feed_jobs, launch, line_jobs
 from tillscope.streaming.runner import catch_up, read_inbox
 
 
@@ -130,11 +131,10 @@ def test_a_crash_around_the_commit_neither_loses_nor_recounts_lines(store, job,
     if job == "monthly-trend":
         assert tuples(store.read(line_jobs.MONTHLY_TREND)) == [("2024-06", 1, 3, 30, 10)]
     else:
-        assert by_key(line_jobs.LIVE_TOTALS.read(store), "frequency", "monetary") == {"C1": (3, 30)}
+        assert by_key(store.read(line_jobs.LIVE_TOTALS), "frequency", "monetary") == {"C1": (3, 30)}
 
 
-def test_live_metrics_remember_an_early_return_across_compaction(frames, store, monkeypatch):
-    monkeypatch.setattr(memory, "FOLD_AFTER", 2)
+def test_live_metrics_remember_an_early_return_in_one_row_per_customer(frames, store):
     customers = frames.customers([customer("C1"), customer("C2")])
     deliveries = [
         [line("T1", "C1", "2024-12-01", quantity=-1), line("T2", "C2")],
@@ -147,17 +147,14 @@ def test_live_metrics_remember_an_early_return_across_compaction(frames, store,
         so_far += rows
         expected = rfm.rfm_metrics(frames.lines(so_far), customers, AS_OF).collect()
         assert_same_rows(line_jobs.live_metrics(store, customers, AS_OF).collect(), expected)
-    assert store.read(line_jobs.LIVE_TOTALS.table).count() == 2
+        assert store.read(line_jobs.LIVE_TOTALS).count() == 2
 
 
-def test_compaction_merges_small_appends_without_forgetting_anyone(store, monkeypatch):
-    monkeypatch.setattr("tillscope.sources.store.COMPACT_AFTER", 2)
+def test_a_monthly_visitor_counts_once_over_many_batches(store):
     feeder = Feeder("monthly-trend", store)
-    for number, who in enumerate(["A", "B", "C", "A"]):
+    for number, who in enumerate(["A", "B", "A"]):
         feeder.deliver(line(f"T{number}", who, on=None))
-    assert tuples(store.read(line_jobs.MONTHLY_TREND)) == [(None, 3, 4, 40, 10)]
-    # A and B were merged into one folder, C is the only append since, and the repeat added none.
-    assert len(store.layout(line_jobs.MONTHLY_CUSTOMERS)["undated"]) == 2
+    assert tuples(store.read(line_jobs.MONTHLY_TREND)) == [(None, 2, 3, 30, 10)]
 
 
 def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(frames, store):
@@ -173,8 +170,15 @@ def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(fram
         message(2, 0, line("F2", "C20", "2025-01-04")),
         message(3, 0, line("F3", "C21", "2025-01-04")),
         message(4, 0, line("F4", "UNREGISTERED", "2025-01-04")),
+        message(6, 0, line("LATE", "C2", "2023-02-02")),
+        message(7, 0, line("UNDATED", "C3", None)),
+        message(8, 0, line("T4", "C4", "2025-01-02")),
+    ]
+    second = [
+        first[0],
+        message(5, 1, line("F3", "C1", "2025-01-09", revenue=40)),
+        *[message(n, 1, line(f"T{n}", "C6", "2022-03-03")) for n in (15, 35, 55)],
     ]
-    second = [first[0], message(5, 1, line("F3", "C1", "2025-01-09", revenue=40))]
     feeder = Feeder("clusters", store)
     feeder.deliver(*first)
     feeder.deliver(*second)
@@ -182,11 +186,12 @@ def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(fram
     now = rfm.rfm_metrics(
         changes.lines_after(history, frames.feed(first + second)), customers, AS_OF
     )
-    members = cluster_tracking.MEMBERS.read(store).dropna(subset="cluster_id")
+    members = store.read(cluster_tracking.MEMBERS).dropna(subset="cluster_id")
     assert by_key(members, *rfm.MEASURES) == by_key(now, *rfm.MEASURES)
 
     before, after = by_key(fitted.assign(stored), "cluster_id"), by_key(members, "cluster_id")
-    assert {key for key in after if after[key] != before.get(key)} <= {"C0", "C1", "C20"}
+    touched = {f"C{n}" for n in (0, 1, 2, 3, 4, 6, 20)}
+    assert {key for key in after if after[key] != before.get(key)} <= touched
     assert fitted.labels[after["C0"]] == "High Value"
 
     points = members.select("cluster_id", *features.coordinates(fitted.scaling, "xyz")).collect()
@@ -196,7 +201,16 @@ def test_tracked_centroids_are_the_means_of_their_members_as_they_now_stand(fram
         assert np.allclose(np.mean(own, axis=0), cluster[1:4], rtol=0, atol=1e-12)
 
 
-def test_a_month_of_feed_moves_the_clusters_only_a_little(spark, small_dir):
-    drifts = by_key(live.stream_cluster_updates(spark, small_dir), "drift")
+def test_a_month_of_feed_updates_every_member_and_moves_the_clusters_a_little(
+    spark, store, medium_dir
+):
+    with mock.patch.object(live.cycle, "trial_store", return_value=store):
+        drifts = by_key(live.stream_cluster_updates(spark, medium_dir), "drift")
     assert sorted(drifts) == [0, 1, 2, 3, 4]
     assert 0 < max(drifts.values()) < 0.1
+
+    data = Dataset(spark, medium_dir)
+    merged = changes.lines_after(data.transactions, data.transaction_feed)
+    expected = by_key(rfm.rfm_metrics(merged, data.customers, AS_OF), *rfm.MEASURES)
+    buyers = store.read(cluster_tracking.MEMBERS).where("frequency > 0")
+    assert by_key(buyers, *rfm.MEASURES) == expected

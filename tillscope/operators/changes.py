@@ -7,12 +7,13 @@ feed twice, or in pieces in any order, therefore gives the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators import rfm
-from tillscope.operators.joins import fits_broadcast, lookup, matching
+from tillscope.operators.joins import Stored, fits_broadcast, lookup, matching, without
 from tillscope.sources.scratch import materialize
 
 MESSAGE_ORDER = ("sent_at", "message_id")
@@ -35,7 +36,7 @@ def overlay(
 
     If the keys that both have are known, passing them as `replaced` makes for a smaller join.
     """
-    kept = rows.join((replacements if replaced is None else replaced).select(key), key, "left_anti")
+    kept = without(rows, replacements if replaced is None else replaced, key)
     return kept.unionByName(replacements.select(rows.columns))
 
 
@@ -57,31 +58,46 @@ def register_after(customers: DataFrame, feed: DataFrame) -> DataFrame:
     return merged.where(~F.col("erased")).drop("erased")
 
 
-def totals_after(totals: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Update the `rfm.customer_totals` of `lines` for new line versions, one per transaction id.
+def changed_totals(
+    totals: DataFrame, lines: DataFrame, replaced: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """The new `rfm.customer_totals` of just the customers whom new line `versions` touch.
 
-    New versions are added to the totals and replaced ones subtracted. A first or last date cannot
-    be subtracted, so the few customers who lose a line on one of theirs are totalled afresh.
+    `totals` describe `lines`, of which the versions have `replaced` some. New versions are added
+    and replaced ones subtracted. A first or last date cannot be subtracted, so `lines` is read if
+    a customer loses a line on one of theirs. A customer who has no line left gets zeros.
     """
-    needed = ["transaction_id", *rfm.LINE_COLUMNS]
-    lines = lines.select(needed).dropna(subset="customer_id")
-    replaced = materialize(matching(lines, winners, "transaction_id"))
+    key, needed = "customer_id", ["transaction_id", *rfm.LINE_COLUMNS]
+    replaced, added = (rows.select(needed).dropna(subset=key) for rows in (replaced, versions))
     lost = rfm.customer_totals(replaced)
-    taken_back = lost.select("customer_id", *[(-F.col(name)).alias(name) for name in rfm.SUMMED])
-
-    compared = lost.alias("lost").join(totals.alias("saved"), "customer_id")
-    unsettled = materialize(
-        compared.where(
-            "lost.first_purchase_date = saved.first_purchase_date"
-            " OR lost.last_purchase_date = saved.last_purchase_date"
-        ).select("customer_id")
+    saved = materialize(matching(totals.select(lost.columns), replaced.union(added), key))
+    on_edge = (
+        "lost.first_purchase_date = saved.first_purchase_date"
+        " OR lost.last_purchase_date = saved.last_purchase_date"
     )
-    # Spark would move an anti join ahead of the lookup and so shuffle every customer's lines.
-    marks = replaced.select("transaction_id", F.lit(True).alias("gone"))
-    history = lookup(lines, unsettled, "customer_id").join(marks, "transaction_id", "left")
-    remaining = history.where(F.col("gone").isNull()).select(needed)
-
-    adjusted = totals.unionByName(taken_back, allowMissingColumns=True)
-    settled = adjusted.join(unsettled, "customer_id", "left_anti")
-    added = remaining.union(winners.select(needed).dropna(subset="customer_id"))
-    return rfm.combine_totals(settled.unionByName(rfm.customer_totals(added)))
+    compared = lost.alias("lost").join(saved.alias("saved"), key)
+    unsettled = Stored(compared.where(on_edge).select(key))
+
+    taken_back = lost.select(key, *[(-F.col(name)).alias(name) for name in rfm.SUMMED])
+    before = saved.unionByName(taken_back, allowMissingColumns=True)
+    if unsettled.count:
+        blank = unsettled.rows.withColumns(dict.fromkeys(rfm.SUMMED, F.lit(0)))
+        before = before.join(blank, key, "left_anti").unionByName(blank, allowMissingColumns=True)
+        # Spark would move an anti join ahead of the lookup and so shuffle every customer's lines.
+        marks = replaced.select("transaction_id", F.lit(True).alias("gone"))
+        history = lookup(lines.select(needed), unsettled.rows, key).join(marks, needed[0], "left")
+        added = added.union(history.where(F.col("gone").isNull()).select(needed))
+    return materialize(rfm.combine_totals(before.unionByName(rfm.customer_totals(added))))
+
+
+def metrics_after(
+    metrics: DataFrame, totals: DataFrame, register: DataFrame, affected: DataFrame, as_of: date
+) -> DataFrame:
+    """Saved `metrics` with the `affected` customers derived anew; the others only grow older."""
+    key = "customer_id"
+    ids = Stored(affected.select(key).distinct(), measure=f"octet_length({key})")
+    wanted = ids.for_join(extra_bytes=ids.total)
+    own_totals, own_records = (rows.join(wanted, key, "left_semi") for rows in (totals, register))
+    aged = metrics.withColumn("recency_days", F.datediff(F.lit(as_of), "last_purchase_date"))
+    renewed = rfm.metrics_from_totals(own_totals, own_records, as_of)
+    return aged.join(wanted, key, "left_anti").unionByName(renewed)

@@ -16,7 +16,7 @@ SAMPLE_FRACTION = 0.01
 # Salts are hashed to tasks, so several per task are needed to even out the collisions.
 SALTS_PER_TASK = 8
 
-# The most that a table whose rows were counted may take in a broadcast, and what a narrow row takes.
+# The most that a counted table may take in a broadcast, and what one narrow row takes there.
 BROADCAST_BYTES = 32 * 2**20
 NARROW_ROW_BYTES = 96
 
@@ -50,6 +50,8 @@ class Stored:
         a stored table, unlike a fresh aggregate, brings no partitioning of its own.
         """
         chosen = self.rows.selectExpr(*columns) if columns else self.rows
+        # The optimizer removes a join with a side that it knows to be empty.
+        chosen = chosen if self.count else chosen.limit(0)
         return broadcast_if_small(chosen, self.count, extra_bytes)
 
 
@@ -102,29 +104,24 @@ def lookup(
     return salted.join(copied, [key, "salt"], how).select(columns)
 
 
-def probably_matching(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> DataFrame:
-    """The rows whose `key` is in `wanted` and a few more, by a Bloom filter of 64-bit `words`."""
-    digest = f"xxhash64({key})"
-    word = F.expr(f"pmod(shiftright({digest}, 24), {words})")
-    picks = [f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12, 18)]
-    bits = F.expr(" | ".join(picks))
-    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    all_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+def _measured_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The keys of `rows` as the small side of a join, and the test for lying in their range."""
+    size = F.sum(F.octet_length(F.col(key).cast("string")))
+    lowest, highest, count, text = rows.agg(F.min(key), F.max(key), F.count(key), size).first()
+    keys = broadcast_if_small(rows.select(key).dropna(), count, text or 0)
+    return keys, F.col(key).between(F.lit(lowest), F.lit(highest))
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Exactly the rows of a large table whose `key` occurs in the smaller `wanted`.
+    """The rows of a large table whose `key` occurs in the smaller `wanted`.
 
     The scan is limited to the range of the wanted keys, which skips most files where ids grow with
-    time. If the keys are too many to broadcast, a filter of bounded size keeps nearly all other
-    rows out of the shuffle.
+    time. Only if the keys are too many to broadcast are the rows in that range shuffled.
     """
-    lowest, highest, count = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
-    nearby = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    keys = wanted.select(key).distinct()
-    worthwhile = count <= WORST_KEYS_PER_WORD * MAX_FILTER_WORDS and not fits_broadcast(nearby)
-    if worthwhile and not fits_broadcast(keys):
-        words = min(count // BEST_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-        nearby = probably_matching(nearby, wanted, key, words)
-    return nearby.join(keys, key, "left_semi")
+    keys, in_range = _measured_keys(wanted, key)
+    return rows.where(in_range).join(keys.distinct(), key, "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not in `unwanted`; they stay in place if those keys are few."""
+    return rows.join(_measured_keys(unwanted, key)[0].distinct(), key, "left_anti")

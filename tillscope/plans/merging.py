@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,34 +11,40 @@ from pyspark.sql import functions as F
 from tillscope.operators import rfm
 from tillscope.operators.changes import (
     MESSAGE_ORDER,
+    changed_totals,
+    metrics_after,
     one_per_key,
     overlay,
     register_after,
-    totals_after,
 )
-from tillscope.operators.joins import fits_broadcast, matching
+from tillscope.operators.joins import broadcast_if_small, matching
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
-from tillscope.sources.store import WHOLE, Change, Store, Table
+from tillscope.sources.store import Change, Store, Table
 
 CUSTOMER_TOTALS = Table("customer_totals", schemas.CUSTOMER_TOTALS)
 CUSTOMER_METRICS = Table("customer_metrics", schemas.RFM_METRICS)
 
 
 def winning_messages(
-    store: Store, table: Table, messages: DataFrame, earliest: bool = False
+    store: Store,
+    table: Table,
+    messages: DataFrame,
+    earliest: bool = False,
+    recall: Sequence[str] = (),
 ) -> DataFrame:
     """Per key, the latest message (or the earliest) if it beats the stored row.
 
-    `stored_in` names the partition of the row it replaces, and is null for a new key. Finding those
-    rows reads only the table's key, message and partitioning columns.
+    `stored_in` names the file of the row it replaces, and `replaced` holds that row's key and the
+    columns to `recall`; both are null for a new key. No other column of the table is read.
     """
     candidates = one_per_key(messages, table.key, earliest=earliest)
     version = F.struct(*MESSAGE_ORDER)
-    incumbents = matching(store.read(table), messages, table.key).select(
+    incumbents = matching(store.read_located(table), messages, table.key).select(
         table.key,
+        "stored_in",
         version.alias("stored_version"),
-        F.expr(table.partition or repr(WHOLE)).alias("stored_in"),
+        F.struct(table.key, *recall).alias("replaced"),
     )
     # A bulk-loaded row has a version of nulls, which sorts before that of any message.
     stored = F.col("stored_version")
@@ -45,14 +52,38 @@ def winning_messages(
     return materialize(candidates.join(incumbents, table.key, "left").where(wins))
 
 
+def replaced_rows(winners: DataFrame) -> DataFrame:
+    """What `winning_messages` recalled of the stored rows that lose."""
+    return winners.where("replaced IS NOT NULL").select("replaced.*")
+
+
+def _patch(store: Store, table: Table, rows: DataFrame, leaving: DataFrame, key: str) -> Change:
+    """Add `rows`, and drop those whose `key` is `leaving` from the files they are `stored_in`."""
+    size = F.sum(F.octet_length(F.col(key).cast("string"))).alias("size")
+    hit = leaving.groupBy("stored_in").agg(F.count("*").alias("rows"), size).collect()
+    files = [file.stored_in for file in hit]
+    measured = sum(file.rows for file in hit), sum(file.size for file in hit)
+    keys = broadcast_if_small(leaving.select(key), *measured)
+    return table.patch(rows, files, store.read_files(table, files).join(keys, key, "left_anti"))
+
+
 def upsert(store: Store, table: Table, winners: DataFrame) -> Change:
-    """The change that applies `winning_messages`; only partitions that lose a row are rewritten."""
-    replaced = winners.select(table.key, "stored_in").dropna(subset="stored_in")
-    if not fits_broadcast(replaced):
-        # Spark's estimate ignores the filter; a written table shows how few keys are left.
-        replaced = materialize(replaced)
-    touched = [name for (name,) in replaced.select("stored_in").distinct().collect()]
-    return table.replace(overlay(store.read(table, touched), winners, table.key, replaced), touched)
+    """The change that applies `winning_messages`; only files that lose a row are rewritten."""
+    return _patch(store, table, winners, winners.dropna(subset="stored_in"), table.key)
+
+
+def put(store: Store, table: Table, rows: DataFrame) -> Change:
+    """The change after which the table has `rows` in place of its own with the same keys."""
+    return remove(store, table, rows, table.key, adding=rows)
+
+
+def remove(
+    store: Store, table: Table, unwanted: DataFrame, column: str, adding: DataFrame | None = None
+) -> Change:
+    """The change that drops the rows whose `column` has a value that is in `unwanted`."""
+    leaving = matching(store.read_located(table), unwanted, column).select(column, "stored_in")
+    rows = store.read(table, partitions=()) if adding is None else adding
+    return _patch(store, table, rows, materialize(leaving), column)
 
 
 def merge(store: Store, table: Table, messages: DataFrame, earliest: bool = False) -> Change:
@@ -72,9 +103,12 @@ def upsert_customers(store: Store, feed: DataFrame) -> None:
     store.commit(merge(store, tables.CUSTOMERS, blanked))
 
 
-def save_totals(store: Store, lines: DataFrame) -> None:
-    """Save totals for every customer id, since one that registers later brings its old lines."""
-    store.commit(CUSTOMER_TOTALS.replace(rfm.customer_totals(lines.dropna(subset="customer_id"))))
+def save_results(store: Store, lines: DataFrame, customers: DataFrame, as_of: date) -> None:
+    """Save the metrics, and totals for every id, since one that registers later has old lines."""
+    totals = rfm.customer_totals(lines.dropna(subset="customer_id"))
+    (staged,) = store.stage(CUSTOMER_TOTALS.replace(totals))
+    metrics = rfm.metrics_from_totals(store.preview(staged), customers, as_of)
+    store.commit(staged, CUSTOMER_METRICS.replace(metrics))
 
 
 def refresh_metrics(
@@ -85,17 +119,24 @@ def refresh_metrics(
     customer_feed: DataFrame,
     as_of: date,
 ) -> None:
-    """Write current metrics for retail tables kept outside the store, from their saved totals.
+    """Bring the saved metrics up to date for retail tables that are kept outside the store.
 
-    `lines` are those that `save_totals` saw, and the feeds hold all messages since. The saved
-    totals go on describing `lines`, so a repeat gives the same metrics.
+    `lines` and `customers` are those that `save_results` saw, and the feeds hold all messages
+    since. The saved totals go on describing `lines`, so a repeat gives the same metrics.
     """
-    if not store.changed_in(CUSTOMER_TOTALS):
-        raise FileNotFoundError(f"no customer totals have been saved in {store.root}")
-    winners = one_per_key(transaction_feed, "transaction_id")
-    totals = totals_after(store.read(CUSTOMER_TOTALS), lines, winners)
-    register = register_after(customers, customer_feed)
-    store.commit(CUSTOMER_METRICS.replace(rfm.metrics_from_totals(totals, register, as_of)))
+    key, saved = "transaction_id", store.require(CUSTOMER_TOTALS)
+    messages = transaction_feed.select(key, *rfm.LINE_COLUMNS, *MESSAGE_ORDER)
+    winners = materialize(one_per_key(messages, key))
+    replaced = materialize(matching(lines.select(key, *rfm.LINE_COLUMNS), winners, key))
+    changed = changed_totals(saved, lines, replaced, winners)
+    metrics = metrics_after(
+        store.read(CUSTOMER_METRICS),
+        overlay(saved, changed, "customer_id"),
+        register_after(customers, customer_feed),
+        changed.unionByName(customer_feed, allowMissingColumns=True),
+        as_of,
+    )
+    store.commit(CUSTOMER_METRICS.replace(metrics))
 
 
 def apply_feeds(
@@ -104,16 +145,26 @@ def apply_feeds(
     """Merge both feeds into the store's own tables and update the saved totals and metrics.
 
     Lines, totals and metrics change in one commit, so a rerun after a failure finds them in step.
-    If another job has changed the lines since, the totals are first rebuilt in full.
+    If the lines or the register have changed since that commit, the results are first rebuilt.
     """
     lines = tables.read_transactions(store)
-    if store.changed_in(CUSTOMER_TOTALS) < store.changed_in(tables.TRANSACTIONS):
-        save_totals(store, lines)
+    inputs, results = (tables.TRANSACTIONS, tables.CUSTOMERS), (CUSTOMER_TOTALS, CUSTOMER_METRICS)
+    if min(map(store.changed_in, results)) < max(map(store.changed_in, inputs)):
+        save_results(store, lines, tables.read_customers(store), as_of)
     upsert_customers(store, customer_feed)
-    winners = winning_messages(store, tables.TRANSACTIONS, transaction_feed)
-    merged, totals = store.stage(
+    recall = rfm.LINE_COLUMNS
+    winners = winning_messages(store, tables.TRANSACTIONS, transaction_feed, recall=recall)
+    saved = store.read(CUSTOMER_TOTALS)
+    changed = changed_totals(saved, lines, replaced_rows(winners), winners)
+    metrics = metrics_after(
+        store.read(CUSTOMER_METRICS),
+        overlay(saved, changed, "customer_id"),
+        tables.read_customers(store),
+        changed.unionByName(customer_feed, allowMissingColumns=True),
+        as_of,
+    )
+    store.commit(
         upsert(store, tables.TRANSACTIONS, winners),
-        CUSTOMER_TOTALS.replace(totals_after(store.read(CUSTOMER_TOTALS), lines, winners)),
+        put(store, CUSTOMER_TOTALS, changed),
+        CUSTOMER_METRICS.replace(metrics),
     )
-    metrics = rfm.metrics_from_totals(store.preview(totals), tables.read_customers(store), as_of)
-    store.commit(merged, totals, CUSTOMER_METRICS.replace(metrics))

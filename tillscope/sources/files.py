@@ -68,9 +68,9 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/tillscope-{uuid4().hex}")
         self._system.mkdirs(self._at())
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._system.delete(self._at(), True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder now, or one entry inside it."""
+        self._system.delete(self._at(name), True)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""

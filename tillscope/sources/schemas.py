@@ -69,6 +69,9 @@ MESSAGE = schema_of(message_id=LONG, sent_at=TIME)
 TRANSACTION_FEED = schema_of(MESSAGE, TRANSACTIONS)
 CUSTOMER_FEED = schema_of(MESSAGE, CUSTOMERS, erased=FLAG)
 
+# The whole text of a CSV record that has more fields than its header.
+RAW_RECORD = "raw_record"
+
 RETAIL = {"transactions": TRANSACTIONS, "customers": CUSTOMERS, "products": PRODUCTS}
 
 CUSTOMER_TOTALS = schema_of(

@@ -9,17 +9,17 @@ table. Until that file exists readers see the old tables, so a failed job can si
 
 Jobs may share a store if its file system never renames onto an existing file, as HDFS guarantees.
 Of two that change the same table at once, the later fails instead of undoing the other's work.
-Nothing is ever deleted; `Store.superseded` lists what a retention policy may remove.
+No file of an earlier run is deleted; `Store.superseded` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from posixpath import dirname
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,9 @@ from pyspark.sql.types import StructType
 
 from tillscope.functions.frames import literal_table
 from tillscope.session import concurrently, shuffle_partitions
-from tillscope.sources.files import Folder, Journal
+from tillscope.sources.files import Folder, Journal, TemporaryFolder
 
 WHOLE = "all"
-COMPACT_AFTER = 32
-_COMPACTED = "compacted-"
 # Enough that partitions seldom hash together; Spark merges small buckets again afterwards.
 MIN_REBALANCE_BUCKETS = 256
 
@@ -61,30 +59,42 @@ class Table:
         """Add `rows` without touching stored files."""
         return Change(self, rows, ())
 
+    def patch(self, rows: DataFrame, files: Collection[str], survivors: DataFrame) -> Change:
+        """Add `rows`, and replace some stored `files` with those of their rows that survive."""
+        return Change(self, rows, (), frozenset(files), survivors)
+
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and the partitions they replace; None stands for all."""
+    """Rows to add to a table, and the partitions (None for all) or files that they replace."""
 
     table: Table
     rows: DataFrame
     drops: Collection[str] | None
+    files: frozenset[str] = frozenset()
+    survivors: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class StagedChange:
-    """A change whose rows are written, to a folder per partition, but not yet visible."""
+    """A change whose rows are written, to a folder per partition, but not yet visible.
+
+    `retires` maps each folder or file that goes to the files inside it that are spared.
+    """
 
     table: Table
     folders: dict[str, str]
-    retires: Collection[str]
+    retires: dict[str, list[str]]
 
     def applied_to(self, layout: dict[str, list[str]]) -> dict[str, list[str]]:
-        """A table's folders per partition after this change."""
-        after = {name: [f for f in old if f not in self.retires] for name, old in layout.items()}
+        """A table's folders and files per partition after this change."""
+        after = {
+            name: [left for entry in old for left in self.retires.get(entry, [entry])]
+            for name, old in layout.items()
+        }
         for name, folder in self.folders.items():
             after.setdefault(name, []).append(folder)
-        return {name: folders for name, folders in after.items() if folders}
+        return {name: entries for name, entries in after.items() if entries}
 
 
 class ConcurrentChange(RuntimeError):
@@ -99,6 +109,7 @@ class Store:
         self.root = str(root)
         self._versions = Journal(spark, f"{root}/_versions")
         self._read_as_of: dict[str, int] = {}
+        self._own_writes: list[TemporaryFolder] = []
 
     def _current(self) -> tuple[int, dict[str, Any]]:
         version = self._versions.version()
@@ -107,7 +118,7 @@ class Store:
         return version, self._versions.load(version)
 
     def layout(self, table: Table) -> dict[str, list[str]]:
-        """The table's partitions, each with its folders relative to the root."""
+        """The table's partitions, each with its folders or files relative to the root."""
         _, state = self._current()
         self._read_as_of.setdefault(table.name, state["changed_in"].get(table.name, 0))
         return state["tables"].get(table.name, {})
@@ -125,15 +136,16 @@ class Store:
         wanted = [name for name in layout if partitions is None or name in partitions]
         return [folder for name in wanted for folder in layout[name]]
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        if not folders:
+    def read_files(self, table: Table, entries: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not entries:
             return literal_table(self.spark, [], table.schema)
-        paths = [f"{self.root}/{folder}" for folder in folders]
+        paths = [f"{self.root}/{entry}" for entry in entries]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table or some of its partitions as of now; later commits don't alter the result."""
-        return self._scan(table, self._folders(table, partitions))
+        return self.read_files(table, self._folders(table, partitions))
 
     def require(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read`, but a table that was never written is an error rather than empty."""
@@ -141,24 +153,46 @@ class Store:
             raise FileNotFoundError(f"there is no table {table.name} in {self.root}")
         return self.read(table, partitions)
 
-    def _write(self, change: Change | StagedChange, prefix: str = "") -> StagedChange:
+    def read_located(self, table: Table) -> DataFrame:
+        """The table, with the file that each row is `stored_in`."""
+        rows = self.read(table)
+        place = "substring_index(_metadata.file_path, '/', -4)" if self.layout(table) else "''"
+        return rows.withColumn("stored_in", F.expr(place))
+
+    def _inside(self, folder: str) -> set[str]:
+        return {f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names()}
+
+    def _retired(self, change: Change) -> dict[str, list[str]]:
+        leaving = [*self._folders(change.table, change.drops), *change.files]
+        retires = {entry: [] for entry in leaving}
+        for folder in set(map(dirname, change.files)):
+            retires[folder] = sorted(self._inside(folder) - change.files)
+        return retires
+
+    def _write(self, change: Change | StagedChange) -> StagedChange:
         if isinstance(change, StagedChange):
             return change
-        table = change.table
-        retires = self._folders(table, change.drops)
-        folder = f"{table.name}/{prefix}{uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        rows = change.rows.select(table.schema.names).to(table.schema)
+        table, retires = change.table, self._retired(change)
+
+        def laid_out(rows: DataFrame) -> DataFrame:
+            typed = rows.select(table.schema.names).to(table.schema)
+            return typed.withColumn("part", F.expr(table.partition)) if table.partition else typed
+
+        rows = laid_out(change.rows)
+        if table.rebalance:
+            buckets = max(MIN_REBALANCE_BUCKETS, shuffle_partitions(self.spark))
+            rows = rows.hint("rebalance", buckets, "part")
+        if change.files:
+            # Survivors already lie together by partition, so they bypass the shuffle.
+            rows = rows.union(laid_out(change.survivors))
+        target = TemporaryFolder(self.spark, f"{self.root}/{table.name}")
+        self._own_writes.append(target)
         if table.partition:
-            rows = rows.withColumn("part", F.expr(table.partition))
-            if table.rebalance:
-                buckets = max(MIN_REBALANCE_BUCKETS, shuffle_partitions(self.spark))
-                rows = rows.hint("rebalance", buckets, "part")
-            rows.write.partitionBy("part").parquet(path)
+            rows.write.mode("append").partitionBy("part").parquet(target.path)
         else:
-            rows.write.parquet(f"{path}/part={WHOLE}")
-        written = Folder(self.spark, path).names()
-        folders = {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+            rows.write.parquet(f"{target.path}/part={WHOLE}")
+        folder = target.path.removeprefix(f"{self.root}/")
+        folders = {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
         return StagedChange(table, folders, retires)
 
     def stage(self, *changes: Change | StagedChange) -> list[StagedChange]:
@@ -167,7 +201,7 @@ class Store:
 
     def preview(self, change: StagedChange) -> DataFrame:
         """The rows that a staged change would add, to audit them or build on them."""
-        return self._scan(change.table, change.folders.values())
+        return self.read_files(change.table, change.folders.values())
 
     def publish(self, staged: Sequence[StagedChange], batch: tuple[str, int] | None = None) -> None:
         """Make staged changes visible in one step, with the (job, micro-batch) they came from."""
@@ -190,23 +224,22 @@ class Store:
         """Apply all the changes or none."""
         self.publish(self.stage(*changes), batch)
 
-    def compact(self, table: Table) -> None:
-        """Merge the appends of one partition that has `COMPACT_AFTER`; no row is merged twice."""
-        _, state = self._current()
-        for folders in state["tables"].get(table.name, {}).values():
-            appended = [folder for folder in folders if f"/{_COMPACTED}" not in folder]
-            if len(appended) >= COMPACT_AFTER:
-                self._read_as_of[table.name] = state["changed_in"][table.name]
-                merged = table.append(self._scan(table, appended).hint("rebalance"))
-                self.publish([replace(self._write(merged, _COMPACTED), retires=appended)])
-                return
-
     def superseded(self) -> list[str]:
-        """Data folders that no table uses any more, safe to remove while no job is running."""
+        """Folders and files that no table uses any more, safe to remove while no job is running."""
         unused = []
         for name, layout in self._current()[1]["tables"].items():
-            live = {folder for folders in layout.values() for folder in folders}
-            for write in Folder(self.spark, f"{self.root}/{name}").names():
-                parts = Folder(self.spark, f"{self.root}/{name}/{write}").names()
-                unused += {f"{name}/{write}/{part}" for part in parts} - live
-        return sorted(f"{self.root}/{folder}" for folder in unused)
+            live = {entry for entries in layout.values() for entry in entries}
+            partly_live = set(map(dirname, live))
+            for write in self._inside(name):
+                for folder in self._inside(write) - live:
+                    unused += self._inside(folder) - live if folder in partly_live else [folder]
+        return sorted(f"{self.root}/{entry}" for entry in unused)
+
+    def purge(self) -> list[str]:
+        """Remove the superseded data that this very object wrote, and return what others did."""
+        left = self.superseded()
+        for own in self._own_writes:
+            for path in [path for path in left if path.startswith(f"{own.path}/")]:
+                own.remove(path.removeprefix(f"{own.path}/"))
+                left.remove(path)
+        return left

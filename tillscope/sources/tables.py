@@ -37,10 +37,23 @@ PRODUCTS = Table("products", schemas.PRODUCTS)
 RETAIL = {table.name: table for table in (TRANSACTIONS, CUSTOMERS, PRODUCTS)}
 
 
+def line_versions(name: str, columns: Collection[str]) -> Table:
+    """A job's own table of the standing version of each line, with just the columns it needs."""
+    fields = {column: schemas.TRANSACTIONS[column].dataType for column in columns}
+    schema = schema_of(schema_of(transaction_id=TEXT, **fields), MESSAGE)
+    return Table(name, schema, TRANSACTIONS.partition, rebalance=True)
+
+
 def quarantine(name: str) -> Table:
     """The records that the latest load of a retail table set aside: raw fields and the reason."""
     fields = schemas.as_text(schemas.RETAIL[name])
-    return Table(f"{name}_quarantine", schema_of(fields, reason=TEXT, source_rows=LONG))
+    findings = {"reason": TEXT, "source_rows": LONG, schemas.RAW_RECORD: TEXT}
+    return Table(f"{name}_quarantine", schema_of(fields, **findings))
+
+
+def copies(name: str) -> Table:
+    """The keys that the latest tolerant load found on several equal rows and stored once."""
+    return Table(f"{name}_copies", schema_of(schemas.RETAIL[name][:1], source_rows=LONG))
 
 
 def loaded(name: str, rows: DataFrame, partitions: Collection[str] | None = None) -> Change:

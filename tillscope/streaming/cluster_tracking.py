@@ -4,10 +4,10 @@ This is MacQueen's sequential k-means with customers who can change. A customer
 is taken out of their cluster, measured again and put into the nearest one; everyone else stays put.
 Each centroid is always the exact mean of its members, so it moves a little with every batch.
 
-The fit covers the stored lines and the register of its day. The feed adds the lines dated from the
-fit's as-of date on, each in its latest version. The fact table is not read again, so messages about
-earlier days, and taking back a corrected stored line, wait for the next refit. Recency keeps
-counting from the as-of date, which shifts all customers alike and so changes no distance.
+The fit covers the stored lines and the register of its day. From then on every line counts in its
+latest version, whatever its date, and a correction takes back the version before it. The job keeps
+its own narrow copy of the lines for this, so it is independent of merges into the fact table.
+Recency keeps counting from the as-of date, which shifts everyone alike and changes no distance.
 """
 
 from __future__ import annotations
@@ -22,26 +22,21 @@ from pyspark.sql.types import ArrayType
 
 from tillscope.functions.centroids import Fit
 from tillscope.functions.frames import literal_table
-from tillscope.functions.lines import is_sale, sale_revenue
 from tillscope.operators import clusters, kmeans, rfm
+from tillscope.operators.changes import changed_totals
 from tillscope.operators.clusters import ClusterModel
+from tillscope.operators.joins import matching
+from tillscope.plans.merging import replaced_rows, upsert, winning_messages
+from tillscope.sources import tables
 from tillscope.sources.files import Journal
-from tillscope.sources.schemas import DOUBLE, HUNDREDTHS, INT, LONG, TEXT, schema_of
+from tillscope.sources.schemas import CUSTOMER_TOTALS, DOUBLE, INT, LONG, MESSAGE, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Change, Store, Table
-from tillscope.streaming import memory
 from tillscope.streaming.runner import Changes, maintain
 
-_MEASURES = schema_of(recency_days=INT, frequency=LONG, monetary=HUNDREDTHS)
-
-LEDGER = memory.LineLedger("cluster_ledger")
-# Every registered customer's measures at the fit and now. Only buyers have a cluster.
-MEMBERS = memory.Changelog(
-    Table(
-        "cluster_members",
-        schema_of(schema_of(customer_id=TEXT, fitted=_MEASURES), _MEASURES, cluster_id=INT),
-    )
-)
+LINES = tables.line_versions("cluster_lines", rfm.LINE_COLUMNS)
+# One row per registered customer. Only buyers have a cluster.
+MEMBERS = Table("cluster_members", schema_of(CUSTOMER_TOTALS, recency_days=INT, cluster_id=INT))
 # Per cluster, its row of `Fit.totals` and its centroid.
 CENTRES = Table(
     "cluster_centres",
@@ -69,46 +64,25 @@ def _is_buyer() -> Column:
     return (F.col("frequency") > 0) & F.col("recency_days").isNotNull()
 
 
-def _placed(members: DataFrame, model: ClusterModel) -> DataFrame:
-    return model.assign(members).withColumn("cluster_id", F.when(_is_buyer(), F.col("cluster_id")))
+def _with_recency(totals: DataFrame, as_of: date) -> DataFrame:
+    return totals.withColumn("recency_days", F.datediff(F.lit(as_of), "last_purchase_date"))
 
 
-def _live_measures(earlier: DataFrame, booked: DataFrame, as_of: date) -> DataFrame:
-    """For customers with a newly `booked` entry, the measures of all their standing feed lines."""
-    sign = F.col("sign")
-    entries = earlier.withColumn("new", F.lit(False)).union(booked.withColumn("new", F.lit(True)))
-    days = (
-        entries.where((F.col("transaction_date") >= as_of) & (F.col("quantity") != 0))
-        .groupBy("customer_id", F.datediff(F.lit(as_of), "transaction_date").alias("age"))
-        .agg(
-            F.sum(sign).alias("lines"),
-            F.sum(sign * is_sale().cast("int")).alias("sales"),
-            F.sum(sign * sale_revenue()).alias("revenue"),
-            F.max("new").alias("new"),
-        )
-    )
-    live = F.struct(
-        F.min(F.when(F.col("lines") > 0, F.col("age"))).alias("recency_days"),
-        F.sum("sales").alias("frequency"),
-        F.sum("revenue").alias("monetary"),
-    )
-    customers = days.groupBy("customer_id").agg(live.alias("live"), F.max("new").alias("new"))
-    return customers.where("new").drop("new")
+def _placed(members: DataFrame, model: ClusterModel) -> DataFrame:
+    return model.assign(members).withColumn("cluster_id", F.when(_is_buyer(), F.col("cluster_id")))
 
 
 def start_tracking(store: Store, lines: DataFrame, customers: DataFrame, as_of: date) -> None:
     """Fit the value clusters on the stored lines and make them the state that `track` moves."""
-    totals = customers.join(rfm.customer_totals(lines), "customer_id", "left")
-    recency = F.datediff(F.lit(as_of), "last_purchase_date").alias("recency_days")
-    measured = totals.select("customer_id", recency, "frequency", "monetary")
-    members = materialize(measured.fillna(0, ["frequency", "monetary"]))
+    totals = customers.select("customer_id").join(rfm.customer_totals(lines), "customer_id", "left")
+    members = materialize(_with_recency(totals.fillna(0, rfm.SUMMED), as_of))
     fit = clusters.fit_value_clusters(members.where(_is_buyer()))
     placed = _placed(members, ClusterModel.as_assigned(fit))
     sums = kmeans.cluster_totals(placed, rfm.MEASURES, len(fit.centroids))
-    first_rows = placed.withColumns({"fitted": F.struct(*rfm.MEASURES), "batch_id": F.lit(-1)})
+    unversioned = {field.name: F.lit(None).cast(field.dataType) for field in MESSAGE}
     staged = store.stage(
-        MEMBERS.table.replace(first_rows),
-        LEDGER.table.replace(store.read(LEDGER.table, partitions=())),
+        MEMBERS.replace(placed),
+        LINES.replace(lines.withColumns(unversioned)),
         _write_centres(store, sums, fit.centroids),
     )
     settings = {"as_of": as_of.isoformat(), "sizes": fit.sizes.tolist()}
@@ -122,31 +96,27 @@ def track(feed: DataFrame, store: Store) -> DataStreamWriter:
     fitted, as_of = ClusterModel.from_document(document), date.fromisoformat(document["as_of"])
     membership = F.struct(*rfm.MEASURES, "cluster_id")
 
-    def changes(batch: DataFrame, batch_id: int) -> Changes:
-        booked = LEDGER.book(store, batch)
-        live = _live_measures(store.read(LEDGER.table), store.preview(booked), as_of)
-        remeasured = MEMBERS.read(store, joined_with=live).select(
-            "customer_id",
-            "fitted",
-            membership.alias("before"),
-            F.least("fitted.recency_days", "live.recency_days").alias("recency_days"),
-            F.expr("fitted.frequency + live.frequency AS frequency"),
-            F.expr("fitted.monetary + live.monetary AS monetary"),
-        )
+    def changes(batch: DataFrame) -> Changes:
+        winners = winning_messages(store, LINES, batch, recall=rfm.LINE_COLUMNS)
+        owners = F.explode(F.array("customer_id", "replaced.customer_id"))
+        touched = winners.select(owners.alias("customer_id"))
+        members = materialize(matching(store.read_located(MEMBERS), touched, "customer_id"))
+        now = changed_totals(members, store.read(LINES), replaced_rows(winners), winners)
+        before = members.select("customer_id", "stored_in", membership.alias("before"))
         totals, centroids = _read_centres(store)
         model = ClusterModel(fitted.scaling, centroids, fitted.labels)
-        moved = materialize(_placed(remeasured, model))
+        moved = materialize(_placed(_with_recency(now.join(before, "customer_id"), as_of), model))
 
         leaving_and_joining = F.create_map(F.lit(-1), "before", F.lit(1), membership)
         moves = moved.select(F.explode(leaving_and_joining)).select("key", "value.*")
         totals += kmeans.cluster_totals(moves, rfm.MEASURES, len(centroids), weight=F.col("key"))
         return [
-            booked,
-            MEMBERS.record(store, moved, batch_id),
+            upsert(store, LINES, winners),
+            upsert(store, MEMBERS, moved),
             _write_centres(store, totals, Fit(fitted.scaling, centroids).moved(totals).centroids),
         ]
 
-    return maintain(feed, store, "track_clusters", changes)
+    return maintain(feed.select(LINES.schema.names), store, "track_clusters", changes)
 
 
 def cluster_drift(store: Store) -> DataFrame:

@@ -14,13 +14,12 @@ from tillscope.operators import quality
 from tillscope.operators.changes import one_per_key
 from tillscope.operators.joins import lookup
 from tillscope.operators.segments import LAPSED_SEGMENTS
-from tillscope.plans.merging import merge
+from tillscope.plans.merging import merge, replaced_rows, upsert, winning_messages
 from tillscope.sources import schemas, tables
 from tillscope.sources.schemas import DATE, HUNDREDTHS, LONG, MONEY, TEXT, TIME, schema_of
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Store, Table
-from tillscope.streaming import memory
-from tillscope.streaming.runner import Changes, maintain
+from tillscope.streaming.runner import Changes, maintain, unseen
 
 _BY_MONTH_SENT = tables.by_month("sent_at")
 
@@ -29,7 +28,8 @@ FEED_MESSAGES = Table("feed_messages", schemas.TRANSACTION_FEED, _BY_MONTH_SENT)
 MONITORED_MESSAGES = Table("monitored_messages", schemas.MESSAGE, _BY_MONTH_SENT)
 HOURLY_QUALITY = Table("hourly_quality", schema_of(schema_of(hour_start=TIME), quality.FIGURES))
 
-CATEGORY_LEDGER = memory.LineLedger("category_revenue_ledger")
+_COUNTED = ("product_id", "transaction_date", "quantity", "revenue")
+COUNTED_LINES = tables.line_versions("category_revenue_lines", _COUNTED)
 DAILY_CATEGORY_REVENUE = Table(
     "daily_category_revenue",
     schema_of(transaction_date=DATE, category=TEXT, transactions=LONG, gross_revenue=HUNDREDTHS),
@@ -52,8 +52,8 @@ WINBACK_ALERTS = Table(
 def ingest(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Append each message once to `FEED_MESSAGES`, however late it or its repeats arrive."""
 
-    def changes(batch: DataFrame, _: int) -> Changes:
-        return [FEED_MESSAGES.append(memory.unseen(store, FEED_MESSAGES, batch, ["message_id"]))]
+    def changes(batch: DataFrame) -> Changes:
+        return [FEED_MESSAGES.append(unseen(store, FEED_MESSAGES, batch, ["message_id"]))]
 
     return maintain(feed, store, "ingest", changes)
 
@@ -61,11 +61,11 @@ def ingest(feed: DataFrame, store: Store) -> DataStreamWriter:
 def upsert_transactions(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Merge each batch into the fact table; a late old message never undoes a correction.
 
-    A batch scans the table's ids and rewrites the months it corrects, so few large batches are
+    A batch scans the table's ids and rewrites the files it corrects, so few large batches are
     much cheaper than many small ones.
     """
 
-    def changes(batch: DataFrame, _: int) -> Changes:
+    def changes(batch: DataFrame) -> Changes:
         return [merge(store, tables.TRANSACTIONS, batch)]
 
     return maintain(feed, store, "upsert_transactions", changes)
@@ -74,8 +74,8 @@ def upsert_transactions(feed: DataFrame, store: Store) -> DataStreamWriter:
 def monitor_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Keep `HOURLY_QUALITY` current, counting each message once, in the hour it was sent."""
 
-    def changes(batch: DataFrame, _: int) -> Changes:
-        fresh = materialize(memory.unseen(store, MONITORED_MESSAGES, batch, ["message_id"]))
+    def changes(batch: DataFrame) -> Changes:
+        fresh = materialize(unseen(store, MONITORED_MESSAGES, batch, ["message_id"]))
         # Unlike date_trunc, a window leaves the session's time zone out of it.
         hourly = fresh.groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
         parts = [store.read(HOURLY_QUALITY), hourly.agg(*quality.quality_counts())]
@@ -98,14 +98,20 @@ def track_category_revenue(feed: DataFrame, store: Store, products: DataFrame) -
     catalogue = products.select("product_id", "category")
     signed = {"transactions": F.col("sign"), "gross_revenue": F.col("sign") * sale_revenue()}
 
-    def changes(batch: DataFrame, _: int) -> Changes:
-        entries = CATEGORY_LEDGER.book(store, batch)
-        adjustments = lookup(store.preview(entries), catalogue, "product_id").withColumns(signed)
+    def changes(batch: DataFrame) -> Changes:
+        winners = winning_messages(store, COUNTED_LINES, batch, recall=_COUNTED)
+        taken_back = replaced_rows(winners).withColumn("sign", F.lit(-1))
+        entries = taken_back.union(winners.select("transaction_id", *_COUNTED, F.lit(1)))
+        adjustments = lookup(entries, catalogue, "product_id").withColumns(signed)
         parts = [store.read(DAILY_CATEGORY_REVENUE), adjustments]
         report = add_up(parts, ["transaction_date", "category"], list(signed))
-        return [entries, DAILY_CATEGORY_REVENUE.replace(report.where("transactions > 0"))]
+        return [
+            upsert(store, COUNTED_LINES, winners),
+            DAILY_CATEGORY_REVENUE.replace(report.where("transactions > 0")),
+        ]
 
-    return maintain(feed, store, "track_category_revenue", changes)
+    needed = feed.select(COUNTED_LINES.schema.names)
+    return maintain(needed, store, "track_category_revenue", changes)
 
 
 def alert_on_winbacks(
@@ -117,7 +123,7 @@ def alert_on_winbacks(
     """
     lapsed = segmented.where(F.col("segment").isin(*LAPSED_SEGMENTS))
 
-    def changes(batch: DataFrame, _: int) -> Changes:
+    def changes(batch: DataFrame) -> Changes:
         first_sales = one_per_key(batch, "customer_id", earliest=True)
         alerts = first_sales.join(lapsed.select("customer_id", "segment"), "customer_id")
         return [merge(store, WINBACK_ALERTS, materialize(alerts), earliest=True)]

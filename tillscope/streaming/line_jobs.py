@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillscope.functions.frames import add_up
 from tillscope.functions.lines import month_label, sale_revenue
 from tillscope.operators import reports, rfm
+from tillscope.plans.merging import put
 from tillscope.sources import schemas
 from tillscope.sources.schemas import TEXT, schema_of
 from tillscope.sources.store import Store, Table
-from tillscope.streaming import memory
-from tillscope.streaming.runner import Changes, maintain
+from tillscope.streaming.runner import Changes, maintain, unseen
 
 MONTHLY_TREND = Table("monthly_trend", reports.MONTHLY_TREND)
 MONTHLY_CUSTOMERS = Table(
@@ -25,7 +25,7 @@ MONTHLY_CUSTOMERS = Table(
     rebalance=True,
 )
 
-LIVE_TOTALS = memory.Changelog(Table("live_customer_totals", schemas.CUSTOMER_TOTALS))
+LIVE_TOTALS = Table("live_customer_totals", schemas.CUSTOMER_TOTALS)
 
 
 def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
@@ -35,10 +35,10 @@ def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
     `MONTHLY_CUSTOMERS`.
     """
 
-    def changes(batch: DataFrame, _: int) -> Changes:
+    def changes(batch: DataFrame) -> Changes:
         monthly = batch.withColumn("month", month_label("transaction_date"))
         visitors = monthly.select("customer_id", "month").dropna(subset="customer_id")
-        first_visits = memory.unseen(store, MONTHLY_CUSTOMERS, visitors, visitors.columns)
+        first_visits = unseen(store, MONTHLY_CUSTOMERS, visitors, visitors.columns)
         (newcomers,) = store.stage(MONTHLY_CUSTOMERS.append(first_visits))
         parts = [
             store.read(MONTHLY_TREND),
@@ -54,11 +54,11 @@ def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
 def track_customer_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep every customer's totals current in `LIVE_TOTALS`; see `live_metrics`.
 
-    Spark's state holds one small row per customer, and a batch writes only the rows it changed.
+    Spark's keyed state and the table each hold one row per customer; a batch replaces its own.
     """
 
-    def changes(changed: DataFrame, batch_id: int) -> Changes:
-        return [LIVE_TOTALS.record(store, changed, batch_id)]
+    def changes(changed: DataFrame) -> Changes:
+        return [put(store, LIVE_TOTALS, changed)]
 
     totals = rfm.customer_totals(lines.dropna(subset="customer_id"))
     return maintain(totals, store, "track_customer_totals", changes)
@@ -66,4 +66,4 @@ def track_customer_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
 
 def live_metrics(store: Store, customers: DataFrame, as_of: date) -> DataFrame:
     """`rfm.rfm_metrics` of all lines streamed so far, for any as-of date."""
-    return rfm.metrics_from_totals(LIVE_TOTALS.read(store), customers, as_of)
+    return rfm.metrics_from_totals(store.read(LIVE_TOTALS), customers, as_of)

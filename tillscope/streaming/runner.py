@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillscope.operators.joins import matching
 from tillscope.sources import scratch
 from tillscope.sources.files import Folder
-from tillscope.sources.store import Change, StagedChange, Store
+from tillscope.sources.store import Change, StagedChange, Store, Table
 
 Changes = Sequence[Change | StagedChange]
 
@@ -30,13 +32,27 @@ def read_inbox(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
+def unseen(store: Store, seen: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The distinct rows that the partitioned table `seen` doesn't hold yet.
+
+    A repeat always falls in the partition of its original, so only the partitions that the batch
+    touches are read, and of those only the rows with one of the batch's keys are shuffled.
+    """
+    if not store.layout(seen):
+        return rows.distinct()
+    touched = [name for (name,) in rows.selectExpr(seen.partition).distinct().collect()]
+    nearby = matching(store.read(seen, touched), rows, seen.key)
+    known = nearby.select(F.struct(*identity).alias("known"))
+    return rows.distinct().join(known, F.struct(*identity) == F.col("known"), "left_anti")
+
+
 def maintain(
     stream: DataFrame,
     store: Store,
     job: str,
-    changes_for: Callable[[DataFrame, int], Changes],
+    changes_for: Callable[[DataFrame], Changes],
 ) -> DataStreamWriter:
-    """A writer that commits `changes_for(batch, batch_id)`; the caller picks a trigger and starts.
+    """A writer that commits `changes_for(batch)`; the caller picks a trigger and starts.
 
     The batch id is committed with the changes, so a batch that Spark replays after a failure is
     recognised and skipped. Batch ids mean nothing without the checkpoint, so it lies in the store.
@@ -50,11 +66,12 @@ def maintain(
             # A stateful stream saves its state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch.scope(store.spark):
-            changes = changes_for(batch, batch_id)
-            store.commit(*changes, batch=(job, batch_id))
-        for change in changes:
-            store.compact(change.table)
+        batch.persist()
+        try:
+            with scratch.scope(store.spark):
+                store.commit(*changes_for(batch), batch=(job, batch_id))
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{checkpoints.path}/{job}")
