@@ -62,8 +62,7 @@ def test_too_few_customers_are_an_error_except_in_a_sweep(frames):
     assert clusters.sweep(frames.buyers([])).collect() == []
 
 
-def test_the_fit_is_identical_for_any_order_and_partitioning(frames, monkeypatch):
-    monkeypatch.setattr(kmeans, "DIRECT_SUM_BLOCKS", 1)
+def test_the_fit_is_identical_for_any_order_and_partitioning(frames):
     rows = random_buyers(300)
     one = clusters.fit_value_clusters(frames.buyers(rows).coalesce(1))
     many = clusters.fit_value_clusters(frames.buyers(rows[::-1]).repartition(7))
@@ -80,18 +79,17 @@ def test_a_fit_survives_losing_its_cached_blocks(frames):
     assert np.array_equal(finished.centroids, clusters.fit_from(buyers, start, 4).centroids)
 
 
-def test_groups_get_the_same_clusters_in_one_task_as_across_many(cluster_like, frames):
-    rows = random_buyers(240, countries=["Big"] * 5 + [None] * 3 + ["", "Small"])
+def test_a_dominant_group_and_thousands_of_small_ones_are_each_fitted_as_if_alone(frames):
+    rows = random_buyers(6000, countries=["Big"] * 9 + [None])
+    rows += [buyer(f"S{n}", n % 97, 1 + n % 7, n % 89, f"Isle {n % 2000}") for n in range(12_000)]
     buyers = frames.buyers(rows + [buyer(key, country="Tiny") for key in "WXYZ"])
-    in_tasks, mixed, spread = (
-        sorted(tuples(clusters_by(buyers, "country", task_limit=limit)), key=repr)
-        for limit in (1000, 50, 0)
-    )
-    assert in_tasks == mixed == spread
-    assert {row[0] for row in spread} == {"Big", None, "", "Small"}
+    fitted = tuples(clusters_by(buyers, "country", iterations=4).orderBy("cluster_id"))
+    assert len(fitted) == 5 * 2002
 
-    alone = clusters.fit_value_clusters(buyers.where("country IS NULL"))
-    assert [row[1:] for row in spread if row[0] is None] == clusters.centroid_rows(alone)
+    for country in ("Big", None, "Isle 7"):
+        alone = frames.buyers([row for row in rows if row[1] == country])
+        expected = clusters.centroid_rows(clusters.fit_value_clusters(alone, iterations=4))
+        assert [row[1:] for row in fitted if row[0] == country] == expected
 
 
 @pytest.fixture

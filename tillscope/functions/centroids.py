@@ -45,7 +45,7 @@ def nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """The state of Lloyd's algorithm for the customers of one `group`.
+    """The state of Lloyd's algorithm.
 
     An iteration assigns and then moves, so `sizes` count the customers nearest to `assigned_by`,
     the centroids as they stood before the last move.
@@ -53,7 +53,6 @@ class Fit:
 
     scaling: Scaling
     centroids: np.ndarray
-    group: int = 0
     iterations: int = 0
     assigned_by: np.ndarray | None = None
     sizes: np.ndarray | None = None
@@ -84,3 +83,8 @@ class Fit:
         """The block's squared distances to the centroids of the clusters it was assigned to."""
         points = self.scaling.points(block)
         return float(((points - self.centroids[nearest(points, self.assigned_by)].T) ** 2).sum())
+
+    def restless(self, block: np.ndarray) -> int:
+        """How many of the block's customers are nearer to another cluster's mean than their own."""
+        points = self.scaling.points(block)
+        return int((nearest(points, self.centroids) != nearest(points, self.assigned_by)).sum())

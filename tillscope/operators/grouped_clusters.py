@@ -1,82 +1,92 @@
 """A separate set of value clusters for each group of customers, such as each country.
 
-Groups differ in size by orders of magnitude. Those counted to be small are each fitted inside one
-task, so there can be any number of them. The large ones stay spread over the cluster and share the
-passes of one distributed fit. Both ways use the same arithmetic and give identical results.
+All groups are fitted in the same passes, whether one holds most customers or there are thousands.
+Their centroids are a table with a row per group. An iteration joins it to the cached blocks of
+customers, totals each block, and sums those totals per group; a group leaves once it stands still.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillscope.functions.centroids import PER_UNIT, Fit, Scaling
-from tillscope.functions.frames import literal_table
 from tillscope.operators import kmeans
-from tillscope.operators.clusters import CENTROIDS, ITERATIONS, VALUE_LABELS, centroid_rows
-from tillscope.operators.joins import lookup
+from tillscope.operators.clusters import CENTROIDS, ITERATIONS, VALUE_LABELS
+from tillscope.operators.joins import Stored, broadcast_if_small, lookup
 from tillscope.operators.ranking import largest_first, value_order, with_position
 from tillscope.operators.rfm import MEASURES
-from tillscope.sources.schemas import INT, schema_of
 from tillscope.sources.scratch import materialize
 
-# The most customers that one task fits alone: a few megabytes and a fraction of a second.
-TASK_LIMIT = 100_000
+_WIDTH = len(MEASURES)
 
-_UNLABELLED = CENTROIDS[:-1]
 
+def _scaled(hundredths: str, axis: int) -> str:
+    """`Scaling.points` for one coordinate, as SQL over a group's `origins` and `spans`."""
+    return f"({hundredths} / {PER_UNIT} - origins[{axis}]) / spans[{axis}]"
 
-def _fit_in_tasks(customers: DataFrame, group: str, k: int, iterations: int) -> DataFrame:
-    """Unlabelled centroids per group, each group having been counted to fit one task."""
-    result = StructType([customers.schema[group], *_UNLABELLED])
-    measures, names = MEASURES, result.names
-
-    def fit_group(members: pa.Table) -> pa.Table:
-        ranked = members.sort_by([("monetary", "descending"), ("customer_id", "ascending")])
-        block = np.stack([ranked[name].to_numpy() for name in measures])
-        values = block / PER_UNIT
-        scaling = Scaling.between(measures, values.min(axis=1), values.max(axis=1))
-        fit = Fit(scaling, scaling.points(block).T[np.arange(k) * (len(members) // k)])
-        while not fit.done(iterations):
-            fit = fit.moved(fit.totals(block))
-        ids = np.arange(k, dtype=np.int32)
-        return pa.table([members[group][:k], ids, *fit.centroids.T, fit.sizes], names=names)
-
-    measured = customers.select(group, "customer_id", *kmeans.in_hundredths(measures))
-    return measured.groupBy(group).applyInArrow(fit_group, result)
-
-
-def _start(group: Row) -> Fit:
-    scaling = Scaling.between(MEASURES, np.array(group.lows), np.array(group.highs))
-    block = np.array([[seed[name] for seed in group.seeds] for name in MEASURES])
-    return Fit(scaling, scaling.points(block).T, group.number)
 
+def _groups(keyed: DataFrame, k: int) -> DataFrame:
+    """A `number`, the size and the scaling of each group that has at least `k` customers."""
+    lows, highs = ([f"{pick}(double({name}))" for name in MEASURES] for pick in ("min", "max"))
+    spans = [f"if({high} > {low}, {high} - {low}, 1)" for low, high in zip(lows, highs)]
+    sized = keyed.groupBy("peers").agg(
+        F.count("*").alias("size"),
+        F.expr(f"array({', '.join(lows)}) AS origins"),
+        F.expr(f"array({', '.join(spans)}) AS spans"),
+    )
+    large_enough = sized.where(F.col("size") >= k)
+    return materialize(large_enough.withColumn("number", F.monotonically_increasing_id()))
 
-def _fit_across_tasks(
-    customers: DataFrame, groups: DataFrame, labels: Sequence[str], iterations: int
-) -> DataFrame:
-    """Unlabelled centroids of the large `groups`, whose very size keeps their number low."""
-    k = len(labels)
-    number = F.row_number().over(Window.orderBy("peers"))
-    numbered = materialize(groups.withColumn("number", number))
-    members = lookup(customers, numbered.select("peers", "number", "size"), "peers")
-    ranked = with_position(members.drop("peers"), value_order(), by=["number"])
 
-    step = F.expr(f"size div {k}")
-    seeds = ranked.where((F.col("pos") % step == 0) & (F.col("pos") < k * step))
+def _starts(ranked: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """Per group, `centres` on customers who are evenly spaced down its value ranking."""
+    seeds = ranked.where(f"pos % (size div {k}) = 0 AND pos < {k} * (size div {k})")
     in_order = F.sort_array(F.collect_list(F.struct("pos", *kmeans.in_hundredths(MEASURES))))
-    starts = seeds.groupBy("number").agg(in_order.alias("seeds")).join(numbered, "number")
-
-    with kmeans.cached_blocks(members, MEASURES, group="number") as blocks:
-        fits = kmeans.iterate(blocks, [_start(group) for group in starts.collect()], iterations)
-    rows = [(*row, fit.group) for fit in fits for row in centroid_rows(fit, labels)]
-    centroids = literal_table(customers.sparkSession, rows, schema_of(CENTROIDS, number=INT))
-    return centroids.join(numbered, "number").select("peers.*", *_UNLABELLED.names)
+    point = ", ".join(_scaled(f"seed.{name}", axis) for axis, name in enumerate(MEASURES))
+    centres = f"flatten(transform(seeds, seed -> array({point}))) AS centres"
+    seeded = seeds.groupBy("number").agg(in_order.alias("seeds")).join(groups, "number")
+    return seeded.selectExpr("number", "origins", "spans", centres, "true AS moving")
+
+
+def _block_totals(blocks: DataFrame, fits: DataFrame) -> DataFrame:
+    """`Fit.totals` of every block under the centres of its group."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = []
+            for row in batch.to_pylist():
+                scaling = Scaling(MEASURES, np.array(row["origins"]), np.array(row["spans"]))
+                fit = Fit(scaling, np.reshape(row["centres"], (-1, _WIDTH)))
+                totals.append(fit.totals(np.frombuffer(row["block"]).reshape(_WIDTH, -1)).ravel())
+            sums = pa.array(totals, pa.list_(pa.float64()))
+            yield batch.drop_columns("block").append_column("totals", sums)
+
+    layout = fits.withColumn("totals", F.col("centres")).schema
+    return blocks.join(fits, "number").mapInArrow(total, layout)
+
+
+def _moved(totals: DataFrame, k: int) -> DataFrame:
+    """`Fit.moved` for every group: an empty cluster stays where it is."""
+    sums = ", ".join(f"sum(totals[{cell}])" for cell in range(k * (1 + _WIDTH)))
+    summed = totals.groupBy("number", "origins", "spans", F.col("centres").alias("before")).agg(
+        F.expr(f"array({sums}) AS totals")
+    )
+    sizes, coordinates = [], []
+    for cluster in range(k):
+        size, *axes = (f"totals[{cluster * (1 + _WIDTH) + cell}]" for cell in range(1 + _WIDTH))
+        sizes.append(f"bigint({size})")
+        for axis, amount in enumerate(axes):
+            mean = _scaled(f"{amount} / {size}", axis)
+            coordinates.append(f"if({size} > 0, {mean}, before[{cluster * _WIDTH + axis}])")
+    centres, counts = (f"array({', '.join(cells)})" for cells in (coordinates, sizes))
+    moved = summed.selectExpr("*", f"{centres} AS centres", f"{counts} AS sizes")
+    return moved.withColumn("moving", F.expr("centres != before")).drop("before", "totals")
 
 
 def clusters_by(
@@ -84,26 +94,34 @@ def clusters_by(
     group: str,
     labels: Sequence[str] = VALUE_LABELS,
     iterations: int = ITERATIONS,
-    task_limit: int = TASK_LIMIT,
 ) -> DataFrame:
     """Centroids, sizes and labels per value of `group`, each scaled and seeded from its own rows.
 
     Null is a group like any other. A group with fewer customers than labels gives no rows.
     """
-    keyed = customers.select("customer_id", group, F.struct(group).alias("peers"), *MEASURES)
-    doubles = [F.col(name).cast("double") for name in MEASURES]
-    sized = keyed.groupBy("peers").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.min, doubles)).alias("lows"),
-        F.array(*map(F.max, doubles)).alias("highs"),
-    )
-    groups = materialize(sized.where(F.col("size") >= len(labels)))
-    small = groups.where(F.col("size") <= task_limit).select("peers")
-    large = groups.where(F.col("size") > task_limit)
-
-    centroids = _fit_in_tasks(lookup(keyed, small, "peers"), group, len(labels), iterations)
-    if not large.isEmpty():
-        centroids = centroids.unionByName(_fit_across_tasks(keyed, large, labels, iterations))
+    if iterations < 1:
+        raise ValueError("k-means needs at least one iteration")
+    k = len(labels)
+    keyed = customers.select("customer_id", F.struct(group).alias("peers"), *MEASURES)
+    groups = _groups(keyed, k)
+    members = lookup(keyed, groups.select("peers", "number", "size"), "peers").drop("peers")
+    ranked = with_position(members, value_order(), by=["number"])
+
+    fits, finished = Stored(_starts(ranked, groups, k), measure="moving"), []
+    with kmeans.cached_blocks(ranked, MEASURES, group="number") as blocks:
+        for remaining in reversed(range(iterations)):
+            moving = fits.rows.where("moving").select("number", "origins", "spans", "centres")
+            sized = broadcast_if_small(moving, fits.total, fits.total * 8 * (k + 2) * _WIDTH)
+            fits = Stored(_moved(_block_totals(blocks.rows, sized), k), measure="moving")
+            if not (remaining and fits.total):
+                break
+            if fits.total < fits.count:
+                finished.append(fits.rows.where("NOT moving"))
+
+    final = reduce(DataFrame.union, finished, fits.rows).select("number", "centres", "sizes")
+    spread = final.join(groups, "number").selectExpr("*", "posexplode(sizes) AS (cluster, members)")
+    centre = [f"centres[cluster * {_WIDTH} + {axis}]" for axis in range(_WIDTH)]
+    centroids = spread.selectExpr("peers.*", "cluster", *centre, "members")
     by_value = Window.partitionBy(group).orderBy(largest_first("m_center", "cluster_id"))
     label = F.element_at(F.lit(list(labels)), F.row_number().over(by_value))
-    return centroids.withColumn("cluster_label", label)
+    return centroids.toDF(group, *CENTROIDS.names[:-1]).withColumn("cluster_label", label)

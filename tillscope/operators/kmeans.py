@@ -8,7 +8,6 @@ up. Column expressions would instead be planned and compiled again for each new
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,22 +17,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tillscope.functions.centroids import PER_UNIT, Fit
-from tillscope.sources.schemas import DOUBLE, LONG, schema_of
+from tillscope.sources.schemas import LONG, schema_of
 
-# Up to this many blocks, the tasks' totals are so few that they are fetched without a shuffle.
-DIRECT_SUM_BLOCKS = 128
-
-_PARTIAL_SUMS = schema_of(fit=LONG, cell=LONG, value=DOUBLE)
+_PARTIAL_SUMS = schema_of(fit=LONG, sums=BinaryType())
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Packed customers: `count` rows of a group `number` and a `block` with `width` features."""
+    """Packed customers: `rows` of a group `number` and a `block` with `width` features."""
 
     rows: DataFrame
-    count: int
     width: int
 
 
@@ -64,7 +60,7 @@ def cached_blocks(
     A lost executor's blocks are rebuilt from `customers`, which should therefore be materialized.
     """
     number = F.col(group) if group else F.lit(0)
-    rows = customers.select(number.alias("number"), *in_hundredths(features))
+    rows = customers.select(number.cast("long").alias("number"), *in_hundredths(features))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,9 +70,9 @@ def cached_blocks(
             yield pa.record_batch({"number": present, "block": [part.tobytes() for part in blocks]})
 
     grouped = rows.sortWithinPartitions("number") if group else rows
-    packed = grouped.mapInArrow(pack, "number int, block binary").persist()
+    packed = grouped.mapInArrow(pack, "number long, block binary").persist()
     try:
-        yield Blocks(packed, packed.count(), len(features))
+        yield Blocks(packed, len(features))
     finally:
         packed.unpersist()
 
@@ -84,31 +80,25 @@ def cached_blocks(
 def _sum_over_blocks(
     blocks: Blocks, fits: Mapping[int, Fit], measure: Callable[[Fit, np.ndarray], Any]
 ) -> dict[int, np.ndarray]:
-    """For each fit, `measure` summed over the blocks of its group, as a flat array."""
-    width, by_group = blocks.width, defaultdict(dict)
-    for index, fit in fits.items():
-        by_group[fit.group][index] = fit
+    """For each fit, `measure` summed over all blocks, from one short row per task and fit."""
+    width = blocks.width
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
+        sums = {}
         for batch in batches:
-            for number, packed in zip(batch["number"].to_pylist(), batch["block"], strict=True):
+            for packed in batch["block"]:
                 block = np.frombuffer(packed.as_buffer()).reshape(width, -1)
-                for index, fit in by_group[number].items():
-                    sums[index] += np.ravel(measure(fit, block))
+                for index, fit in fits.items():
+                    sums[index] = sums.get(index, 0.0) + np.ravel(measure(fit, block))
         for index, values in sums.items():
-            cells = np.arange(len(values))
-            yield pa.record_batch({"fit": [index] * len(cells), "cell": cells, "value": values})
-
-    partial = blocks.rows.mapInArrow(sum_in_task, _PARTIAL_SUMS)
-    if blocks.count > DIRECT_SUM_BLOCKS:
-        partial = partial.groupBy("fit", "cell").sum("value")
-    found = {index: defaultdict(float) for index in fits}
-    for index, cell, value in partial.collect():
-        found[index][cell] += value
-    if not all(found.values()):
+            yield pa.record_batch({"fit": [index], "sums": [values.tobytes()]})
+
+    found = {}
+    for index, sums in blocks.rows.mapInArrow(sum_in_task, _PARTIAL_SUMS).collect():
+        found[index] = found.get(index, 0.0) + np.frombuffer(sums)
+    if len(found) < len(fits):
         raise ValueError("there are no customers to cluster")
-    return {index: np.array([sums[cell] for cell in sorted(sums)]) for index, sums in found.items()}
+    return {index: found[index] for index in fits}
 
 
 def iterate(blocks: Blocks, fits: Sequence[Fit], iterations: int) -> list[Fit]:
@@ -126,3 +116,8 @@ def inertias(blocks: Blocks, fits: Sequence[Fit]) -> list[float]:
     """Each finished fit's sum of squared distances from customers to their centroids."""
     sums = _sum_over_blocks(blocks, dict(enumerate(fits)), Fit.inertia)
     return [spread.item() for spread in sums.values()]
+
+
+def restless_share(blocks: Blocks, fit: Fit) -> float:
+    """The share of customers whom one more iteration would move to another cluster."""
+    return _sum_over_blocks(blocks, {0: fit}, Fit.restless)[0].item() / fit.sizes.sum()

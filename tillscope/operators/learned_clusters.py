@@ -15,11 +15,11 @@ from tillscope.operators.features import moments, standard_scaling
 from tillscope.operators.rfm import FEATURES
 from tillscope.session import concurrently
 
-# Every start gets the trial iterations; only the best goes on to the full number.
+# Every start gets the trial iterations; the best goes on, a few at a time, until it has settled.
 TRIAL_ITERATIONS = 10
-MAX_ITERATIONS = 100
-# A fit is finished once no centroid moves by more than this many standard deviations.
-TOLERANCE = 1e-3
+ITERATIONS_PER_CHECK = 4
+# A fit has settled once at most this share of customers is nearer to another cluster's mean.
+RESTLESS_SHARE = 0.002
 
 
 def _points(scaling: Scaling, rows: Sequence[Sequence[float]]) -> np.ndarray:
@@ -71,6 +71,6 @@ def learn_clusters(
         while True:
             if not fit.sizes.all():
                 fit = _refilled(customers, fit, labels)
-            elif fit.done(MAX_ITERATIONS) or abs(fit.centroids - fit.assigned_by).max() < TOLERANCE:
+            elif kmeans.restless_share(blocks, fit) <= RESTLESS_SHARE:
                 return ClusterModel.as_assigned(fit, labels)
-            (fit,) = kmeans.iterate(blocks, [fit], fit.iterations + 1)
+            (fit,) = kmeans.iterate(blocks, [fit], fit.iterations + ITERATIONS_PER_CHECK)
