@@ -109,12 +109,23 @@ def test_a_tolerant_load_accounts_for_every_record(frames, store):
     loading.load_tolerantly(store, {"products": frames.extract("products", rows)})
     assert tuples(store.read(tables.PRODUCTS)) == [("P1", "", " Kitchen ", money("4.51"))]
     assert sorted(tuples(store.read(tables.quarantine("products")))) == [
-        ("", "Mug", "Kitchen", "n/a", "missing_key", 3),
-        ("P2", "Mug", "Kitchen", "5", "repeated_key", 1),
-        ("P2", "Mug", "Kitchen", "five", "bad_number", 1),
+        ("", "Mug", "Kitchen", "n/a", "missing_key", 3, None),
+        ("P2", "Mug", "Kitchen", "5", "repeated_key", 1, None),
+        ("P2", "Mug", "Kitchen", "five", "bad_number", 1, None),
     ]
 
 
+def test_a_record_with_too_many_fields_is_quarantined_whole_and_harms_no_other(store, tmp_path):
+    records = [",".join(schemas.PRODUCTS.names), 'P1,"a\r\nb",Kitchen,5', "P1,Mug,,12,"]
+    (tmp_path / "products.csv").write_bytes("\r\n".join([*records, records[1]]).encode())
+    loading.load_damaged_csv(store, str(tmp_path), ["products"])
+    assert tuples(store.read(tables.PRODUCTS)) == [product("P1", name="a\r\nb")]
+    quarantined = by_key(store.read(tables.quarantine("products")), "reason", "raw_record")
+    assert quarantined == {"P1": ("too_many_fields", records[2])}
+    outcomes = loading.load_outcomes(store, "products").select("outcome", "source_rows")
+    assert by_key(outcomes, "source_rows") == {"loaded": 2, "too_many_fields": 1}
+
+
 def test_restating_touches_only_its_months_and_can_be_repeated(frames, stocked):
     before = stocked.layout(tables.TRANSACTIONS)
     rows = [
@@ -233,8 +244,10 @@ def test_only_customers_who_lose_their_first_or_last_line_are_rebuilt(frames):
     # Saved totals that the lines cannot explain reveal who was rebuilt.
     saved = rfm.customer_totals(history(revenue=1000))
     versions = [line("B4", "B", revenue=1), line("C2", "C", revenue=1), line("D3", "D", revenue=1)]
-    updated = changes.totals_after(saved, history(revenue=10), frames.lines(versions))
-    assert by_key(updated, "monetary") == {"A": 3000, "B": 3001, "C": 2991, "D": 21}
+    lines = history(revenue=10)
+    replaced = lines.where("transaction_id IN ('C2', 'D3')")
+    changed = changes.changed_totals(saved, lines, replaced, frames.lines(versions))
+    assert by_key(changed, "monetary") == {"B": 3001, "C": 2991, "D": 21}
 
 
 def test_sql_parameters_are_only_ever_values(spark, stocked):

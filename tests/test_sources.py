@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import ODD_TEXT
 from tests.rows import by_key, line, tuples
 from tillscope.plans.loading import seed
+from tillscope.plans.merging import put
 from tillscope.session import concurrently
 from tillscope.sources import scratch, tables
 from tillscope.sources.files import Journal
@@ -39,22 +40,39 @@ def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, frames, t
     assert seen == expected
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_raw_csv_binds_by_name_and_pads_short_records(spark, tmp_path, multiline):
+def test_raw_csv_binds_by_name_and_pads_short_records(spark, tmp_path):
     path = tmp_path / "notes.csv"
-    path.write_text('note,extra.1,number\r\n"a, b",x,1\r\n,y,2\r\ncut short\r\n', "utf-8-sig")
-    assert tuples(read_raw_csv(spark, str(path), NOTES, multiline)) == [
+    path.write_text('note,extra.1,number\r\n"a, b",x,1\r\n,y,2\r\n\r\ncut short\r\n', "utf-8-sig")
+    assert tuples(read_raw_csv(spark, str(path), NOTES)) == [
         ("1", "a, b"),
         ("2", None),
         (None, "cut short"),
     ]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_raw_record_with_too_many_fields_is_an_error(spark, tmp_path, multiline):
-    (tmp_path / "notes.csv").write_text("number,note\n12,50,an unquoted decimal comma\n")
+@pytest.mark.parametrize("record", ["12,50,an unquoted decimal comma", "1,,Web", '1,"a,b",'])
+def test_a_raw_record_with_too_many_fields_is_an_error(spark, tmp_path, record):
+    (tmp_path / "notes.csv").write_text(f"number,note\n{record}\n")
     with pytest.raises(Exception, match="too many fields"):
-        read_raw_csv(spark, str(tmp_path), NOTES, multiline).select("number").collect()
+        read_raw_csv(spark, str(tmp_path), NOTES).select("number").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    # Made-up texts, one of which outlasts several splits and looks like records itself.
+    texts = [*ODD_TEXT, "\n\n", 'ends,"\r\n",x', "\r"] * 40 + ['7,"fake"\r\n' * 300, "last"]
+    with (tmp_path / "notes.csv").open("w", newline="", encoding="utf-8") as file:
+        file.write(f'number,note{line_end}-1,a 5" nail{line_end}')
+        csv.writer(file, lineterminator=line_end).writerows(enumerate(texts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "509")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = read_raw_csv(session, str(tmp_path), NOTES).withColumn("task", F.spark_partition_id())
+    found = by_key(rows, "note", "task")
+    assert len({task for _, task in found.values()}) > 8
+    assert {int(number): note for number, (note, _) in found.items()} == {
+        number: text or None for number, text in [(-1, 'a 5" nail'), *enumerate(texts)]
+    }
 
 
 def test_csv_that_does_not_fit_is_an_error(spark, tmp_path):
@@ -64,6 +82,8 @@ def test_csv_that_does_not_fit_is_an_error(spark, tmp_path):
     (tmp_path / "b.csv").write_text("note,number\n3,4\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(tmp_path), NOTES).collect()
+    with pytest.raises(Exception, match="another header"):
+        read_raw_csv(spark, str(tmp_path), NOTES).collect()
 
 
 def test_an_empty_export_replaces_a_full_one(spark, frames, tmp_path):
@@ -149,16 +169,18 @@ def test_a_change_based_on_a_stale_read_is_refused_until_redone(spark, frames, s
     assert sorted(tuples(store.read(FIRST))) == [(2, "a"), (10, "b")]
 
 
-def test_compaction_merges_each_append_only_once(frames, store, monkeypatch):
-    monkeypatch.setattr("tillscope.sources.store.COMPACT_AFTER", 2)
-    layouts = []
-    for number in range(5):
-        store.commit(SECOND.append(notes(frames, (number, "a"))))
-        store.compact(SECOND)
-        layouts.append(store.layout(SECOND)["a"])
-    assert [len(folders) for folders in layouts] == [1, 1, 2, 2, 3]
-    assert layouts[4][0] == layouts[1][0]
-    assert sorted(by_key(store.read(SECOND), "note")) == [0, 1, 2, 3, 4]
+def test_a_patch_retires_single_files_and_a_purge_removes_only_its_own_writes(spark, frames, store):
+    store.commit(FIRST.replace(notes(frames, (1, "a"), (2, "b"), (3, "c"))))
+    before = by_key(store.read_located(FIRST), "stored_in")
+    later = Store(spark, store.root)
+    for number in (1, 2):
+        later.commit(put(later, FIRST, notes(frames, (number, "new"))))
+
+    assert by_key(later.read(FIRST), "note") == {1: "new", 2: "new", 3: "c"}
+    assert by_key(later.read_located(FIRST), "stored_in")[3] == before[3]
+    retired = sorted(f"{store.root}/{before[number]}" for number in (1, 2))
+    assert later.purge() == retired and all(Path(file).exists() for file in retired)
+    assert store.purge() == [] and not any(Path(file).exists() for file in retired)
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark):

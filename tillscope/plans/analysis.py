@@ -26,6 +26,10 @@ log = logging.getLogger(__name__)
 
 STAGES = ("load_and_report", "score_and_segment", "analytics_bundle")
 
+# What the bundle needs of the scored customers.
+_SCORES = ("r_score", "f_score", "m_score")
+_CHARTED = ("customer_id", *rfm.MEASURES, *_SCORES, "segment", "cluster_label")
+
 
 class StageFailed(RuntimeError):
     """A stage failed, and none after it was started. `stage` is the one to resume at."""
@@ -45,10 +49,10 @@ def line_reports(transactions: DataFrame, products: DataFrame) -> dict[str, Data
     }
 
 
-def load_and_report(input_dir: str, outputs: Outputs, as_of: date, multiline: bool = True) -> None:
+def load_and_report(input_dir: str, outputs: Outputs, as_of: date) -> None:
     """Load the three CSV inputs into stored tables and write the five business reports."""
     store = outputs.store()
-    load_csv_inputs(store, input_dir, multiline)
+    load_csv_inputs(store, input_dir)
     stored = tables.read_retail(store)
     metrics = rfm.rfm_metrics(stored["transactions"], stored["customers"], as_of)
     outputs.write(
@@ -81,7 +85,7 @@ def analytics_bundle(outputs: Outputs) -> None:
         "country": "country_summary",
     }
     saved = outputs.read_all(["rfm_scored", "data_quality", *behind_feed.values()])
-    scored = scratch.materialize(saved["rfm_scored"])
+    scored = scratch.materialize(saved["rfm_scored"].select(*_CHARTED))
     charted = {feed: saved[report] for feed, report in behind_feed.items()}
     charted.update(rfm_scatter=dashboard.scatter_sample(scored), clusters=cluster_summary(scored))
     kpis = dashboard.headline_kpis(scored, saved["data_quality"])
@@ -98,12 +102,11 @@ def run(
     stop_after: str = STAGES[-1],
     rules: Sequence[Rule] = STANDARD_RULES,
     recommendations: Mapping[str, str] = RECOMMENDATIONS,
-    multiline: bool = True,
 ) -> Outputs:
     """Run `STAGES` from `start_at` to `stop_after`; raise `StageFailed` at the first failure."""
     outputs = Outputs(spark, output_dir)
     steps = {
-        "load_and_report": lambda: load_and_report(input_dir, outputs, as_of, multiline),
+        "load_and_report": lambda: load_and_report(input_dir, outputs, as_of),
         "score_and_segment": lambda: score_and_segment(outputs, rules, recommendations),
         "analytics_bundle": lambda: analytics_bundle(outputs),
     }

@@ -81,17 +81,17 @@ def read_extracts(
     spark: SparkSession,
     folder: str,
     names: Collection[str] = tuple(schemas.RETAIL),
-    multiline: bool = True,
+    tolerant: bool = False,
 ) -> dict[str, DataFrame]:
     """The files or folders `<folder>/<name>.csv` as all-text extracts of those retail tables."""
     reads = [
-        partial(read_raw_csv, spark, f"{folder}/{name}.csv", schemas.RETAIL[name], multiline)
+        partial(read_raw_csv, spark, f"{folder}/{name}.csv", schemas.RETAIL[name], tolerant)
         for name in names
     ]
     return dict(zip(names, concurrently(spark, reads), strict=True))
 
 
-def load_csv_inputs(store: Store, folder: str, multiline: bool = True) -> dict[str, Audit]:
+def load_csv_inputs(store: Store, folder: str) -> dict[str, Audit]:
     """Replace all three tables from `transactions.csv`, `customers.csv` and `products.csv`.
 
     The text is parsed only once: it is written to the store unpublished, audited there, and made
@@ -99,7 +99,7 @@ def load_csv_inputs(store: Store, folder: str, multiline: bool = True) -> dict[s
     """
     changes = [
         tables.loaded(name, validation.typed(raw, schemas.RETAIL[name], COLUMN_DIGITS))
-        for name, raw in read_extracts(store.spark, folder, multiline=multiline).items()
+        for name, raw in read_extracts(store.spark, folder).items()
     ]
     staged = store.stage(*changes)
     audits = _require_clean({change.table.name: store.preview(change) for change in staged})
@@ -129,9 +129,32 @@ def load_tolerantly(store: Store, extracts: Mapping[str, DataFrame]) -> None:
     for name, records in _classify(store, extracts).items():
         changes.append(tables.loaded(name, validation.accepted(records, schemas.RETAIL[name])))
         changes.append(tables.quarantine(name).replace(validation.rejected(records)))
+        folded = records.where("reason IS NULL AND source_rows > 1")
+        changes.append(tables.copies(name).replace(folded))
     store.commit(*changes)
 
 
+def load_damaged_csv(
+    store: Store, folder: str, names: Collection[str] = tuple(schemas.RETAIL)
+) -> None:
+    """`load_tolerantly` from hand-edited files `<folder>/<name>.csv`."""
+    load_tolerantly(store, read_extracts(store.spark, folder, names, tolerant=True))
+
+
+def load_outcomes(store: Store, name: str) -> DataFrame:
+    """What the latest tolerant load did with each key's `source_rows`, and the `stored` row."""
+    key, sizes = schemas.RETAIL[name].names[0], store.require(tables.copies(name))
+    loaded = store.require(tables.RETAIL[name]).join(sizes, key, "left").select(
+        F.col(key).alias("record_key"),
+        F.lit("loaded").alias("outcome"),
+        F.coalesce("source_rows", F.lit(1)).alias("source_rows"),
+        F.struct(schemas.RETAIL[name].names).alias("stored"),
+    )
+    rejects = validation.reject_summary(store.read(tables.quarantine(name))).drop("records")
+    set_aside = rejects.withColumnRenamed("reason", "outcome")
+    return loaded.unionByName(set_aside, allowMissingColumns=True)
+
+
 def restate_months(store: Store, extract: DataFrame, months: Collection[str]) -> None:
     """Replace the stored lines of some months (`YYYY-MM`) with those of an extract.
 

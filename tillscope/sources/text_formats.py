@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillscope.sources.files import Folder
-from tillscope.sources.schemas import TEXT, as_text, schema_of
+from tillscope.sources.records import read_records
+from tillscope.sources.schemas import RAW_RECORD, TEXT, as_text
 
 # Headed UTF-8 CSV with doubled quotes. Spark's defaults would trim text and use backslashes.
 CSV_DIALECT = {
@@ -20,6 +21,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Bounds the work of the one task that reads an exported file back.
+RECORDS_PER_FILE = 1_000_000
+
 # What Spark's output committers put beside the data files.
 _WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", "__magic*", ".spark-staging-*", ".*.crc")
 
@@ -42,7 +46,7 @@ def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
         writer = _replacing_export(rows, path, f"{split_by}=*").partitionBy(split_by)
     else:
         writer = _replacing_export(rows, path, "part-*.csv")
-    writer.options(**CSV_DIALECT).csv(path)
+    writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT).csv(path)
 
 
 def _in_file_order(reader: DataFrameReader, path: str, schema: StructType) -> StructType:
@@ -53,33 +57,52 @@ def _in_file_order(reader: DataFrameReader, path: str, schema: StructType) -> St
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder, binding the columns of `schema` by their header names.
+    """Read an export of `write_csv`, binding the columns of `schema` by their header names.
 
     An empty field is empty text in a text column and null elsewhere. A missing column, a malformed
-    record or a file with a different header is an error.
+    record or a file with a different header is an error. Each file is one task.
     """
-    reader = spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT)
+    reader = spark.read.options(multiLine=True, enforceSchema=False, lineSep="\n", **CSV_DIALECT)
     rows = reader.csv(path, _in_file_order(reader, path, schema), mode="FAILFAST")
     return rows.select(schema.names).fillna("")
 
 
+def _field_count(record: Column) -> Column:
+    unquoted = F.regexp_replace(record, '(?:^|(?<=,))"(?:[^"]++|"")*+"?', "")
+    bare = F.when(record.contains('"'), unquoted).otherwise(record)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+
+
 def read_raw_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, tolerant: bool = False
 ) -> DataFrame:
     """Read someone else's CSV with the columns of `schema` as text, to be validated afterwards.
 
-    A record that was cut short gets null fields. One with too many is an error, because its values
-    may have slipped into the wrong columns. Files that may hold quoted line breaks cannot be split,
-    so each is one task; pass `multiline=False` for huge files without them.
+    A file of any size is read by many tasks, even if its fields hold line breaks. A record that was
+    cut short gets null fields. One with too many, even empty ones, is an error, because its values
+    may have slipped into the wrong columns. A `tolerant` read returns its text as `RAW_RECORD`
+    instead, a column that is null for all others.
     """
-    reader = spark.read.options(multiLine=multiline, enforceSchema=False, **CSV_DIALECT)
-    fields = _in_file_order(reader, path, as_text(schema))
-    rows = reader.csv(path, schema_of(fields, _ragged=TEXT), columnNameOfCorruptRecord="_ragged")
-    # Naming every field keeps Spark from skipping some, which would hide their number from it.
-    last_field = F.try_element_at(F.array(*[rows[f"`{name}`"] for name in fields.names]), F.lit(-1))
-    overlong = F.col("_ragged").isNotNull() & last_field.isNotNull()
-    complaint = F.concat(F.lit(f"too many fields in {path}: "), "_ragged")
-    return rows.where(F.assert_true(~overlong, complaint).isNull()).select(schema.names)
+    reader = spark.read.options(multiLine=True, **CSV_DIALECT)
+    names = _in_file_order(reader, path, as_text(schema)).names
+    layout = ", ".join(f"_{at} string" for at in range(len(names)))
+    dialect = {name: str(value) for name, value in CSV_DIALECT.items()} | {"header": "false"}
+    fields = F.from_csv("record", layout, dialect)
+    places = {name: f"_{names.index(name)}" for name in schema.names}
+
+    def refusal(complaint: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{complaint} in {path}: "), "record"))
+
+    count = _field_count(F.col("record"))
+    heading = F.array(*[fields[place] for place in places.values()])
+    conforms = heading.eqNullSafe(F.lit(schema.names)) & (count == len(names))
+    wanted = F.when(F.col("header"), F.when(conforms, False).otherwise(refusal("another header")))
+    if not tolerant:
+        wanted = wanted.when(count > len(names), refusal("too many fields"))
+    parsed = read_records(spark, path).where(wanted.otherwise(True)).withColumn("fields", fields)
+    columns = [F.col("fields")[place].alias(name) for name, place in places.items()]
+    overlong = [F.when(count > len(names), F.col("record")).alias(RAW_RECORD)] if tolerant else []
+    return parsed.select(*columns, *overlong)
 
 
 def write_json(documents: DataFrame, path: str) -> None:
