@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import by_key
-from tillscope.operators import joins, ranking
+from tests.rows import by_key, line, message, product
+from tillscope.operators import cube, joins, ranking
+from tillscope.plans import adhoc, loading, merging
 from tillscope.queries import reporting
 from tillscope.queries.catalogue import ANALYSES
 from tillscope.sources.dataset import Dataset
+from tillscope.streaming.feed_jobs import FEED_MESSAGES
+from tillscope.streaming.runner import unseen
 
 
 def plan(rows) -> str:
@@ -81,3 +87,75 @@ def test_one_group_of_equal_values_is_ranked_in_even_slices(cluster_like, runnin
     written = cluster_like.read.schema("id long").parquet(*ranked.inputFiles())
     per_task = by_key(written.groupBy(F.input_file_name()).count(), "count")
     assert max(per_task.values()) < 40_000 / 4
+
+
+def shuffles(rows) -> list[tuple[str, int, list[int]]]:
+    """Run a query, and give each shuffle's keys, its rows and the bytes that each task gets."""
+    rows.collect()
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            keys, count = node.outputPartitioning(), node.getRuntimeStatistics().rowCount().get()
+            sizes = node.mapStats().get().bytesByPartitionId()
+            found.append((keys.toString(), int(str(count)), list(sizes)))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
+@pytest.fixture
+def lopsided(cluster_like, frames):
+    """60,000 lines, of which the registered customer 0 has a third."""
+    lines = cluster_like.range(60_000).selectExpr(
+        "string(id) AS transaction_id",
+        "string(if(id % 3 = 0, 0, id)) AS customer_id",
+        "'P1' AS product_id",
+        "date_add(DATE '2024-01-01', int(id % 365)) AS transaction_date",
+        "1 AS quantity",
+        "1.00 AS revenue",
+        "string(id % 1009) AS country",
+        "'Web' AS channel",
+    )
+    customers = lines.selectExpr("customer_id", "'any' AS age_group", "1 AS email_opt_in")
+    products = frames.products([product("P1")])
+    return {"transactions": lines, "customers": customers.distinct(), "products": products}
+
+
+def assert_even_by_customer(rows):
+    loads = [sizes for keys, _, sizes in shuffles(rows) if "customer_id" in keys]
+    assert loads and all(max(sizes) < 1.3 * min(sizes) for sizes in loads)
+
+
+def test_a_dominant_customer_does_not_swamp_a_task_of_the_sales_query(cluster_like, lopsided):
+    parameters = [date(2024, 1, 1), date(2024, 12, 31), 1]
+    result = adhoc.run_sql(cluster_like, lopsided, reporting.SALES_BY_CATEGORY_AND_AGE, parameters)
+    assert_even_by_customer(result)
+    assert result.collect() == [("Kitchen", "any", 40_001, 60_000, 60_000)]
+
+
+def test_a_dominant_customer_does_not_swamp_a_task_of_the_cube(lopsided):
+    result = cube.revenue_cube(lopsided["transactions"], lopsided["products"])
+    assert_even_by_customer(result)
+    for subset, groups in {"all": 1, "month": 12, "country": 1009}.items():
+        counted = [row.customers for row in result.collect() if row.grouped_by == subset]
+        assert sum(counted) == 40_000 + groups
+
+
+def test_a_small_batch_does_not_shuffle_a_long_history(frames, store):
+    history = [line(f"T{number:04d}") for number in range(3000)]
+    loading.seed(store, transactions=frames.lines(history))
+    landed = frames.feed(message(number, 0, row) for number, row in enumerate(history))
+    store.commit(FEED_MESSAGES.append(landed))
+    batch = frames.feed([message(0, 0, history[0]), message(5000, 0, history[-1])])
+
+    written = [unseen(store, FEED_MESSAGES, batch, ["message_id"])]
+    spy = {"autospec": True, "side_effect": DataFrameWriter.__init__}
+    with mock.patch.object(DataFrameWriter, "__init__", **spy) as writes:
+        merging.upsert_transactions(store, batch)
+    written += [call.args[1] for call in writes.call_args_list]
+    assert max(count for rows in written for _, count, _ in shuffles(rows)) <= 2

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import month_label, month_start, sale_revenue
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, tasks_needed
 from tillscope.sources.schemas import HUNDREDTHS, LONG, TEXT, schema_of
 
 DIMENSIONS = ("month", "country", "category", "channel")
@@ -44,15 +44,16 @@ def _credit(subset: Collection[str]) -> str:
 
 def _opens_group(subset: Collection[str]) -> str:
     differences = ["previous IS NULL", *(f"NOT previous.{name} <=> {name}" for name in subset)]
-    return f"customer_id IS NOT NULL AND ({' OR '.join(differences)}) AS {_credit(subset)}"
+    return f"spread IS NULL AND ({' OR '.join(differences)}) AS {_credit(subset)}"
 
 
 def _with_credits(cells: DataFrame) -> DataFrame:
     """For each subset, mark exactly one of a customer's cells in every group that they reach."""
+    own = Window.partitionBy("customer_id", "spread")
     for order in _SORT_ORDERS:
         prefixes = (order[:size] for size in range(len(order) + 1))
         marks = [_opens_group(lead) for lead in prefixes if _credit(lead) not in cells.columns]
-        previous = F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order))
+        previous = F.lag(F.struct(*order)).over(own.orderBy(*order))
         cells = cells.withColumn("previous", previous).selectExpr("*", *marks).drop("previous")
     return cells
 
@@ -62,24 +63,30 @@ def revenue_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     `cube` with a distinct count would shuffle sixteen copies of every customer's rows. Instead each
     customer is credited to one of their cells per group, which makes the counts additive, and only
-    the small table of cell totals is copied. Lines are reduced to cells first, so even a dominant
-    customer brings no more rows to the windows than the result has.
+    the small table of cell totals is copied. The cells of the few dominant customers, and those
+    without one, are spread over all tasks and earn no credit; the dominant are counted by name.
     """
     described = lookup(lines, products.select("product_id", "category"), "product_id", "left")
+    dominant = tasks_needed(lines, "customer_id") > 1
+    spread = F.when(dominant | F.col("customer_id").isNull(), F.xxhash64(*DIMENSIONS))
     customer_cells = (
         described.withColumn("month", month_start())
         .groupBy("customer_id", *DIMENSIONS)
         .agg(F.count("*").alias("transactions"), F.sum(sale_revenue()).alias("revenue"))
+        .withColumns({"spread": spread, "named": F.when(dominant, F.col("customer_id"))})
     )
     sums = [F.sum(name).alias(name) for name in ("transactions", "revenue")]
     subset_of = {_credit(subset): ",".join(subset) or "all" for subset in _subsets()}
     credited = [F.count_if(credit).alias(credit) for credit in subset_of]
-    cells = _with_credits(customer_cells).groupBy(*DIMENSIONS).agg(*sums, *credited)
+    cells = _with_credits(customer_cells).groupBy(*DIMENSIONS, "named").agg(*sums, *credited)
 
     per_subset = ", ".join(f"'{name}', {credit}" for credit, name in subset_of.items())
     copies = cells.withColumn("month", month_label("month")).selectExpr(
-        "*", f"explode(map({per_subset})) AS (grouped_by, customers)"
+        "*", f"explode(map({per_subset})) AS (grouped_by, credits)"
     )
     kept = F.split("grouped_by", ",")
     keys = [F.when(F.array_contains(kept, name), F.col(name)).alias(name) for name in DIMENSIONS]
-    return copies.groupBy("grouped_by", *keys).agg(F.sum("customers").alias("customers"), *sums)
+    credits = F.sum("credits").alias("credits")
+    by_name = copies.groupBy("grouped_by", *keys, "named").agg(credits, *sums)
+    customers = (F.sum("credits") + F.count("named")).alias("customers")
+    return by_name.groupBy("grouped_by", *DIMENSIONS).agg(customers, *sums)

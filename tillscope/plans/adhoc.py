@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 
 def run_sql(
     spark: SparkSession,
@@ -17,7 +19,10 @@ def run_sql(
     """Run `statement` with `tables` as views under their names.
 
     Each `?` takes the next of `parameters` as a value, so a parameter cannot alter the statement.
+    Unless the session says otherwise, Spark is told to split a dominant key in any join, even if
+    that takes one more shuffle.
     """
+    spark.conf.set(SPLIT_HOT_KEYS, spark.conf.get(SPLIT_HOT_KEYS, "true"))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(statement, args=list(parameters))
