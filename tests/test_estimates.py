@@ -68,6 +68,14 @@ def test_a_month_is_sketched_again_without_the_lines_of_the_others(frames, store
     first = [line("T1", "A", "2024-01-05"), line("T2", "B", "2024-02-05")]
     marts.publish_sketches(store, frames.lines(first))
     restated = [line("T2", "A", "2024-02-05"), line("T3", None, "2024-02-06")]
-    marts.publish_sketches(store, frames.lines(restated))
+    marts.publish_sketches(store, frames.lines(restated), months=["2024-02"])
     periods = trends.activity_from_sketches(store.read(marts.MONTHLY_SKETCHES))
     assert tuple(periods.where("grain = 'quarter'").first()) == ("quarter", "2024-Q1", 3, 1)
+
+
+def test_a_month_that_lost_its_lines_vanishes_from_every_grain(frames, store):
+    lines = [line("T1", "A", "2023-01-05"), line("T2", "B", "2024-02-05")]
+    marts.publish_sketches(store, frames.lines(lines))
+    marts.publish_sketches(store, frames.lines(lines[1:]))
+    periods = trends.activity_from_sketches(store.read(marts.MONTHLY_SKETCHES)).drop("grain")
+    assert by_key(periods, "transactions") == {"2024-02": 1, "2024-Q1": 1, "2024": 1, "all": 1}

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.frames import literal_table
+from tillscope.functions.lines import month_label
 from tillscope.operators import cube, features, snapshots, suggestions, trends
-from tillscope.operators.changes import overlay
+from tillscope.operators.customer_table import SCORED_CUSTOMERS
 from tillscope.operators.segment_profiles import audiences
 from tillscope.operators.segments import STANDARD_RULES, Rule
 from tillscope.sources.schemas import DOUBLE, TEXT, schema_of
-from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Store, Table
 from tillscope.sources.text_formats import write_csv
 
+CUSTOMER_SCORES = Table("customer_scores", SCORED_CUSTOMERS)
 REVENUE_CUBE = Table("revenue_cube", cube.REVENUE_CUBE)
 SEGMENT_SNAPSHOTS = Table("segment_snapshots", snapshots.SNAPSHOTS, partition="string(as_of)")
 MONTHLY_SKETCHES = Table("monthly_sketches", trends.MONTHLY_SKETCHES)
@@ -46,10 +47,13 @@ def backfill_snapshots(
     store.commit(SEGMENT_SNAPSHOTS.replace(rows, [day.isoformat() for day in dates]))
 
 
-def publish_sketches(store: Store, lines: DataFrame) -> None:
-    """Store the summaries of the whole months in `lines`, keeping those of all other months."""
-    fresh = materialize(trends.monthly_sketches(lines))
-    store.commit(MONTHLY_SKETCHES.replace(overlay(store.read(MONTHLY_SKETCHES), fresh, "month")))
+def publish_sketches(store: Store, lines: DataFrame, months: Collection[str] | None = None) -> None:
+    """Replace the summaries of `months` (`YYYY-MM`), by default of all; one without lines goes."""
+    fresh = trends.monthly_sketches(lines)
+    if months is not None:
+        chosen = month_label("month").isin(list(months))
+        fresh = store.read(MONTHLY_SKETCHES).where(~chosen).unionByName(fresh.where(chosen))
+    store.commit(MONTHLY_SKETCHES.replace(fresh))
 
 
 def publish_standard_features(store: Store, customers: DataFrame) -> None:
