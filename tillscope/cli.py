@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import results
 from tillscope.operators.segments import RECOMMENDATIONS, Rule
-from tillscope.plans import adhoc, analysis, loading, merging, publishing
+from tillscope.plans import adhoc, analysis, hygiene, loading, merging, publishing
 from tillscope.queries.catalogue import ANALYSES
 from tillscope.session import build_session
 from tillscope.sources import schemas, tables
@@ -53,7 +53,6 @@ def _run(spark: SparkSession, options: Options) -> None:
         options.as_of,
         start_at=options.start_at,
         stop_after=options.stop_after,
-        multiline=options.multiline,
         **options.rules,
     )
     log.info("outputs are in %s", outputs.folder)
@@ -61,14 +60,16 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Replace stored tables with CSV extracts: all or nothing, or setting bad records aside."""
-    extracts = loading.read_extracts(spark, options.input, options.tables, options.multiline)
-    load = loading.load_tolerantly if options.quarantine else loading.load_strictly
-    load(Store(spark, options.store), extracts)
+    store = Store(spark, options.store)
+    if options.quarantine:
+        loading.load_damaged_csv(store, options.input, options.tables)
+    else:
+        loading.load_strictly(store, loading.read_extracts(spark, options.input, options.tables))
 
 
 def _restate(spark: SparkSession, options: Options) -> None:
     """Replace some months of the stored fact table from a CSV extract."""
-    extracts = loading.read_extracts(spark, options.input, ["transactions"], options.multiline)
+    extracts = loading.read_extracts(spark, options.input, ["transactions"], tolerant=True)
     loading.restate_months(Store(spark, options.store), extracts["transactions"], options.months)
 
 
@@ -82,6 +83,13 @@ def _apply_feeds(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _erase(spark: SparkSession, options: Options) -> None:
+    """Carry out a customer feed's erasures, and list the older data that must then be removed."""
+    feed = spark.read.schema(schemas.CUSTOMER_FEED).parquet(options.customers)
+    for path in hygiene.erase_customers(Store(spark, options.store), feed):
+        print(path)
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Derive tables, e-mail lists or models from the stored tables, in the order given."""
     for job in options.jobs:
@@ -114,7 +122,7 @@ def _analyse(spark: SparkSession, options: Options) -> None:
 
 
 def _superseded(spark: SparkSession, options: Options) -> None:
-    """List the store's folders that no table uses any more."""
+    """List the store's folders and files that no table uses any more."""
     for folder in Store(spark, options.store).superseded():
         print(folder)
 
@@ -123,12 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     store, csv_input, dated, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="root folder of the stored tables")
     csv_input.add_argument("--input", required=True, help="folder with <table>.csv")
-    csv_input.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no field holds a line break, so large files may be split between tasks",
-    )
     dated.add_argument(
         "--as-of",
         type=date.fromisoformat,
@@ -166,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--transactions", required=True, help="path of the transaction feed")
     feeds.add_argument("--customers", required=True, help="path of the customer feed")
 
+    erase = command("erase", _erase, store)
+    erase.add_argument("--customers", required=True, help="path of the customer feed")
+
     publish = command("publish", _publish, store, dated)
     publish.add_argument("jobs", nargs="+", choices=publishing.JOBS)
 

@@ -14,7 +14,7 @@ from tillscope.functions.lines import (
     sale_revenue,
 )
 from tillscope.functions.numbers import percent
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import Stored, lookup
 from tillscope.sources.schemas import LONG, TENTHS, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 
@@ -115,29 +115,22 @@ def repairable_customer_ids(lines: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def double_bookings(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sets of a registered customer's dated lines that are equal in everything but their id.
+    """Each line that equals another in everything but its larger id, with the id that it repeats.
 
-    Each may be one line booked more than once, which inflates frequency and monetary value.
-    `excess_revenue` is the sale revenue of all but one of them.
+    A repeat is `likely` one line booked twice if it is dated and its customer is registered; lines
+    under the walk-in id or without a customer may well be different people's. Repeats are first
+    found by a hash, so only they are shuffled whole.
     """
     key, *fields = lines.columns
-    bookings = F.count("*")
-    repeated = (
-        lines.where(is_dated())
-        .groupBy(fields)
-        .agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"), bookings.alias("bookings"))
-        .where("bookings > 1")
-    )
-    register = customers.select("customer_id")
-    return lookup(materialize(repeated), register, "customer_id", spread_by=["first_id"]).select(
-        "first_id",
-        "last_id",
-        "customer_id",
-        "product_id",
-        "transaction_date",
-        "bookings",
-        ((F.col("bookings") - 1) * sale_revenue()).alias("excess_revenue"),
-    )
+    hashed = lines.withColumn("hash", F.xxhash64(*fields))
+    repeated = Stored(hashed.groupBy("hash").count().where("count > 1")).for_join("hash")
+    booking = F.struct(*fields).alias("booking")
+    suspects = materialize(hashed.join(repeated, "hash", "left_semi").select(key, booking))
+    firsts = materialize(suspects.groupBy("booking").agg(F.min(key).alias("repeats_id")))
+    paired = lookup(suspects, firsts, "booking").where(F.col(key) != F.col("repeats_id"))
+    register = customers.select("customer_id", F.lit(True).alias("known"))
+    surplus = lookup(paired.select(key, "booking.*", "repeats_id"), register, "customer_id", "left")
+    return surplus.withColumn("likely", F.isnotnull("known") & is_dated()).drop("known")
 
 
 def control_totals(lines: DataFrame) -> DataFrame:

@@ -8,13 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillscope.operators import clusters, rfm, scoring, segments
-from tillscope.operators.customer_table import SCORED_CUSTOMERS
-from tillscope.plans import marts, models
+from tillscope.plans import hygiene, marts, models
 from tillscope.sources import tables
 from tillscope.sources.files import Journal
-from tillscope.sources.store import Store, Table
-
-CUSTOMER_SCORES = Table("customer_scores", SCORED_CUSTOMERS)
+from tillscope.sources.store import Store
 
 
 def stored_metrics(store: Store, as_of: date) -> DataFrame:
@@ -50,7 +47,7 @@ def score_with_models(store: Store, as_of: date) -> None:
     scored = scoring.with_scores(buyers, models.load_cut_points(store.spark, cut_folder))
     segmented = segments.with_segments(scoring.with_score_codes(scored))
     placed = models.load_cluster_model(store.spark, cluster_folder).assign(segmented)
-    store.commit(CUSTOMER_SCORES.replace(placed))
+    store.commit(marts.CUSTOMER_SCORES.replace(placed))
 
 
 def _snapshot(store: Store, as_of: date) -> None:
@@ -78,6 +75,10 @@ def _suggestions(store: Store, _: date) -> None:
     marts.publish_suggestions(store, *tables.read_retail(store).values())
 
 
+def _clean_lines(store: Store, _: date) -> None:
+    hygiene.clean_transactions(store, tables.read_transactions(store), tables.read_customers(store))
+
+
 JOBS: dict[str, Callable[[Store, date], None]] = {
     "models": fit_models,
     "scores": score_with_models,
@@ -87,4 +88,5 @@ JOBS: dict[str, Callable[[Store, date], None]] = {
     "sketches": _sketches,
     "features": _features,
     "suggestions": _suggestions,
+    "clean-lines": _clean_lines,
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.frames import literal_table, stack
 from tillscope.functions.numbers import as_doubles
 from tillscope.operators import quality, validation
-from tillscope.plans import loading, merging
+from tillscope.plans import hygiene, loading, merging
 from tillscope.queries import cycle
 from tillscope.session import concurrently
 from tillscope.sources import schemas, tables
@@ -125,7 +125,23 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved customer metrics brought up to date from both feeds."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
-    merging.save_totals(store, data.transactions)
+    merging.save_results(store, data.transactions, data.customers, cycle.AS_OF)
     feeds = (data.transaction_feed, data.customer_feed)
     merging.refresh_metrics(store, data.transactions, data.customers, *feeds, cycle.REFRESHED_AS_OF)
     return as_doubles(store.read(merging.CUSTOMER_METRICS))
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with ids repaired, spellings unified and double bookings dropped."""
+    data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
+    hygiene.clean_transactions(store, data.transactions, data.customers)
+    return store.read(hygiene.CLEAN_TRANSACTIONS)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table once the feed's erasures have been carried out across the store."""
+    data = Dataset(spark, data_dir)
+    store = cycle.trial_store(spark, transactions=data.transactions, customers=data.customers)
+    merging.save_results(store, data.transactions, data.customers, cycle.AS_OF)
+    hygiene.erase_customers(store, data.customer_feed)
+    return tables.read_transactions(store)

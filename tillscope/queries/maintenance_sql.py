@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from tillscope.queries.cycle_sql import MERGED_CUSTOMERS, MERGED_LINES, MONTH, REFRESHED_METRICS
+from tillscope.queries.cycle_sql import (
+    LINE_COLUMNS,
+    MERGED_CUSTOMERS,
+    MERGED_LINES,
+    MONTH,
+    REFRESHED_METRICS,
+    latest,
+)
+from tillscope.queries.reporting_sql import REPAIRABLE_CUSTOMER_IDS, bookings
 from tillscope.sources.dataset import EXTRACT_FILES
 from tillscope.sources.schemas import DATE, INT, MONEY, RETAIL, TRANSACTIONS
 
 _READABLE = {INT: "[+-]?[0-9]{1,9}", MONEY: "[+-]?[0-9]{1,15}([.][0-9]+)?"}
 
 
-def _rows(table: str) -> str:
+def _rows(table: str, extract: str = "") -> str:
     """The extract with null as empty text, its key as `record_key`, and a `bad_number` flag."""
     schema = RETAIL[table]
     readable = " AND ".join(
@@ -22,20 +30,23 @@ def _rows(table: str) -> str:
     fields = ", ".join(f"coalesce({name}, '') AS {name}" for name in schema.names)
     return f"""
         SELECT *, {schema.names[0]} AS record_key, NOT ({readable}) AS bad_number
-        FROM (SELECT {fields} FROM {EXTRACT_FILES[table]})
+        FROM (SELECT {fields} FROM {extract or EXTRACT_FILES[table]})
     """
 
 
-def _records(table: str) -> str:
+def classified(table: str, extract: str = "") -> str:
+    """The distinct records of the table's extract, or of the one given, each with its reason."""
     return f"""
         SELECT *, CASE WHEN record_key = '' THEN 'missing_key' WHEN bad_number THEN 'bad_number'
                        WHEN count(*) OVER (PARTITION BY record_key) > 1 THEN 'repeated_key'
                   END AS reason
-        FROM (SELECT *, count(*) AS source_rows FROM ({_rows(table)}) GROUP BY ALL)
+        FROM (SELECT *, count(*) AS source_rows FROM ({_rows(table, extract)}) GROUP BY ALL)
     """
 
 
-def _accepted(table: str) -> str:
+def accepted(table: str, extract: str = "") -> str:
+    """The `classified` records that have no reason, typed."""
+
     def typed(name: str) -> str:
         kind = RETAIL[table][name].dataType
         if kind == DATE:
@@ -44,7 +55,7 @@ def _accepted(table: str) -> str:
         return f"try_cast({name} AS {kind.simpleString()}) AS {name}"
 
     columns = ", ".join(map(typed, RETAIL[table].names))
-    return f"SELECT {columns} FROM ({_records(table)}) WHERE reason IS NULL"
+    return f"SELECT {columns} FROM ({classified(table, extract)}) WHERE reason IS NULL"
 
 
 def _per_extract(statement: Callable[[str], str]) -> str:
@@ -56,7 +67,7 @@ def _per_extract(statement: Callable[[str], str]) -> str:
 DUPLICATE_KEYS = _per_extract(
     lambda table: f"""
         SELECT record_key, sum(source_rows)::BIGINT AS row_count, count(*) AS versions
-        FROM ({_records(table)}) GROUP BY record_key HAVING row_count > 1
+        FROM ({classified(table)}) GROUP BY record_key HAVING row_count > 1
     """
 )
 
@@ -78,13 +89,13 @@ STRICT_LOAD = f"""
 LOAD_REJECTS = _per_extract(
     lambda table: f"""
         SELECT record_key, reason, count(*) AS records, sum(source_rows)::BIGINT AS source_rows
-        FROM ({_records(table)}) WHERE reason IS NOT NULL GROUP BY 1, 2
+        FROM ({classified(table)}) WHERE reason IS NOT NULL GROUP BY 1, 2
     """
 )
 
-LOAD_TRANSACTIONS = _accepted("transactions")
-LOAD_CUSTOMERS = _accepted("customers")
-LOAD_PRODUCTS = _accepted("products")
+LOAD_TRANSACTIONS = accepted("transactions")
+LOAD_CUSTOMERS = accepted("customers")
+LOAD_PRODUCTS = accepted("products")
 
 BUILD_TRANSACTIONS = """
     SELECT printf('T%010d-%d', order_id, line_no) AS transaction_id, l.customer_id, product_id,
@@ -126,3 +137,38 @@ RESTATE_MONTHS = f"""
 UPSERT_TRANSACTIONS = MERGED_LINES
 UPSERT_CUSTOMERS = MERGED_CUSTOMERS
 INCREMENTAL_RFM = REFRESHED_METRICS
+
+
+def _usual(column: str) -> str:
+    return f"""
+        SELECT {column}, first({column}) OVER (
+                   PARTITION BY nfc_normalize(lower(trim({column}, ' ')))
+                   ORDER BY count(*) DESC, {column}) AS usual_{column}
+        FROM retail_transactions WHERE trim({column}, ' ') <> '' GROUP BY {column}
+    """
+
+
+_REPAIRS = f"SELECT customer_id, registered_id FROM ({REPAIRABLE_CUSTOMER_IDS})"
+
+_MENDED = f"""(
+    SELECT l.* REPLACE (coalesce(registered_id, l.customer_id) AS customer_id,
+                        usual_country AS country, usual_channel AS channel),
+           nullif(concat_ws(',', if(registered_id IS NOT NULL, 'customer_id', NULL),
+                            if(l.country IS DISTINCT FROM usual_country, 'country', NULL),
+                            if(l.channel IS DISTINCT FROM usual_channel, 'channel', NULL)), '')
+               AS changed_columns
+    FROM retail_transactions l LEFT JOIN ({_REPAIRS}) USING (customer_id)
+    LEFT JOIN ({_usual("country")}) USING (country) LEFT JOIN ({_usual("channel")}) USING (channel)
+)"""
+
+CLEAN_TRANSACTIONS = f"""
+    SELECT {LINE_COLUMNS}, changed_columns FROM ({bookings(_MENDED)})
+    WHERE transaction_id = repeats_id OR NOT likely
+"""
+
+ERASE_CUSTOMERS = f"""
+    WITH gone AS (SELECT customer_id FROM ({latest("customer_feed", "customer_id")}) WHERE erased)
+    SELECT l.* REPLACE (if(l.customer_id IN (FROM gone) OR registered_id IN (FROM gone),
+                           NULL, l.customer_id) AS customer_id)
+    FROM retail_transactions l LEFT JOIN ({_REPAIRS}) USING (customer_id)
+"""

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.functions.lines import sale_revenue
 from tillscope.functions.numbers import as_doubles
-from tillscope.operators import facts, purchases, quality, reports, rfm, trends
+from tillscope.operators import baskets, facts, purchases, quality, reports, returns, rfm, trends
 from tillscope.operators.ranking import value_order
 from tillscope.plans import adhoc, marts
 from tillscope.queries import cycle
@@ -15,12 +16,19 @@ from tillscope.sources import scratch
 from tillscope.sources.dataset import Dataset
 from tillscope.sources.text_formats import read_csv, write_csv
 
+# Lines are totalled per customer first, so a dominant id meets the register as a few rows.
 SALES_BY_CATEGORY_AND_AGE = """
-    SELECT products.category, customers.age_group,
-           count(DISTINCT customer_id) AS customers, count(*) AS sale_lines, sum(revenue) AS revenue
-    FROM transactions JOIN products USING (product_id) JOIN customers USING (customer_id)
-    WHERE quantity > 0 AND transaction_date BETWEEN ? AND ? AND email_opt_in = ?
-    GROUP BY products.category, customers.age_group
+    WITH bought AS (
+        SELECT customer_id, category, count(*) AS sale_lines, sum(revenue) AS revenue
+        FROM transactions JOIN products USING (product_id)
+        WHERE quantity > 0 AND transaction_date BETWEEN ? AND ?
+        GROUP BY customer_id, category
+    )
+    SELECT category, age_group,
+           count(*) AS customers, sum(sale_lines) AS sale_lines, sum(revenue) AS revenue
+    FROM bought JOIN customers USING (customer_id)
+    WHERE email_opt_in = ?
+    GROUP BY category, age_group
 """
 
 
@@ -90,9 +98,24 @@ def repairable_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that seem to be booked under several ids, with the revenue they overstate."""
+    """Each line that seems to repeat another under a new id, with the revenue it overstates."""
     data = Dataset(spark, data_dir)
-    return as_doubles(quality.double_bookings(data.transactions, data.customers))
+    surplus = quality.double_bookings(data.transactions, data.customers)
+    named = ["transaction_id", "repeats_id", "customer_id", "product_id", "transaction_date"]
+    return as_doubles(surplus.select(*named, sale_revenue().alias("excess_revenue"), "likely"))
+
+
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each return undoes, how soon it came, and its units that no sale explains."""
+    data = Dataset(spark, data_dir)
+    return returns.match_returns(data.transactions, data.customers)
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought together, as rules for upselling."""
+    data = Dataset(spark, data_dir)
+    filled = baskets.baskets(data.transactions, data.customers, data.products)
+    return baskets.association_rules(filled)
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:

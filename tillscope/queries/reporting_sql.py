@@ -117,13 +117,76 @@ REPAIRABLE_CUSTOMER_IDS = f"""
     GROUP BY l.customer_id HAVING count(DISTINCT c.customer_id) = 1
 """
 
-DOUBLE_BOOKED_LINES = """
-    SELECT min(transaction_id) AS first_id, max(transaction_id) AS last_id, customer_id, product_id,
-           transaction_date, count(*) AS bookings,
-           if(quantity > 0, sum(revenue) - revenue, 0)::DOUBLE AS excess_revenue
-    FROM retail_transactions SEMI JOIN retail_customers USING (customer_id)
-    WHERE transaction_date IS NOT NULL
-    GROUP BY 3, 4, 5, quantity, unit_price, revenue, country, channel HAVING count(*) > 1
+
+def bookings(lines: str = "retail_transactions") -> str:
+    """Each line with the least id among its equals, and whether a repeat of it is likely a slip."""
+    return f"""
+        SELECT *, min(transaction_id) OVER (
+                      PARTITION BY customer_id, product_id, transaction_date, quantity, unit_price,
+                                   revenue, country, channel) AS repeats_id,
+               (customer_id IN (SELECT customer_id FROM retail_customers)) IS TRUE
+                   AND transaction_date IS NOT NULL AS likely
+        FROM {lines}
+    """
+
+
+DOUBLE_BOOKED_LINES = f"""
+    SELECT transaction_id, repeats_id, customer_id, product_id, transaction_date,
+           if(quantity > 0, revenue, 0)::DOUBLE AS excess_revenue, likely
+    FROM ({bookings()}) WHERE transaction_id <> repeats_id
+"""
+
+MATCH_RETURNS = """
+    WITH moves AS (
+        SELECT *, sum(quantity) OVER (
+                      PARTITION BY customer_id, product_id
+                      ORDER BY transaction_date, quantity < 0, transaction_id)::BIGINT AS held
+        FROM retail_transactions SEMI JOIN retail_customers USING (customer_id)
+        WHERE transaction_date IS NOT NULL AND product_id <> '' AND quantity <> 0
+    ), single_units AS (
+        SELECT *, least(held, held - quantity) + unnest(range(abs(quantity::BIGINT))) AS unit
+        FROM moves
+    ), matches AS (
+        SELECT transaction_id AS return_id, sale_id, count(*) AS units,
+               (transaction_date - sold_on)::INTEGER AS days_to_return
+        FROM (SELECT *, lag(transaction_id) OVER same AS sale_id,
+                     lag(transaction_date) OVER same AS sold_on
+              FROM single_units
+              WINDOW same AS (PARTITION BY customer_id, product_id, unit
+                              ORDER BY transaction_date, quantity < 0, transaction_id))
+        WHERE quantity < 0 AND sale_id IS NOT NULL GROUP BY ALL
+    )
+    FROM matches
+    UNION ALL
+    SELECT transaction_id, NULL, (-quantity::BIGINT - coalesce(sum(units), 0))::BIGINT AS rest, NULL
+    FROM retail_transactions LEFT JOIN matches ON return_id = transaction_id
+    WHERE quantity < 0 GROUP BY transaction_id, quantity HAVING rest > 0
+"""
+
+BASKET_RULES = """
+    WITH RECURSIVE bought AS (
+        SELECT DISTINCT product_id,
+               dense_rank() OVER (ORDER BY customer_id, transaction_date) AS basket
+        FROM retail_transactions SEMI JOIN retail_customers USING (customer_id)
+        SEMI JOIN retail_products USING (product_id)
+        WHERE quantity > 0 AND transaction_date IS NOT NULL
+    ), total AS (
+        SELECT count(DISTINCT basket) AS n FROM bought
+    ), grown AS (
+        SELECT basket, [product_id] AS items FROM bought
+        UNION ALL
+        SELECT basket, list_append(items, product_id) FROM grown JOIN bought USING (basket)
+        WHERE product_id > items[-1]
+        QUALIFY count(*) OVER (PARTITION BY items, product_id) >= greatest(5, (FROM total) / 5000)
+    ), sets AS (
+        SELECT items, count(*) AS baskets FROM grown GROUP BY items
+    )
+    SELECT array_to_string(given.items, ',') AS given_products, product_id, whole.baskets,
+           whole.baskets / (FROM total) AS support, whole.baskets / given.baskets AS confidence,
+           confidence / (alone.baskets / (FROM total)) AS lift
+    FROM (SELECT *, unnest(items) AS product_id FROM sets WHERE len(items) > 1) whole
+    JOIN sets given ON given.items = [item FOR item IN whole.items IF item <> product_id]
+    JOIN sets alone ON alone.items = [product_id]
 """
 
 ENRICHED_LINES = """

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillscope.operators.trends import activity_from_sketches
-from tillscope.plans import loading, marts, merging, publishing
+from tillscope.plans import hygiene, loading, marts, merging
 from tillscope.sources import tables
 from tillscope.sources.store import Store, Table
 from tillscope.streaming import cluster_tracking, feed_jobs, line_jobs
@@ -19,7 +19,10 @@ _PLAIN_TABLES = (
     *map(tables.quarantine, tables.RETAIL),
     loading.UNPRICED_ORDER_LINES,
     merging.CUSTOMER_METRICS,
-    publishing.CUSTOMER_SCORES,
+    hygiene.CLEAN_TRANSACTIONS,
+    hygiene.DROPPED_LINES,
+    hygiene.CHANGED_VALUES,
+    marts.CUSTOMER_SCORES,
     marts.SEGMENT_SNAPSHOTS,
     marts.REVENUE_CUBE,
     marts.STANDARD_FEATURES,
