@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import CLUSTER_LIKE
 from tests.comparison import assert_matches_sql
@@ -39,14 +41,24 @@ IN_REPORT_ORDER = {
 EXACT = [name for name in ANALYSES if name not in WITHOUT_SQL]
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan
+
+
+def checked_writer(writer, rows, create=DataFrameWriter.__init__):
+    """The plans that feed a write are out of sight by the time the result is read back."""
+    assert_scalable(rows)
+    create(writer, rows)
+
+
 def check(spark, name, folder):
     analysis = ANALYSES[name]
     statement = getattr(import_module(f"{analysis.__module__}_sql"), name.upper())
     result = analysis(spark, folder)
     assert_matches_sql(result, folder, statement, ordered=name in IN_REPORT_ORDER)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
@@ -58,13 +70,14 @@ def checks(request, spark, small_dir, awkward_dir):
     setups = {"sample": (spark, small_dir), "awkward": (without_broadcasts, awkward_dir)}
 
     pool, started = ThreadPoolExecutor(max_workers=4), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            name, dataset = item.callspec.params["name"], item.callspec.params["dataset"]
-            session, folder = setups[dataset]
-            started[name, dataset] = pool.submit(check, session, name, folder)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(DataFrameWriter, "__init__", checked_writer):
+        for item in request.session.items:
+            if item.module is request.module:
+                name, dataset = item.callspec.params["name"], item.callspec.params["dataset"]
+                session, folder = setups[dataset]
+                started[name, dataset] = pool.submit(check, session, name, folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)

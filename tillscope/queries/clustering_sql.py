@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from tillscope.operators.clusters import VALUE_LABELS
 from tillscope.queries.cycle_sql import BUYERS, REFRESHED_BUYERS, SEGMENTED, exact_sum
 from tillscope.queries.segmentation_sql import RFM_SCORES
 
+# Cluster names from the highest monetary centre down.
+_LABELS = ["High Value", "Mid-High Value", "Mid Value", "Low-Mid Value", "Low Value"]
+
 _AXES = {"x": "recency_days", "y": "frequency", "z": "monetary"}
 _DISTANCE = " + ".join(f"(p.{axis} - c.{axis}) * (p.{axis} - c.{axis})" for axis in _AXES)
 
@@ -55,7 +57,7 @@ def _fitted(points: str, seeds: str, result: str) -> str:
                 PARTITION BY p.fit, customer_id ORDER BY {_DISTANCE}, c.cluster_id) = 1
         ), centroids AS (
             SELECT c.*, coalesce(size, 0) AS customers,
-                   {list(VALUE_LABELS)}[
+                   {_LABELS}[
                        row_number() OVER (PARTITION BY fit ORDER BY z DESC, cluster_id)
                    ] AS cluster_label
             FROM moves c

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from tillscope.operators.segments import RECOMMENDATIONS
 from tillscope.queries.cycle_sql import (
     BUYERS,
     MERGED_CUSTOMERS,
@@ -17,8 +16,20 @@ from tillscope.queries.cycle_sql import (
     segmented,
 )
 
-_ACTIONS = " ".join(f"WHEN '{name}' THEN '{action}'" for name, action in RECOMMENDATIONS.items())
-_RECOMMENDATION = f"CASE segment {_ACTIONS} END AS recommendation"
+# The recommended action for each standard segment.
+_RECOMMENDATION = """
+    CASE segment
+        WHEN 'Champion' THEN 'Reward with loyalty perks; ask for reviews/referrals'
+        WHEN 'Loyal Customer' THEN 'Upsell premium products; offer early access'
+        WHEN 'New Customer' THEN 'Onboarding emails; guide to best-sellers'
+        WHEN 'Potential Loyalist' THEN 'Membership offers; personalised recommendations'
+        WHEN 'At Risk' THEN 'Win-back campaigns; survey on satisfaction'
+        WHEN 'Cannot Lose Them' THEN 'Urgent reactivation; personal outreach'
+        WHEN 'Hibernating' THEN 'Low-cost email nudge; product updates'
+        WHEN 'Lost' THEN 'Last-chance deep discount; or remove from list'
+        WHEN 'Need Attention' THEN 'Targeted discount; limited-time offer'
+    END AS recommendation
+"""
 
 RFM_SCORES = f"""
     SELECT customer_id, r_score, f_score, m_score,
