@@ -85,7 +85,7 @@ class _Pattern:
 
 
 def _candidates(words: Words, patterns: Sequence[_Pattern]) -> Iterator[tuple[int, _Match]]:
-    """Every span that matches a template, with the number of its text."""
+    """Per template, the best of each set of overlapping matches, with the number of its text."""
     bigrams, shift = words.sequence_hashes(2), np.uint64(64 - SIEVE_BITS)
     sieve = np.zeros(2**SIEVE_BITS, bool)
     for pattern in patterns:
@@ -94,10 +94,15 @@ def _candidates(words: Words, patterns: Sequence[_Pattern]) -> Iterator[tuple[in
     present, which = np.unique(bigrams[places], return_inverse=True)
     for pattern in patterns:
         own = pattern.hashes.take(pattern.hashes.searchsorted(present), mode="clip") == present
+        best: list[tuple[int, _Match]] = []
         for start in pattern.starts(places[own[which]]).tolist():
             text = words.bounds.searchsorted(start, "right") - 1
             if match := pattern.best_from(start, bigrams[: words.bounds[text + 1] - 1]):
-                yield text, match
+                if not best or start > best[-1][1].last_word:
+                    best.append((text, match))
+                elif match.dice > best[-1][1].dice:
+                    best[-1] = text, match
+        yield from best
 
 
 def _scan(texts: pa.Array, patterns: Sequence[_Pattern]) -> list[list[list[tuple]]]:
@@ -111,7 +116,8 @@ def _scan(texts: pa.Array, patterns: Sequence[_Pattern]) -> list[list[list[tuple
             claimed[first : last + 1] = True
             at = np.array([words.byte_bounds[text], words.starts[first], words.ends[last]])
             origin, start, end = (at - continuations.searchsorted(at)).tolist()
-            found[text].append((template.license, template.terms, dice, start - origin, end - origin))
+            span = start - origin, end - origin
+            found[text].append((template.license, template.terms, dice, *span))
     return [[sorted(matches, key=lambda match: match[3]) for matches in found]]
 
 
