@@ -102,7 +102,8 @@ class BacktrackingEncoder:
 @lru_cache(maxsize=1)
 def _text_encoder(path: str) -> PieceEncoder:
     spec = read_tokenizer(path)
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    listed = spec["model"]["merges"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
     return PieceEncoder(BacktrackingEncoder(spec["model"]["vocab"], merges).encode, spec)
 
 

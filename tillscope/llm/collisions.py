@@ -25,5 +25,6 @@ def colliding(entries: DataFrame) -> DataFrame:
     `(key, id)` are even however common a key is. The first and last entry of each batch always
     pass, since their neighbours lie elsewhere. `entries` is read twice, so it should be stored.
     """
-    in_order = entries.select("key", "id").repartitionByRange("key", "id").sortWithinPartitions("key")
+    in_ranges = entries.select("key", "id").repartitionByRange("key", "id")
+    in_order = in_ranges.sortWithinPartitions("key")
     return map_batches(in_order, _with_equal_neighbour, "key long, id long")

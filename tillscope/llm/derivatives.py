@@ -35,6 +35,10 @@ def _digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
+def _derived_id(origin: str, kind: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin}#{kind}').urn}>"
+
+
 def _contradicts(stated: str | None, content: bytes) -> bool:
     """Whether a digest in base 16 or 32, of a known algorithm, is not that of `content`."""
     algorithm, _, value = (stated or "").lower().partition(":")
@@ -60,8 +64,8 @@ def _convert(source: Message, http: Message) -> tuple[Page | None, str | None]:
     stated = source.by_name
     if stated.get("content-length", "").lstrip("0") != str(len(source.body)).lstrip("0"):
         return None, "wrong_length"
-    digests = (stated.get("warc-block-digest"), source.body), (stated.get("warc-payload-digest"), http.body)
-    if any(_contradicts(digest, content) for digest, content in digests):
+    digested = {"warc-block-digest": source.body, "warc-payload-digest": http.body}
+    if any(_contradicts(stated.get(name), content) for name, content in digested.items()):
         return None, "wrong_digest"
     if not http.first_line.startswith("HTTP/"):
         return None, "not_http"
@@ -93,7 +97,7 @@ def _derive(raw: bytes) -> Iterator[tuple]:
             about |= {name: getattr(page, name) for name in ("title", "language", "meta", "links")}
         blocks = {"metadata": json.dumps(about | {"problem": problem})}
         blocks |= {"conversion": page.text} if page else {}
-        ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin}#{kind}').urn}>" for kind in blocks}
+        ids = {kind: _derived_id(origin, kind) for kind in blocks}
         for kind, content in blocks.items():
             block = content.encode()
             digest = _digest(block)
@@ -109,7 +113,8 @@ def _derive(raw: bytes) -> Iterator[tuple]:
                 "Content-Type": CONTENT_TYPES[kind],
             }
             record = format_record(fields, block)
-            yield kind, ids[kind], origin, uri, date, payload_digest, digest, len(block), problem, record
+            links = ids[kind], origin, uri, date, payload_digest
+            yield kind, *links, digest, len(block), problem, record
 
 
 def _derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -37,7 +37,7 @@ class Page:
 
 def _attributes(source: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(source)
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
 def _tidy(source: str) -> str:

@@ -101,7 +101,7 @@ class MinHash:
         """The estimate under which a pair at the threshold falls with probability `miss`."""
         count, chance = self.permutations, 0.5**self.bits
         agree = chance + (1 - chance) * self.threshold
-        odds = [math.comb(count, k) * agree**k * (1 - agree) ** (count - k) for k in range(count + 1)]
+        odds = [math.comb(count, k) * agree**k * (1 - agree) ** (count - k) for k in range(count)]
         return (np.searchsorted(np.cumsum(odds), self.miss) / count - chance) / (1 - chance)
 
     def minima(self, sets: ShingleSets) -> np.ndarray:

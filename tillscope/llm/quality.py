@@ -101,7 +101,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     data = words.data
     lines = np.array([_line_counts(text) for text in texts.cast(pa.large_binary()).to_pylist()])
     continuation = in_range(data, "\x80", "\xbf")
-    # Lead bytes C2 and E2 begin signs and punctuation; other characters beyond ASCII pass as letters.
+    # Lead bytes C2 and E2 begin signs and punctuation; all else beyond ASCII passes as a letter.
     letter = in_range(lower_ascii(data), "a", "z") | ((data > 0xC2) & (data != 0xE2))
     measures = {
         "n_words": words.counts,

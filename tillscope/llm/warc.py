@@ -37,7 +37,7 @@ class Message:
 
     @classmethod
     def parse(cls, raw: bytes) -> Message:
-        """Split a message. `fields` keeps order, case and repeats; `by_name` has lower-case keys."""
+        """Split a message. `fields` keeps order, case and repeats; `by_name` is in lower case."""
         line_end = LINE_END if raw[: raw.find(b"\n") + 1].endswith(LINE_END) else b"\n"
         head, _, body = raw.partition(2 * line_end)
         text = head.decode(errors="replace").replace("\r\n", "\n")
