@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.tables import broadcast_if_small
+from tillscope.operators.joins import Stored
 from tillscope.operators.ranking import with_position, with_preceding
 from tillscope.sources.scratch import materialize
 
 PART_CHARS = 2**20
+SLOT_BYTES = 128
+# A rolling hash has 128 bits, as two sums.
 HALVES = ("high", "low")
 
 
@@ -56,12 +58,12 @@ def _slot() -> Column:
 
 
 def _prefixes(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per distinct turn: the hashes of the turns `before` and `through` it, and its text `offset`."""
+    """Per distinct turn: the hashes of the turns `before` and `through` it, and its `offset`."""
     size = F.length(template.header(F.col("role"))) + F.length(template.body(F.col("text")))
     narrow = turns.select("conv_id", _slot(), (size + len(template.separator)).alias("chars"))
     numbered = with_position(materialize(narrow.distinct()), ["slot"], ["conv_id"])
     # The rolling hash is a sum of terms that depend on a turn's place as well as on its content.
-    terms = {half: F.xxhash64(F.lit(half), "pos", "slot.md5").cast("decimal(20)") for half in HALVES}
+    terms = {half: F.expr(f"xxhash64('{half}', pos, slot.md5)::decimal(20)") for half in HALVES}
     summed = with_preceding(numbered, ["conv_id"], ["pos"], {**terms, "offset": F.col("chars")})
     before = F.struct(*[F.col(half).cast("decimal(38)").alias(half) for half in HALVES])
     through = F.struct(*[(before[half] + terms[half]).alias(half) for half in HALVES])
@@ -108,17 +110,19 @@ class ChatLog:
         A null text is rendered as empty and a null role as the template's `missing_role`.
         """
         parts = self._prefixes.withColumn("part", F.expr(f"offset div {part_chars}"))
-        later_parts = materialize(parts.where("part > 0").select("slot", "part"))
+        later = Stored(parts.where("part > 0").select("slot", "part"))
         slotted = self._turns.withColumn("slot", _slot())
-        placed = slotted.join(broadcast_if_small(later_parts, 256), "slot", "left").fillna({"part": 0})
-        gathered = placed.groupBy("conv_id", "part").agg(
+        placed = slotted.join(later.for_join(extra_bytes=SLOT_BYTES * later.count), "slot", "left")
+        gathered = placed.fillna({"part": 0}).groupBy("conv_id", "part").agg(
             F.sort_array(F.collect_set(F.struct("slot", "role", "text"))).alias("turns")
         )
         kept_parts = parts.select("conv_id", "part").distinct().join(self.maximal(), "conv_id")
         kept = gathered.join(kept_parts, ["conv_id", "part"])
         text, spans = self._text(F.col("turns")), self._trained_spans(F.col("turns"))
         return kept.select(
-            "conv_id", "part", "n_turns", "n_copies", text.alias("text"), spans.alias("trained_spans")
+            *["conv_id", "part", "n_turns", "n_copies"],
+            text.alias("text"),
+            spans.alias("trained_spans"),
         )
 
     def _text(self, turns: Column) -> Column:
@@ -136,7 +140,8 @@ class ChatLog:
         def advance(state: Column, turn: Column) -> Column:
             start = state["at"] + F.length(template.header(turn["role"]))
             end = start + F.length(template.body(turn["text"]))
-            longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(state["spans"], span)
             spans = F.when(turn["role"] == template.trained_role, longer).otherwise(state["spans"])
             return F.struct((end + len(template.separator)).alias("at"), spans.alias("spans"))
 

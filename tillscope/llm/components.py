@@ -6,35 +6,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
-    ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """`id, root` for every node of the edges `a, b` that can reach a smaller one; `root` is the least.
+def components(edges: DataFrame) -> Stored:
+    """`id, root` for each node of the edges `a, b` that reaches smaller ones; `root` is the least.
 
     In each step every node takes its smallest neighbour as its parent. Edges to parents then skip a
     generation and all other edges move up to the parents of their ends, until only stars are left.
-    The edges never grow in number, and a chain of n nodes takes about log n steps. Both sides of
-    each join are stored tables, so that Spark can split the edges of a hub over many tasks.
+    The edges never grow in number, and a chain of n nodes takes about log n steps.
     """
-    edges = _oriented(edges)
+    edges = materialize(_oriented(edges))
     while True:
-        ends = edges.select(F.explode(F.array("high", "low")).alias("id"), "low")
-        nodes = ends.groupBy("id").agg(F.min("low").alias("root"), F.count("*").alias("degree"))
-        parents = materialize(nodes.where(F.col("root") < F.col("id")))
-        if parents.where("degree > 1").isEmpty():
-            return parents.select("id", "root")
+        ends = edges.selectExpr("stack(2, high, low, low, high) AS (id, other)")
+        nodes = ends.groupBy("id").agg(F.expr("min(other) AS root"), F.expr("max(other) AS last"))
+        parents = Stored(nodes.where("root < id"), measure="last > root")
+        if not parents.total:
+            return parents
         for end in ("high", "low"):
-            parent = parents.select(F.col("id").alias(end), F.col("root").alias(f"above_{end}"))
-            edges = edges.join(parent, end, "left")
-        to_parent = F.col("low") == F.col("above_high")
-        moved = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
-        edges = _oriented(edges.select(moved.alias("a"), F.coalesce("above_low", "low").alias("b")))
+            above = parents.for_join(f"id AS {end}", f"root AS above_{end}")
+            edges = edges.join(above, end, "left")
+        moved = "if(low = above_high, high, above_high) AS a", "coalesce(above_low, low) AS b"
+        edges = materialize(_oriented(edges.selectExpr(*moved)).distinct())
 
 
 def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -33,7 +33,8 @@ from tillscope.llm.batches import (
     whole_groups,
 )
 from tillscope.llm.components import components, local_roots
-from tillscope.llm.tables import broadcast_if_small, one_per_id
+from tillscope.llm.tables import one_per_id
+from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
 KEY_BITS = 48
@@ -137,12 +138,12 @@ def _with_crowds(vectors: DataFrame, passes: Passes) -> DataFrame:
     """Add, for each pass, the prefix of a crowded run or else -1, and a map to such runs' sizes."""
     placed = _placed(vectors, passes).select("id", "pass", "prefix")
     runs = placed.groupBy("pass", "prefix").count().where(F.col("count") > passes.window)
-    members = placed.join(broadcast_if_small(materialize(runs)), ["pass", "prefix"])
+    members = placed.join(Stored(runs).for_join(), ["pass", "prefix"])
     by_pass = F.map_from_entries(F.collect_list(F.struct("pass", "count")))
     sized = vectors.join(members.groupBy("id").agg(by_pass.alias("crowd_sizes")), "id", "left")
     prefix = f"shiftright(key, {KEY_BITS - passes.prefix_bits})"
     crowd = f"if(try_element_at(crowd_sizes, pass) IS NULL, -1, {prefix})"
-    return materialize(sized.withColumn("crowds", F.expr(f"transform(keys, (key, pass) -> {crowd})")))
+    return materialize(sized.selectExpr("*", f"transform(keys, (key, pass) -> {crowd}) AS crowds"))
 
 
 def _links_in_windows(vectors: DataFrame, passes: Passes) -> DataFrame:
@@ -150,7 +151,8 @@ def _links_in_windows(vectors: DataFrame, passes: Passes) -> DataFrame:
     section = F.shiftright("prefix", SECTION_BITS) * passes.count + F.col("pass")
     entries = roomy.select(section.alias("section"), "key", "id", "sketch")
     in_order = entries.repartition("section").sortWithinPartitions("section", "key", "id")
-    pairs = map_batches(in_order, partial(_window_pairs, passes=passes), "a long, b long").distinct()
+    per_pass = map_batches(in_order, partial(_window_pairs, passes=passes), "a long, b long")
+    pairs = per_pass.distinct()
     for end in ("a", "b"):
         details = F.struct("id", "copies", "unit", "crowds").alias(f"at_{end}")
         pairs = pairs.join(vectors.select(F.col("id").alias(end), details), end)
@@ -199,23 +201,23 @@ def near_duplicates(
     """
     if not (0 < threshold < 1 and 0 < miss < 1 and window >= 1):
         raise ValueError("need a threshold and a miss rate between 0 and 1, and a window")
-    rows = one_per_id(embeddings.select(F.col("vec_id").cast("long").alias("id"), "embedding"), "id")
+    rows = one_per_id(embeddings.selectExpr("bigint(vec_id) AS id", "embedding"), "id")
     passes = Passes.tuned(rows.count(), threshold, window, miss, seed)
     layout = "id long, digest binary, unit array<double>, sketch array<long>, keys array<long>"
     described = materialize(map_batches(rows, partial(_describe, passes=passes), layout))
-    copies = described.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    copies = described.groupBy("digest").agg(F.expr("min(id) first"), F.expr("count(*) copies"))
     classes = materialize(copies)
 
     distinct = described.join(classes.select(F.col("first").alias("id"), "copies"), "id")
     vectors = _with_crowds(distinct.drop("digest"), passes)
     found = _links_in_windows(vectors, passes).union(_links_in_crowds(vectors, passes, tile_side))
     links = materialize(found)
-    roots = components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    roots = components(links.selectExpr("id AS a", "other AS b")).for_join("id AS first", "root")
     degrees = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
 
-    known = classes.join(degrees, "first", "left").join(roots.toDF("first", "root"), "first", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    verdicts = known.select("digest", n_links.alias("links"), F.coalesce("root", "first").alias("root"))
+    verdicts = classes.join(degrees, "first", "left").join(roots, "first", "left").selectExpr(
+        "digest", "coalesce(links, 0) + copies - 1 AS links", "coalesce(root, first) AS root"
+    )
     judged = described.select("id", "digest").join(verdicts, "digest")
     component = F.coalesce("root", "id")
     return rows.select("id").join(judged, "id", "left").select(

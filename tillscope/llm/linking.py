@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import (
@@ -37,8 +37,8 @@ from tillscope.llm.batches import (
 from tillscope.llm.collisions import colliding
 from tillscope.llm.components import components
 from tillscope.llm.minhash import MinHash, ShingleSets
-from tillscope.llm.tables import broadcast_if_small
 from tillscope.llm.words import Words
+from tillscope.operators.joins import Stored, broadcast_if_small
 from tillscope.sources.scratch import materialize
 
 # A block holds about this many shingles. Each text counts a surcharge, which bounds their number.
@@ -47,9 +47,11 @@ TEXT_SURCHARGE = 2**10
 # One text in so many also visits a second block of its family, which ties the blocks together.
 ENVOY_RATE = 16
 
+_SETS = ("bands", "signature", "shingles")
+
 
 def sketch(texts: DataFrame, keys: Sequence[str], scheme: MinHash, min_words: int = 1) -> DataFrame:
-    """Per `text` of at least `min_words`: its integer `keys`, `n_shingles`, `digest` and `bands`."""
+    """Per `text` of at least `min_words`: its integer `keys`, `n_shingles`, `digest`, `bands`."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches, "text"):
@@ -72,10 +74,11 @@ def _profiles(texts: DataFrame, scheme: MinHash) -> DataFrame:
             sets = ShingleSets.of(words, scheme.width, np.arange(len(part)))
             minima = scheme.minima(sets)
             sketches = map(matrix_rows, (scheme.band_keys(minima), scheme.signatures(minima)))
-            yield part["id"], *sketches, as_lists(sets.bounds, sets.hashes)
+            shingles = as_lists(sets.bounds, sets.hashes)
+            yield part["id"], part["anchor"], sets.sizes, *sketches, shingles
 
-    layout = "id long, bands array<long>, signature array<long>, shingles array<long>"
-    return map_batches(texts.select("id", "text"), kernel, layout)
+    layout = ["id long, anchor long, n_shingles long", *(f"{name} array<long>" for name in _SETS)]
+    return map_batches(texts.select("id", "anchor", "text"), kernel, ", ".join(layout))
 
 
 class _Tiles:
@@ -114,112 +117,109 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[
             for probe in range(first + 1, end):
                 if probing[probe]:
                     tiles.link(probe, first, end)
-        before = batch["label"].to_numpy()
-        moved = before != tiles.labels
-        yield before[moved], tiles.labels[moved]
+        edges = np.stack([batch["label"].to_numpy(), tiles.labels])
+        yield np.unique(edges[:, edges[0] != edges[1]], axis=1).copy()
 
 
-def _links(seats: DataFrame, profiles: DataFrame, scheme: MinHash) -> DataFrame:
+def _links(seated: DataFrame, scheme: MinHash) -> DataFrame:
     """Edges between labels, from comparing each `probe` with the other texts of its `tile`."""
-    seated = seats.select("id", "tile", "label", "probe").join(profiles, "id")
-    tiles = seated.repartition("tile").sortWithinPartitions("tile", "probe", "id")
+    needed = seated.select("tile", "probe", "label", *_SETS)
+    tiles = needed.repartition("tile").sortWithinPartitions("tile", "probe", "label")
     return map_batches(tiles, partial(_link_tiles, scheme=scheme), "a long, b long")
 
 
 def _in_blocks(texts: DataFrame, block_shingles: int) -> DataFrame:
     """Stored texts with a `block`: one of as many `parts` as the family of their `anchor` needs."""
-    weight = F.sum(F.col("n_shingles") + TEXT_SURCHARGE)
-    families = texts.groupBy("anchor").agg(F.ceil(weight / block_shingles).alias("parts"))
-    large = broadcast_if_small(materialize(families.where("parts > 1")))
-    sized = texts.join(large, "anchor", "left").fillna({"parts": 1})
-    return sized.withColumn("block", F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "parts")))
+    parts = F.expr(f"ceil(sum(n_shingles + {TEXT_SURCHARGE}) / {block_shingles}) AS parts")
+    large = Stored(texts.groupBy("anchor").agg(parts).where("parts > 1"))
+    sized = texts.join(large.for_join(), "anchor", "left").fillna({"parts": 1})
+    return sized.selectExpr("*", "xxhash64(anchor, pmod(xxhash64(id), parts)) AS block")
 
 
-def _home_seats(placed: DataFrame) -> DataFrame:
-    elsewhere = F.xxhash64("anchor", F.pmod(F.xxhash64("id", "block"), "parts"))
-    second = F.when(F.pmod(F.hash("id"), ENVOY_RATE) == 0, elsewhere).otherwise(F.col("block"))
-    tile = F.explode(F.array_distinct(F.array("block", second))).alias("tile")
-    return placed.select("id", tile, F.col("id").alias("label"), F.lit(True).alias("probe"))
+def _at_home(placed: DataFrame) -> DataFrame:
+    """Every text seated in its own block, and the envoys in one more."""
+    elsewhere = "xxhash64(anchor, pmod(xxhash64(id, block), parts))"
+    tiles = f"array_distinct(array(block, if(hash(id) % {ENVOY_RATE} = 0, {elsewhere}, block)))"
+    return placed.selectExpr("*", f"explode({tiles}) AS tile", "id AS label", "true AS probe")
 
 
-def _open_cells(placed: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_cells(members: DataFrame) -> DataFrame:
     """The members, per bucket and block, of buckets that span several blocks and components."""
-    labelled = placed.join(roots, "id", "left").withColumn("label", F.coalesce("root", "id"))
-    members = labelled.select(F.explode("keys").alias("key"), "block", "id", "label")
     cells = members.groupBy("key", "block").agg(
-        F.collect_list(F.struct("id", "label")).alias("members"),
-        F.mode("label", deterministic=True).alias("usual"),
-        F.min("label").alias("least"),
-        F.max("label").alias("greatest"),
+        F.expr("sort_array(collect_list(struct(label, id))) AS members")
+    )
+    # If one label has a majority in a cell, it is the label in the middle.
+    usual, bucket = "members[size(members) div 2].label", "OVER (PARTITION BY key)"
+    judged = cells.selectExpr(
+        "*",
+        f"min(members[0].label) {bucket} < max(element_at(members, -1).label) {bucket} AS mixed",
+        f"count(*) {bucket} AS blocks",
+        f"max_by({usual}, size(members)) {bucket} AS leading",
     )
-    bucket = Window.partitionBy("key")
-    mixed = F.min("least").over(bucket) < F.max("greatest").over(bucket)
-    leading = F.max(F.struct(F.size("members"), "usual")).over(bucket)["usual"]
-    judged = cells.withColumns({"open": mixed & (F.count("*").over(bucket) > 1), "leading": leading})
-    return judged.where("open").select("key", "block", "members", "leading")
+    return judged.where("mixed AND blocks > 1").drop("mixed", "blocks")
 
 
-def _away_seats(cells: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
+def _away_seats(cells: DataFrame, profiles: Stored, block_shingles: int) -> DataFrame:
     """Tiles in which each block of strays meets each block with which it shares an open bucket."""
-    entries = cells.select("key", "leading", F.inline("members")).where("label != leading")
-    strays = entries.groupBy("id", "label").agg(F.collect_list("key").alias("keys"))
-    placed = _in_blocks(materialize(strays.join(candidates.drop("keys"), "id")), block_shingles)
-    visiting = placed.select(F.explode("keys").alias("key"), "block", "id", "label")
-    parties = visiting.groupBy("key", F.col("block").alias("party")).agg(
-        F.collect_list(F.struct("id", "label")).alias("visitors")
+    entries = cells.selectExpr("key", "leading", "inline(members)").where("label != leading")
+    strays = entries.groupBy("id", "label").agg(F.expr("collect_list(key) AS keys"))
+    described = strays.join(profiles.for_join("id", "anchor", "n_shingles"), "id")
+    visiting = _in_blocks(materialize(described), block_shingles).selectExpr(
+        "explode(keys) AS key", "block AS party", "struct(label, id) AS visitor"
     )
-    meetings = parties.join(cells, "key").withColumn("tile", F.xxhash64("party", "block"))
-    seats = meetings.select("*", F.posexplode(F.concat("visitors", "members"))).select(
-        "tile", "col.*", (F.col("pos") < F.size("visitors")).alias("probe")
+    parties = visiting.groupBy("key", "party").agg(F.expr("collect_list(visitor) AS visitors"))
+    seats = parties.join(cells, "key").selectExpr(
+        "xxhash64(party, block) AS tile",
+        "size(visitors) AS probes",
+        "posexplode(concat(visitors, members))",
     )
-    return seats.groupBy("tile", "id", "label").agg(F.max("probe").alias("probe"))
+    return seats.groupBy("tile", "col.id", "col.label").agg(F.expr("max(pos < probes) AS probe"))
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """`id, original` for each text whose set equals that of a smaller id."""
-    classes = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    repeated = broadcast_if_small(materialize(classes.where("n > 1").drop("n")), 128)
-    matched = sketches.select("id", "digest").join(repeated, "digest")
-    return materialize(matched.where("id != original").select("id", "original"))
+def _copies(sketches: DataFrame) -> Stored:
+    """`id, root` for each text whose set equals that of a smaller id."""
+    classes = sketches.groupBy("digest").agg(F.expr("min(id) AS root"), F.expr("count(*) AS n"))
+    repeated = Stored(classes.where("n > 1")).for_join("digest", "root")
+    return Stored(sketches.join(repeated, "digest").where("id != root").select("id", "root"))
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Per text that shares a band: those `keys`, and as `anchor` the least id under any of them."""
-    entries = materialize(colliding(distinct.select(F.explode("bands").alias("key"), "id")))
-    buckets = entries.groupBy("key").agg(F.min("id").alias("anchor"), F.count("*").alias("n"))
-    members = entries.join(broadcast_if_small(materialize(buckets.where("n > 1"))), "key")
-    texts = members.groupBy("id").agg(
-        F.min("anchor").alias("anchor"), F.collect_list("key").alias("keys")
-    )
-    return materialize(texts.join(distinct.select("id", "n_shingles"), "id"))
+def _anchors(entries: DataFrame) -> Stored:
+    """Per text that shares a band, the least id under any of its band keys."""
+    buckets = entries.groupBy("key").agg(F.expr("min(id) AS anchor"), F.expr("count(*) AS n"))
+    members = entries.join(Stored(buckets.where("n > 1")).for_join("key", "anchor"), "key")
+    return Stored(members.groupBy("id").agg(F.expr("min(anchor) AS anchor")))
 
 
-def _through(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _through(members: DataFrame, roots: Stored) -> DataFrame:
     """Two levels of `id, root` as one: the roots of `members` may have `roots` of their own."""
-    above = roots.select(F.col("id").alias("root"), F.col("root").alias("top"))
-    lifted = members.join(above, "root", "left").select("id", F.coalesce("top", "root").alias("root"))
-    return lifted.unionByName(roots)
+    lifted = members.join(roots.for_join("id AS root", "root AS top"), "root", "left")
+    return roots.rows.select("id", "root").union(lifted.selectExpr("id", "coalesce(top, root)"))
 
 
 def similar_groups(
     sketches: DataFrame,
-    texts_of: Callable[[DataFrame], DataFrame],
+    with_texts: Callable[[DataFrame], DataFrame],
     scheme: MinHash,
     block_shingles: int = BLOCK_SHINGLES,
-) -> DataFrame:
-    """`id, root` for each text that reaches a smaller id over links; `root` is the least it reaches.
+) -> Stored:
+    """`id, root` for each text that reaches smaller ids over links; `root` is the least of them.
 
-    `sketches` is a stored result of `sketch` with a unique `id`. `texts_of` gets a stored table of
-    some of those ids and returns their `id, text`.
+    `sketches` is a stored result of `sketch` with a unique `id`. `with_texts` gets a narrow table
+    with some of those ids, ready to be joined to, and adds their `text`.
     """
     copies = _copies(sketches)
-    candidates = _candidates(sketches.join(broadcast_if_small(copies), "id", "left_anti"))
-    profiles = materialize(_profiles(texts_of(candidates.select("id")), scheme))
-
-    placed = _in_blocks(candidates, block_shingles)
-    roots = components(_links(_home_seats(placed), profiles, scheme))
-    cells = materialize(_open_cells(placed, roots))
-    if not cells.isEmpty():
-        seats = _away_seats(cells, candidates, block_shingles)
-        roots = _through(roots, components(_links(seats, profiles, scheme)))
-    return materialize(_through(copies.toDF("id", "root"), roots))
+    distinct = sketches.join(copies.for_join("id"), "id", "left_anti")
+    entries = materialize(colliding(distinct.selectExpr("explode(bands) AS key", "id")))
+    profiles = Stored(_profiles(with_texts(_anchors(entries).for_join()), scheme))
+
+    placed = _in_blocks(profiles.rows, block_shingles)
+    roots = components(_links(_at_home(placed), scheme))
+    groups = _through(copies.rows, roots)
+
+    blocks = broadcast_if_small(placed.select("id", "block"), profiles.count)
+    members = entries.join(blocks, "id").join(roots.for_join("id", "root"), "id", "left")
+    cells = Stored(_open_cells(members.selectExpr("*", "coalesce(root, id) AS label")))
+    if cells.count:
+        seats = Stored(_away_seats(cells.rows, profiles, block_shingles)).for_join()
+        groups = _through(groups, components(_links(profiles.rows.join(seats, "id"), scheme)))
+    return Stored(groups)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.tables import one_per_id, whole_row
 from tillscope.llm.words import word_count
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import Stored, lookup
 from tillscope.operators.ranking import with_position
 from tillscope.sources.scratch import materialize
 
@@ -120,11 +120,12 @@ class Mixer:
         )
         settled = [searches.where("threshold IS NOT NULL")]
         for free_bits in range(HASH_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-            searches = searches.where("threshold IS NULL")
-            if searches.isEmpty():
-                break
-            searches = materialize(_refine(self._sizes, searches, free_bits))
+            narrowed = _refine(self._sizes, searches.where("threshold IS NULL"), free_bits)
+            level = Stored(narrowed, measure="threshold IS NULL")
+            searches = level.rows
             settled.append(searches.where("threshold IS NOT NULL"))
+            if not level.total:
+                break
         columns = ["source", "share", "source_size", "target", "passes", "threshold"]
         return materialize(reduce(DataFrame.unionByName, settled).select(columns))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.linking import BLOCK_SHINGLES, similar_groups, sketch
 from tillscope.llm.minhash import MinHash
-from tillscope.llm.tables import broadcast_if_small, column, one_per_id
+from tillscope.llm.tables import column, one_per_id
 from tillscope.sources.scratch import materialize
 
 
@@ -25,17 +25,15 @@ class NearDuplicates:
         self._docs = one_per_id(docs, "doc_id")
         texts = self._docs.select(F.col("doc_id").cast("long").alias("id"), "text")
         self._sketches = materialize(sketch(texts, ["id"], scheme))
-
-        def texts_of(ids: DataFrame) -> DataFrame:
-            return texts.join(broadcast_if_small(ids), "id", "left_semi")
-
-        self._surplus = similar_groups(self._sketches, texts_of, scheme, block_shingles)
+        self._surplus = similar_groups(
+            self._sketches, lambda wanted: texts.join(wanted, "id"), scheme, block_shingles
+        )
 
     def components(self) -> DataFrame:
-        """Per document: `n_shingles`, the least `doc_id` of its group, and whether it is that one."""
+        """Per document: `n_shingles`, the least `doc_id` of its group, and whether it is that."""
         ids = self._docs.select(F.col("doc_id").cast("long").alias("id"))
         sized = ids.join(self._sketches.select("id", "n_shingles"), "id", "left")
-        return sized.join(self._surplus, "id", "left").select(
+        return sized.join(self._surplus.for_join(), "id", "left").select(
             F.col("id").alias("doc_id"),
             F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
             F.coalesce("root", "id").alias("component_id"),
@@ -44,6 +42,5 @@ class NearDuplicates:
 
     def survivors(self) -> DataFrame:
         """The document with the least `doc_id` of each group, with all its columns."""
-        surplus = broadcast_if_small(self._surplus.select(F.col("id").alias("doc_id")))
-        kept = self._docs.join(surplus, "doc_id", "left_anti")
+        kept = self._docs.join(self._surplus.for_join("id AS doc_id"), "doc_id", "left_anti")
         return kept.select(*map(column, self._docs.columns))

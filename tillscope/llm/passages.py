@@ -29,8 +29,8 @@ from tillscope.llm.batches import (
     slices,
 )
 from tillscope.llm.collisions import colliding
-from tillscope.llm.tables import broadcast_if_small
 from tillscope.llm.words import GOLDEN, Words
+from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
 
@@ -79,7 +79,8 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator
         texts, firsts, lengths = found.texts[shared], found.firsts[shared], found.lengths[shared]
         windows = words.sequence_hashes(width)[ranges(firsts, lengths)].view(np.int64)
         starts = firsts - words.bounds[texts]
-        yield found.anchors[shared], part["id"].take(texts), starts, as_lists(offsets(lengths), windows)
+        lists = as_lists(offsets(lengths), windows)
+        yield found.anchors[shared], part["id"].take(texts), starts, lists
 
 
 def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
@@ -87,7 +88,8 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]
     for batch in batches:
         keys, (bounds, windows) = batch["key"].to_numpy(), from_lists(batch["windows"])
         row = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        ids, starts = batch["id"].to_numpy()[row], ranges(batch["start"].to_numpy(), np.diff(bounds))
+        ids = batch["id"].to_numpy()[row]
+        starts = ranges(batch["start"].to_numpy(), np.diff(bounds))
         _, first, which = np.unique(windows, return_index=True, return_inverse=True)
         repeated = ids > ids[first][which]
 
@@ -106,11 +108,11 @@ def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     """
     anchors = map_batches(texts, partial(_anchors, width=width), "id long, keys array<long>")
     shared = colliding(materialize(anchors).select(F.explode("keys").alias("key"), "id"))
-    suspects = materialize(shared.groupBy("id").agg(F.collect_list("key").alias("keys")))
-    fetched = texts.join(broadcast_if_small(suspects.select("id")), "id", "left_semi")
+    suspects = Stored(shared.groupBy("id").agg(F.collect_list("key").alias("keys")))
+    fetched = texts.join(suspects.for_join("id"), "id", "left_semi")
     layout = "key long, id long, start long, windows array<long>"
     describe = partial(_shared_stretches, width=width)
-    stretches = map_batches(fetched.join(suspects, "id"), describe, layout)
+    stretches = map_batches(fetched.join(suspects.rows, "id"), describe, layout)
 
     in_order = stretches.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     layout = "id long, start long, end long, window long"

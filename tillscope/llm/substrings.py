@@ -17,15 +17,18 @@ from tillscope.llm.batches import annotate, as_binary, as_lists, covered, offset
 from tillscope.llm.linking import similar_groups, sketch
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.passages import repeated_passages
-from tillscope.llm.tables import KEY_ROW_BYTES, broadcast_if_small, one_per_id, whole_row
+from tillscope.llm.tables import one_per_id, whole_row
 from tillscope.llm.words import Words
+from tillscope.operators.joins import Stored
+from tillscope.session import concurrently
 from tillscope.sources.scratch import materialize
 
 MIN_WORDS = 50
 # Paragraphs far outnumber documents, so their bands may lose one borderline pair in 10,000.
 PARAGRAPH_SCHEME = MinHash(threshold=0.8, miss=1e-4)
 
-CLEANED = "text string, n_words long, n_removed_words long, removed array<struct<start long, end long>>"
+CLEANED = """text string, n_words long, n_removed_words long,
+    removed array<struct<start long, end long>>"""
 
 
 def _paragraphs(texts: DataFrame) -> DataFrame:
@@ -45,17 +48,17 @@ def duplicate_paragraphs(
     sketches = materialize(described.withColumn("id", F.monotonically_increasing_id()))
     places = sketches.select("id", "doc_id", "line")
 
-    def texts_of(ids: DataFrame) -> DataFrame:
-        wanted = broadcast_if_small(materialize(places.join(ids, "id")))
+    def with_texts(ids: DataFrame) -> DataFrame:
+        wanted = Stored(places.join(ids, "id")).for_join()
         holders = texts.join(wanted, "doc_id", "left_semi")
         return _paragraphs(holders).join(wanted, ["doc_id", "line"])
 
-    linked = similar_groups(sketches, texts_of, scheme)
-    roots = linked.select(F.col("root").alias("id"), "root").distinct()
-    members = materialize(linked.unionByName(roots).join(places, "id"))
+    linked = similar_groups(sketches, with_texts, scheme)
+    joined = places.join(linked.for_join(), "id", "left")
+    rooted = joined.withColumn("root", F.coalesce("root", "id"))
     place = F.struct("doc_id", "line")
-    firsts = materialize(members.groupBy("root").agg(F.min(place).alias("first")))
-    clustered = members.join(broadcast_if_small(firsts), "root")
+    clusters = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    clustered = rooted.join(Stored(clusters.where("n > 1")).for_join("root", "first"), "root")
     return clustered.where(place != F.col("first")).select("doc_id", "line", "first")
 
 
@@ -66,7 +69,8 @@ def _doomed_words(words: Words, lines: pa.ListArray, spans: pa.ListArray) -> np.
     line = np.searchsorted(breaks, words.byte_bounds[text]) + lines.flatten().to_numpy()
     edges = np.concatenate([[0], breaks, [len(words.data)]])
     own_bytes = words.byte_bounds[text], words.byte_bounds[text + 1]
-    starts, ends = (words.starts.searchsorted(edges[at].clip(*own_bytes)) for at in (line, line + 1))
+    sides = (edges[at].clip(*own_bytes) for at in (line, line + 1))
+    starts, ends = map(words.starts.searchsorted, sides)
 
     base = words.bounds[spans.value_parent_indices().to_numpy()]
     span_starts, span_ends = (base + side.to_numpy() for side in spans.flatten().flatten())
@@ -123,15 +127,20 @@ class Repeats:
             raise ValueError("a repeat has at least one word")
         self._docs = one_per_id(docs, "doc_id")
         texts = self._docs.select(F.col("doc_id").cast("long"), "text")
-        lines = duplicate_paragraphs(texts, scheme, min_words).select("doc_id", "line")
-        passages = repeated_passages(texts.toDF("id", "text"), min_words)
+        lines, passages = concurrently(
+            docs.sparkSession,
+            [
+                lambda: duplicate_paragraphs(texts, scheme, min_words).drop("first"),
+                lambda: repeated_passages(texts.toDF("id", "text"), min_words),
+            ],
+        )
         spans = passages.select(F.col("id").alias("doc_id"), F.struct("start", "end").alias("span"))
         per_document = lines.unionByName(spans, allowMissingColumns=True).groupBy("doc_id")
         cuts = per_document.agg(
             F.collect_list("line").alias("lines"), F.collect_list("span").alias("spans")
         )
-        size = 2 * KEY_ROW_BYTES + 8 * F.size("lines") + 32 * F.size("spans")
-        self._cuts = broadcast_if_small(materialize(cuts), size)
+        stored = Stored(cuts, measure="32 + 8 * size(lines) + 32 * size(spans)")
+        self._cuts = stored.for_join(extra_bytes=stored.total)
 
     def _apply(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         marked = rows.join(self._cuts, "doc_id", "left")
@@ -148,4 +157,5 @@ class Repeats:
         rows = self._docs.select("doc_id", "text", whole_row(self._docs))
         light = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
         left = self._apply(light, ["row"]).where("n_removed_words < n_words OR n_words = 0")
-        return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        restored = F.col("row").withField("text", F.col("text"))
+        return left.select(restored.alias("row")).select("row.*")

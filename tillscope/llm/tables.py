@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 2**20
-# What a row of a few integers takes in a broadcast hash table.
-KEY_ROW_BYTES = 64
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks."""
@@ -34,12 +30,3 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     settled = packed.join(repeated, key, "left_semi").groupBy(key).agg(chosen)
     return packed.join(repeated, key, "left_anti").unionByName(settled).select("row.*")
-
-
-def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = KEY_ROW_BYTES) -> DataFrame:
-    """A stored table, marked for broadcast if its rows measure at most `BROADCAST_BYTES` in all.
-
-    This spares the texts that it is joined to a shuffle. A larger table is joined by shuffling.
-    """
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
