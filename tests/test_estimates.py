@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import connect
-from tests.rows import line
+from tests.rows import by_key, line
 from tillscope.operators import trends
 from tillscope.operators.rfm import FEATURES
 from tillscope.plans import marts
