@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.operators.joins import Stored
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks."""
@@ -26,7 +28,7 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     repeated = named.select(key).groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return named
-    packed = named.select(key, whole_row(named))
+    packed, repeated = named.select(key, whole_row(named)), Stored(repeated).for_join()
     chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     settled = packed.join(repeated, key, "left_semi").groupBy(key).agg(chosen)
     return packed.join(repeated, key, "left_anti").unionByName(settled).select("row.*")
