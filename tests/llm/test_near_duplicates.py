@@ -79,4 +79,4 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, end) for end in range(500, 900)), (7, 7), (7, None)]
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 900), 999], 500)
-    assert by_key(components(table(spark, edges, "a long, b long")), "root") == expected
+    assert by_key(components(table(spark, edges, "a long, b long")).rows, "root") == expected

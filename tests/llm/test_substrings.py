@@ -59,15 +59,18 @@ def test_removals_equal_brute_force_and_leave_other_text_untouched(cluster_like)
 
 
 def test_cleaning_keeps_columns_and_line_breaks_and_drops_what_is_all_repeats(spark):
-    shapes = ["{}", "a\n{}\nb", "c {} d", "e {}\nf", "g\n{} h", "{}\ni", "j\n{}\n", " {} "]
-    rows = [(at, shape.format(PASSAGE), None) for at, shape in enumerate(shapes)]
+    own = {name: prose(name, 20) for name in "abcdefghij"}
+    shapes = ["{}", "{a}\n{}\n{b}", "{c} {} {d}", "{e} {}\n{f}", "{g}\n{} {h}", "{}\n{i}"]
+    shapes += ["{j}\n{}\n", " {} "]
+    rows = [(at, shape.format(PASSAGE, **own), None) for at, shape in enumerate(shapes)]
     odd = [rows[0], (None, PASSAGE, None), (20, None, None), (21, "", None)]
     docs = with_clashing_columns(table(spark, rows + odd, DOCUMENTS))
     cleaned = Repeats(docs).cleaned()
     left = sorted(cleaned.collect())
     assert cleaned.columns == docs.columns and {row[2:] for row in left} == {docs.first()[2:]}
-    texts = [PASSAGE, "a\nb", "c d", "e\nf", "g\nh", "i", "j\n", None, ""]
-    assert [row.text for row in left] == texts
+    kept = ["{}", "{a}\n{b}", "{c} {d}", "{e}\n{f}", "{g}\n{h}", "{i}", "{j}\n"]
+    texts = [shape.format(PASSAGE, **own) for shape in kept]
+    assert [row.text for row in left] == [*texts, None, ""]
 
 
 def test_an_empty_table_has_no_repeats(spark):
