@@ -32,6 +32,7 @@ PERSONAL_COLUMNS = (
         (table, "customer_id")
         for table in (
             tables.CUSTOMERS,
+            tables.copies("customers"),
             tables.quarantine("customers"),
             tables.quarantine("transactions"),
             loading.UNPRICED_ORDER_LINES,
