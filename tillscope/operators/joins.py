@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.session import shuffle_partitions
@@ -32,16 +32,14 @@ def broadcast_if_small(rows: DataFrame, count: int, extra_bytes: int = 0) -> Dat
 
 
 class Stored:
-    """A table written to the shared folder and measured on the way, which takes no job of its own.
-
-    `count` is its number of rows and `total` the sum of `measure` over them.
-    """
+    """A table written to the shared folder, with its row `count` and the `total` of `measure`."""
 
     def __init__(self, rows: DataFrame, measure: str = "0") -> None:
-        seen = Observation()
-        figures = F.expr("count(*) AS count"), F.expr(f"sum(bigint({measure})) AS total")
-        self.rows = materialize(rows.observe(seen, *figures))
-        self.count, self.total = (value or 0 for value in map(seen.get.get, ("count", "total")))
+        self.rows = materialize(rows)
+        # An Observation would save this job, but in Spark 4.1 it leaves the session unserializable,
+        # which breaks every freshly fitted pyspark.ml model from then on.
+        figures = self.rows.selectExpr("count(*)", f"coalesce(sum(bigint({measure})), 0)")
+        self.count, self.total = figures.first()
 
     def for_join(self, *columns: str, extra_bytes: int = 0) -> DataFrame:
         """Some narrow `columns`, by default all, as the small side of a join.
