@@ -40,6 +40,11 @@ def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, frames, t
     assert seen == expected
 
 
+def test_a_report_with_crlf_line_ends_keeps_a_quoted_crlf(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'number,note\r\n1,"a\r\nb\nc"\r\n2,d\r\n')
+    assert tuples(read_csv(spark, str(tmp_path), NOTES)) == [(1, "a\r\nb\nc"), (2, "d")]
+
+
 def test_raw_csv_binds_by_name_and_pads_short_records(spark, tmp_path):
     path = tmp_path / "notes.csv"
     path.write_text('note,extra.1,number\r\n"a, b",x,1\r\n,y,2\r\n\r\ncut short\r\n', "utf-8-sig")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillscope.sources.files import Folder
 from tillscope.sources.records import read_records
-from tillscope.sources.schemas import RAW_RECORD, TEXT, as_text
+from tillscope.sources.schemas import RAW_RECORD, TEXT
 
 # Headed UTF-8 CSV with doubled quotes. Spark's defaults would trim text and use backslashes.
 CSV_DIALECT = {
@@ -49,21 +49,24 @@ def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT).csv(path)
 
 
-def _in_file_order(reader: DataFrameReader, path: str, schema: StructType) -> StructType:
-    header = reader.csv(path).columns
+def _in_file_order(header: list[str], path: str, schema: StructType) -> StructType:
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return StructType([schema[n] if n in schema.names else StructField(n, TEXT) for n in header])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export of `write_csv`, binding the columns of `schema` by their header names.
+    """Read a saved report or export, binding the columns of `schema` by their header names.
 
     An empty field is empty text in a text column and null elsewhere. A missing column, a malformed
     record or a file with a different header is an error. Each file is one task.
     """
     reader = spark.read.options(multiLine=True, enforceSchema=False, lineSep="\n", **CSV_DIALECT)
-    rows = reader.csv(path, _in_file_order(reader, path, schema), mode="FAILFAST")
+    header = reader.csv(path).columns
+    # A line end that Spark has to guess would also be normalised inside quoted fields.
+    if header and header[-1].endswith("\r"):
+        header = reader.option("lineSep", "\r\n").csv(path).columns
+    rows = reader.csv(path, _in_file_order(header, path, schema), mode="FAILFAST")
     return rows.select(schema.names).fillna("")
 
 
@@ -83,8 +86,8 @@ def read_raw_csv(
     may have slipped into the wrong columns. A `tolerant` read returns its text as `RAW_RECORD`
     instead, a column that is null for all others.
     """
-    reader = spark.read.options(multiLine=True, **CSV_DIALECT)
-    names = _in_file_order(reader, path, as_text(schema)).names
+    header = spark.read.options(multiLine=True, **CSV_DIALECT).csv(path).columns
+    names = _in_file_order(header, path, schema).names
     layout = ", ".join(f"_{at} string" for at in range(len(names)))
     dialect = {name: str(value) for name, value in CSV_DIALECT.items()} | {"header": "false"}
     fields = F.from_csv("record", layout, dialect)
