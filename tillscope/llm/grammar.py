@@ -11,14 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from tillscope.llm.batches import offsets, ranges, run_bounds
-from tillscope.llm.words import scramble
+from tillscope.llm.words import GOLDEN
 
 # A rule takes the room of four symbols, so it pays from its fifth use.
 MIN_USES = 5
-# Sweeps end once one shortens the sequence by less than this share.
+# Sweeps end once one brings less than this share of all the savings so far.
 MIN_GAIN = 0.02
 
 
@@ -63,18 +62,16 @@ class Grammar:
         return self.alphabet[symbols[start - bounds[first] : stop - bounds[first]]]
 
 
-def _winners(pair: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The places whose `pair` is frequent and outranks both pairs that overlap it."""
-    counts = np.bincount(pair)
+def _winners(slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places whose pair is frequent and outranks both pairs that overlap it."""
+    counts = np.bincount(slots)
     often = np.flatnonzero(counts >= MIN_USES)
     ranks = np.zeros(len(counts), np.int32)
-    # Equal counts are ranked by a hash, or a repeated passage would shrink only from one end.
-    by_rank = often[np.lexsort((scramble(often.view(np.uint64)), counts[often]))]
-    ranks[by_rank] = np.arange(1, len(often) + 1)
+    # Equal counts are ranked by slot, or a repeated passage would shrink only from one end.
+    ranks[often[np.argsort(counts[often], kind="stable")]] = np.arange(1, len(often) + 1)
 
-    padded = np.zeros(len(pair) + 2, np.int32)
-    rank = padded[1:-1]
-    rank[:] = ranks.take(pair)
+    padded = np.zeros(len(slots) + 2, np.int32)
+    rank = ranks.take(slots, mode="clip", out=padded[1:-1])
     padded[bounds] = 0
     # In a run of one symbol the same pair overlaps itself, and every second one gives way.
     inner = np.flatnonzero((rank == padded[:-2]) & (rank > 0))
@@ -83,38 +80,51 @@ def _winners(pair: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero((rank > padded[:-2]) & (rank > padded[2:]))
 
 
+def _best_pairs(
+    sequence: np.ndarray, bounds: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to `most` pairs that are worth a rule, the places to replace, and which pair is at each.
+
+    Pairs are counted in the slots of a hash table, which is several times faster than sorting them.
+    Where pairs share a slot only one is replaced, so a collision can delay a rule but not spoil it.
+    """
+    bits, width = max(len(sequence).bit_length() - 2, 12), sequence.itemsize
+    codes = np.ndarray(len(sequence) - 1, f"u{2 * width}", sequence, strides=(width,)).copy()
+    slots = codes * GOLDEN
+    slots >>= np.uint64(64 - bits)
+    places = _winners(slots.view(np.int64), bounds)
+
+    slots, codes = slots.view(np.int64)[places], codes[places]
+    owners = np.zeros(2**bits, codes.dtype)
+    owners[slots] = codes
+    owning = owners[slots] == codes
+    uses = np.bincount(slots[owning])
+    paying = np.flatnonzero(uses >= MIN_USES)
+    best = paying[np.argsort(-uses[paying], kind="stable")[:most]]
+    numbers = np.full(2**bits, -1, np.int32)
+    numbers[best] = np.arange(len(best))
+    which = numbers[slots]
+    replaced = owning & (which >= 0)
+    return owners[best].view(sequence.dtype).reshape(-1, 2), places[replaced], which[replaced]
+
+
 def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
-    """The grammar of documents whose non-negative `ids` lie end to end between `bounds`."""
+    """The grammar of one or more documents whose non-negative `ids` lie between `bounds`."""
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present)
-    kind, wide = (np.uint16, np.uint32) if len(alphabet) < 2**16 else (np.uint32, np.uint64)
+    kind = np.uint16 if len(alphabet) < 2**16 else np.uint32
     sequence = (np.cumsum(present) - 1).astype(kind).take(ids)
     rules, lengths = np.empty((0, 2), kind), np.ones(len(alphabet), np.int64)
 
     while free := np.iinfo(kind).max - len(lengths):
-        codes = pa.array(sequence[:-1].astype(wide) * wide(len(lengths)) + sequence[1:])
-        numbered = codes.dictionary_encode()
-        pair = numbered.indices.to_numpy().astype(np.intp)
-        places = _winners(pair, bounds)
-        uses = np.bincount(pair[places])
-        paying = np.flatnonzero(uses >= MIN_USES)
         # Half the free symbols are left for the pairs that this sweep brings about.
-        best = paying[np.argsort(-uses[paying], kind="stable")[: (free + 1) // 2]]
-        new_symbol = np.zeros(len(uses), kind)
-        new_symbol[best] = len(lengths) + np.arange(len(best))
-
-        replacement = new_symbol[pair[places]]
-        replaced = np.flatnonzero(replacement > 0)
-        places, before = places[replaced], len(sequence)
-        sequence[places] = replacement[replaced]
-        staying = np.ones(before, bool)
+        pairs, places, which = _best_pairs(sequence, bounds, (free + 1) // 2)
+        sequence[places] = len(lengths) + which
+        staying = np.ones(len(sequence), bool)
         staying[places + 1] = False
-        sequence = sequence[np.flatnonzero(staying)]
-        bounds = bounds - np.searchsorted(places, bounds)
-
-        halves = np.divmod(numbered.dictionary.to_numpy()[best], wide(len(lengths)))
-        rules = np.concatenate([rules, np.stack(halves, axis=1).astype(kind)])
-        lengths = np.concatenate([lengths, lengths[halves[0]] + lengths[halves[1]]])
-        if len(places) <= MIN_GAIN * before:
+        sequence, bounds = sequence[np.flatnonzero(staying)], bounds - places.searchsorted(bounds)
+        rules = np.concatenate([rules, pairs])
+        lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1)])
+        if len(places) <= MIN_GAIN * (len(ids) - len(sequence)):
             break
     return Grammar(alphabet.astype(np.int32), rules, lengths[len(alphabet) :], sequence, bounds)
