@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, table, with_clashing_columns
-from tests.rows import by_key
 from tillscope.llm.mixing import Mixer, cyclic_weights
 from tillscope.llm.queries import plan_standard_mix
 

@@ -145,7 +145,8 @@ def read_documents(
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard_start, doc_ids, grammar in _opened(batches):
-            first, end = doc_ids.searchsorted(first_doc_id), doc_ids.searchsorted(last_doc_id, "right")
+            first = doc_ids.searchsorted(first_doc_id)
+            end = doc_ids.searchsorted(last_doc_id, "right")
             if first < end:
                 bounds = grammar.document_bounds()[first : end + 1]
                 ids = as_lists(bounds - bounds[0], grammar.expand(bounds[0], bounds[-1]))
@@ -158,7 +159,7 @@ def read_documents(
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids from place `start` up to `stop` of the whole store, as `start` and `ids` per shard."""
+    """The ids from place `start` up to `stop` of the store, as `start` and `ids` per shard."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard_start, _, grammar in _opened(batches):
