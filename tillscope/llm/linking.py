@@ -143,37 +143,41 @@ def _at_home(placed: DataFrame) -> DataFrame:
     return placed.selectExpr("*", f"explode({tiles}) AS tile", "id AS label", "true AS probe")
 
 
-def _open_cells(members: DataFrame) -> DataFrame:
-    """The members, per bucket and block, of buckets that span several blocks and components."""
-    cells = members.groupBy("key", "block").agg(
-        F.expr("sort_array(collect_list(struct(label, id))) AS members")
+def _open_buckets(members: DataFrame) -> Stored:
+    """The buckets that span several blocks and components, each with its `leading` label."""
+    camps = members.groupBy("key", "label").agg(
+        F.expr("count(*) AS size"), F.expr("min(block) AS first"), F.expr("max(block) AS last")
     )
-    # If one label has a majority in a cell, it is the label in the middle.
-    usual, bucket = "members[size(members) div 2].label", "OVER (PARTITION BY key)"
-    judged = cells.selectExpr(
-        "*",
-        f"min(members[0].label) {bucket} < max(element_at(members, -1).label) {bucket} AS mixed",
-        f"count(*) {bucket} AS blocks",
-        f"max_by({usual}, size(members)) {bucket} AS leading",
+    buckets = camps.groupBy("key").agg(
+        F.expr("max_by(label, size) AS leading"),
+        F.expr("count(*) > 1 AND min(first) < max(last) AS open"),
     )
-    return judged.where("mixed AND blocks > 1").drop("mixed", "blocks")
+    return Stored(buckets.where("open").drop("open"))
 
 
-def _away_seats(cells: DataFrame, profiles: Stored, block_shingles: int) -> DataFrame:
+def _away_seats(members: DataFrame, profiles: Stored, block_shingles: int) -> DataFrame:
     """Tiles in which each block of strays meets each block with which it shares an open bucket."""
-    entries = cells.selectExpr("key", "leading", "inline(members)").where("label != leading")
-    strays = entries.groupBy("id", "label").agg(F.expr("collect_list(key) AS keys"))
+    cells = members.groupBy("key", "block").agg(F.expr("collect_list(struct(label, id)) members"))
+    outvoted = members.where("label != leading")
+    strays = outvoted.groupBy("id", "label").agg(F.expr("collect_list(key) AS keys"))
     described = strays.join(profiles.for_join("id", "anchor", "n_shingles"), "id")
     visiting = _in_blocks(materialize(described), block_shingles).selectExpr(
         "explode(keys) AS key", "block AS party", "struct(label, id) AS visitor"
     )
     parties = visiting.groupBy("key", "party").agg(F.expr("collect_list(visitor) AS visitors"))
-    seats = parties.join(cells, "key").selectExpr(
+    # Two blocks may meet in many buckets, but a text takes only one seat in their tile.
+    tiles = parties.join(cells, "key").groupBy("party", "block").agg(
+        F.expr("array_distinct(flatten(collect_list(visitors))) AS visitors"),
+        F.expr("array_distinct(flatten(collect_list(members))) AS members"),
+    )
+    seats = tiles.selectExpr(
         "xxhash64(party, block) AS tile",
         "size(visitors) AS probes",
-        "posexplode(concat(visitors, members))",
+        "array_union(visitors, members) AS seated",
+    )
+    return seats.selectExpr("tile", "probes", "posexplode(seated)").selectExpr(
+        "tile", "col.id", "col.label", "pos < probes AS probe"
     )
-    return seats.groupBy("tile", "col.id", "col.label").agg(F.expr("max(pos < probes) AS probe"))
 
 
 def _copies(sketches: DataFrame) -> Stored:
@@ -217,9 +221,11 @@ def similar_groups(
     groups = _through(copies.rows, roots)
 
     blocks = broadcast_if_small(placed.select("id", "block"), profiles.count)
-    members = entries.join(blocks, "id").join(roots.for_join("id", "root"), "id", "left")
-    cells = Stored(_open_cells(members.selectExpr("*", "coalesce(root, id) AS label")))
-    if cells.count:
-        seats = Stored(_away_seats(cells.rows, profiles, block_shingles)).for_join()
+    rooted = entries.join(blocks, "id").join(roots.for_join("id", "root"), "id", "left")
+    members = rooted.selectExpr("key", "block", "id", "coalesce(root, id) AS label")
+    unsettled = _open_buckets(members)
+    if unsettled.count:
+        contested = materialize(members.join(unsettled.for_join(), "key"))
+        seats = Stored(_away_seats(contested, profiles, block_shingles)).for_join()
         groups = _through(groups, components(_links(profiles.rows.join(seats, "id"), scheme)))
     return Stored(groups)
