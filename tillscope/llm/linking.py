@@ -37,13 +37,14 @@ from tillscope.llm.batches import (
 from tillscope.llm.collisions import colliding
 from tillscope.llm.components import components
 from tillscope.llm.minhash import MinHash, ShingleSets
+from tillscope.llm.tables import in_blocks
 from tillscope.llm.words import Words
 from tillscope.operators.joins import Stored, broadcast_if_small
 from tillscope.sources.scratch import materialize
 
 # A block holds about this many shingles. Each text counts a surcharge, which bounds their number.
 BLOCK_SHINGLES = 2**20
-TEXT_SURCHARGE = 2**10
+TEXT_WEIGHT = "n_shingles + 1024"
 # One text in so many also visits a second block of its family, which ties the blocks together.
 ENVOY_RATE = 16
 
@@ -128,14 +129,6 @@ def _links(seated: DataFrame, scheme: MinHash) -> DataFrame:
     return map_batches(tiles, partial(_link_tiles, scheme=scheme), "a long, b long")
 
 
-def _in_blocks(texts: DataFrame, block_shingles: int) -> DataFrame:
-    """Stored texts with a `block`: one of as many `parts` as the family of their `anchor` needs."""
-    parts = F.expr(f"ceil(sum(n_shingles + {TEXT_SURCHARGE}) / {block_shingles}) AS parts")
-    large = Stored(texts.groupBy("anchor").agg(parts).where("parts > 1"))
-    sized = texts.join(large.for_join(), "anchor", "left").fillna({"parts": 1})
-    return sized.selectExpr("*", "xxhash64(anchor, pmod(xxhash64(id), parts)) AS block")
-
-
 def _at_home(placed: DataFrame) -> DataFrame:
     """Every text seated in its own block, and the envoys in one more."""
     elsewhere = "xxhash64(anchor, pmod(xxhash64(id, block), parts))"
@@ -161,7 +154,7 @@ def _away_seats(members: DataFrame, profiles: Stored, block_shingles: int) -> Da
     outvoted = members.where("label != leading")
     strays = outvoted.groupBy("id", "label").agg(F.expr("collect_list(key) AS keys"))
     described = strays.join(profiles.for_join("id", "anchor", "n_shingles"), "id")
-    visiting = _in_blocks(materialize(described), block_shingles).selectExpr(
+    visiting = in_blocks(materialize(described), TEXT_WEIGHT, block_shingles).selectExpr(
         "explode(keys) AS key", "block AS party", "struct(label, id) AS visitor"
     )
     parties = visiting.groupBy("key", "party").agg(F.expr("collect_list(visitor) AS visitors"))
@@ -216,7 +209,7 @@ def similar_groups(
     entries = materialize(colliding(distinct.selectExpr("explode(bands) AS key", "id")))
     profiles = Stored(_profiles(with_texts(_anchors(entries).for_join()), scheme))
 
-    placed = _in_blocks(profiles.rows, block_shingles)
+    placed = in_blocks(profiles.rows, TEXT_WEIGHT, block_shingles)
     roots = components(_links(_at_home(placed), scheme))
     groups = _through(copies.rows, roots)
 

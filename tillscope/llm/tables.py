@@ -32,3 +32,14 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     settled = packed.join(repeated, key, "left_semi").groupBy(key).agg(chosen)
     return packed.join(repeated, key, "left_anti").unionByName(settled).select("row.*")
+
+
+def in_blocks(stored: DataFrame, weight: str, capacity: int) -> DataFrame:
+    """Rows with a `block`, which holds about `capacity` at most of the SQL expression `weight`.
+
+    The rows with one `anchor` are dealt by `id` into as many `parts` as that takes.
+    """
+    parts = F.expr(f"ceil(sum({weight}) / {capacity}) AS parts")
+    large = Stored(stored.groupBy("anchor").agg(parts).where("parts > 1"))
+    sized = stored.join(large.for_join(), "anchor", "left").fillna({"parts": 1})
+    return sized.selectExpr("*", "xxhash64(anchor, pmod(xxhash64(id), parts)) AS block")
