@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillscope.session import concurrently
 from tillscope.sources.files import Folder
 from tillscope.sources.records import read_records
 from tillscope.sources.schemas import RAW_RECORD, TEXT
@@ -86,7 +87,10 @@ def read_raw_csv(
     may have slipped into the wrong columns. A `tolerant` read returns its text as `RAW_RECORD`
     instead, a column that is null for all others.
     """
-    header = spark.read.options(multiLine=True, **CSV_DIALECT).csv(path).columns
+    reader = spark.read.options(multiLine=True, **CSV_DIALECT)
+    header, records = concurrently(
+        spark, [lambda: reader.csv(path).columns, lambda: read_records(spark, path)]
+    )
     names = _in_file_order(header, path, schema).names
     layout = ", ".join(f"_{at} string" for at in range(len(names)))
     dialect = {name: str(value) for name, value in CSV_DIALECT.items()} | {"header": "false"}
@@ -102,7 +106,7 @@ def read_raw_csv(
     wanted = F.when(F.col("header"), F.when(conforms, False).otherwise(refusal("another header")))
     if not tolerant:
         wanted = wanted.when(count > len(names), refusal("too many fields"))
-    parsed = read_records(spark, path).where(wanted.otherwise(True)).withColumn("fields", fields)
+    parsed = records.where(wanted.otherwise(True)).withColumn("fields", fields)
     columns = [F.col("fields")[place].alias(name) for name, place in places.items()]
     overlong = [F.when(count > len(names), F.col("record")).alias(RAW_RECORD)] if tolerant else []
     return parsed.select(*columns, *overlong)
