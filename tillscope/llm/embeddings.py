@@ -5,8 +5,9 @@ compared with a bounded window of their neighbours, and the verified pairs of al
 
 Keys begin with a prefix just long enough that the vectors sharing one, a run, normally fit in the
 window, and there are enough passes that a pair at the threshold shares a prefix in at least one.
-A crowded run, which does not fit, is cut into tiles that compare all of its pairs and report only
-counts and a spanning forest. So the window loses no link, and no dense group lists its pairs.
+The members of crowded runs, which do not fit, are compared block by block instead, once for all
+passes, and only counts and a spanning forest leave a task. So the window loses no link, and no
+dense group lists its pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from tillscope.llm.batches import (
     whole_groups,
 )
 from tillscope.llm.components import components, local_roots
-from tillscope.llm.tables import one_per_id
+from tillscope.llm.tables import in_blocks, one_per_id
 from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
@@ -107,16 +108,16 @@ def _window_pairs(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator
 
 
 def _tile_links(tile: pa.RecordBatch, threshold: float) -> Columns:
-    """Per linked vector of a tile: its links that no earlier pass counts, and its local root."""
+    """Per linked vector of a tile: its links to those with which it is in a crowd, and its root."""
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     units, crowds = as_matrix(tile["unit"]), as_matrix(tile["crowds"])
     left, right = (np.flatnonzero(np.asarray(tile[side])) for side in ("left", "right"))
     similar = units[left] @ units[right].T >= threshold
     a, b = np.nonzero(np.triu(similar, 1) if len(left) == len(right) == len(ids) else similar)
-    a, b = left[a], right[b]
-    for crowd in crowds.T[: tile["pass"][0].as_py()]:
-        uncounted = (crowd[a] != crowd[b]) | (crowd[a] < 0)
-        a, b = a[uncounted], b[uncounted]
+    a, b, unmet = left[a], right[b], np.arange(len(a))
+    for crowd in crowds.T:
+        unmet = unmet[(crowd[a[unmet]] != crowd[b[unmet]]) | (crowd[a[unmet]] < 0)]
+    a, b = np.delete(a, unmet), np.delete(b, unmet)
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     linked = links > 0
     return ids[linked], ids[local_roots(len(ids), a, b)[linked]], links[linked].astype(np.int64)
@@ -129,26 +130,29 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 
 
 def _placed(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """One row per vector and `pass`, with its `key` and the `prefix` that names its run."""
-    rows = vectors.select("*", F.posexplode("keys").alias("pass", "key"))
-    return rows.withColumn("prefix", F.shiftright("key", KEY_BITS - passes.prefix_bits))
+    """One row per vector and `pass`, with its `key` and the number of its `run`."""
+    prefix = f"shiftright(key, {KEY_BITS - passes.prefix_bits})"
+    rows = vectors.selectExpr("*", "posexplode(keys) AS (pass, key)")
+    return rows.selectExpr("*", f"shiftleft(bigint(pass), {passes.prefix_bits}) + {prefix} AS run")
 
 
 def _with_crowds(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """Add, for each pass, the prefix of a crowded run or else -1, and a map to such runs' sizes."""
-    placed = _placed(vectors, passes).select("id", "pass", "prefix")
-    runs = placed.groupBy("pass", "prefix").count().where(F.col("count") > passes.window)
-    members = placed.join(Stored(runs).for_join(), ["pass", "prefix"])
-    by_pass = F.map_from_entries(F.collect_list(F.struct("pass", "count")))
-    sized = vectors.join(members.groupBy("id").agg(by_pass.alias("crowd_sizes")), "id", "left")
-    prefix = f"shiftright(key, {KEY_BITS - passes.prefix_bits})"
-    crowd = f"if(try_element_at(crowd_sizes, pass) IS NULL, -1, {prefix})"
-    return materialize(sized.selectExpr("*", f"transform(keys, (key, pass) -> {crowd}) AS crowds"))
+    """Add `crowds`, per pass the run if crowded or else -1, and their least id as `anchor`."""
+    placed = _placed(vectors, passes).select("id", "pass", "run")
+    runs = placed.groupBy("run").agg(F.expr("min(id) AS anchor"), F.expr("count(*) AS size"))
+    crowded = Stored(runs.where(F.col("size") > passes.window)).for_join("run", "anchor")
+    members = placed.join(crowded, "run").groupBy("id").agg(
+        F.expr("min(anchor) AS anchor"),
+        F.expr("map_from_entries(collect_list(struct(pass, run))) AS runs"),
+    )
+    crowds = F.expr("transform(keys, (key, pass) -> coalesce(try_element_at(runs, pass), -1))")
+    joined = vectors.join(members, "id", "left")
+    return materialize(joined.withColumn("crowds", crowds).drop("runs"))
 
 
 def _links_in_windows(vectors: DataFrame, passes: Passes) -> DataFrame:
     roomy = _placed(vectors, passes).where(F.get("crowds", "pass") < 0)
-    section = F.shiftright("prefix", SECTION_BITS) * passes.count + F.col("pass")
+    section = F.shiftright("run", SECTION_BITS)
     entries = roomy.select(section.alias("section"), "key", "id", "sketch")
     in_order = entries.repartition("section").sortWithinPartitions("section", "key", "id")
     per_pass = map_batches(in_order, partial(_window_pairs, passes=passes), "a long, b long")
@@ -167,16 +171,18 @@ def _links_in_windows(vectors: DataFrame, passes: Passes) -> DataFrame:
 
 
 def _links_in_crowds(vectors: DataFrame, passes: Passes, tile_side: int) -> DataFrame:
-    crowded = _placed(vectors, passes).where(F.get("crowds", "pass") >= 0)
-    parts = F.ceil(F.col("crowd_sizes")[F.col("pass")] / tile_side)
-    own, partner = F.pmod(F.xxhash64("id"), parts), F.col("partner")
-    paired = crowded.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
-    corner = F.least(own, partner), F.greatest(own, partner)
-    seats = paired.select(
-        F.xxhash64("pass", "prefix", F.size("unit"), *corner).alias("tile"),
-        (own <= partner).alias("left"),
-        (own >= partner).alias("right"),
-        *["pass", "id", "copies", "unit", "crowds"],
+    """Each two blocks that share a crowded run form one tile, seating the members of such runs."""
+    placed = in_blocks(vectors.where("anchor IS NOT NULL"), "1", tile_side)
+    members = placed.selectExpr("id", "block", "explode(crowds) AS run").where("run >= 0")
+    cells = materialize(members.groupBy("run", "block").agg(F.collect_list("id").alias("ids")))
+    meetings = cells.join(cells.selectExpr("run", "block AS partner"), "run")
+    sides = meetings.groupBy("block", "partner").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+    chosen = sides.selectExpr("block", "partner", "explode(array_distinct(ids)) AS id")
+    seats = chosen.join(vectors.where("anchor IS NOT NULL"), "id").selectExpr(
+        "xxhash64(least(block, partner), greatest(block, partner), size(unit)) AS tile",
+        "block <= partner AS left",
+        "block >= partner AS right",
+        *["id", "copies", "unit", "crowds"],
     )
     tiles = seats.repartition("tile").sortWithinPartitions("tile")
     kernel = partial(_link_tiles, threshold=passes.threshold)
