@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -17,6 +19,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tillscope.llm.substrings import Repeats
+from tillscope.llm.words import Words
 
 PASSAGE, PARAGRAPH = prose("passage", 50), prose("paragraph", 90)
 
@@ -73,5 +76,13 @@ def test_cleaning_keeps_columns_and_line_breaks_and_drops_what_is_all_repeats(sp
     assert [row.text for row in left] == [*texts, None, ""]
 
 
+def test_lines_are_those_of_splitting_each_text_at_its_line_feeds():
+    texts = ["\n", *ODD_TEXTS, "a b\n", "\nc", "\n\n", "d\r\ne f"]
+    lines, bounds = Words.of(pa.array(texts)).by_line()
+    assert [lines.counts[first:end].tolist() for first, end in zip(bounds, bounds[1:])] == [
+        [len(words_of(line)) for line in (text or "").split("\n")] for text in texts
+    ]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert Repeats(documents(spark, [])).report().collect() == []

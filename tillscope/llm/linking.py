@@ -14,7 +14,7 @@ texts that share bands with many others and yet link to none are compared with e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -48,22 +48,15 @@ TEXT_WEIGHT = "n_shingles + 1024"
 # One text in so many also visits a second block of its family, which ties the blocks together.
 ENVOY_RATE = 16
 
+SKETCH = "n_shingles long, digest binary, bands array<long>"
+
 _SETS = ("bands", "signature", "shingles")
 
 
-def sketch(texts: DataFrame, keys: Sequence[str], scheme: MinHash, min_words: int = 1) -> DataFrame:
-    """Per `text` of at least `min_words`: its integer `keys`, `n_shingles`, `digest`, `bands`."""
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, "text"):
-            words = Words.of(part["text"], lower=True)
-            chosen = np.flatnonzero(words.counts >= min_words)
-            sets = ShingleSets.of(words, scheme.width, chosen)
-            bands = matrix_rows(scheme.band_keys(scheme.minima(sets)))
-            yield [*(part[key].take(chosen) for key in keys), sets.sizes, sets.digests(), bands]
-
-    layout = [*(f"{key} long" for key in keys), "n_shingles long, digest binary, bands array<long>"]
-    return map_batches(texts.select(*keys, "text"), kernel, ", ".join(layout))
+def sketch(words: Words, chosen: np.ndarray, scheme: MinHash) -> Columns:
+    """The columns of `SKETCH` for the `chosen` texts, each of which has a word."""
+    sets = ShingleSets.of(words, scheme.width, chosen)
+    return sets.sizes, sets.digests(), matrix_rows(scheme.band_keys(scheme.minima(sets)))
 
 
 def _profiles(texts: DataFrame, scheme: MinHash) -> DataFrame:
@@ -193,32 +186,35 @@ def _through(members: DataFrame, roots: Stored) -> DataFrame:
     return roots.rows.select("id", "root").union(lifted.selectExpr("id", "coalesce(top, root)"))
 
 
-def similar_groups(
-    sketches: DataFrame,
-    with_texts: Callable[[DataFrame], DataFrame],
-    scheme: MinHash,
-    block_shingles: int = BLOCK_SHINGLES,
-) -> Stored:
-    """`id, root` for each text that reaches smaller ids over links; `root` is the least of them.
+class Candidates:
+    """The texts that may be similar, judging by stored `sketches` with a unique `id`.
 
-    `sketches` is a stored result of `sketch` with a unique `id`. `with_texts` gets a narrow table
-    with some of those ids, ready to be joined to, and adds their `text`.
+    `wanted` has the `id` and `anchor` of those whose text it takes to tell.
     """
-    copies = _copies(sketches)
-    distinct = sketches.join(copies.for_join("id"), "id", "left_anti")
-    entries = materialize(colliding(distinct.selectExpr("explode(bands) AS key", "id")))
-    profiles = Stored(_profiles(with_texts(_anchors(entries).for_join()), scheme))
-
-    placed = in_blocks(profiles.rows, TEXT_WEIGHT, block_shingles)
-    roots = components(_links(_at_home(placed), scheme))
-    groups = _through(copies.rows, roots)
-
-    blocks = broadcast_if_small(placed.select("id", "block"), profiles.count)
-    rooted = entries.join(blocks, "id").join(roots.for_join("id", "root"), "id", "left")
-    members = rooted.selectExpr("key", "block", "id", "coalesce(root, id) AS label")
-    unsettled = _open_buckets(members)
-    if unsettled.count:
-        contested = materialize(members.join(unsettled.for_join(), "key"))
-        seats = Stored(_away_seats(contested, profiles, block_shingles)).for_join()
-        groups = _through(groups, components(_links(profiles.rows.join(seats, "id"), scheme)))
-    return Stored(groups)
+
+    def __init__(self, sketches: DataFrame, scheme: MinHash) -> None:
+        self._scheme, self._copies = scheme, _copies(sketches)
+        distinct = sketches.join(self._copies.for_join("id"), "id", "left_anti")
+        self._entries = materialize(colliding(distinct.selectExpr("explode(bands) AS key", "id")))
+        self.wanted = _anchors(self._entries)
+
+    def groups(self, texts: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Stored:
+        """`id, root` for each text that reaches smaller ids over links; `root` is the least.
+
+        `texts` are the `wanted` rows with their `text`.
+        """
+        scheme = self._scheme
+        profiles = Stored(_profiles(texts, scheme))
+        placed = in_blocks(profiles.rows, TEXT_WEIGHT, block_shingles)
+        roots = components(_links(_at_home(placed), scheme))
+        groups = _through(self._copies.rows, roots)
+
+        blocks = broadcast_if_small(placed.select("id", "block"), profiles.count)
+        rooted = self._entries.join(blocks, "id").join(roots.for_join("id", "root"), "id", "left")
+        members = rooted.selectExpr("key", "block", "id", "coalesce(root, id) AS label")
+        unsettled = _open_buckets(members)
+        if unsettled.count:
+            contested = materialize(members.join(unsettled.for_join(), "key"))
+            seats = Stored(_away_seats(contested, profiles, block_shingles)).for_join()
+            groups = _through(groups, components(_links(profiles.rows.join(seats, "id"), scheme)))
+        return Stored(groups)

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.linking import BLOCK_SHINGLES, similar_groups, sketch
+from tillscope.llm.batches import Columns, map_batches, slices
+from tillscope.llm.linking import BLOCK_SHINGLES, SKETCH, Candidates, sketch
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.tables import column, one_per_id
+from tillscope.llm.words import Words
 from tillscope.sources.scratch import materialize
 
 
+def _sketches(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[Columns]:
+    for part in slices(batches, "text"):
+        words = Words.of(part["text"], lower=True)
+        chosen = np.flatnonzero(words.counts)
+        yield part["id"].take(chosen), *sketch(words, chosen, scheme)
+
+
 class NearDuplicates:
     """Groups `docs` (`doc_id`, `text`) that are connected by similar sets of word shingles.
 
@@ -24,10 +38,11 @@ class NearDuplicates:
     ) -> None:
         self._docs = one_per_id(docs, "doc_id")
         texts = self._docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-        self._sketches = materialize(sketch(texts, ["id"], scheme))
-        self._surplus = similar_groups(
-            self._sketches, lambda wanted: texts.join(wanted, "id"), scheme, block_shingles
-        )
+        described = map_batches(texts, partial(_sketches, scheme=scheme), f"id long, {SKETCH}")
+        self._sketches = materialize(described)
+        candidates = Candidates(self._sketches, scheme)
+        fetched = texts.join(candidates.wanted.for_join(), "id")
+        self._surplus = candidates.groups(fetched, block_shingles)
 
     def components(self) -> DataFrame:
         """Per document: `n_shingles`, the least `doc_id` of its group, and whether it is that."""

@@ -28,9 +28,7 @@ from tillscope.llm.batches import (
     run_bounds,
     slices,
 )
-from tillscope.llm.collisions import colliding
 from tillscope.llm.words import GOLDEN, Words
-from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
 
@@ -61,12 +59,12 @@ def _per_text(texts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return anchors.view(np.uint64) + texts.view(np.uint64) * GOLDEN
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
-    for part in slices(batches, "text"):
-        found = _Stretches.of(Words.of(part["text"], lower=True), width)
-        once = np.sort(np.unique(_per_text(found.texts, found.anchors), return_index=True)[1])
-        bounds = np.searchsorted(found.texts[once], np.arange(len(part) + 1))
-        yield part["id"], as_lists(bounds, found.anchors[once])
+def anchor_keys(words: Words, width: int) -> pa.ListArray:
+    """Per text, the distinct anchors of its windows of `width` words."""
+    found = _Stretches.of(words, width)
+    once = np.sort(np.unique(_per_text(found.texts, found.anchors), return_index=True)[1])
+    bounds = np.searchsorted(found.texts[once], np.arange(len(words.bounds)))
+    return as_lists(bounds, found.anchors[once])
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
@@ -104,15 +102,11 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]
 def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     """`id, start, end`: the longest word spans made of `width`-word windows that a smaller id has.
 
-    `texts` has a unique integer `id` and a `text`, in which A-Z count as a-z.
+    `texts` has a unique integer `id`, a `text` in which A-Z count as a-z, and as `keys` at least
+    those of its `anchor_keys` that another text has too.
     """
-    anchors = map_batches(texts, partial(_anchors, width=width), "id long, keys array<long>")
-    shared = colliding(materialize(anchors).select(F.explode("keys").alias("key"), "id"))
-    suspects = Stored(shared.groupBy("id").agg(F.collect_list("key").alias("keys")))
-    fetched = texts.join(suspects.for_join("id"), "id", "left_semi")
     layout = "key long, id long, start long, windows array<long>"
-    describe = partial(_shared_stretches, width=width)
-    stretches = map_batches(fetched.join(suspects.rows, "id"), describe, layout)
+    stretches = map_batches(texts, partial(_shared_stretches, width=width), layout)
 
     in_order = stretches.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     layout = "id long, start long, end long, window long"

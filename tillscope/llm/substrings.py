@@ -4,19 +4,36 @@ Paragraphs whose bands collide are verified by exact Jaccard similarity and clus
 components; the first of each cluster stays. A passage that was pasted into the middle of a
 paragraph, or that spans several short ones, leaves those paragraphs dissimilar. Such passages are
 found by `passages` and removed as well.
+
+The corpus is read three times: to sketch it, to fetch the documents that either search suspects,
+and to make the cuts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import annotate, as_binary, as_lists, covered, offsets, run_bounds
-from tillscope.llm.linking import similar_groups, sketch
+from tillscope.llm.batches import (
+    Columns,
+    annotate,
+    as_binary,
+    as_lists,
+    covered,
+    map_batches,
+    offsets,
+    run_bounds,
+    slices,
+)
+from tillscope.llm.collisions import colliding
+from tillscope.llm.linking import SKETCH, Candidates, sketch
 from tillscope.llm.minhash import MinHash
-from tillscope.llm.passages import repeated_passages
+from tillscope.llm.passages import anchor_keys, repeated_passages
 from tillscope.llm.tables import one_per_id, whole_row
 from tillscope.llm.words import Words
 from tillscope.operators.joins import Stored
@@ -31,46 +48,77 @@ CLEANED = """text string, n_words long, n_removed_words long,
     removed array<struct<start long, end long>>"""
 
 
-def _paragraphs(texts: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split("text", "\n")).alias("line", "text")
-    return texts.select("doc_id", lines)
-
-
-def duplicate_paragraphs(
-    texts: DataFrame, scheme: MinHash = PARAGRAPH_SCHEME, min_words: int = MIN_WORDS
+def _sketches(
+    batches: Iterator[pa.RecordBatch], scheme: MinHash, min_words: int
+) -> Iterator[Columns]:
+    """A row with the anchor keys of each document, and one for each line that is long enough."""
+    for part in slices(batches, "text"):
+        words = Words.of(part["text"], lower=True)
+        keys = anchor_keys(words, min_words)
+        lines, line_bounds = words.by_line()
+        chosen = np.flatnonzero(lines.counts >= min_words)
+        owners = line_bounds.searchsorted(chosen, "right") - 1
+        paragraphs = chosen - line_bounds[owners], *sketch(lines, chosen, scheme)
+        yield part["doc_id"], keys, *[pa.nulls(len(part))] * len(paragraphs)
+        yield part["doc_id"].take(owners), pa.nulls(len(chosen)), *paragraphs
+
+
+def _suspects(texts: DataFrame, paragraphs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The documents with candidate `paragraphs` or shared anchor `keys`, and their `text`."""
+    lines = paragraphs.select("doc_id", F.struct("line", "id", "anchor").alias("paragraph"))
+    reasons = lines.unionByName(anchors, allowMissingColumns=True).groupBy("doc_id").agg(
+        F.collect_list("paragraph").alias("paragraphs"), F.collect_list("key").alias("keys")
+    )
+    wanted = Stored(reasons)
+    fetched = texts.join(wanted.for_join("doc_id"), "doc_id", "left_semi")
+    return materialize(fetched.join(wanted.rows, "doc_id"))
+
+
+def _duplicate_paragraphs(
+    suspects: DataFrame, places: DataFrame, candidates: Candidates
 ) -> DataFrame:
-    """`doc_id, line` of each paragraph that has a near copy before it, and the `first` of them.
-
-    A paragraph is a line, counted from 0. Paragraphs come in order of `doc_id`, which must be
-    unique, and then of line. Those of fewer than `min_words` words are not compared.
-    """
-    described = sketch(_paragraphs(texts), ["doc_id", "line"], scheme, min_words)
-    sketches = materialize(described.withColumn("id", F.monotonically_increasing_id()))
-    places = sketches.select("id", "doc_id", "line")
+    """`doc_id, line` of each paragraph that has a near copy at a smaller `doc_id, line`."""
+    holders = suspects.where("size(paragraphs) > 0").withColumn("lines", F.split("text", "\n"))
+    texts = "inline(transform(paragraphs, one -> struct(one.id, one.anchor, lines[one.line])))"
+    linked = candidates.groups(holders.selectExpr(texts).toDF("id", "anchor", "text"))
+    members = linked.rows.union(linked.rows.select("root").distinct().select("root", "root"))
+    rooted = materialize(places.join(members, "id"))
+    place = F.struct("doc_id", "line")
+    firsts = Stored(rooted.groupBy("root").agg(F.min(place).alias("first")))
+    later = rooted.join(firsts.for_join(), "root").where(place != F.col("first"))
+    return later.select("doc_id", "line")
 
-    def with_texts(ids: DataFrame) -> DataFrame:
-        wanted = Stored(places.join(ids, "id")).for_join()
-        holders = texts.join(wanted, "doc_id", "left_semi")
-        return _paragraphs(holders).join(wanted, ["doc_id", "line"])
 
-    linked = similar_groups(sketches, with_texts, scheme)
-    joined = places.join(linked.for_join(), "id", "left")
-    rooted = joined.withColumn("root", F.coalesce("root", "id"))
-    place = F.struct("doc_id", "line")
-    clusters = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    clustered = rooted.join(Stored(clusters.where("n > 1")).for_join("root", "first"), "root")
-    return clustered.where(place != F.col("first")).select("doc_id", "line", "first")
+def _repeats(texts: DataFrame, scheme: MinHash, min_words: int) -> DataFrame:
+    """Per document that has any: the `lines` and the word `spans` that repeat earlier text."""
+    describe = partial(_sketches, scheme=scheme, min_words=min_words)
+    described = map_batches(texts, describe, f"doc_id long, keys array<long>, line long, {SKETCH}")
+    sketches = materialize(described.withColumn("id", F.monotonically_increasing_id()))
+    paragraphs = sketches.where("line IS NOT NULL")
+    places, candidates = paragraphs.select("id", "doc_id", "line"), Candidates(paragraphs, scheme)
+    anchors = colliding(sketches.selectExpr("explode(keys) AS key", "doc_id AS id"))
+    wanted = places.join(candidates.wanted.for_join(), "id")
+    suspects = _suspects(texts, wanted, anchors.withColumnRenamed("id", "doc_id"))
+
+    anchored = suspects.where("size(keys) > 0").selectExpr("doc_id AS id", "text", "keys")
+    lines, passages = concurrently(
+        texts.sparkSession,
+        [
+            lambda: _duplicate_paragraphs(suspects, places, candidates),
+            lambda: repeated_passages(anchored, min_words),
+        ],
+    )
+    spans = passages.select(F.col("id").alias("doc_id"), F.struct("start", "end").alias("span"))
+    return lines.unionByName(spans, allowMissingColumns=True).groupBy("doc_id").agg(
+        F.collect_list("line").alias("lines"), F.collect_list("span").alias("spans")
+    )
 
 
 def _doomed_words(words: Words, lines: pa.ListArray, spans: pa.ListArray) -> np.ndarray:
     """Which words lie in one of the given lines or word spans of their text."""
-    breaks = np.flatnonzero(words.data == ord("\n"))
-    text = lines.value_parent_indices().to_numpy()
-    line = np.searchsorted(breaks, words.byte_bounds[text]) + lines.flatten().to_numpy()
-    edges = np.concatenate([[0], breaks, [len(words.data)]])
-    own_bytes = words.byte_bounds[text], words.byte_bounds[text + 1]
-    sides = (edges[at].clip(*own_bytes) for at in (line, line + 1))
-    starts, ends = map(words.starts.searchsorted, sides)
+    by_line, line_bounds = words.by_line()
+    line = line_bounds[lines.value_parent_indices().to_numpy()] + lines.flatten().to_numpy()
+    starts, ends = by_line.bounds[line], by_line.bounds[line + 1]
 
     base = words.bounds[spans.value_parent_indices().to_numpy()]
     span_starts, span_ends = (base + side.to_numpy() for side in spans.flatten().flatten())
@@ -113,11 +161,11 @@ def _cut(texts: pa.Array, lines: pa.ListArray, spans: pa.ListArray) -> list:
 class Repeats:
     """Finds the text in `docs` (`doc_id`, `text`) that repeats what came before it.
 
-    That is each paragraph of at least `min_words` with an earlier near copy, and each passage of
-    at least `min_words` that a smaller `doc_id` has word for word. Shorter repeats are ordinary
-    language and stay. A document without repeats is returned unchanged, null and empty ones too,
-    and one that is all repeats becomes empty. Rows without a `doc_id` are left out, and rows that
-    share one count as one document. An empty table gives an empty result.
+    That is each paragraph (a line) of at least `min_words` with an earlier near copy, and each
+    passage of at least `min_words` that a smaller `doc_id` has word for word. Shorter repeats are
+    ordinary language and stay. A document without repeats is returned unchanged, null and empty
+    ones too, and one that is all repeats becomes empty. Rows without a `doc_id` are left out, and
+    rows that share one count as one document. An empty table gives an empty result.
     """
 
     def __init__(
@@ -127,18 +175,7 @@ class Repeats:
             raise ValueError("a repeat has at least one word")
         self._docs = one_per_id(docs, "doc_id")
         texts = self._docs.select(F.col("doc_id").cast("long"), "text")
-        lines, passages = concurrently(
-            docs.sparkSession,
-            [
-                lambda: duplicate_paragraphs(texts, scheme, min_words).drop("first"),
-                lambda: repeated_passages(texts.toDF("id", "text"), min_words),
-            ],
-        )
-        spans = passages.select(F.col("id").alias("doc_id"), F.struct("start", "end").alias("span"))
-        per_document = lines.unionByName(spans, allowMissingColumns=True).groupBy("doc_id")
-        cuts = per_document.agg(
-            F.collect_list("line").alias("lines"), F.collect_list("span").alias("spans")
-        )
+        cuts = _repeats(texts, scheme, min_words)
         stored = Stored(cuts, measure="32 + 8 * size(lines) + 32 * size(spans)")
         self._cuts = stored.for_join(extra_bytes=stored.total)
 

@@ -5,6 +5,7 @@ A word is a run of characters other than the space and the controls from tab to
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -93,6 +94,16 @@ class Words:
         bounds, data = text_bytes(texts)
         return cls(bounds, lower_ascii(data) if lower else data)
 
+    def by_line(self) -> tuple[Words, np.ndarray]:
+        """The same words with each line as a text, and the bounds of every text's lines."""
+        breaks = np.flatnonzero(self.data == ord("\n"))
+        earlier = breaks.searchsorted(self.byte_bounds)
+        lines = copy(self)
+        lines.byte_bounds = np.insert(breaks + 1, earlier, self.byte_bounds)
+        lines.bounds = self.starts.searchsorted(lines.byte_bounds)
+        lines.counts = np.diff(lines.bounds)
+        return lines, earlier + np.arange(len(earlier))
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each word."""
