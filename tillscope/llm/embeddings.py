@@ -8,6 +8,9 @@ window, and there are enough passes that a pair at the threshold shares a prefix
 The members of crowded runs, which do not fit, are compared block by block instead, once for all
 passes, and only counts and a spanning forest leave a task. So the window loses no link, and no
 dense group lists its pairs.
+
+The search itself moves only keys and sketches, whatever the number of dimensions. Vectors are read
+a second time, once for all passes, and only those that have a candidate are kept.
 """
 
 from __future__ import annotations
@@ -67,19 +70,24 @@ class Passes:
         return cls(threshold, window, prefix_bits, count, distance, seed)
 
 
+def _unit_vectors(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among the usable vectors: their rows, and a matrix of them at unit length."""
+    bounds, values = from_lists(embeddings)
+    for length in set(np.diff(bounds).tolist()) - {0}:
+        rows = np.flatnonzero(np.diff(bounds) == length)
+        vectors = values[bounds[rows, None] + np.arange(length)].astype(np.float64)
+        largest = np.abs(vectors).max(axis=1)
+        usable = np.isfinite(largest) & (largest > 0)
+        units = vectors[usable] / largest[usable, None]
+        yield rows[usable], units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[Columns]:
-    """Each usable vector at unit length, with its digest, its sign sketch and its key per pass."""
+    """Each usable vector's digest, its sign sketch and its key per pass."""
     planes: dict[int, np.ndarray] = {}
     for batch in batches:
-        bounds, values = from_lists(batch["embedding"])
-        for length in set(np.diff(bounds).tolist()) - {0}:
-            rows = np.flatnonzero(np.diff(bounds) == length)
-            vectors = values[bounds[rows, None] + np.arange(length)].astype(np.float64)
-            largest = np.abs(vectors).max(axis=1)
-            usable = np.isfinite(largest) & (largest > 0)
-            units = vectors[usable] / largest[usable, None]
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-
+        for rows, units in _unit_vectors(batch["embedding"]):
+            length = units.shape[1]
             if length not in planes:
                 shape = length, SKETCH_BITS + passes.count * KEY_BITS
                 planes = {length: np.random.default_rng([passes.seed, length]).normal(size=shape)}
@@ -89,8 +97,14 @@ def _describe(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[Col
             key_signs = signs[:, SKETCH_BITS:].reshape(-1, passes.count, KEY_BITS)
             keys[:, :, : KEY_BITS // 8] = np.packbits(key_signs, axis=2)
             digests = [hashlib.blake2b(unit, digest_size=16).digest() for unit in units]
-            lists = map(matrix_rows, (units, sketches, keys.view("<i8")[:, :, 0]))
-            yield batch["id"].take(rows[usable]), digests, *lists
+            lists = map(matrix_rows, (sketches, keys.view("<i8")[:, :, 0]))
+            yield batch["id"].take(rows), digests, *lists
+
+
+def _with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for rows, units in _unit_vectors(batch["embedding"]):
+            yield *batch.drop_columns("embedding").take(rows).columns, matrix_rows(units)
 
 
 def _window_pairs(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[Columns]:
@@ -150,13 +164,28 @@ def _with_crowds(vectors: DataFrame, passes: Passes) -> DataFrame:
     return materialize(joined.withColumn("crowds", crowds).drop("runs"))
 
 
-def _links_in_windows(vectors: DataFrame, passes: Passes) -> DataFrame:
+def _neighbours(vectors: DataFrame, passes: Passes) -> DataFrame:
+    """The pairs `a, b` that the window of any pass finds worth verifying, each once."""
     roomy = _placed(vectors, passes).where(F.get("crowds", "pass") < 0)
     section = F.shiftright("run", SECTION_BITS)
     entries = roomy.select(section.alias("section"), "key", "id", "sketch")
     in_order = entries.repartition("section").sortWithinPartitions("section", "key", "id")
     per_pass = map_batches(in_order, partial(_window_pairs, passes=passes), "a long, b long")
-    pairs = per_pass.distinct()
+    return materialize(per_pass.distinct())
+
+
+def _candidates(rows: DataFrame, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `vectors` that are in one of the `pairs` or in a crowd, with their `unit` vector."""
+    crowded = vectors.where("anchor IS NOT NULL").select("id")
+    ids = crowded.union(pairs.selectExpr("explode(array(a, b))")).distinct()
+    chosen = vectors.select("id", "copies", "anchor", "crowds").join(ids, "id")
+    wanted = Stored(chosen, measure="8 * size(crowds)")
+    fetched = wanted.for_join(extra_bytes=wanted.total).join(rows, "id")
+    layout = "id long, copies long, anchor long, crowds array<long>, unit array<double>"
+    return materialize(map_batches(fetched, _with_units, layout))
+
+
+def _links_in_windows(pairs: DataFrame, vectors: DataFrame, passes: Passes) -> DataFrame:
     for end in ("a", "b"):
         details = F.struct("id", "copies", "unit", "crowds").alias(f"at_{end}")
         pairs = pairs.join(vectors.select(F.col("id").alias(end), details), end)
@@ -209,15 +238,17 @@ def near_duplicates(
         raise ValueError("need a threshold and a miss rate between 0 and 1, and a window")
     rows = one_per_id(embeddings.selectExpr("bigint(vec_id) AS id", "embedding"), "id")
     passes = Passes.tuned(rows.count(), threshold, window, miss, seed)
-    layout = "id long, digest binary, unit array<double>, sketch array<long>, keys array<long>"
+    layout = "id long, digest binary, sketch array<long>, keys array<long>"
     described = materialize(map_batches(rows, partial(_describe, passes=passes), layout))
     copies = described.groupBy("digest").agg(F.expr("min(id) first"), F.expr("count(*) copies"))
     classes = materialize(copies)
 
     distinct = described.join(classes.select(F.col("first").alias("id"), "copies"), "id")
     vectors = _with_crowds(distinct.drop("digest"), passes)
-    found = _links_in_windows(vectors, passes).union(_links_in_crowds(vectors, passes, tile_side))
-    links = materialize(found)
+    pairs = _neighbours(vectors, passes)
+    candidates = _candidates(rows, vectors, pairs)
+    in_windows = _links_in_windows(pairs, candidates, passes)
+    links = materialize(in_windows.union(_links_in_crowds(candidates, passes, tile_side)))
     roots = components(links.selectExpr("id AS a", "other AS b")).for_join("id AS first", "root")
     degrees = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
 
