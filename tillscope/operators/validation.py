@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StructType
 from tillscope.functions.frames import stack
 from tillscope.functions.parsing import EXTRACT_DIGITS, Digits, parse
 from tillscope.operators.joins import lookup, matching
-from tillscope.sources.schemas import RAW_RECORD, RETAIL, TEXT, TRANSACTIONS, columns_of_type
+from tillscope.sources.schemas import FAULT, RAW_RECORD, RETAIL, TEXT, TRANSACTIONS, columns_of_type
 from tillscope.sources.scratch import materialize
 
 
@@ -53,8 +53,8 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _records(extract: DataFrame, schema: StructType) -> DataFrame:
     if RAW_RECORD not in extract.columns:
-        extract = extract.withColumn(RAW_RECORD, F.lit(None).cast(TEXT))
-    copies = extract.fillna("", schema.names).groupBy(*schema.names, RAW_RECORD)
+        extract = extract.withColumns(dict.fromkeys((FAULT, RAW_RECORD), F.lit(None).cast(TEXT)))
+    copies = extract.fillna("", schema.names).groupBy(*schema.names, FAULT, RAW_RECORD)
     return copies.agg(F.count("*").alias("source_rows"))
 
 
@@ -71,18 +71,18 @@ def duplicate_keys(extract: DataFrame, schema: StructType) -> DataFrame:
 def classify(extract: DataFrame, schema: StructType) -> DataFrame:
     """One row per distinct record: raw fields, `source_rows` and a `reason`, null if it can load.
 
-    The reason is the first of `too_many_fields`, `missing_key`, `bad_number` and `repeated_key`
-    that applies. All records that share a key are rejected, since nothing says which of them is
-    right; one with too many fields has no key that counts.
+    The reason is the record's `FAULT` in a CSV file, or else the first of `missing_key`,
+    `bad_number` and `repeated_key` that applies. All records that share a key are rejected, since
+    nothing says which of them is right; one with a fault has no key that counts.
     """
     key = schema.names[0]
     records = materialize(_records(extract, schema))
-    per_key = records.groupBy(key).agg((F.count_if(F.isnull(RAW_RECORD)) > 1).alias("shared"))
+    per_key = records.groupBy(key).agg((F.count_if(F.isnull(FAULT)) > 1).alias("shared"))
     shared = materialize(per_key.where("shared"))
     flagged = lookup(records, shared, key, "left", spread_by=schema.names)
     numbers = [parse(schema[name]) for name in columns_of_type(schema, NumericType)]
     reason = (
-        F.when(F.isnotnull(RAW_RECORD), "too_many_fields")
+        F.when(F.isnotnull(FAULT), F.col(FAULT))
         .when(F.col(key) == "", "missing_key")
         .when(_any_null(numbers), "bad_number")
         .when(F.col("shared"), "repeated_key")

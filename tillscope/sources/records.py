@@ -1,126 +1,160 @@
 """Whole CSV records from files that many tasks read at once.
 
 Spark can split a text file at any line end, but a task cannot tell whether its first line lies in a
-quoted field. A first pass over just the lines with a quote finds how each split changes that state,
-and the states are carried from split to split. Then each task joins its lines into records, and the
-few records that cross a border are put together afterwards. Fields are left to Spark's parser.
+quoted field, nor whether a quote that it sees open is ever closed. A first pass over just the lines
+with a quote outlines each split, and the outlines tell which borders a sound record crosses. Then
+each task joins its lines into records, and the few that cross a border are put together afterwards.
+Fields are left to Spark's parser.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
+import csv
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.sources import quoting
 from tillscope.sources.shipping import ship_library
 
-# A line that ends within quotes. A quote opens a field only as its first character.
-_QUOTED, _BARE = '"(?:[^"]|"")*', '(?:[^",][^,]*)?'
-_LEFT_OPEN = f'^(?:(?:{_QUOTED}")?{_BARE},)*{_QUOTED}$'
+# A header may wrap its names, over this many lines in all.
+HEADER_LINES = 256
 
+_OUTLINES = """file long, start long, stop long, closes boolean, delimiters long,
+    open_fields array<long>"""
 # Records are numbered within their split; -1 marks a piece of one that began in an earlier split.
 _PIECES = "file long, start long, number long, record binary"
 
 
-def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Array]]:
-    """The lines of each batch under the file and start of their split."""
-    for batch in filter(len, batches):
-        files, starts = batch["file"].to_numpy(), batch["start"].to_numpy()
-        borders = np.flatnonzero(np.diff(files) | np.diff(starts)) + 1
-        for first, end in pairwise([0, *borders, len(batch)]):
-            yield (int(files[first]), int(starts[first])), batch["line"][first:end]
+class _Split(NamedTuple):
+    file: int
+    start: int
+    stop: int
 
 
-def _quoted_after(lines: pa.Array, quoted: bool) -> np.ndarray:
-    """For each line, whether it ends within quotes, given whether the first starts in them."""
-    marked = np.flatnonzero(np.asarray(pc.match_substring(lines, '"')))
-    plain = lines.take(marked)
-    reopened = pc.binary_join_element_wise(b'"', plain, b"")
-    ends = [pc.match_substring_regex(text, _LEFT_OPEN).to_pylist() for text in (plain, reopened)]
-    states = [quoted]
-    for at in range(len(marked)):
-        states.append(ends[states[-1]][at])
-    return np.repeat(states, np.diff([0, *marked, len(lines)]))
+class _Crossing(NamedTuple):
+    """A record runs over the borders from offset `first` to `last`, with `delimiters` to come."""
 
+    first: int
+    last: int
+    delimiters: int
 
-def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per split: whether it ends within quotes if it starts outside them, and if inside."""
-    for (file, start), parts in groupby(_splits(batches), key=itemgetter(0)):
-        states = [False, True]
-        for _, lines in parts:
-            states = [bool(_quoted_after(lines, state)[-1]) for state in states]
-        yield pa.record_batch({"file": [file], "start": [start], "ends_quoted": [states]})
 
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, Iterator[pa.Array]]]:
+    """Each split of a task with its lines, batch by batch."""
 
-def _changes_of_state(lines: DataFrame) -> dict[int, list[int]]:
-    """Per file, the starts of the splits that end in another state than they begin in."""
-    with_quotes = lines.where(F.col("line").cast("string").contains('"'))
-    ends = with_quotes.mapInArrow(_transitions, "file long, start long, ends_quoted array<boolean>")
-    changes: dict[int, list[int]] = {}
-    for file, start, ends_quoted in sorted(ends.collect()):
-        quoted = len(changes.get(file, ())) % 2
-        if ends_quoted[quoted] != quoted:
-            changes.setdefault(file, []).append(start)
-    return changes
+    def parts() -> Iterator[tuple[_Split, pa.Array]]:
+        for batch in filter(len, batches):
+            places = np.stack([batch[name].to_numpy() for name in _Split._fields])
+            borders = np.flatnonzero(np.diff(places).any(axis=0)) + 1
+            for first, end in pairwise([0, *borders, len(batch)]):
+                yield _Split(*places[:, first].tolist()), batch["line"][first:end]
+
+    for split, own in groupby(parts(), key=itemgetter(0)):
+        yield split, map(itemgetter(1), own)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for split, parts in _splits(batches):
+        outline = quoting.Outline.of(parts, width)
+        columns = {name: [value] for name, value in (split._asdict() | outline._asdict()).items()}
+        yield pa.record_batch(columns | {"closes": pa.array([outline.closes], pa.bool_())})
+
+
+def _crossings(outlines: Sequence[Row], width: int) -> list[_Crossing]:
+    """Where sound records run from one outlined split of a file to the next."""
+    ahead, closing, delimiters = {}, None, 0
+    for before, split in reversed(list(pairwise(outlines))):
+        if split.closes is not None:
+            closing, delimiters = split.start if split.closes else None, 0
+        delimiters += split.delimiters
+        if closing is not None and closing - before.stop <= quoting.FARTHEST_CLOSING:
+            ahead[before.stop] = _Crossing(before.stop, split.start, delimiters)
+
+    found, inside = [], False
+    for split in outlines:
+        fields, crossing = split.open_fields[inside], ahead.get(split.stop)
+        inside = bool(fields and crossing and fields + crossing.delimiters >= width)
+        found += [crossing] * inside
+    return found
+
+
+def _delimiters_beyond(crossings: Sequence[_Crossing], border: int) -> int | None:
+    """Those of the record that crosses `border`, or None if no record does."""
+    at = bisect_left(crossings, border, key=attrgetter("last"))
+    begun = bisect_right(crossings, border, key=attrgetter("first"))
+    return crossings[at].delimiters if at < begun else None
 
 
 def _joined(lines: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines), b"\n")
 
 
-def _rows(file: int, start: int, number: int, records: pa.Array) -> pa.RecordBatch:
-    place = {"file": np.full(len(records), file), "start": np.full(len(records), start)}
+def _rows(split: _Split, number: int, records: pa.Array) -> pa.RecordBatch:
+    place = {"file": np.full(len(records), split.file), "start": np.full(len(records), split.start)}
     return pa.record_batch(place | {"number": number + np.arange(len(records)), "record": records})
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], changes: dict[int, list[int]], whole: bool
+    batches: Iterator[pa.RecordBatch],
+    crossings: dict[int, list[_Crossing]],
+    width: int,
+    whole: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Either the records that lie `whole` in a split, or the pieces of those that do not."""
-    for (file, start), parts in groupby(_splits(batches), key=itemgetter(0)):
-        quoted = continued = bool(bisect_left(changes.get(file, ()), start) % 2)
-        held, number = pa.array([], pa.binary()), 0
-        for _, part in parts:
-            states = _quoted_after(part, quoted)
-            lines, quoted = pa.concat_arrays([held, part]), bool(states[-1])
-            bounds = np.concatenate([[0], np.flatnonzero(~states) + 1 + len(held)])
+    for split, parts in _splits(batches):
+        beyond = partial(_delimiters_beyond, crossings.get(split.file, ()))
+        inside, held, number = beyond(split.start) is not None, pa.array([], pa.binary()), 0
+        for part, continued in quoting.judged(parts, width, inside, beyond(split.stop)):
+            lines = pa.concat_arrays([held, part])
+            bounds = np.concatenate([[0], np.flatnonzero(~continued) + 1 + len(held)])
             records, held = _joined(lines, bounds), lines[bounds[-1] :]
-            if continued and len(records):
+            if inside and len(records):
                 if not whole:
-                    yield _rows(file, start, -1, records[:1])
-                records, continued = records[1:], False
+                    yield _rows(split, -1, records[:1])
+                records, inside = records[1:], False
             if whole:
-                yield _rows(file, start, number, records)
+                yield _rows(split, number, records)
             number += len(records)
         if len(held) and not whole:
-            yield _rows(file, start, -1 if continued else number, _joined(held, [0, len(held)]))
+            yield _rows(split, -1 if inside else number, _joined(held, [0, len(held)]))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each non-empty `record` under `path` without its line end, and whether it is a `header`.
+def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The names in one file's header, and each non-empty `record` with whether it is a `header`.
 
-    Records end with LF or CRLF, and line breaks within quotes stay as they are. A quote that is
-    never closed takes the rest of its file.
+    Records end with LF or CRLF, which is dropped, and line breaks within quotes stay as they are.
+    A line with a quote that is not closed properly is a record of its own; see `quoting`.
     """
     ship_library(spark)
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.selectExpr(
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS start",
+        "_metadata.file_block_start + _metadata.file_block_length AS stop",
         "binary(value) AS line",
     )
-    changes = _changes_of_state(lines)
-    records = lines.mapInArrow(partial(_cut, changes=changes, whole=True), _PIECES)
-    if changes:
-        pieces = lines.mapInArrow(partial(_cut, changes=changes, whole=False), _PIECES)
+    top = lines.where("start = 0").selectExpr("concat(string(line), '\n')").head(HEADER_LINES)
+    header = next(csv.reader(line for (line,) in top), [])
+    width = max(len(header), 1)
+
+    with_quotes = lines.where(F.col("line").cast("string").contains('"'))
+    outlines = with_quotes.mapInArrow(partial(_outlines, width=width), _OUTLINES).collect()
+    by_file = groupby(sorted(outlines, key=attrgetter("file", "start")), key=attrgetter("file"))
+    crossings = {file: found for file, own in by_file if (found := _crossings(list(own), width))}
+
+    cut = partial(_cut, crossings=crossings, width=width)
+    records = lines.mapInArrow(partial(cut, whole=True), _PIECES)
+    if crossings:
+        pieces = lines.mapInArrow(partial(cut, whole=False), _PIECES)
         begun = "count_if(number >= 0) OVER (PARTITION BY file ORDER BY start, number) AS begun"
         in_order = "sort_array(collect_list(struct(start, string(record) AS piece))).piece"
         mended = pieces.selectExpr("*", begun).groupBy("file", "begun").agg(
@@ -130,4 +164,4 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     record = F.col("record").cast("string")
     bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     found = records.select(F.expr("start = 0 AND number = 0 AS header"), bare.alias("record"))
-    return found.where("record != ''")
+    return header, found.where("record != ''")

@@ -69,7 +69,8 @@ MESSAGE = schema_of(message_id=LONG, sent_at=TIME)
 TRANSACTION_FEED = schema_of(MESSAGE, TRANSACTIONS)
 CUSTOMER_FEED = schema_of(MESSAGE, CUSTOMERS, erased=FLAG)
 
-# The whole text of a CSV record that has more fields than its header.
+# Why a CSV record cannot be split into its header's fields, and its whole text.
+FAULT = "fault"
 RAW_RECORD = "raw_record"
 
 RETAIL = {"transactions": TRANSACTIONS, "customers": CUSTOMERS, "products": PRODUCTS}

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillscope.session import concurrently
 from tillscope.sources.files import Folder
 from tillscope.sources.records import read_records
-from tillscope.sources.schemas import RAW_RECORD, TEXT
+from tillscope.sources.schemas import FAULT, RAW_RECORD, TEXT
 
 # Headed UTF-8 CSV with doubled quotes. Spark's defaults would trim text and use backslashes.
 CSV_DIALECT = {
@@ -28,6 +27,8 @@ RECORDS_PER_FILE = 1_000_000
 # What Spark's output committers put beside the data files.
 _WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", "__magic*", ".spark-staging-*", ".*.crc")
 
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
 
 def _replacing_export(rows: DataFrame, path: str, entry_pattern: str) -> DataFrameWriter:
     """An overwriting writer, once `path` is known to hold nothing but an earlier export."""
@@ -53,6 +54,8 @@ def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
 def _in_file_order(header: list[str], path: str, schema: StructType) -> StructType:
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if repeated := [name for name in schema.names if header.count(name) > 1]:
+        raise ValueError(f"{path} repeats the columns {', '.join(repeated)}")
     return StructType([schema[n] if n in schema.names else StructField(n, TEXT) for n in header])
 
 
@@ -72,25 +75,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _field_count(record: Column) -> Column:
-    unquoted = F.regexp_replace(record, '(?:^|(?<=,))"(?:[^"]++|"")*+"?', "")
+    unquoted = F.regexp_replace(record, f"(?:^|(?<=,)){_QUOTED_FIELD}?", "")
     bare = F.when(record.contains('"'), unquoted).otherwise(record)
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
+def _badly_quoted(record: Column) -> Column:
+    field = f'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
+    return record.contains('"') & ~record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def read_raw_csv(
     spark: SparkSession, path: str, schema: StructType, tolerant: bool = False
 ) -> DataFrame:
     """Read someone else's CSV with the columns of `schema` as text, to be validated afterwards.
 
-    A file of any size is read by many tasks, even if its fields hold line breaks. A record that was
-    cut short gets null fields. One with too many, even empty ones, is an error, because its values
-    may have slipped into the wrong columns. A `tolerant` read returns its text as `RAW_RECORD`
-    instead, a column that is null for all others.
+    A file of any size is read by many tasks, even if its fields hold line breaks. A line that was
+    cut short gets null fields. Two faults are errors, because values may have slipped into the
+    wrong columns: `too_many_fields`, even empty ones, and `bad_quotes`, a quoted field that is
+    never closed or has text after its closing quote. Neither affects any other record.
+
+    A `tolerant` read returns such a record too, with its `FAULT` and its text as `RAW_RECORD`, two
+    columns that are null for all others. Bad quotes then count as ordinary characters.
     """
-    reader = spark.read.options(multiLine=True, **CSV_DIALECT)
-    header, records = concurrently(
-        spark, [lambda: reader.csv(path).columns, lambda: read_records(spark, path)]
-    )
+    header, records = read_records(spark, path)
     names = _in_file_order(header, path, schema).names
     layout = ", ".join(f"_{at} string" for at in range(len(names)))
     dialect = {name: str(value) for name, value in CSV_DIALECT.items()} | {"header": "false"}
@@ -100,16 +108,22 @@ def read_raw_csv(
     def refusal(complaint: str) -> Column:
         return F.raise_error(F.concat(F.lit(f"{complaint} in {path}: "), "record"))
 
-    count = _field_count(F.col("record"))
+    count, bad_quotes = _field_count(F.col("record")), _badly_quoted(F.col("record"))
     heading = F.array(*[fields[place] for place in places.values()])
     conforms = heading.eqNullSafe(F.lit(schema.names)) & (count == len(names))
     wanted = F.when(F.col("header"), F.when(conforms, False).otherwise(refusal("another header")))
+    columns = [F.col("fields")[place].alias(name) for name, place in places.items()]
     if not tolerant:
+        wanted = wanted.when(bad_quotes, refusal("a quote is not closed properly"))
         wanted = wanted.when(count > len(names), refusal("too many fields"))
-    parsed = records.where(wanted.otherwise(True)).withColumn("fields", fields)
-    columns = [F.col("fields")[place].alias(name) for name, place in places.items()]
-    overlong = [F.when(count > len(names), F.col("record")).alias(RAW_RECORD)] if tolerant else []
-    return parsed.select(*columns, *overlong)
+        return records.where(wanted.otherwise(True)).withColumn("fields", fields).select(columns)
+
+    fault = F.when(bad_quotes, "bad_quotes").when(count > len(names), "too_many_fields")
+    judged = records.where(wanted.otherwise(True)).withColumn(FAULT, fault)
+    literal = F.from_csv("record", layout, dialect | {"quote": "", "escape": ""})
+    read = F.when(F.col(FAULT) == "bad_quotes", literal).otherwise(fields)
+    raw = F.when(F.isnotnull(FAULT), F.col("record")).alias(RAW_RECORD)
+    return judged.withColumn("fields", read).select(*columns, FAULT, raw)
 
 
 def write_json(documents: DataFrame, path: str) -> None:
