@@ -1,54 +1,124 @@
 """Tracing returned units to the sales they undo, latest sale first.
 
-Follow the running balance of units that a customer holds of a product. A sale lifts it through some
-levels and a return lowers it again, and the unit that is returned at a level is the one that the
-last sale through that level brought. So no stack is kept: each line is cut into layers at the
-levels where any line of its group stops, and each layer of a return looks up the sale before it.
+The lines of a holding, one customer and product, behave as a stack. They are cut into even slices,
+however they fall among the holdings, and the stack is played three times:
+
+1. Within each slice. What is left of a holding there is some returns followed by some sales.
+2. Over the totals of those leftovers, which tells how many units each slice takes from each earlier
+   one. There are fewer such transfers than twice the slices.
+3. Within each transfer, over just the units that it moves.
+
+Every step yields at most one row per row that it reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.lines import is_blank, is_dated, is_return, is_sale
-from tillscope.operators.joins import lookup
-from tillscope.operators.ranking import with_preceding
+from tillscope.functions.lines import is_blank, is_dated, is_return
+from tillscope.operators.joins import Stored, lookup
+from tillscope.operators.ranking import preceding_in_window
+from tillscope.session import shuffle_partitions
+from tillscope.sources.schemas import LONG, TEXT, schema_of
 from tillscope.sources.scratch import materialize
+from tillscope.sources.shipping import ship_library
+
+# A task holds its slice in memory, so there are enough slices for this many lines each at most.
+SLICE_LINES = 2**20
+
 
-_ORDER = ("transaction_date", "returned", "transaction_id")
+def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match sorted entries by a stack per pile. Of the first and last pile, keep what is left."""
+    if not (held := [batch for batch in batches if len(batch)]):
+        return
+    piles, entries, quantities = pa.concat_batches(held).columns
+    starts = {0, *(np.flatnonzero(np.asarray(pc.not_equal(piles[1:], piles[:-1]))) + 1).tolist()}
+    left, stack, found = quantities.to_numpy().tolist(), [], []
+    for at in range(len(left)):
+        if at in starts:
+            stack = []
+        if left[at] > 0:
+            stack.append(at)
+        while left[at] < 0 and stack:
+            sale = stack[-1]
+            units = min(left[sale], -left[at])
+            found.append((sale, at, units))
+            left[sale], left[at] = left[sale] - units, left[at] + units
+            if not left[sale]:
+                stack.pop()
+    second, last = min(starts - {0}, default=0), max(starts)
+    for at in (*range(second), *range(last, len(left))):
+        if left[at]:
+            found.append((at, -1, left[at]) if left[at] > 0 else (-1, at, -left[at]))
+
+    sales, returns, units = np.array(found, np.int64).reshape(-1, 3).T.copy()
+    sides = [entries.take(pa.array(side, mask=side < 0)) for side in (sales, returns)]
+    columns = [piles.take(np.maximum(sales, returns)), *sides, units]
+    yield pa.record_batch(columns, ["pile", "sold", "returned", "units"])
+
+
+def _stacked(entries: DataFrame, *order: Column | str) -> DataFrame:
+    """The `units` of each `sold` entry that a `returned` one takes, per partition and `pile`.
+
+    Units that are left in a pile which may go on in another partition have one side null.
+    """
+    ship_library(entries.sparkSession)
+    kind = entries.schema["entry"].dataType
+    in_order = entries.sortWithinPartitions("pile", *order).select("pile", "entry", "quantity")
+    return in_order.mapInArrow(_play, schema_of(pile=TEXT, sold=kind, returned=kind, units=LONG))
 
 
-def _movements(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """The dated lines of each `holding`, a registered customer and a product, that has a return."""
+def _movements(lines: DataFrame, customers: DataFrame) -> Stored:
+    """The dated lines of each `pile`, a registered customer and a product, that has a return."""
     moves = lines.where(is_dated() & ~is_blank("product_id") & (F.col("quantity") != 0)).select(
-        "transaction_id",
-        "customer_id",
-        "transaction_date",
+        F.struct("transaction_date", "transaction_id").alias("entry"),
         F.col("quantity").cast("long"),
-        is_return().alias("returned"),
-        F.struct("customer_id", "product_id").alias("holding"),
+        F.concat(F.length("customer_id"), F.lit(":"), "customer_id", "product_id").alias("pile"),
+        "customer_id",
     )
-    with_returns = moves.where("returned").select("holding", "customer_id").distinct()
-    holdings = with_returns.join(customers, "customer_id", "left_semi").select("holding")
-    return materialize(lookup(moves.drop("customer_id"), materialize(holdings), "holding"))
+    with_returns = moves.where(is_return()).select("pile", "customer_id").distinct()
+    piles = with_returns.join(customers, "customer_id", "left_semi").select("pile")
+    return Stored(lookup(moves.drop("customer_id"), materialize(piles), "pile"))
 
 
-def _layers(moves: DataFrame) -> DataFrame:
-    """One row per line and `layer` of `units` that it passes through."""
-    balanced = with_preceding(moves, ["holding"], _ORDER, {"before": F.col("quantity")})
-    stops = balanced.selectExpr("holding", "explode(array(before, before + quantity)) AS level")
-    levels = with_preceding(
-        stops.distinct(), ["holding"], ["level"], {"layer": F.lit(1)}, {"below": F.col("level")}
+def _transfers(leftovers: DataFrame) -> DataFrame:
+    """Both ends of each `transfer`: the units from `low` to `high` that it has of a slice's side."""
+    totals = leftovers.groupBy("pile", F.col("slice").alias("entry"), "sign").agg(
+        F.sum(F.col("sign") * F.col("units")).alias("quantity")
     )
-    for name, pick in (("bottom", "least"), ("top", "greatest")):
-        numbered = levels.selectExpr("holding", "level", f"layer AS {name}")
-        at_level = balanced.withColumn("level", F.expr(f"{pick}(before, before + quantity)"))
-        balanced = at_level.join(numbered, ["holding", "level"])
-    cut = balanced.selectExpr("*", "explode(sequence(bottom + 1, top)) AS layer")
-    thick = levels.selectExpr("holding", "layer", "level - below AS units")
-    layers = cut.join(thick, ["holding", "layer"])
-    return materialize(layers.select("holding", "layer", "units", "quantity", *_ORDER))
+    moved = _stacked(totals.repartition("pile"), "entry", "sign").dropna()
+    ends = moved.selectExpr(
+        "concat(sold, '>', returned) AS transfer",
+        "pile",
+        "units",
+        "returned - sold AS distance",
+        "stack(2, sold, 1, returned, -1) AS (slice, sign)",
+    )
+    side = ["pile", "slice", "sign"]
+    placed = preceding_in_window(ends, side, ["distance"], {"low": F.col("units")})
+    return placed.selectExpr("transfer", *side, "low", "low + units AS high")
+
+
+def _across_slices(played: DataFrame) -> DataFrame:
+    """The matches between what different slices have left."""
+    leftovers = played.where("sold IS NULL OR returned IS NULL").selectExpr(
+        "pile", "slice", "units", "coalesce(sold, returned) AS entry", "nvl2(sold, 1, -1) AS sign"
+    )
+    # Returns are served from the earliest on, and sales are used up from the latest back.
+    turn = [F.when(F.col("sign") < 0, F.col("entry")), F.desc("entry")]
+    side = ["pile", "slice", "sign"]
+    placed = preceding_in_window(leftovers, side, turn, {"before": F.col("units")})
+    shares = placed.join(F.broadcast(_transfers(leftovers)), side).withColumn(
+        "share", F.expr("least(before + units, high) - greatest(before, low)")
+    )
+    moved = shares.where("share > 0").selectExpr("transfer pile", "entry", "sign * share quantity")
+    return _stacked(moved.repartition("pile"), is_return(), "entry")
 
 
 def match_returns(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -58,19 +128,19 @@ def match_returns(lines: DataFrame, customers: DataFrame) -> DataFrame:
     on one day, sales come first. Units that find no sale, also those of undated returns and unknown
     customers, get one row with a null `sale_id`, so a return's units add up to its quantity.
     """
-    sale = {"sale": F.when(is_sale(), F.struct("transaction_date", "transaction_id"))}
-    layers = _layers(_movements(lines, customers))
-    traced = with_preceding(layers, ["holding", "layer"], _ORDER, {}, sale)
-    matches = traced.where("returned AND sale IS NOT NULL").selectExpr(
-        "transaction_id AS return_id",
-        "sale.transaction_id AS sale_id",
+    moves = _movements(lines, customers)
+    slices = max(shuffle_partitions(lines.sparkSession), moves.count // SLICE_LINES + 1)
+    order = "entry.transaction_date", is_return(), "entry.transaction_id"
+    within = _stacked(moves.rows.repartitionByRange(slices, "pile", *order), *order)
+    # Range boundaries are sampled anew on every run, so the slices are pinned before reuse.
+    played = materialize(within.withColumn("slice", F.spark_partition_id()))
+    matches = played.dropna().drop("slice").union(materialize(_across_slices(played))).selectExpr(
+        "returned.transaction_id AS return_id",
+        "sold.transaction_id AS sale_id",
         "units",
-        "datediff(transaction_date, sale.transaction_date) AS days_to_return",
-    )
-    returned = lines.where(is_return())
-    owed = returned.selectExpr("transaction_id", "NULL", "-bigint(quantity)", "NULL")
-    entries = matches.union(owed).union(matches.selectExpr("return_id", "NULL", "-units", "NULL"))
-    totals = entries.groupBy("return_id", "sale_id").agg(
-        F.sum("units").alias("units"), F.min("days_to_return").alias("days_to_return")
+        "datediff(returned.transaction_date, sold.transaction_date) AS days_to_return",
     )
-    return totals.where("units > 0")
+    owed = lines.where(is_return()).selectExpr("transaction_id", "-bigint(quantity)")
+    balances = matches.selectExpr("return_id", "-units AS units").union(owed)
+    unmatched = balances.groupBy("return_id").agg(F.sum("units").alias("units")).where("units > 0")
+    return matches.unionByName(unmatched, allowMissingColumns=True)
