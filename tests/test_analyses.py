@@ -22,6 +22,7 @@ WITHOUT_SQL = {
     "learned_value_clusters",
     "product_recommendations",
     "repurchase_model",
+    "revenue_forecast",
     "stream_cluster_updates",
 }
 IN_REPORT_ORDER = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.frames import literal_table
 from tillscope.functions.lines import month_label
-from tillscope.operators import cube, features, snapshots, suggestions, trends
+from tillscope.operators import cube, features, forecasting, snapshots, suggestions, trends
 from tillscope.operators.customer_table import SCORED_CUSTOMERS
 from tillscope.operators.segment_profiles import audiences
 from tillscope.operators.segments import STANDARD_RULES, Rule
@@ -18,11 +18,14 @@ from tillscope.sources.schemas import DOUBLE, TEXT, schema_of
 from tillscope.sources.store import Store, Table
 from tillscope.sources.text_formats import write_csv
 
+LISTS = "lists"
+
 CUSTOMER_SCORES = Table("customer_scores", SCORED_CUSTOMERS)
 REVENUE_CUBE = Table("revenue_cube", cube.REVENUE_CUBE)
 SEGMENT_SNAPSHOTS = Table("segment_snapshots", snapshots.SNAPSHOTS, partition="string(as_of)")
 MONTHLY_SKETCHES = Table("monthly_sketches", trends.MONTHLY_SKETCHES)
 SUGGESTIONS = Table("product_suggestions", suggestions.SUGGESTIONS)
+REVENUE_FORECASTS = Table("revenue_forecasts", forecasting.FORECASTS)
 STANDARD_FEATURES = Table(
     "standard_features",
     schema_of(customer_id=TEXT, **dict.fromkeys(features.STANDARD_COLUMNS, DOUBLE)),
@@ -75,6 +78,11 @@ def publish_suggestions(
     store.commit(SUGGESTIONS.replace(suggestions.suggest(owned, products, count)))
 
 
+def publish_forecasts(store: Store, lines: DataFrame, products: DataFrame, start: date) -> None:
+    """Replace the weekly revenue forecasts with ones for the half year from `start`."""
+    store.commit(REVENUE_FORECASTS.replace(forecasting.forecast_revenue(lines, products, start)))
+
+
 def export_audiences(segmented: DataFrame, register: DataFrame, folder: str) -> DataFrame:
     """Write an e-mail list per segment to `<folder>/lists/list=<segment>` and return their rows.
 
@@ -82,5 +90,5 @@ def export_audiences(segmented: DataFrame, register: DataFrame, folder: str) ->
     """
     rows = audiences(segmented, register)
     lists = rows.withColumn("list", F.col("segment")).orderBy("list", "priority")
-    write_csv(lists, f"{folder}/lists", split_by="list")
+    write_csv(lists, f"{folder}/{LISTS}", split_by="list")
     return rows

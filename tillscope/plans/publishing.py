@@ -75,6 +75,11 @@ def _suggestions(store: Store, _: date) -> None:
     marts.publish_suggestions(store, *tables.read_retail(store).values())
 
 
+def _forecast(store: Store, as_of: date) -> None:
+    lines, products = tables.read_transactions(store), tables.read_products(store)
+    marts.publish_forecasts(store, lines, products, as_of)
+
+
 def _clean_lines(store: Store, _: date) -> None:
     hygiene.clean_transactions(store, tables.read_transactions(store), tables.read_customers(store))
 
@@ -88,5 +93,6 @@ JOBS: dict[str, Callable[[Store, date], None]] = {
     "sketches": _sketches,
     "features": _features,
     "suggestions": _suggestions,
+    "forecast": _forecast,
     "clean-lines": _clean_lines,
 }

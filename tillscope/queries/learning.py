@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import as_doubles
-from tillscope.operators import features, prediction, suggestions
+from tillscope.operators import drift, features, forecasting, prediction, suggestions
 from tillscope.operators.learned_clusters import learn_clusters
 from tillscope.operators.rfm import FEATURES
 from tillscope.plans import marts, models
@@ -42,6 +42,13 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(marts.STANDARD_FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has shifted in the month of the feeds, to tell when to refit."""
+    data = Dataset(spark, data_dir)
+    baseline = cycle.metrics(data).dropna(subset="recency_days")
+    return drift.feature_drift(baseline, cycle.refreshed_metrics(data))
+
+
 def learned_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's cluster under a saved model learned from all five standardised features."""
     buyers = cycle.buyers(Dataset(spark, data_dir), FEATURES)
@@ -81,3 +88,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     history, later = data.transactions.where(earlier), data.transactions.where(~earlier)
     marts.publish_suggestions(store, history, data.customers, data.products)
     return suggestions.with_outcome(store.read(marts.SUGGESTIONS), later)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's stored weekly forecast for half a year, beside what was really sold."""
+    data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
+    marts.publish_forecasts(store, data.transactions, data.products, TEST_CUT)
+    forecasts = store.read(marts.REVENUE_FORECASTS)
+    return forecasting.with_actual_revenue(forecasts, data.transactions, data.products, TEST_CUT)

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from tillscope.queries.cycle_sql import BUYERS, FEATURES, exact_sum, feature_values, ratio
+from tillscope.queries.cycle_sql import (
+    BUYERS,
+    FEATURES,
+    REFRESHED_BUYERS,
+    exact_sum,
+    feature_values,
+    ratio,
+)
 
 FEATURE_PROFILE = f"""
     SELECT feature, {ratio(exact_sum("value"), "count(value)", 3)} AS mean,
@@ -21,3 +28,34 @@ _STANDARD_SCORES = ", ".join(
 )
 
 STANDARDIZED_FEATURES = f"SELECT customer_id, {_STANDARD_SCORES} FROM ({BUYERS})"
+
+FEATURE_DRIFT = f"""
+    WITH sides AS MATERIALIZED (
+        SELECT feature, value, true AS old FROM ({feature_values(BUYERS)})
+        UNION ALL SELECT feature, value, false FROM ({feature_values(REFRESHED_BUYERS)})
+    ),
+    sizes AS (
+        SELECT feature, count(*) FILTER (old) AS n_old, count(*) FILTER (NOT old) AS n_new,
+               favg(value) FILTER (old) AS old_mean, favg(value) FILTER (NOT old) AS new_mean,
+               quantile_disc(value, [0.2, 0.4, 0.6, 0.8]) FILTER (old) AS cuts
+        FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN sides USING (feature)
+        GROUP BY feature
+    ),
+    placed AS (
+        SELECT feature, old, len([cut FOR cut IN cuts IF cut < value]) AS bin,
+               abs(sum(old::INT) OVER so_far / n_old - sum(1 - old::INT) OVER so_far / n_new) AS gap
+        FROM sides JOIN sizes USING (feature) WHERE least(n_old, n_new) > 0
+        WINDOW so_far AS (PARTITION BY feature ORDER BY value)
+    ),
+    shares AS (
+        SELECT feature, max(gap) AS gap,
+               (count(*) FILTER (bin = number AND old) + 0.5) / (n_old + 2.5) AS old_share,
+               (count(*) FILTER (bin = number AND NOT old) + 0.5) / (n_new + 2.5) AS new_share
+        FROM placed JOIN sizes USING (feature), range(5) AS bins(number)
+        GROUP BY feature, number, n_old, n_new
+    )
+    SELECT feature, n_old AS baseline_customers, n_new AS current_customers,
+           old_mean AS baseline_mean, new_mean AS current_mean, max(gap) AS ks_distance,
+           sum((new_share - old_share) * ln(new_share / old_share)) AS psi
+    FROM sizes LEFT JOIN shares USING (feature) GROUP BY ALL
+"""
