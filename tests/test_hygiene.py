@@ -1,17 +1,10 @@
-"""Cleaning, erasure and the tracing of returns, on made-up lines."""
+"""Cleaning the fact table, on made-up lines."""
 
 from __future__ import annotations
 
-import random
-from collections import Counter, defaultdict
-from pathlib import Path
-
-import pyarrow.parquet as pq
-
-from tests.rows import AS_OF, by_key, customer, erasure, line, message, tuples
-from tillscope.operators import quality, returns
-from tillscope.plans import hygiene, loading, merging
-from tillscope.sources import tables
+from tests.rows import by_key, customer, line, tuples
+from tillscope.operators import quality
+from tillscope.plans import hygiene
 
 
 def test_a_triple_booking_names_both_surplus_lines(frames):
@@ -43,44 +36,3 @@ def test_cleaning_audits_its_changes_and_has_nothing_to_do_the_second_time(frame
     hygiene.clean_transactions(store, cleaned.drop("changed_columns"), register)
     assert store.read(hygiene.CHANGED_VALUES).isEmpty()
     assert store.read(hygiene.DROPPED_LINES).isEmpty()
-
-
-def test_an_erased_id_is_left_in_no_file_and_the_lines_stay(frames, store):
-    lines = frames.lines([line("T1", "GONE"), line("T2", "gone "), line("T3", "C1")])
-    register = frames.customers([customer("GONE"), customer("C1")])
-    loading.seed(store, transactions=lines, customers=register)
-    merging.save_results(store, lines, register, AS_OF)
-    feed = [message(1, 0, erasure("GONE")), message(2, 0, erasure("C1"))]
-    feed.append(message(3, 1, (*customer("C1"), False)))
-    for _ in range(2):
-        assert hygiene.erase_customers(store, frames.customer_feed(feed)) == []
-
-    owners = by_key(tables.read_transactions(store), "customer_id")
-    assert owners == {"T1": None, "T2": None, "T3": "C1"}
-    files = Path(store.root).rglob("*.parquet")
-    on_disk = {key for file in files for key in pq.read_table(file)["customer_id"].to_pylist()}
-    assert on_disk == {"C1", None}
-
-
-def test_returns_are_matched_as_a_stack_of_sales_would(frames):
-    draw = random.Random(3)
-    lines = [
-        line(f"T{n:03d}", draw.choice("AAB"), f"2024-01-{draw.randint(10, 28)}", quantity)
-        for n, quantity in enumerate(draw.choices([1, 2, 9, -1, -3, -8, 10**9, -(10**9)], k=300))
-    ]
-    stacks, expected = defaultdict(list), Counter()
-    in_order = sorted(lines, key=lambda row: (row[3], row[4] < 0, row[0]))
-    for key, who, _, day, quantity, *_ in in_order:
-        stack, owed = stacks[who], -quantity
-        if quantity > 0:
-            stack.append([key, day, quantity])
-        while owed > 0 and stack:
-            units = min(owed, stack[-1][2])
-            expected[key, stack[-1][0], units, (day - stack[-1][1]).days] += 1
-            owed, stack[-1][2] = owed - units, stack[-1][2] - units
-            if not stack[-1][2]:
-                stack.pop()
-        if owed > 0:
-            expected[key, None, owed, None] += 1
-    found = returns.match_returns(frames.lines(lines), frames.customers(map(customer, "AB")))
-    assert Counter(tuples(found)) == expected

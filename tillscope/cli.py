@@ -10,11 +10,12 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import results
 from tillscope.operators.segments import RECOMMENDATIONS, Rule
-from tillscope.plans import adhoc, analysis, hygiene, loading, merging, publishing
+from tillscope.plans import adhoc, analysis, erasure, history, loading, merging, publishing
 from tillscope.queries.catalogue import ANALYSES
 from tillscope.session import build_session
 from tillscope.sources import schemas, tables
@@ -27,6 +28,16 @@ log = logging.getLogger("tillscope")
 
 Options = argparse.Namespace
 
+# Faults of the data or the store, which are reported without a traceback.
+REFUSALS = (
+    analysis.StageFailed,
+    loading.LoadRefused,
+    erasure.ErasureIncomplete,
+    ConcurrentChange,
+    SparkRuntimeException,
+    OSError,
+)
+
 
 def _rules_file(path: str) -> dict[str, Any]:
     """`rules` and `recommendations` for the analysis, from a local JSON file."""
@@ -83,11 +94,22 @@ def _apply_feeds(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _history(spark: SparkSession, options: Options) -> None:
+    """Merge a customer feed into the register's history, which starts from the stored register."""
+    store = Store(spark, options.store)
+    if not store.changed_in(history.CUSTOMER_HISTORY):
+        history.start_history(store, tables.read_customers(store))
+    history.merge_history(store, spark.read.schema(schemas.CUSTOMER_FEED).parquet(options.customers))
+
+
 def _erase(spark: SparkSession, options: Options) -> None:
-    """Carry out a customer feed's erasures, and list the older data that must then be removed."""
+    """Carry out a customer feed's erasures; fail, listing them, while older files hold the ids."""
     feed = spark.read.schema(schemas.CUSTOMER_FEED).parquet(options.customers)
-    for path in hygiene.erase_customers(Store(spark, options.store), feed):
-        print(path)
+    try:
+        erasure.erase_customers(Store(spark, options.store), feed)
+    except erasure.ErasureIncomplete as unfinished:
+        print(*unfinished.paths, sep="\n")
+        raise
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -168,8 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--transactions", required=True, help="path of the transaction feed")
     feeds.add_argument("--customers", required=True, help="path of the customer feed")
 
-    erase = command("erase", _erase, store)
-    erase.add_argument("--customers", required=True, help="path of the customer feed")
+    for on_feed in (command("history", _history, store), command("erase", _erase, store)):
+        on_feed.add_argument("--customers", required=True, help="path of the customer feed")
 
     publish = command("publish", _publish, store, dated)
     publish.add_argument("jobs", nargs="+", choices=publishing.JOBS)
@@ -206,7 +228,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.handler(SparkSession.getActiveSession() or build_session(), options)
-    except (analysis.StageFailed, loading.LoadRefused, ConcurrentChange, OSError) as failure:
+    except REFUSALS as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -95,21 +95,24 @@ def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
     return used.join(known, ["key_type", "key_value"], "left_anti")
 
 
-def repairable_customer_ids(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Unregistered ids that differ from exactly one registered id only in case or outer spaces."""
+def with_registered_id(ids: DataFrame, customers: DataFrame) -> DataFrame:
+    """Unregistered ids that differ from exactly one `registered_id` only in case or outer spaces."""
     tidied = F.upper(F.trim("customer_id")).alias("tidied")
-    strays = (
-        lines.groupBy("customer_id")
-        .agg(F.count("*").alias("line_count"), F.sum(sale_revenue()).alias("sale_revenue"))
-        .join(customers, "customer_id", "left_anti")
-        .select("*", tidied)
-    )
+    strays = ids.join(customers, "customer_id", "left_anti").select("*", tidied)
     unambiguous = (
         customers.groupBy(tidied)
         .agg(F.min("customer_id").alias("registered_id"), F.count("*").alias("matches"))
         .where("matches = 1 AND tidied != ''")
     )
-    return strays.join(unambiguous, "tidied").select(
+    return strays.join(unambiguous, "tidied").select(*ids.columns, "registered_id")
+
+
+def repairable_customer_ids(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """The misspelt ids of `with_registered_id`, with their lines and the revenue at stake."""
+    used = lines.groupBy("customer_id").agg(
+        F.count("*").alias("line_count"), F.sum(sale_revenue()).alias("sale_revenue")
+    )
+    return with_registered_id(used, customers).select(
         "customer_id", "registered_id", "line_count", "sale_revenue"
     )
 

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+from tillscope.session import SPLIT_HOT_KEYS, use_default
 
 
 def run_sql(
@@ -20,9 +20,9 @@ def run_sql(
 
     Each `?` takes the next of `parameters` as a value, so a parameter cannot alter the statement.
     Unless the session says otherwise, Spark is told to split a dominant key in any join, even if
-    that takes one more shuffle.
+    that takes one more shuffle. The session keeps that setting.
     """
-    spark.conf.set(SPLIT_HOT_KEYS, spark.conf.get(SPLIT_HOT_KEYS, "true"))
+    use_default(spark, SPLIT_HOT_KEYS)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(statement, args=list(parameters))

@@ -1,4 +1,4 @@
-"""Cleaning the fact table for the reports, and erasing customers from a store."""
+"""Cleaning the fact table for the reports."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators import quality
-from tillscope.operators.changes import one_per_key
 from tillscope.operators.cleaning import mended_lines
-from tillscope.operators.joins import lookup, without
-from tillscope.plans import loading, marts, merging
+from tillscope.operators.joins import without
 from tillscope.sources import schemas, tables
 from tillscope.sources.schemas import TEXT, schema_of
 from tillscope.sources.scratch import materialize
@@ -26,28 +24,6 @@ CHANGED_VALUES = Table(
     "changed_values", schema_of(transaction_id=TEXT, column=TEXT, old_value=TEXT, new_value=TEXT)
 )
 
-# Where the batch jobs keep customer ids outside the fact tables. An erasure drops these rows.
-PERSONAL_COLUMNS = (
-    *(
-        (table, "customer_id")
-        for table in (
-            tables.CUSTOMERS,
-            tables.copies("customers"),
-            tables.quarantine("customers"),
-            tables.quarantine("transactions"),
-            loading.UNPRICED_ORDER_LINES,
-            merging.CUSTOMER_TOTALS,
-            merging.CUSTOMER_METRICS,
-            marts.CUSTOMER_SCORES,
-            marts.SEGMENT_SNAPSHOTS,
-            marts.STANDARD_FEATURES,
-            marts.SUGGESTIONS,
-            DROPPED_LINES,
-        )
-    ),
-    (CHANGED_VALUES, "old_value"),
-)
-
 
 def clean_transactions(store: Store, lines: DataFrame, customers: DataFrame) -> None:
     """Replace the cleaned lines and their audit: mend values, then drop likely double bookings."""
@@ -61,32 +37,3 @@ def clean_transactions(store: Store, lines: DataFrame, customers: DataFrame) ->
         DROPPED_LINES.replace(dropped),
         CHANGED_VALUES.replace(mended.select(key, F.inline("changes"))),
     )
-
-
-def erase_customers(store: Store, feed: DataFrame) -> list[str]:
-    """Carry out the erasures that stand last for their customer in `feed`, in one commit.
-
-    The customers' own rows go. Their lines stay without a customer id, so no sales total changes;
-    that includes lines under a padded or wrongly cased form of the id. Earlier versions that
-    `store` itself wrote are removed. Those of other runs are returned, and must be removed by
-    whoever owns the store to complete the erasure. Tables of streaming jobs are not touched.
-    """
-    key = "customer_id"
-    erased = one_per_key(feed, key).where("erased").select(key)
-    repairs = quality.repairable_customer_ids(
-        tables.read_transactions(store), tables.read_customers(store)
-    )
-    variants = repairs.join(erased.toDF("registered_id"), "registered_id").select(key)
-    ids = materialize(erased.union(variants).distinct())
-
-    changes = [
-        merging.remove(store, table, ids.toDF(column), column)
-        for table, column in PERSONAL_COLUMNS
-        if store.layout(table)
-    ]
-    for table in filter(store.layout, (tables.TRANSACTIONS, CLEAN_TRANSACTIONS)):
-        theirs = lookup(store.read_located(table), ids, key)
-        detached = theirs.withColumn(key, F.lit(None).cast(TEXT))
-        changes.append(merging.upsert(store, table, materialize(detached)))
-    store.commit(*changes)
-    return store.purge()

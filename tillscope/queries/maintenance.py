@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.frames import literal_table, stack
 from tillscope.functions.numbers import as_doubles
 from tillscope.operators import quality, validation
-from tillscope.plans import hygiene, loading, merging
+from tillscope.plans import erasure, history, hygiene, loading, merging
 from tillscope.queries import cycle
 from tillscope.session import concurrently
 from tillscope.sources import schemas, tables
@@ -122,6 +122,14 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_customers(store)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the register's records, with its period of validity, after the feed."""
+    data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
+    history.start_history(store, data.customers)
+    history.merge_history(store, data.customer_feed)
+    return store.read(history.CUSTOMER_HISTORY)
+
+
 def incremental_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved customer metrics brought up to date from both feeds."""
     data, store = Dataset(spark, data_dir), cycle.trial_store(spark)
@@ -143,5 +151,5 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = cycle.trial_store(spark, transactions=data.transactions, customers=data.customers)
     merging.save_results(store, data.transactions, data.customers, cycle.AS_OF)
-    hygiene.erase_customers(store, data.customer_feed)
+    erasure.erase_customers(store, data.customer_feed)
     return tables.read_transactions(store)

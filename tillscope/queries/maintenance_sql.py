@@ -138,6 +138,29 @@ UPSERT_TRANSACTIONS = MERGED_LINES
 UPSERT_CUSTOMERS = MERGED_CUSTOMERS
 INCREMENTAL_RFM = REFRESHED_METRICS
 
+CUSTOMER_HISTORY = """
+    WITH records AS (
+        SELECT *, row_number() OVER (
+                      PARTITION BY customer_id ORDER BY sent_at NULLS FIRST, message_id) AS place
+        FROM (SELECT *, false AS erased FROM retail_customers UNION BY NAME FROM customer_feed)
+    ),
+    unerased AS (
+        FROM records QUALIFY NOT bool_or(erased) OVER (PARTITION BY customer_id ORDER BY place DESC)
+    ),
+    moments AS (
+        SELECT *, (customer_id, country, signup_date, age_group, gender, email_opt_in) AS state
+        FROM unerased QUALIFY place = max(place) OVER (PARTITION BY customer_id, sent_at)
+    ),
+    changes AS (
+        FROM moments
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY customer_id ORDER BY place)
+    )
+    SELECT customer_id, country, signup_date, age_group, gender, email_opt_in,
+           (row_number() OVER in_turn)::INTEGER AS version, sent_at AS valid_from,
+           lead(sent_at) OVER in_turn AS valid_to
+    FROM changes WINDOW in_turn AS (PARTITION BY customer_id ORDER BY place)
+"""
+
 
 def _usual(column: str) -> str:
     return f"""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillscope.operators.trends import activity_from_sketches
-from tillscope.plans import hygiene, loading, marts, merging
+from tillscope.plans import history, hygiene, loading, marts, merging
 from tillscope.sources import tables
 from tillscope.sources.store import Store, Table
 from tillscope.streaming import cluster_tracking, feed_jobs, line_jobs
@@ -19,6 +19,7 @@ _PLAIN_TABLES = (
     *map(tables.quarantine, tables.RETAIL),
     loading.UNPRICED_ORDER_LINES,
     merging.CUSTOMER_METRICS,
+    history.CUSTOMER_HISTORY,
     hygiene.CLEAN_TRANSACTIONS,
     hygiene.DROPPED_LINES,
     hygiene.CHANGED_VALUES,
@@ -28,6 +29,7 @@ _PLAIN_TABLES = (
     marts.STANDARD_FEATURES,
     marts.FEATURE_MOMENTS,
     marts.SUGGESTIONS,
+    marts.REVENUE_FORECASTS,
     feed_jobs.FEED_MESSAGES,
     feed_jobs.HOURLY_QUALITY,
     feed_jobs.DAILY_CATEGORY_REVENUE,

@@ -18,14 +18,18 @@ STARTUP_SETTINGS = {
 }
 
 # These apply unless the cluster or the caller has chosen otherwise.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state has a row per customer, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+TIME_ZONE = "spark.sql.session.timeZone"
+SQL_DEFAULTS = {TIME_ZONE: "UTC", SPLIT_HOT_KEYS: "true", ARROW_BATCH_BYTES: str(2**22)}
+
+
+def use_default(spark: SparkSession, name: str) -> None:
+    """Give one of `SQL_DEFAULTS` to a session that has no value of its own for it.
+
+    The setting stays, because a lazy result reads it only when it is run.
+    """
+    spark.conf.set(name, spark.conf.get(name, SQL_DEFAULTS[name]))
 
 
 def build_session(
@@ -35,8 +39,7 @@ def build_session(
     builder = SparkSession.builder.appName("tillscope")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, default in SQL_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, default))
+    use_default(spark, TIME_ZONE)
     return spark
 
 

@@ -19,13 +19,13 @@ _shipping = Lock()
 def _archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
+        for source in (*_PACKAGE.rglob("*.py"), *_PACKAGE.rglob("*.txt")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the package's sources to the executors, once per application.
+    """Send the package's sources and text resources to the executors, once per application.
 
     A library that runs from an archive was given to spark-submit, which has sent it already.
     """

@@ -235,6 +235,13 @@ class Store:
                     unused += self._inside(folder) - live if folder in partly_live else [folder]
         return sorted(f"{self.root}/{entry}" for entry in unused)
 
+    def unfinished(self, table: Table) -> list[str]:
+        """The working folders of writes to the table that have failed or are still running."""
+        root = Folder(self.spark, self.root)
+        levels = ("_temporary", f"part={WHOLE}/_temporary")
+        places = (f"{write}/{level}" for write in self._inside(table.name) for level in levels)
+        return sorted(filter(root.has, places))
+
     def purge(self) -> list[str]:
         """Remove the superseded data that this very object wrote, and return what others did."""
         left = self.superseded()

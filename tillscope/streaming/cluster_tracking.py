@@ -119,6 +119,15 @@ def track(feed: DataFrame, store: Store) -> DataStreamWriter:
     return maintain(feed.select(LINES.schema.names), store, "track_clusters", changes)
 
 
+def centres_without(store: Store, customers: DataFrame) -> Change:
+    """The change that keeps each centroid the mean of its members once `customers` have left."""
+    totals, centroids = _read_centres(store)
+    leaving = matching(store.read(MEMBERS), customers, "customer_id")
+    totals -= kmeans.cluster_totals(leaving, rfm.MEASURES, len(centroids))
+    scaling = ClusterModel.from_document(_fitted(store).load()).scaling
+    return _write_centres(store, totals, Fit(scaling, centroids).moved(totals).centroids)
+
+
 def cluster_drift(store: Store) -> DataFrame:
     """The tracked clusters as they stand, with how far each centroid has moved since the fit."""
     document = _fitted(store).load()

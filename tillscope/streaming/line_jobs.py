@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillscope.functions.frames import add_up
 from tillscope.functions.lines import month_label, sale_revenue
 from tillscope.operators import reports, rfm
+from tillscope.operators.joins import matching
 from tillscope.plans.merging import put
 from tillscope.sources import schemas
 from tillscope.sources.schemas import TEXT, schema_of
+from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Store, Table
 from tillscope.streaming.runner import Changes, maintain, unseen
 
@@ -54,14 +56,16 @@ def track_monthly_trend(lines: DataFrame, store: Store) -> DataStreamWriter:
 def track_customer_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep every customer's totals current in `LIVE_TOTALS`; see `live_metrics`.
 
-    Spark's keyed state and the table each hold one row per customer; a batch replaces its own.
+    The table is the job's only state, so no customer id lies in a checkpoint beyond an erasure's
+    reach. A batch replaces the rows of its own customers.
     """
 
-    def changes(changed: DataFrame) -> Changes:
-        return [put(store, LIVE_TOTALS, changed)]
+    def changes(batch: DataFrame) -> Changes:
+        added = materialize(rfm.customer_totals(batch.dropna(subset="customer_id")))
+        both = matching(store.read(LIVE_TOTALS), added, "customer_id").unionByName(added)
+        return [put(store, LIVE_TOTALS, materialize(rfm.combine_totals(both)))]
 
-    totals = rfm.customer_totals(lines.dropna(subset="customer_id"))
-    return maintain(totals, store, "track_customer_totals", changes)
+    return maintain(lines.select(*rfm.LINE_COLUMNS), store, "track_customer_totals", changes)
 
 
 def live_metrics(store: Store, customers: DataFrame, as_of: date) -> DataFrame:

@@ -63,8 +63,6 @@ def maintain(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch(job):
-            # A stateful stream saves its state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
             return
         batch.persist()
         try:
