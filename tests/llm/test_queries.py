@@ -18,12 +18,15 @@ def folder(request, tmp_path):
         return request.getfixturevalue("medium_dir")
     texts = [*ODD_TEXTS * 2, *(edited(prose("family", 100), at, at % 3) for at in range(12))]
     draw = np.random.default_rng(0)
-    family = (draw.normal(size=8) + 0.3 * draw.normal(size=(40, 8))).tolist()
-    vectors = [*family, family[0], None, [], [0.0] * 8, [1.0, None], [np.nan] * 8, [1.0, 2.0]]
+    family = (draw.normal(size=64) + 0.23 * draw.normal(size=(40, 64))).tolist()
+    tied = (draw.integers(-1, 2, size=(400, 64)) / 256).tolist()
+    odd = [None, [], [0.0] * 64, [1.0] * 63 + [None], [np.nan] * 64, [np.inf] * 64, [1.0, 2.0]]
+    vectors = [*family, *[family[0]] * 30, *odd, *tied]
     embeddings = pa.array(vectors, pa.list_(pa.float32()))
+    labels = [None if at % 31 == 30 else at % 3 + 7 for at in range(len(vectors))]
     tables = {
         "documents": {"doc_id": range(len(texts)), "text": texts},
-        "embeddings": {"vec_id": range(len(vectors)), "embedding": embeddings},
+        "embeddings": {"vec_id": range(len(vectors)), "embedding": embeddings, "label": labels},
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
@@ -44,3 +47,11 @@ def test_base_quality_measures_equal_their_sql(spark, folder):
     entries = queries.quality_ledger(spark, folder)
     base = entries.select("doc_id", *quality.MEASURES[:5], "base_failed")
     assert_matches_sql(base, folder, queries_sql.BASE_QUALITY_MEASURES)
+
+
+def test_vector_clusters_equal_their_sql(spark, folder):
+    assert_matches_sql(queries.vector_clusters(spark, folder), folder, queries_sql.VECTOR_CLUSTERS)
+
+
+def test_mined_negatives_equal_their_sql(spark, folder):
+    assert_matches_sql(queries.mined_negatives(spark, folder), folder, queries_sql.MINED_NEGATIVES)

@@ -13,12 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope.llm.tables import column
+from tillscope.session import ARROW_BATCH_BYTES, use_default
 from tillscope.sources.shipping import ship_library
 
 # Text kernels need some twenty times their input as working memory.
 SLICE_SIZE = 2**19
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = str(2**22)
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -26,15 +25,16 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a kernel that yields plain lists of columns."""
+    """`mapInArrow` for a kernel that yields plain lists of columns.
+
+    Spark's batch size suits narrow rows, so a session that has not chosen one gets a smaller one.
+    """
     return _map(rows, kernel, StructType.fromDDL(schema))
 
 
 def _map(rows: DataFrame, kernel: Callable, schema: StructType) -> DataFrame:
     ship_library(rows.sparkSession)
-    settings = rows.sparkSession.conf
-    # Spark's default suits narrow rows. A value that the cluster has chosen is left alone.
-    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, BATCH_BYTES))
+    use_default(rows.sparkSession, ARROW_BATCH_BYTES)
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,11 +11,13 @@ import json
 import os
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillscope.llm.batches import as_binary, text_bytes
@@ -194,3 +196,11 @@ class PieceEncoder:
         pieces = as_binary(cuts, data).dictionary_encode()
         piece_bounds, ids = text_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return piece_bounds[np.searchsorted(cuts, bounds)] // 4, ids.view(np.int32)
+
+
+@lru_cache(maxsize=1)
+def library_encoder(path: str) -> PieceEncoder:
+    """A worker's encoder that leaves single words to the tokenizers library."""
+    spec = read_tokenizer(path)
+    tokenize = Tokenizer.from_file(path).model.tokenize
+    return PieceEncoder(lambda word: [token.id for token in tokenize(word)], spec)

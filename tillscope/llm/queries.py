@@ -9,14 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import bpe, embeddings, licenses, mixing, quality, token_files
+from tillscope.llm import bpe, embeddings, language_model, licenses, mixing, quality, token_files
 from tillscope.llm.batches import annotate, from_lists
 from tillscope.llm.chats import ChatLog
+from tillscope.llm.clustering import fit_centroids
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.near_duplicates import NearDuplicates
+from tillscope.llm.negatives import hard_negatives
 from tillscope.llm.substrings import Repeats
+from tillscope.llm.tables import one_per_id
+from tillscope.llm.word_counts import WordCounts
 from tillscope.sources.dataset import Dataset
-from tillscope.sources.scratch import new_path
+from tillscope.sources.scratch import materialize, new_path
 
 WEIGHT_CYCLE = (5, 2, 1)
 MAX_PASSES = 3
@@ -94,3 +98,36 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that are no snapshot of a longer one, rendered as ChatML."""
     return ChatLog(Dataset(spark, folder).read("conversations")).render()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place among 40 centroids, with the inertias and its centroid's digest."""
+    fit = fit_centroids(Dataset(spark, folder).read("embeddings"), k=40, dimensions=64, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    figures = "cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256")
+    described = fit.assignments.join(F.broadcast(fit.summary().select(*figures)), "cluster")
+    return described.select("vec_id", "cluster", *described.columns[2:])
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, once every seventh has the next label."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    shifted = F.when(vec_id % 7 == 0, (label.cast("long") + 1) % 10).otherwise(label)
+    vectors = Dataset(spark, folder).read("embeddings").withColumn("label", shifted)
+    return hard_negatives(vectors, is_anchor=vec_id % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by attention; a fifth is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out")
+    docs = one_per_id(_documents(spark, folder).select("doc_id", held_out, "text"), "doc_id")
+    counts = WordCounts(docs.where("NOT held_out"))
+    baseline = counts.score(docs).withColumn("train_tokens", F.lit(counts.tokens).cast("long"))
+
+    subwords = language_model.Subwords.of()
+    encoded = materialize(subwords.encode(docs, keep=["doc_id", "held_out"]))
+    model = language_model.train(encoded.where("NOT held_out"), subwords)
+    return model.score(encoded, keep=["doc_id", "held_out"]).join(baseline, "doc_id").select(
+        *["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"],
+        *["score", "n_subwords", "perplexity"],
+    )

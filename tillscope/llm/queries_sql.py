@@ -91,3 +91,73 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts LEFT JOIN repeated USING (doc_id)
 """
+
+_WHOLE_VECTORS = """
+    SELECT vec_id, label, [try_cast(floor(256 * x::DOUBLE) AS BIGINT) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"""
+
+
+def _assigned(step: int) -> str:
+    return f"""
+assigned_{step} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - mean) * (x - mean))::BIGINT AS distance
+    FROM components JOIN centroids_{step} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),"""
+
+
+def _iteration(step: int) -> str:
+    return f"""{_assigned(step)}
+centroids_{step + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(floor(sum(x) / count(x)), any_value(mean))::BIGINT AS mean
+    FROM centroids_{step}
+    LEFT JOIN (FROM assigned_{step} JOIN components USING (vec_id)) USING (cluster, axis)
+    GROUP BY cluster, axis
+),"""
+
+
+VECTOR_CLUSTERS = f"""
+WITH kept AS MATERIALIZED (FROM ({_WHOLE_VECTORS}) WHERE len(vector) = 64),
+components AS (SELECT vec_id, generate_subscripts(vector, 1) AS axis, unnest(vector) AS x FROM kept),
+seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM kept QUALIFY cluster < 40
+),
+centroids_0 AS (SELECT cluster, axis, x AS mean FROM seeds JOIN components USING (vec_id)),
+{"".join(map(_iteration, range(5)))}{_assigned(5)}
+digests AS (
+    SELECT cluster, sha256(string_agg(mean, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_5 JOIN digests USING (cluster)
+"""
+
+MINED_NEGATIVES = f"""
+WITH labelled AS MATERIALIZED (
+    SELECT vec_id, vector, if(vec_id % 7 = 0, (label + 1) % 10, label) AS class
+    FROM ({_WHOLE_VECTORS}) WHERE label IS NOT NULL
+),
+pairs AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.class = other.class AS alike,
+           coalesce(list_sum([xy[1] * xy[2] FOR xy IN list_zip(anchor.vector, other.vector)]),
+                    0)::BIGINT AS score
+    FROM labelled anchor JOIN labelled other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+),
+positives AS (
+    FROM pairs WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, positive.id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive.id
+                           ORDER BY negative.score DESC, negative.id))::INTEGER AS rank,
+       negative.id AS negative_id, positive.score AS positive_score,
+       negative.score AS negative_score
+FROM positives positive JOIN pairs negative USING (anchor_id)
+WHERE NOT negative.alike
+  AND 100 * negative.score BETWEEN 30 * positive.score AND 90 * positive.score
+QUALIFY rank <= 10
+"""

@@ -19,17 +19,16 @@ system and a lost executor leaves no half-written shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillscope.llm.batches import Columns, as_lists, map_batches, offsets, slices
 from tillscope.llm.grammar import Grammar, compress
-from tillscope.llm.pieces import TEXT_SLICE, PieceEncoder, default_tokenizer, read_tokenizer
+from tillscope.llm.pieces import TEXT_SLICE, default_tokenizer, library_encoder
 from tillscope.llm.tables import one_per_id
 from tillscope.operators.ranking import with_preceding
 
@@ -48,13 +47,6 @@ SHARD_OPTIONS = {
 }
 
 
-@lru_cache(maxsize=1)
-def _text_encoder(path: str) -> PieceEncoder:
-    spec = read_tokenizer(path)
-    tokenize = Tokenizer.from_file(path).model.tokenize
-    return PieceEncoder(lambda word: [token.id for token in tokenize(word)], spec)
-
-
 def _shard_row(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> Columns:
     grammar = compress(ids, offsets(sizes))
     width = grammar.sequence.itemsize
@@ -75,7 +67,7 @@ def _pack(
 ) -> Iterator[Columns]:
     doc_ids, sizes, ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
     for part in slices(batches, "text", TEXT_SLICE):
-        bounds, encoded = _text_encoder(tokenizer_path).encode(part["text"])
+        bounds, encoded = library_encoder(tokenizer_path).encode(part["text"])
         doc_ids = np.concatenate([doc_ids, part["doc_id"].to_numpy()])
         sizes = np.concatenate([sizes, np.diff(bounds) + 1])
         ids = np.concatenate([ids, np.insert(encoded, bounds[1:], end_id)])
