@@ -116,7 +116,8 @@ class _Attention:
         at_seen += self._shares.mT @ at_gathered
         at_seen[:, -stride:] += at_hidden.reshape(-1, stride, width)
         cells = np.arange(parts.embeddings.size).reshape(-1, width).take(self._windows, axis=0)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), at_seen.ravel())
+        sums = np.bincount(cells.ravel(), at_seen.ravel(), parts.embeddings.size)
+        slopes.embeddings[:] += sums.reshape(-1, width)
 
 
 @dataclass
