@@ -1,11 +1,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import least_reachable, table, with_clashing_columns
 from tests.rows import by_key
+from tillscope.llm import crowds
+from tillscope.llm.batches import matrix_rows
 from tillscope.llm.embeddings import near_duplicates
+from tillscope.llm.projections import Passes, search
+from tillscope.sources.scratch import materialize
 
 VECTORS = "vec_id long, embedding array<float>"
 VERDICT = ("n_links", "component_id", "kept")
@@ -33,6 +38,52 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(cluster_like, l
     }
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def turned(vectors, cosine, draw):
+    """For each unit vector, a random one at exactly this cosine."""
+    aside = draw.normal(size=vectors.shape)
+    aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
+
+
+def stored(spark, vectors, key="vec_id"):
+    columns = {key: np.arange(len(vectors)), "embedding": matrix_rows(vectors.astype(np.float32))}
+    return materialize(spark.createDataFrame(pa.table(columns)).repartition(4))
+
+
+@pytest.mark.parametrize(("mean_cosine", "topics"), [(0.3, 1), (0.7, 1), (0.7, 4)])
+def test_a_shared_direction_keeps_the_search_near_linear_and_its_recall(spark, mean_cosine, topics):
+    draw, entries = np.random.default_rng(0), []
+    for size in (5000, 10_000):
+        axes = unit(draw.normal(size=(topics, 64)))[np.arange(size - 500) % topics]
+        vectors = turned(axes, np.sqrt(mean_cosine), draw)
+        vectors = np.concatenate([turned(vectors[:500], 0.9501, draw), vectors])
+        found = search(stored(spark, vectors, "id"), size, Passes(0.95, 32, 1e-3, seed=0))
+        assert found.pairs.where("a < 500 AND b = a + 500").count() >= 495
+        assert found.pairs.count() < 2 * size and found.ties.isEmpty()
+        entries.append(found.entries)
+    assert entries[1] <= 2.5 * entries[0] or topics > 1 and entries[1] <= 2.8 * entries[0]
+
+
+def test_a_tight_crowd_is_counted_without_seating_its_members_twice(spark, monkeypatch):
+    draw, seats = np.random.default_rng(0), []
+
+    def counted(members, rings, original=crowds._seats):
+        seats.append(original(members, rings).count())
+        return original(members, rings)
+
+    monkeypatch.setattr(crowds, "_seats", counted)
+    axes = np.tile(unit(draw.normal(size=32)), (3000, 1))
+    vectors = np.concatenate([turned(axes, 0.995, draw), turned(axes[:5], 0.955, draw)])
+    exact = unit(vectors.astype(np.float32).astype(float))
+    found = by_key(near_duplicates(stored(spark, vectors), tile_side=100), "n_links")
+    assert found == dict(enumerate((exact @ exact.T >= 0.95).sum(axis=1) - 1))
+    assert seats[0] < 1.1 * len(vectors)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e38, 2e38]), (22, [1.0, 2.0, 0.0])]

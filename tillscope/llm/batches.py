@@ -102,6 +102,21 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def group_pieces(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Each group of batches that are sorted by an integer `key`, in pieces of at most `rows`."""
+    held = None
+    for batch in batches:
+        pending = batch if held is None else pa.concat_batches([held, batch])
+        groups = pairwise(run_bounds(pending[key].to_numpy()).tolist())
+        cuts = [at for first, end in groups for at in range(first, end, rows)]
+        yield from (pending.slice(first, end - first) for first, end in pairwise(cuts))
+        held = pending.slice(cuts[-1])
+    if held is not None:
+        yield held
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     result = np.zeros(len(lengths) + 1, np.int64)

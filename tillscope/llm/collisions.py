@@ -7,8 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillscope.llm.batches import Columns, map_batches
+from tillscope.operators.joins import Stored
 
 
 def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -28,3 +30,10 @@ def colliding(entries: DataFrame) -> DataFrame:
     in_ranges = entries.select("key", "id").repartitionByRange("key", "id")
     in_order = in_ranges.sortWithinPartitions("key")
     return map_batches(in_order, _with_equal_neighbour, "key long, id long")
+
+
+def later_copies(rows: DataFrame) -> Stored:
+    """`id, root` of the stored rows whose `digest` a smaller id has; `root` is the least."""
+    classes = rows.groupBy("digest").agg(F.expr("min(id) AS root"), F.expr("count(*) AS n"))
+    repeated = Stored(classes.where("n > 1")).for_join("digest", "root")
+    return Stored(rows.join(repeated, "digest").where("id != root").select("id", "root"))

@@ -1,221 +1,75 @@
 """Near-duplicate vectors by sorted projection passes.
 
-In each pass a vector's key is a string of random-hyperplane signs. Vectors are sorted by it and
-compared with a bounded window of their neighbours, and the verified pairs of all passes are united.
-
-Keys begin with a prefix just long enough that the vectors sharing one, a run, normally fit in the
-window, and there are enough passes that a pair at the threshold shares a prefix in at least one.
-The members of crowded runs, which do not fit, are compared block by block instead, once for all
-passes, and only counts and a spanning forest leave a task. So the window loses no link, and no
-dense group lists its pairs.
-
-The search itself moves only keys and sketches, whatever the number of dimensions. Vectors are read
-a second time, once for all passes, and only those that have a candidate are kept.
+Equal vectors are folded into one. `projections` finds the near pairs among the rest, and these are
+verified in double precision and united over all passes; `crowds` counts the links of dense groups.
+The search moves only keys and sketches, whatever the number of dimensions, and only the vectors
+that have a candidate are fetched.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import (
-    Columns,
-    as_matrix,
-    from_lists,
-    map_batches,
-    matrix_rows,
-    run_bounds,
-    whole_groups,
-)
-from tillscope.llm.components import components, local_roots
-from tillscope.llm.tables import in_blocks, one_per_id
+from tillscope.llm.batches import Columns, map_batches, matrix_rows
+from tillscope.llm.collisions import later_copies
+from tillscope.llm.components import components
+from tillscope.llm.crowds import inner_product, links_in_crowds
+from tillscope.llm.projections import Neighbours, Passes, search, unit_vectors
+from tillscope.llm.tables import one_per_id
 from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
-KEY_BITS = 48
-SKETCH_BITS = 256
-# Runs that differ only in their last bits form a section, which one task sorts.
-SECTION_BITS = 3
 TILE_SIDE = 1024
 
 
-@dataclass(frozen=True)
-class Passes:
-    """The layout of a search: `count` sortings by keys whose runs share `prefix_bits`."""
-
-    threshold: float
-    window: int
-    prefix_bits: int
-    count: int
-    sketch_distance: int
-    seed: int
-
-    @classmethod
-    def tuned(cls, vectors: int, threshold: float, window: int, miss: float, seed: int) -> Passes:
-        """A layout that loses a pair at the threshold with a probability of at most `miss`."""
-        flip = math.acos(threshold) / math.pi
-        prefix_bits = max(math.ceil(math.log2(4 * max(vectors, 1) / window)), SECTION_BITS + 1)
-        count = math.ceil(math.log(miss) / math.log1p(-((1 - flip) ** prefix_bits)))
-        spread = math.sqrt(SKETCH_BITS * flip * (1 - flip))
-        distance = math.ceil(SKETCH_BITS * flip + 7 * spread + 4)
-        return cls(threshold, window, prefix_bits, count, distance, seed)
-
-
-def _unit_vectors(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length among the usable vectors: their rows, and a matrix of them at unit length."""
-    bounds, values = from_lists(embeddings)
-    for length in set(np.diff(bounds).tolist()) - {0}:
-        rows = np.flatnonzero(np.diff(bounds) == length)
-        vectors = values[bounds[rows, None] + np.arange(length)].astype(np.float64)
-        largest = np.abs(vectors).max(axis=1)
-        usable = np.isfinite(largest) & (largest > 0)
-        units = vectors[usable] / largest[usable, None]
-        yield rows[usable], units / np.linalg.norm(units, axis=1, keepdims=True)
-
-
-def _describe(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[Columns]:
-    """Each usable vector's digest, its sign sketch and its key per pass."""
-    planes: dict[int, np.ndarray] = {}
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for rows, units in _unit_vectors(batch["embedding"]):
-            length = units.shape[1]
-            if length not in planes:
-                shape = length, SKETCH_BITS + passes.count * KEY_BITS
-                planes = {length: np.random.default_rng([passes.seed, length]).normal(size=shape)}
-            signs = units @ planes[length] > 0
-            sketches = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
-            keys = np.zeros((len(units), passes.count, 8), np.uint8)
-            key_signs = signs[:, SKETCH_BITS:].reshape(-1, passes.count, KEY_BITS)
-            keys[:, :, : KEY_BITS // 8] = np.packbits(key_signs, axis=2)
+        for rows, units in unit_vectors(batch["embedding"]):
             digests = [hashlib.blake2b(unit, digest_size=16).digest() for unit in units]
-            lists = map(matrix_rows, (sketches, keys.view("<i8")[:, :, 0]))
-            yield batch["id"].take(rows), digests, *lists
+            yield batch["id"].take(rows), digests
 
 
 def _with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for rows, units in _unit_vectors(batch["embedding"]):
+        for rows, units in unit_vectors(batch["embedding"]):
             yield *batch.drop_columns("embedding").take(rows).columns, matrix_rows(units)
 
 
-def _window_pairs(batches: Iterator[pa.RecordBatch], passes: Passes) -> Iterator[Columns]:
-    """Neighbours in sorted sections whose sketches are close enough to be worth verifying."""
-    for batch in whole_groups(batches, "section"):
-        ids, sections = batch["id"].to_numpy(), batch["section"].to_numpy()
-        sketches = as_matrix(batch["sketch"]).view(np.uint64).T.copy()
-        pairs = []
-        for step in range(1, passes.window + 1):
-            differing = np.bitwise_count(sketches[:, :-step] ^ sketches[:, step:])
-            near = np.flatnonzero(differing.sum(axis=0, dtype=np.uint16) <= passes.sketch_distance)
-            near = near[sections[near] == sections[near + step]]
-            pairs.append([ids[near], ids[near + step]])
-        yield np.sort(np.concatenate(pairs, axis=1), axis=0)
-
-
-def _tile_links(tile: pa.RecordBatch, threshold: float) -> Columns:
-    """Per linked vector of a tile: its links to those with which it is in a crowd, and its root."""
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    units, crowds = as_matrix(tile["unit"]), as_matrix(tile["crowds"])
-    left, right = (np.flatnonzero(np.asarray(tile[side])) for side in ("left", "right"))
-    similar = units[left] @ units[right].T >= threshold
-    a, b = np.nonzero(np.triu(similar, 1) if len(left) == len(right) == len(ids) else similar)
-    a, b, unmet = left[a], right[b], np.arange(len(a))
-    for crowd in crowds.T:
-        unmet = unmet[(crowd[a[unmet]] != crowd[b[unmet]]) | (crowd[a[unmet]] < 0)]
-    a, b = np.delete(a, unmet), np.delete(b, unmet)
-    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    linked = links > 0
-    return ids[linked], ids[local_roots(len(ids), a, b)[linked]], links[linked].astype(np.int64)
-
-
-def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:
-    for batch in whole_groups(batches, "tile"):
-        for first, end in pairwise(run_bounds(batch["tile"].to_numpy())):
-            yield _tile_links(batch.slice(first, end - first), threshold)
-
+def _candidates(rows: DataFrame, roles: DataFrame, copies: Stored) -> DataFrame:
+    """The `unit` vector, `copies` and `crowd`, if any, of each id that has one of the `roles`."""
+    repeats = copies.rows.selectExpr("root AS id", "true AS copied")
+    figures = "count(copied) + 1 AS copies", "max(root) AS root", "count(*) > count(copied) wanted"
+    described = roles.unionByName(repeats, True).groupBy("id").agg(*map(F.expr, figures))
+    fetched = Stored(described.where("wanted").drop("wanted")).for_join().join(rows, "id")
+    units = map_batches(fetched, _with_units, "id long, copies long, root long, unit array<double>")
+    crowd = "nvl2(root, xxhash64(root, size(unit)), NULL) AS crowd"
+    return materialize(units.selectExpr("id", "copies", "unit", crowd))
 
-def _placed(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """One row per vector and `pass`, with its `key` and the number of its `run`."""
-    prefix = f"shiftright(key, {KEY_BITS - passes.prefix_bits})"
-    rows = vectors.selectExpr("*", "posexplode(keys) AS (pass, key)")
-    return rows.selectExpr("*", f"shiftleft(bigint(pass), {passes.prefix_bits}) + {prefix} AS run")
 
-
-def _with_crowds(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """Add `crowds`, per pass the run if crowded or else -1, and their least id as `anchor`."""
-    placed = _placed(vectors, passes).select("id", "pass", "run")
-    runs = placed.groupBy("run").agg(F.expr("min(id) AS anchor"), F.expr("count(*) AS size"))
-    crowded = Stored(runs.where(F.col("size") > passes.window)).for_join("run", "anchor")
-    members = placed.join(crowded, "run").groupBy("id").agg(
-        F.expr("min(anchor) AS anchor"),
-        F.expr("map_from_entries(collect_list(struct(pass, run))) AS runs"),
-    )
-    crowds = F.expr("transform(keys, (key, pass) -> coalesce(try_element_at(runs, pass), -1))")
-    joined = vectors.join(members, "id", "left")
-    return materialize(joined.withColumn("crowds", crowds).drop("runs"))
-
-
-def _neighbours(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """The pairs `a, b` that the window of any pass finds worth verifying, each once."""
-    roomy = _placed(vectors, passes).where(F.get("crowds", "pass") < 0)
-    section = F.shiftright("run", SECTION_BITS)
-    entries = roomy.select(section.alias("section"), "key", "id", "sketch")
-    in_order = entries.repartition("section").sortWithinPartitions("section", "key", "id")
-    per_pass = map_batches(in_order, partial(_window_pairs, passes=passes), "a long, b long")
-    return materialize(per_pass.distinct())
-
-
-def _candidates(rows: DataFrame, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The `vectors` that are in one of the `pairs` or in a crowd, with their `unit` vector."""
-    crowded = vectors.where("anchor IS NOT NULL").select("id")
-    ids = crowded.union(pairs.selectExpr("explode(array(a, b))")).distinct()
-    chosen = vectors.select("id", "copies", "anchor", "crowds").join(ids, "id")
-    wanted = Stored(chosen, measure="8 * size(crowds)")
-    fetched = wanted.for_join(extra_bytes=wanted.total).join(rows, "id")
-    layout = "id long, copies long, anchor long, crowds array<long>, unit array<double>"
-    return materialize(map_batches(fetched, _with_units, layout))
-
-
-def _links_in_windows(pairs: DataFrame, vectors: DataFrame, passes: Passes) -> DataFrame:
+def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Both directions of the linked pairs, but for those that their crowd counts."""
     for end in ("a", "b"):
-        details = F.struct("id", "copies", "unit", "crowds").alias(f"at_{end}")
-        pairs = pairs.join(vectors.select(F.col("id").alias(end), details), end)
-    cosine = "aggregate(zip_with(at_a.unit, at_b.unit, (x, y) -> x * y), 0D, (sum, xy) -> sum + xy)"
-    tiled = "array_contains(zip_with(at_a.crowds, at_b.crowds, (x, y) -> x = y AND x >= 0), true)"
-    both_ways = [
-        F.struct(F.col(f"{own}.id"), F.col(f"{other}.id").alias("other"), F.col(f"{other}.copies"))
-        for own, other in (("at_a", "at_b"), ("at_b", "at_a"))
-    ]
-    verified = pairs.where((F.expr(cosine) >= passes.threshold) & ~F.expr(tiled))
-    return verified.select(F.inline(F.array(*both_ways))).toDF("id", "other", "links")
+        pairs = pairs.join(vectors.selectExpr(f"id AS {end}", f"struct(*) AS at_{end}"), end)
+    apart = pairs.where("(at_a.crowd = at_b.crowd) IS NOT TRUE")
+    linked = apart.where(inner_product("at_a.unit", "at_b.unit") >= threshold)
+    return linked.selectExpr("stack(2, a, b, at_b.copies, b, a, at_a.copies) AS (id, other, links)")
 
 
-def _links_in_crowds(vectors: DataFrame, passes: Passes, tile_side: int) -> DataFrame:
-    """Each two blocks that share a crowded run form one tile, seating the members of such runs."""
-    placed = in_blocks(vectors.where("anchor IS NOT NULL"), "1", tile_side)
-    members = placed.selectExpr("id", "block", "explode(crowds) AS run").where("run >= 0")
-    cells = materialize(members.groupBy("run", "block").agg(F.collect_list("id").alias("ids")))
-    meetings = cells.join(cells.selectExpr("run", "block AS partner"), "run")
-    sides = meetings.groupBy("block", "partner").agg(F.flatten(F.collect_list("ids")).alias("ids"))
-    chosen = sides.selectExpr("block", "partner", "explode(array_distinct(ids)) AS id")
-    seats = chosen.join(vectors.where("anchor IS NOT NULL"), "id").selectExpr(
-        "xxhash64(least(block, partner), greatest(block, partner), size(unit)) AS tile",
-        "block <= partner AS left",
-        "block >= partner AS right",
-        *["id", "copies", "unit", "crowds"],
-    )
-    tiles = seats.repartition("tile").sortWithinPartitions("tile")
-    kernel = partial(_link_tiles, threshold=passes.threshold)
-    return map_batches(tiles, kernel, "id long, other long, links long")
+def _links(
+    rows: DataFrame, found: Neighbours, copies: Stored, threshold: float, tile_side: int
+) -> DataFrame:
+    roles = found.pairs.selectExpr("explode(array(a, b)) AS id", "bigint(NULL) AS root")
+    if found.ties.isEmpty():
+        return _verified(found.pairs, _candidates(rows, roles, copies), threshold)
+    crowded = components(found.ties).rows.selectExpr("explode(array(id, root))", "root")
+    vectors = _candidates(rows, roles.union(crowded), copies)
+    in_crowds = links_in_crowds(vectors.dropna(subset="crowd"), threshold, tile_side)
+    return _verified(found.pairs, vectors, threshold).union(in_crowds)
 
 
 def near_duplicates(
@@ -229,37 +83,31 @@ def near_duplicates(
     """Per `vec_id`: its `n_links` of cosine `threshold` or more, its `component_id`, and `kept`.
 
     The component is named after its least id, which is the one kept. A pair at the threshold is
-    lost with a probability of at most `miss`, and closer pairs far more rarely. An `embedding` that
-    is null, empty or zero, or has a null or non-finite component, links with nothing, nor do
-    vectors of different lengths link. Rows without a `vec_id` are left out, rows that share one
-    count once, and other columns are not read. An empty table gives an empty result.
+    lost with a probability near `miss`, and closer pairs far more rarely. An `embedding` that is
+    null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors
+    of different lengths link. Rows without a `vec_id` are left out, rows that share one count once,
+    and other columns are not read. An empty table gives an empty result.
     """
     if not (0 < threshold < 1 and 0 < miss < 1 and window >= 1):
         raise ValueError("need a threshold and a miss rate between 0 and 1, and a window")
     rows = one_per_id(embeddings.selectExpr("bigint(vec_id) AS id", "embedding"), "id")
-    passes = Passes.tuned(rows.count(), threshold, window, miss, seed)
-    layout = "id long, digest binary, sketch array<long>, keys array<long>"
-    described = materialize(map_batches(rows, partial(_describe, passes=passes), layout))
-    copies = described.groupBy("digest").agg(F.expr("min(id) first"), F.expr("count(*) copies"))
-    classes = materialize(copies)
-
-    distinct = described.join(classes.select(F.col("first").alias("id"), "copies"), "id")
-    vectors = _with_crowds(distinct.drop("digest"), passes)
-    pairs = _neighbours(vectors, passes)
-    candidates = _candidates(rows, vectors, pairs)
-    in_windows = _links_in_windows(pairs, candidates, passes)
-    links = materialize(in_windows.union(_links_in_crowds(candidates, passes, tile_side)))
-    roots = components(links.selectExpr("id AS a", "other AS b")).for_join("id AS first", "root")
-    degrees = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
-
-    verdicts = classes.join(degrees, "first", "left").join(roots, "first", "left").selectExpr(
-        "digest", "coalesce(links, 0) + copies - 1 AS links", "coalesce(root, first) AS root"
-    )
-    judged = described.select("id", "digest").join(verdicts, "digest")
-    component = F.coalesce("root", "id")
-    return rows.select("id").join(judged, "id", "left").select(
-        F.col("id").alias("vec_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("id")).alias("kept"),
+    usable = Stored(map_batches(rows, _digests, "id long, digest binary"))
+    copies = later_copies(usable.rows)
+    links = copies.rows.selectExpr("root AS id", "root AS other", "1L AS links")
+    if usable.count:
+        sound = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+        distinct = rows.join(copies.for_join("id"), "id", "left_anti").where(sound)
+        found = search(distinct, usable.count - copies.count, Passes(threshold, window, miss, seed))
+        links = materialize(links.union(_links(rows, found, copies, threshold, tile_side)))
+
+    roots = components(links.selectExpr("id AS a", "other AS b")).for_join("id", "root")
+    degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
+    verdicts = Stored(degrees.join(roots, "id", "left")).for_join("id AS first", "links", "root")
+    folded = rows.select("id").join(copies.for_join(), "id", "left")
+    judged = folded.selectExpr("id", "coalesce(root, id) AS first").join(verdicts, "first", "left")
+    return judged.selectExpr(
+        "id AS vec_id",
+        "coalesce(links, 0) AS n_links",
+        "coalesce(root, first) AS component_id",
+        "coalesce(root, first) = id AS kept",
     )
