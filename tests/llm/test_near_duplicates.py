@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,12 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.rows import by_key
+from tillscope.llm import linking
 from tillscope.llm.components import components
 from tillscope.llm.minhash import MinHash, ShingleSets
 from tillscope.llm.near_duplicates import NearDuplicates
+from tillscope.llm.prefixes import rare_shingles
+from tillscope.llm.tables import one_per_id
 from tillscope.llm.words import Words
 
 
@@ -49,6 +54,48 @@ def test_groups_equal_those_of_comparing_all_pairs(cluster_like, block_shingles)
     }
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """The number of shingle sets that each round of comparisons shuffles."""
+    counts = []
+
+    def counted(seated, scheme, original=linking._links):
+        counts.append(seated.count())
+        return original(seated, scheme)
+
+    monkeypatch.setattr(linking, "_links", counted)
+    return counts
+
+
+def test_of_a_templated_family_only_the_near_copies_are_compared(spark, seats):
+    template = prose("template", 140)
+    texts = [f"{template} {prose(at, 20 + at % 41)}" for at in range(4000)]
+    texts += [edited(texts[at], at, 1) for at in range(100)]
+    found = NearDuplicates(documents(spark, texts), block_shingles=2**16).components()
+    assert by_key(found, "component_id") == {at: at % 4000 for at in range(4100)}
+    assert 200 <= sum(seats) < 300
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_similar_sets_always_share_a_rare_shingle(spark, percent):
+    draw, keys = random.Random(0), defaultdict(set)
+    sets = [set(draw.sample(range(size + 3), size)) for size in draw.choices(range(1, 40), k=300)]
+    sets = [own | {100 * at + more for more in range(at % 4)} for at, own in enumerate(sets, 1)]
+    rows = [(at, len(own), list(own)) for at, own in enumerate(sets)]
+    listed = table(spark, rows, "id long, n_shingles long, shingles array<long>")
+    for key, at in rare_shingles(listed, MinHash(percent / 100)).collect():
+        keys[at].add(key)
+    linked = [(a, b) for a, b in combinations(range(300), 2) if similar(sets[a], sets[b], percent)]
+    assert linked and all(keys[a] & keys[b] for a, b in linked)
+
+
+def test_of_differing_rows_under_one_id_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "one", None), (1, None, "b"), (1, "three", "c"), (2, "alone", None), (None, "", "")]
+    orders = [table(spark, rows[::step], DOCUMENTS) for step in (1, -1)]
+    chosen = [sorted(one_per_id(docs, "doc_id").collect()) for docs in orders]
+    assert chosen[0] == chosen[1] and chosen[0][0] in rows[:3] and chosen[0][1:] == [rows[3]]
+
+
 def test_one_whole_row_of_each_group_survives(spark):
     text = prose("kept", 100)
     rows = [(5, text, None), (5, text, None), (9, edited(text, 0, 1), "b"), (None, text, "c")]

@@ -25,7 +25,7 @@ PASSAGE, PARAGRAPH = prose("passage", 50), prose("paragraph", 90)
 
 
 def doomed_words(texts):
-    """Per text, the places of the words that repeat something earlier, by brute force."""
+    """Per text, the places of the words in repeated passages and paragraphs, by brute force."""
     doomed, owner, paragraphs = [set() for _ in texts], {}, {}
     for at, text in enumerate(texts):
         for start, window in enumerate(windows(words_of(text, lower=True), 50)):
@@ -38,9 +38,10 @@ def doomed_words(texts):
                 paragraphs[at, start, end] = shingles(line)
             start = end
     firsts = least_reachable(paragraphs, lambda a, b: similar(paragraphs[a], paragraphs[b], 80))
+    near = [set() for _ in texts]
     for at, start, end in (place for place, first in firsts.items() if place != first):
-        doomed[at].update(range(start, end))
-    return doomed
+        near[at].update(range(start, end))
+    return zip(doomed, near)
 
 
 def test_removals_equal_brute_force_and_leave_other_text_untouched(cluster_like):
@@ -52,8 +53,9 @@ def test_removals_equal_brute_force_and_leave_other_text_untouched(cluster_like)
     random.Random(0).shuffle(texts)
 
     report = sorted(Repeats(documents(cluster_like, texts)).report().collect())
-    for row, text, doomed in zip(report, texts, doomed_words(texts), strict=True):
-        words = words_of(text)
+    for row, text, (verbatim, near) in zip(report, texts, doomed_words(texts), strict=True):
+        words, doomed = words_of(text), verbatim | near
+        assert (row.n_passage_words, row.n_paragraph_words) == (len(verbatim), len(near))
         assert {at for start, end in row.removed for at in range(start, end)} == doomed
         assert (row.n_words, row.n_removed_words) == (len(words), len(doomed))
         assert words_of(row.text) == [word for at, word in enumerate(words) if at not in doomed]

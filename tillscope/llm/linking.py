@@ -1,15 +1,18 @@
 """Grouping texts whose shingle sets are similar, without listing the pairs of any group.
 
 1. Texts with equal sets are folded into one.
-2. Texts that share a band key are candidates. Only they are read a second time, for their sets.
-3. Candidates are gathered in blocks of bounded size around the least id that they collide with.
-   In a block, pairs with a common band are sifted by their b-bit signatures and confirmed on their
-   full sets; pairs that are already connected are skipped, and only a spanning forest leaves.
-4. A bucket that still holds several components sends those members that are not in its leading one
+2. Texts that share a band key are candidates. Those whose b-bit signature is far from all others in
+   their buckets go no further; only the rest are read a second time, for their sets.
+3. A hot bucket has too many pairs to sift. Its texts get their rarest shingles as keys instead,
+   which parts those that only share a template and loses no link; see `prefixes`.
+4. Candidates are gathered in blocks of bounded size around the least id that they collide with.
+   In a block, pairs with a common band are sifted by their signatures and confirmed on their full
+   sets; pairs that are already connected are skipped, and only a spanning forest leaves.
+5. A bucket that still holds several components sends those members that are not in its leading one
    to meet all the others, again block by block. So no candidate pair goes unexamined.
 
-A group of near copies therefore costs time in proportion to its size, however large it is. Only
-texts that share bands with many others and yet link to none are compared with each of them.
+Near copies and templated texts therefore cost time in proportion to their number. Only texts that
+narrowly miss the threshold with a large group, each in its own way, are compared with all of it.
 """
 
 from __future__ import annotations
@@ -34,12 +37,13 @@ from tillscope.llm.batches import (
     slices,
     whole_groups,
 )
-from tillscope.llm.collisions import colliding
+from tillscope.llm.collisions import colliding, later_copies
 from tillscope.llm.components import components
 from tillscope.llm.minhash import MinHash, ShingleSets
+from tillscope.llm.prefixes import rare_shingles
 from tillscope.llm.tables import in_blocks
 from tillscope.llm.words import Words
-from tillscope.operators.joins import Stored, broadcast_if_small
+from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
 # A block holds about this many shingles. Each text counts a surcharge, which bounds their number.
@@ -47,16 +51,23 @@ BLOCK_SHINGLES = 2**20
 TEXT_WEIGHT = "n_shingles + 1024"
 # One text in so many also visits a second block of its family, which ties the blocks together.
 ENVOY_RATE = 16
+# A bucket of more texts than this is hot. The size decides how links are found, never which.
+SIFTED_TEXTS = 64
 
-SKETCH = "n_shingles long, digest binary, bands array<long>"
+SKETCH = "n_shingles long, digest binary, bands array<long>, signature array<long>"
 
 _SETS = ("bands", "signature", "shingles")
 
 
+def _bands_and_signatures(sets: ShingleSets, scheme: MinHash) -> Columns:
+    minima = scheme.minima(sets)
+    return matrix_rows(scheme.band_keys(minima)), matrix_rows(scheme.signatures(minima))
+
+
 def sketch(words: Words, chosen: np.ndarray, scheme: MinHash) -> Columns:
     """The columns of `SKETCH` for the `chosen` texts, each of which has a word."""
     sets = ShingleSets.of(words, scheme.width, chosen)
-    return sets.sizes, sets.digests(), matrix_rows(scheme.band_keys(scheme.minima(sets)))
+    return sets.sizes, sets.digests(), *_bands_and_signatures(sets, scheme)
 
 
 def _profiles(texts: DataFrame, scheme: MinHash) -> DataFrame:
@@ -66,13 +77,35 @@ def _profiles(texts: DataFrame, scheme: MinHash) -> DataFrame:
         for part in slices(batches, "text"):
             words = Words.of(part["text"], lower=True)
             sets = ShingleSets.of(words, scheme.width, np.arange(len(part)))
-            minima = scheme.minima(sets)
-            sketches = map(matrix_rows, (scheme.band_keys(minima), scheme.signatures(minima)))
-            shingles = as_lists(sets.bounds, sets.hashes)
-            yield part["id"], part["anchor"], sets.sizes, *sketches, shingles
+            details = *_bands_and_signatures(sets, scheme), as_lists(sets.bounds, sets.hashes)
+            yield part["id"], part["hot"], sets.sizes, *details
+
+    layout = ["id long, hot boolean, n_shingles long", *(f"{name} array<long>" for name in _SETS)]
+    return map_batches(texts.select("id", "hot", "text"), kernel, ", ".join(layout))
+
 
-    layout = ["id long, anchor long, n_shingles long", *(f"{name} array<long>" for name in _SETS)]
-    return map_batches(texts.select("id", "anchor", "text"), kernel, ", ".join(layout))
+def _plausible(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "key"):
+        keys, signatures = batch["key"].to_numpy(), as_matrix(batch["signature"])
+        kept = np.zeros(len(keys), bool)
+        for step in range(1, np.diff(run_bounds(keys)).max()):
+            ones = np.flatnonzero((keys[:-step] == keys[step:]) & ~(kept[:-step] & kept[step:]))
+            estimates = scheme.estimate(signatures[ones], signatures[ones + step])
+            ones = ones[estimates >= scheme.lowest_estimate]
+            kept[ones] = kept[ones + step] = True
+        yield batch.drop_columns("signature").filter(kept).columns
+
+
+def _sifted(sketches: DataFrame, scheme: MinHash) -> DataFrame:
+    """The band entries `key, id` that are in a `hot` bucket or have a plausible partner."""
+    entries = materialize(colliding(sketches.selectExpr("explode(bands) AS key", "id")))
+    buckets = Stored(entries.groupBy("key").count().where("count > 1"))
+    members = entries.join(buckets.for_join("key", f"count > {SIFTED_TEXTS} AS hot"), "key")
+    signed = members.where("NOT hot").join(sketches, "id").select(*members.columns, "signature")
+    in_order = signed.repartition("key").sortWithinPartitions("key")
+    layout = "key long, id long, hot boolean"
+    kept = map_batches(in_order, partial(_plausible, scheme=scheme), layout)
+    return materialize(kept.union(members.where("hot")))
 
 
 class _Tiles:
@@ -126,7 +159,7 @@ def _at_home(placed: DataFrame) -> DataFrame:
     """Every text seated in its own block, and the envoys in one more."""
     elsewhere = "xxhash64(anchor, pmod(xxhash64(id, block), parts))"
     tiles = f"array_distinct(array(block, if(hash(id) % {ENVOY_RATE} = 0, {elsewhere}, block)))"
-    return placed.selectExpr("*", f"explode({tiles}) AS tile", "id AS label", "true AS probe")
+    return placed.selectExpr("id", f"explode({tiles}) AS tile", "id AS label", "true AS probe")
 
 
 def _open_buckets(members: DataFrame) -> Stored:
@@ -141,12 +174,12 @@ def _open_buckets(members: DataFrame) -> Stored:
     return Stored(buckets.where("open").drop("open"))
 
 
-def _away_seats(members: DataFrame, profiles: Stored, block_shingles: int) -> DataFrame:
+def _away_seats(members: DataFrame, places: Stored, block_shingles: int) -> DataFrame:
     """Tiles in which each block of strays meets each block with which it shares an open bucket."""
     cells = members.groupBy("key", "block").agg(F.expr("collect_list(struct(label, id)) members"))
     outvoted = members.where("label != leading")
     strays = outvoted.groupBy("id", "label").agg(F.expr("collect_list(key) AS keys"))
-    described = strays.join(profiles.for_join("id", "anchor", "n_shingles"), "id")
+    described = strays.join(places.for_join("id", "anchor", "n_shingles"), "id")
     visiting = in_blocks(materialize(described), TEXT_WEIGHT, block_shingles).selectExpr(
         "explode(keys) AS key", "block AS party", "struct(label, id) AS visitor"
     )
@@ -166,18 +199,11 @@ def _away_seats(members: DataFrame, profiles: Stored, block_shingles: int) -> Da
     )
 
 
-def _copies(sketches: DataFrame) -> Stored:
-    """`id, root` for each text whose set equals that of a smaller id."""
-    classes = sketches.groupBy("digest").agg(F.expr("min(id) AS root"), F.expr("count(*) AS n"))
-    repeated = Stored(classes.where("n > 1")).for_join("digest", "root")
-    return Stored(sketches.join(repeated, "digest").where("id != root").select("id", "root"))
-
-
-def _anchors(entries: DataFrame) -> Stored:
-    """Per text that shares a band, the least id under any of its band keys."""
-    buckets = entries.groupBy("key").agg(F.expr("min(id) AS anchor"), F.expr("count(*) AS n"))
-    members = entries.join(Stored(buckets.where("n > 1")).for_join("key", "anchor"), "key")
-    return Stored(members.groupBy("id").agg(F.expr("min(anchor) AS anchor")))
+def _anchors(entries: DataFrame) -> DataFrame:
+    """Per text, the least id under any of its keys."""
+    buckets = Stored(entries.groupBy("key").agg(F.expr("min(id) AS anchor")))
+    members = entries.join(buckets.for_join(), "key")
+    return members.groupBy("id").agg(F.expr("min(anchor) AS anchor"))
 
 
 def _through(members: DataFrame, roots: Stored) -> DataFrame:
@@ -189,32 +215,38 @@ def _through(members: DataFrame, roots: Stored) -> DataFrame:
 class Candidates:
     """The texts that may be similar, judging by stored `sketches` with a unique `id`.
 
-    `wanted` has the `id` and `anchor` of those whose text it takes to tell.
+    `wanted` has the `id` of those whose text it takes to tell, and whether any bucket of theirs is
+    `hot`.
     """
 
     def __init__(self, sketches: DataFrame, scheme: MinHash) -> None:
-        self._scheme, self._copies = scheme, _copies(sketches)
+        self._scheme, self._copies = scheme, later_copies(sketches)
         distinct = sketches.join(self._copies.for_join("id"), "id", "left_anti")
-        self._entries = materialize(colliding(distinct.selectExpr("explode(bands) AS key", "id")))
-        self.wanted = _anchors(self._entries)
+        self._entries = _sifted(distinct, scheme)
+        self.wanted = Stored(self._entries.groupBy("id").agg(F.expr("max(hot) AS hot")), "hot")
 
     def groups(self, texts: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Stored:
         """`id, root` for each text that reaches smaller ids over links; `root` is the least.
 
         `texts` are the `wanted` rows with their `text`.
         """
-        scheme = self._scheme
-        profiles = Stored(_profiles(texts, scheme))
-        placed = in_blocks(profiles.rows, TEXT_WEIGHT, block_shingles)
-        roots = components(_links(_at_home(placed), scheme))
+        scheme, entries = self._scheme, self._entries.where("NOT hot").drop("hot")
+        profiles = materialize(_profiles(texts, scheme))
+        if self.wanted.total:
+            cool = entries.join(self.wanted.for_join(), "id").where("NOT hot")
+            uncovered = entries.join(cool.select("key"), "key", "left_semi")
+            entries = materialize(uncovered.union(rare_shingles(profiles.where("hot"), scheme)))
+        anchored = materialize(_anchors(entries).join(profiles.select("id", "n_shingles"), "id"))
+        places = Stored(in_blocks(anchored, TEXT_WEIGHT, block_shingles))
+        roots = components(_links(profiles.join(_at_home(places.for_join()), "id"), scheme))
         groups = _through(self._copies.rows, roots)
 
-        blocks = broadcast_if_small(placed.select("id", "block"), profiles.count)
-        rooted = self._entries.join(blocks, "id").join(roots.for_join("id", "root"), "id", "left")
+        placed = entries.join(places.for_join("id", "block"), "id")
+        rooted = placed.join(roots.for_join("id", "root"), "id", "left")
         members = rooted.selectExpr("key", "block", "id", "coalesce(root, id) AS label")
         unsettled = _open_buckets(members)
         if unsettled.count:
             contested = materialize(members.join(unsettled.for_join(), "key"))
-            seats = Stored(_away_seats(contested, profiles, block_shingles)).for_join()
-            groups = _through(groups, components(_links(profiles.rows.join(seats, "id"), scheme)))
+            seats = Stored(_away_seats(contested, places, block_shingles)).for_join()
+            groups = _through(groups, components(_links(profiles.join(seats, "id"), scheme)))
         return Stored(groups)

@@ -137,10 +137,11 @@ class MinHash:
         return (agreeing / self.permutations - chance) / (1 - chance)
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     def reaches(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether `shared / union` is at least the threshold, in integer arithmetic."""
-        numerator, denominator = self._ratio
+        numerator, denominator = self.ratio
         return denominator * shared >= numerator * union

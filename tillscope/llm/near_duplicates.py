@@ -30,7 +30,8 @@ class NearDuplicates:
 
     A-Z count as a-z. A text shorter than a shingle is one shingle; a null text or one without words
     has an empty set and links with nothing. Rows without a `doc_id` are left out, and rows that
-    share one count as one document. An empty table has no groups.
+    share one count as one document. A text of any length is compared whole, and an empty table has
+    no groups.
     """
 
     def __init__(

@@ -45,7 +45,7 @@ MIN_WORDS = 50
 PARAGRAPH_SCHEME = MinHash(threshold=0.8, miss=1e-4)
 
 CLEANED = """text string, n_words long, n_removed_words long,
-    removed array<struct<start long, end long>>"""
+    removed array<struct<start long, end long>>, n_paragraph_words long, n_passage_words long"""
 
 
 def _sketches(
@@ -65,7 +65,7 @@ def _sketches(
 
 def _suspects(texts: DataFrame, paragraphs: DataFrame, anchors: DataFrame) -> DataFrame:
     """The documents with candidate `paragraphs` or shared anchor `keys`, and their `text`."""
-    lines = paragraphs.select("doc_id", F.struct("line", "id", "anchor").alias("paragraph"))
+    lines = paragraphs.select("doc_id", F.struct("line", "id", "hot").alias("paragraph"))
     reasons = lines.unionByName(anchors, allowMissingColumns=True).groupBy("doc_id").agg(
         F.collect_list("paragraph").alias("paragraphs"), F.collect_list("key").alias("keys")
     )
@@ -79,8 +79,8 @@ def _duplicate_paragraphs(
 ) -> DataFrame:
     """`doc_id, line` of each paragraph that has a near copy at a smaller `doc_id, line`."""
     holders = suspects.where("size(paragraphs) > 0").withColumn("lines", F.split("text", "\n"))
-    texts = "inline(transform(paragraphs, one -> struct(one.id, one.anchor, lines[one.line])))"
-    linked = candidates.groups(holders.selectExpr(texts).toDF("id", "anchor", "text"))
+    texts = "inline(transform(paragraphs, one -> struct(one.id, one.hot, lines[one.line])))"
+    linked = candidates.groups(holders.selectExpr(texts).toDF("id", "hot", "text"))
     members = linked.rows.union(linked.rows.select("root").distinct().select("root", "root"))
     rooted = materialize(places.join(members, "id"))
     place = F.struct("doc_id", "line")
@@ -114,8 +114,8 @@ def _repeats(texts: DataFrame, scheme: MinHash, min_words: int) -> DataFrame:
     )
 
 
-def _doomed_words(words: Words, lines: pa.ListArray, spans: pa.ListArray) -> np.ndarray:
-    """Which words lie in one of the given lines or word spans of their text."""
+def _doomed_words(words: Words, lines: pa.ListArray, spans: pa.ListArray) -> list[np.ndarray]:
+    """Which words lie in one of the given lines of their text, and which in one of its spans."""
     by_line, line_bounds = words.by_line()
     line = line_bounds[lines.value_parent_indices().to_numpy()] + lines.flatten().to_numpy()
     starts, ends = by_line.bounds[line], by_line.bounds[line + 1]
@@ -123,13 +123,14 @@ def _doomed_words(words: Words, lines: pa.ListArray, spans: pa.ListArray) -> np.
     base = words.bounds[spans.value_parent_indices().to_numpy()]
     span_starts, span_ends = (base + side.to_numpy() for side in spans.flatten().flatten())
     count = len(words.starts)
-    return covered(starts, ends, count) | covered(span_starts, span_ends, count)
+    return [covered(starts, ends, count), covered(span_starts, span_ends, count)]
 
 
 def _cut(texts: pa.Array, lines: pa.ListArray, spans: pa.ListArray) -> list:
     """Each text without its doomed words. Of the gaps on both sides of a cut, one stays."""
     words = Words.of(texts)
-    doomed = _doomed_words(words, lines, spans)
+    in_paragraphs, in_passages = _doomed_words(words, lines, spans)
+    doomed = in_paragraphs | in_passages
     owners = np.repeat(np.arange(len(texts)), words.counts)
     runs = run_bounds(2 * owners + doomed)
     first, end = runs[:-1][doomed[runs[:-1]]], runs[1:][doomed[runs[:-1]]]
@@ -155,6 +156,8 @@ def _cut(texts: pa.Array, lines: pa.ListArray, spans: pa.ListArray) -> list:
         words.counts,
         words.count_words(doomed),
         as_lists(cut_bounds, removed),
+        words.count_words(in_paragraphs),
+        words.count_words(in_passages),
     ]
 
 
@@ -165,7 +168,8 @@ class Repeats:
     passage of at least `min_words` that a smaller `doc_id` has word for word. Shorter repeats are
     ordinary language and stay. A document without repeats is returned unchanged, null and empty
     ones too, and one that is all repeats becomes empty. Rows without a `doc_id` are left out, and
-    rows that share one count as one document. An empty table gives an empty result.
+    rows that share one count as one document. A text of any length is searched whole, and an
+    empty table gives an empty result.
     """
 
     def __init__(
@@ -184,7 +188,11 @@ class Repeats:
         return annotate(marked, keep, ["text", "lines", "spans"], _cut, CLEANED)
 
     def report(self) -> DataFrame:
-        """Per document: its cleaned `text`, the `removed` half-open word spans and their totals."""
+        """Per document: its cleaned `text`, the `removed` half-open word spans and their totals.
+
+        Of the removed words, `n_paragraph_words` were found by paragraph MinHash and
+        `n_passage_words` as verbatim passages; many are found both ways.
+        """
         cleaned = self._apply(self._docs.select("doc_id", "text"), ["doc_id", "lines"])
         paragraphs = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
         return cleaned.withColumn("n_duplicate_paragraphs", paragraphs).drop("lines")
