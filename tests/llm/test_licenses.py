@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -15,13 +18,45 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.rows import by_key
-from tillscope.llm.license_templates import MIT, TEMPLATES, Template
+from tillscope.llm import licenses
+from tillscope.llm.license_templates import (
+    BSD_THIRD_CLAUSE,
+    BSD_TWO_CLAUSES,
+    FULL_TEXTS,
+    MIT,
+    TEMPLATES,
+    Template,
+    published_text,
+)
 from tillscope.llm.licenses import scan
 
+IDENTIFIERS = [identifier for identifier, *_ in FULL_TEXTS]
+
+
+def bigrams(text):
+    words = re.findall(r"(?:[a-z0-9]|(?<=\d)\.(?=\d))+", text.lower().replace("licenc", "licens"))
+    return windows(words, 2)
+
 
 def dice(one, other):
-    one, other = (set(windows(re.findall("[a-z0-9]+", text.lower()), 2)) for text in (one, other))
-    return 2 * len(one & other) / (len(one) + len(other))
+    one, other = Counter(bigrams(one)), Counter(bigrams(other))
+    return 2 * (one & other).total() / (one.total() + other.total())
+
+
+def best_dice(own, wanted):
+    """The highest coefficient of any span of the bigrams `own`, by trying them all."""
+    best, size = 0, wanted.total()
+    for start in (at for at, bigram in enumerate(own) if bigram in wanted):
+        seen, shared = Counter(), 0
+        for length, bigram in enumerate(own[start:], 1):
+            seen[bigram] += 1
+            shared += seen[bigram] <= wanted[bigram]
+            best = max(best, 2 * shared / (length + size))
+    return best
+
+
+def names(spark, texts):
+    return [found for _, found in sorted(by_key(scan(documents(spark, texts)), "licenses").items())]
 
 
 def test_every_template_is_found_as_itself_inside_other_text(spark):
@@ -31,32 +66,85 @@ def test_every_template_is_found_as_itself_inside_other_text(spark):
     }
 
 
+def test_whole_licences_keep_their_names_after_edits_and_side_by_side(spark):
+    texts = list(map(published_text, IDENTIFIERS))
+    altered = [edited(text, 0, len(text.split()) // 100) for text in texts]
+    *alone, together = names(spark, [*altered, "\n".join(texts * 2)])
+    assert alone == [[identifier] for identifier in IDENTIFIERS] and together == IDENTIFIERS
+
+
+@pytest.mark.parametrize("unlisted", IDENTIFIERS)
+def test_a_licence_that_is_not_listed_never_gets_a_siblings_name(unlisted):
+    catalogue = licenses._Catalogue([one for one in TEMPLATES if one.license != unlisted], 0.8)
+    [[matches]] = licenses._scan(pa.array([published_text(unlisted)]), catalogue)
+    # Shorter matches are what the text itself says about other licences.
+    assert {name for name, _, _, start, end, _ in matches if end - start > 60} <= {"unknown"}
+
+
+def test_notices_name_their_version_or_are_unknown(spark):
+    notices = {
+        "Photo: CC BY-NC 3.0": ["CC-BY-NC-3.0"],
+        "CC BY-NC-SA 9.0": ["unknown"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "# SPDX-License-Identifier: Zlib": ["unknown"],
+        "under the terms of the GNU Lesser General Public License version 2.1.": ["LGPL-2.1"],
+        "under the GNU General Public License, version 2.1": ["unknown"],
+        "the Apache License, Version 1.1": ["unknown"],
+        "a public lecture under the MIT dome, under the terms of the lease": [],
+    }
+    assert names(spark, notices) == list(notices.values())
+
+
+def test_a_grant_overrides_only_the_reservation_in_its_own_copyright_notice(spark):
+    granted = f"Copyright Somebody. All rights reserved.\n{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"
+    texts = [granted, f"{granted} {prose(0, 100)} All rights reserved.", "MIT License"]
+    assert by_key(scan(documents(spark, texts).coalesce(1)), "licenses", "strictest_terms") == {
+        0: (["BSD-3-Clause"], "permissive"),
+        1: (["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"], "reserved"),
+        2: (["MIT"], "permissive"),
+    }
+
+
 def test_layout_spelling_and_small_edits_do_not_hide_a_licence(spark):
     comment = edited(MIT, 0, 5).upper().replace("\n", "\n * ").replace('"', "“")
-    text = f"é {prose(0, 200_000)} /* {comment} */ ©All rights\nreserved. Under the ISC licence"
+    text = f"é ©All rights\nreserved. {prose(0, 200_000)} /* {comment} */ Under the ISC licence"
     (row,) = scan(documents(spark, [text])).collect()
-    spans = [text[match.start : match.end] for match in row.matches]
-    assert spans[1:] == ["All rights\nreserved", "Under the ISC licence"]
-    assert (row.matches[0].license, row.strictest_terms) == ("MIT", "reserved")
-    assert 0.9 < row.matches[0].dice == pytest.approx(dice(spans[0], MIT))
-
-
-def test_the_size_bounds_lose_no_span_that_reaches_the_threshold(spark):
-    template = Template("Made-Up", "permissive", prose("template", 30))
-    words = template.text.split()
-    texts = [f"{prose(at, 5)} {edited(template.text, at, at % 6)}" for at in range(24)]
-    texts += [" ".join(words[:length]) for length in range(18, 24)]
-    texts += [" ".join([*words[:15], prose(gap, gap), *words[15:]]) for gap in range(9, 16)]
-    found = by_key(scan(documents(spark, texts), [template]), "matches")
-    for at, text in enumerate(texts):
-        own = text.split()
-        spans = (" ".join(own[start:end]) for end in range(len(own) + 1) for start in range(end))
-        best = max(dice(span, template.text) for span in spans)
-        assert [match.dice for match in found[at]] == ([best] if best >= 0.8 else [])
+    reserved, long, short = (text[match.start : match.end] for match in row.matches)
+    assert (reserved, short) == ("All rights\nreserved", "ISC licence")
+    assert (row.matches[1].license, row.strictest_terms) == ("MIT", "reserved")
+    assert 0.9 < row.matches[1].dice == pytest.approx(dice(long, MIT))
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_the_bounds_lose_no_span_of_any_template_that_reaches_the_threshold(threshold):
+    draw, texts = random.Random(0), []
+    for template in (one for one in TEMPLATES if 50 < len(one.text) < 1500):
+        words = edited(template.text, 0, len(template.text) // 150).split()
+        cut, gap = draw.randrange(len(words)), prose(0, draw.randrange(len(words) // 2))
+        texts += [" ".join([*words[:cut], gap, *words[cut:]]), " ".join(words[cut:] + words[:cut])]
+    found = Counter()
+    catalogue = licenses._Catalogue(TEMPLATES, threshold)
+    for match in catalogue.matches(licenses._normalised(pa.array(texts))):
+        found[match.text, match.template] = max(found[match.text, match.template], match.dice)
+
+    wanted = {template: Counter(bigrams(template.text)) for template in TEMPLATES}
+    scores = {
+        (at, template): best_dice(own, counts)
+        for at, own in enumerate(map(bigrams, texts))
+        for template, counts in wanted.items()
+        if len(counts) < 3 * len(own)
+    }
+    assert found == {pair: score for pair, score in scores.items() if score >= threshold}
+
+
+def test_equally_good_templates_are_told_apart_by_identifier_not_by_order(spark):
+    twins = [Template(name, "permissive", "use it as you like") for name in ("Made-B", "Made-A")]
+    assert scan(documents(spark, ["Use it as you like."]), twins).first().licenses == ["Made-A"]
 
 
 def test_odd_rows_have_no_licence_and_no_match_spans_two_documents(spark):
     rows = [(None, text, None) for text in [*ODD_TEXTS, "All rights", "reserved", "reserved"]]
     docs = with_clashing_columns(table(spark, rows, DOCUMENTS)).coalesce(1)
     assert scan(docs).collect() == [(None, [], [], None)] * len(rows)
+    assert scan(docs.limit(1)).collect() == [(None, [], [], None)]
     assert scan(docs.limit(0)).collect() == []

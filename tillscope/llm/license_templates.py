@@ -2,20 +2,56 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-
-# Kinds of terms, from the most to the least free.
-TERMS = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "reserved")
+from importlib.resources import files
+
+UNKNOWN, RESERVED = "unknown", "reserved"
+# Kinds of terms, from the most to the least free. Terms that nobody has read allow nothing yet.
+TERMS = (
+    "public-domain",
+    "permissive",
+    "copyleft",
+    "no-derivatives",
+    "non-commercial",
+    UNKNOWN,
+    RESERVED,
+)
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. Names, years and addresses that vary are left out."""
+    """One wording of a licence. Names, years and addresses that vary are left out.
+
+    `names` are phrases of it that its other versions and its derivatives lack. A similar text is
+    this licence if it has one of them, or if none is listed.
+    """
 
     license: str
     terms: str
     text: str
-
+    names: tuple[str, ...] = ()
+
+
+# The licences whose published text is in `license_texts`, with their terms and naming phrases.
+FULL_TEXTS = (
+    ("Apache-2.0", "permissive", "Apache License Version 2.0", "2.0, January 2004"),
+    ("Artistic-1.0-Perl", "copyleft", "Aggregation of this Package", "undump"),
+    ("CC0-1.0", "public-domain", "CC0 1.0", "1.0 Universal"),
+    ("GFDL-1.2", "copyleft", "Free Documentation License Version 1.2", "1.2, November 2002"),
+    ("GFDL-1.3", "copyleft", "Free Documentation License Version 1.3", "1.3, 3 November 2008"),
+    ("GPL-1.0", "copyleft", "GNU General Public License Version 1", "1, February 1989"),
+    ("GPL-2.0", "copyleft", "GNU General Public License Version 2", "2 June 1991 Copyright C 1989"),
+    ("GPL-3.0", "copyleft", "GNU General Public License Version 3", "3, 29 June 2007"),
+    ("LGPL-2.0", "copyleft", "Library General Public License Version 2", "It is numbered 2"),
+    ("LGPL-2.1", "copyleft", "Lesser General Public License Version 2.1", "2.1, February 1999"),
+    ("LGPL-3.0", "copyleft", "Lesser General Public License Version 3", "3, 29 June 2007"),
+    ("MPL-1.1", "copyleft", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "copyleft", "Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0"),
+)
+# Where the terms end and the advice on applying them begins, which copies often leave out.
+_APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|^(?:ADDENDUM:|(?i:Exhibit A -))", re.M)
 
 # The published wording of common licences and of the headers that their stewards recommend.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -45,6 +81,9 @@ BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+BSD_ADVERTISING_CLAUSE = """3. All advertising materials mentioning features or use of this software
+must display the following acknowledgement: This product includes software developed by the"""
+
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -53,17 +92,22 @@ WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
 language governing permissions and limitations under the License."""
 
 GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version {version} of the License, or (at
-your option) any later version."""
+{naming} of the License, or (at your option) any later version."""
 
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
+GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the
+terms of the GNU Free Documentation License, Version {version} or any later version published by the
+Free Software Foundation"""
+
 UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 GNU_LICENSES = (
+    ("GPL-1.0", "GNU General Public License", "1"),
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
@@ -77,32 +121,70 @@ CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non-commercial"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 )
-
-TEMPLATES = (
-    Template("MIT", "permissive", MIT),
-    Template("MIT", "permissive", "under the MIT License"),
-    Template("MIT", "permissive", "under the terms of the MIT License"),
-    Template("ISC", "permissive", ISC),
-    Template("ISC", "permissive", "under the ISC License"),
-    Template("BSD-2-Clause", "permissive", BSD_TWO_CLAUSES),
-    Template("BSD-2-Clause", "permissive", "under the BSD 2-Clause License"),
-    Template("BSD-3-Clause", "permissive", f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"),
-    Template("BSD-3-Clause", "permissive", "under the BSD 3-Clause License"),
-    Template("Apache-2.0", "permissive", APACHE_HEADER),
-    Template("Apache-2.0", "permissive", "under the Apache License, Version 2.0"),
-    Template("Apache-2.0", "permissive", "under the Apache License 2.0"),
-    Template("MPL-2.0", "copyleft", MOZILLA_HEADER),
-    Template("Unlicense", "public-domain", UNLICENSE),
-    Template("CC0-1.0", "public-domain", "CC0 1.0 Universal"),
-    Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved"),
-    *(
-        Template(identifier, "copyleft", wording.format(name=name, version=version))
-        for identifier, name, version in GNU_LICENSES
-        for wording in (GNU_HEADER, "under the {name}, version {version}")
-    ),
-    *(
-        Template(f"CC-{code}-4.0", terms, wording)
-        for code, name, terms in CREATIVE_COMMONS
-        for wording in (f"CC {code} 4.0", f"Creative Commons {name} 4.0")
-    ),
-)
+CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def published_text(identifier: str) -> str:
+    """The whole text of one of the `FULL_TEXTS`."""
+    return files(__package__).joinpath("license_texts", f"{identifier}.txt").read_text("utf-8")
+
+
+def _notices(identifier: str, terms: str, *wordings: str, lead: str = "") -> Iterator[Template]:
+    """Templates that, but for their `lead`, are nothing but a name."""
+    return (Template(identifier, terms, f"{lead} {name}", (name,)) for name in wordings)
+
+
+def _wordings() -> Iterator[Template]:
+    for identifier, terms, *names in FULL_TEXTS:
+        text = published_text(identifier)
+        for wording in dict.fromkeys([text, _APPENDIX.split(text)[0]]):
+            yield Template(identifier, terms, wording, tuple(names))
+
+    three_clauses = f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"
+    fourth_clause = BSD_THIRD_CLAUSE.replace("3", "4")
+    four_clauses = f"{BSD_TWO_CLAUSES} {BSD_ADVERTISING_CLAUSE} {fourth_clause}"
+    for identifier, text, *names in (
+        ("MIT", MIT, "permission notice shall be included", "substantial portions"),
+        ("ISC", ISC, "granted, provided that", "notice appear in all copies"),
+        ("BSD-2-Clause", BSD_TWO_CLAUSES, "must reproduce the above", "other materials provided"),
+        ("BSD-3-Clause", three_clauses, "endorse or promote", "specific prior written"),
+        ("BSD-4-Clause", four_clauses, "advertising materials", "following acknowledgement"),
+    ):
+        yield Template(identifier, "permissive", text, tuple(names))
+        yield from _notices(identifier, "permissive", f"{identifier} License")
+
+    apache = "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"
+    yield Template("Apache-2.0", "permissive", APACHE_HEADER, (apache[0], "licenses/LICENSE-2.0"))
+    yield from _notices("Apache-2.0", "permissive", *apache)
+    mozilla = "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"
+    yield Template("MPL-2.0", "copyleft", MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",))
+    yield from _notices("MPL-2.0", "copyleft", *mozilla, lead="under the")
+    yield Template("Unlicense", "public-domain", UNLICENSE)
+    yield from _notices("CC0-1.0", "public-domain", "CC0 1.0")
+
+    for identifier, name, version in GNU_LICENSES:
+        naming = f"{name} as published by the Free Software Foundation, either version {version}"
+        yield Template(identifier, "copyleft", GNU_HEADER.format(naming=naming), (naming,))
+        wordings = f"{name}, version {version}", f"{name} v{version}", f"{name} v{float(version)}"
+        yield from _notices(identifier, "copyleft", *dict.fromkeys(wordings), lead="under the")
+    for version in ("1.2", "1.3"):
+        naming = f"Documentation License, Version {version}"
+        header = GFDL_HEADER.format(version=version)
+        yield Template(f"GFDL-{version}", "copyleft", header, (naming,))
+
+    for code, name, terms in CREATIVE_COMMONS:
+        for version in CREATIVE_COMMONS_VERSIONS:
+            spelled = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            wordings = f"CC {code} {version}", f"Creative Commons {spelled} {version}"
+            yield from _notices(f"CC-{code}-{version}", terms, *wordings)
+
+
+def _catalogue() -> Iterator[Template]:
+    wordings = list(_wordings())
+    yield from wordings
+    for identifier, terms in {one.license: one.terms for one in wordings}.items():
+        yield from _notices(identifier, terms, identifier, lead="SPDX-License-Identifier:")
+    yield Template("LicenseRef-All-Rights-Reserved", RESERVED, "All rights reserved")
+
+
+TEMPLATES = tuple(_catalogue())

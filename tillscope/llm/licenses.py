@@ -1,16 +1,20 @@
-"""Finding licences in documents by the Dice coefficient over word bigrams.
+"""Finding licences in documents by the Dice coefficient over word bigrams, repeats counted.
 
 A licence is usually a small part of its document, so templates are compared with spans of the text.
 At a threshold t, a span can match a template of m bigrams only if it shares at least mt / (2 - t)
 with it and has at most m(2 - t) / t. These bounds rule out nearly every pairing of a place and a
-template before any coefficient is computed.
+template before any coefficient is computed. The best span among the rest is found by halving.
+
+Versions of a licence differ less than two copies of one may, so the coefficient only says that a
+span is a licence. It gets the template's name if it also has the words that name it.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,107 +22,168 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import annotate, text_bytes
-from tillscope.llm.license_templates import TEMPLATES, TERMS, Template
-from tillscope.llm.words import Words
+from tillscope.llm.batches import annotate, ranges, run_bounds, text_bytes
+from tillscope.llm.license_templates import RESERVED, TEMPLATES, TERMS, UNKNOWN, Template
+from tillscope.llm.words import Words, in_range
 
-# In a notice of fewer bigrams a single word names the licence, so all of it has to be there.
-SHORTEST_FUZZY = 10
-SIEVE_BITS = 18
+SIEVE_BITS = 19
+# "All rights reserved" this near a grant belongs to the grant's own copyright notice.
+NOTICE_WORDS = 40
 
 FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
-MATCHES = "matches array<struct<license string, terms string, dice double, start long, end long>>"
+MATCHES = """matches array<struct<license string, terms string, dice double, start long, end long,
+    resembles string>>"""
 
 
 class _Match(NamedTuple):
+    text: int
     template: Template
+    named: bool
     dice: float
     shared: int
     first_word: int
     last_word: int
 
+    def precedence(self) -> tuple:
+        return -self.dice * self.shared, not self.named, self.template.license, self.first_word
+
+    def grants_near(self, other: _Match) -> bool:
+        gap = max(self.first_word - other.last_word, other.first_word - self.last_word)
+        return self.named and self.template.terms != RESERVED and gap <= NOTICE_WORDS
+
 
 def _normalised(texts: pa.Array) -> Words:
-    """Words in lower case, without punctuation and with one spelling of "license", in place."""
-    bounds, data = text_bytes(texts)
-    data = np.frombuffer(bytearray(data.data).translate(FOLDED).replace(b"licenc", b"licens"), "u1")
+    """Words in lower case, with one spelling of "license" and no punctuation but in "2.1"."""
+    bounds, raw = text_bytes(texts)
+    data = np.frombuffer(bytearray(raw.data).translate(FOLDED).replace(b"licenc", b"licens"), "u1")
     # Signs such as © are encoded as C2 and one more byte, curly quotes and dashes as E2 and two.
     for lead, length in ((0xC2, 2), (0xE2, 3)):
         signs = np.flatnonzero(data == lead)[:, None] + np.arange(length)
         data.put(signs, ord(" "), mode="clip")
+    digits = in_range(raw, "0", "9")
+    data[1:-1][digits[:-2] & (raw[1:-1] == ord(".")) & digits[2:]] = ord(".")
     return Words(bounds, data)
 
 
-class _Pattern:
-    """A template's bigrams, and the bounds on the size of a span that can match it."""
-
-    def __init__(self, template: Template, threshold: float) -> None:
-        self.template = template
-        self.hashes = np.unique(_normalised(pa.array([template.text])).sequence_hashes(2))
-        self._bigrams = set(self.hashes.tolist())
-        if not self._bigrams:
-            raise ValueError(f"a template of {template.license} has fewer than two words")
-        size = len(self._bigrams)
-        self._threshold = threshold = threshold if size >= SHORTEST_FUZZY else 1.0
-        self._fewest = math.ceil(round(size * threshold / (2 - threshold), 9))
-        self._most = math.floor(round(size * (2 - threshold) / threshold, 9))
-
-    def starts(self, hits: np.ndarray) -> np.ndarray:
-        """Those places of the template's bigrams from which enough others are within reach."""
-        reached = hits[self._fewest - 1 :]
-        return hits[: len(reached)][reached - hits[: len(reached)] < self._most]
-
-    def best_from(self, start: int, bigrams: np.ndarray) -> _Match | None:
-        """The best matching span that begins at `start`, if it reaches the threshold."""
-        within_reach = bigrams[start : start + self._most].tolist()
-        if len(self._bigrams.intersection(within_reach)) < self._fewest:
-            return None
-        seen, shared, best = set(), 0, (0.0, 0, 0)
-        for at, bigram in enumerate(within_reach, start):
-            if bigram not in seen:
-                seen.add(bigram)
-                shared += bigram in self._bigrams
-                best = max(best, (2 * shared / (len(seen) + len(self._bigrams)), shared, at + 1))
-        dice, shared, last_word = best
-        match = _Match(self.template, dice, shared, start, last_word)
-        return match if dice >= self._threshold else None
-
-
-def _candidates(words: Words, patterns: Sequence[_Pattern]) -> Iterator[tuple[int, _Match]]:
-    """Per template, the best of each set of overlapping matches, with the number of its text."""
-    bigrams, shift = words.sequence_hashes(2), np.uint64(64 - SIEVE_BITS)
-    sieve = np.zeros(2**SIEVE_BITS, bool)
-    for pattern in patterns:
-        sieve[pattern.hashes >> shift] = True
-    places = np.flatnonzero(sieve[bigrams >> shift])
-    present, which = np.unique(bigrams[places], return_inverse=True)
-    for pattern in patterns:
-        own = pattern.hashes.take(pattern.hashes.searchsorted(present), mode="clip") == present
-        best: list[tuple[int, _Match]] = []
-        for start in pattern.starts(places[own[which]]).tolist():
-            text = words.bounds.searchsorted(start, "right") - 1
-            if match := pattern.best_from(start, bigrams[: words.bounds[text + 1] - 1]):
-                if not best or start > best[-1][1].last_word:
-                    best.append((text, match))
-                elif match.dice > best[-1][1].dice:
-                    best[-1] = text, match
-        yield from best
-
-
-def _scan(texts: pa.Array, patterns: Sequence[_Pattern]) -> list[list[list[tuple]]]:
+class _Hits:
+    """The `places` in one text of a template's `bigrams`, each of which it has `allowed` times."""
+
+    def __init__(self, places: np.ndarray, bigrams: np.ndarray, allowed: np.ndarray) -> None:
+        self._places, self._taken = places, np.zeros(len(places), bool)
+        # A hit is one too many in a span that reaches back to its blocker.
+        order = np.argsort(bigrams, kind="stable")
+        back = np.arange(len(order)) - allowed[order]
+        earlier = order.take(back, mode="clip")
+        self._blockers = np.empty_like(order)
+        blocked = (back >= 0) & (bigrams[earlier] == bigrams[order])
+        self._blockers[order] = np.where(blocked, earlier, -1)
+
+    def _bound(self, starts: np.ndarray, size: int, longest: int) -> tuple[float, int, int]:
+        """A Dice that no span from these hits beats. For one hit: its best, the overlap and end."""
+        first, last = starts[0], starts[-1]
+        end = self._places.searchsorted(self._places[last] + longest)
+        end = last + np.append(self._taken[last:end], True).argmax()
+        shared = np.cumsum(self._blockers[first:end] < first)
+        lengths = np.maximum(self._places[first:end] - self._places[last] + 1, shared)
+        dice = 2 * shared / (lengths + size)
+        best = dice.argmax()
+        return float(dice[best]), int(shared[best]), first + best
+
+    def spans(
+        self, starts: np.ndarray, size: int, longest: int, threshold: float
+    ) -> Iterator[tuple[float, int, int, int]]:
+        """Disjoint spans that reach the threshold, each the best that the earlier ones leave."""
+        queue: list[tuple[float, int, np.ndarray]] = []
+
+        def consider(*groups: np.ndarray) -> None:
+            for group in filter(len, groups):
+                if (bound := self._bound(group, size, longest)[0]) >= threshold:
+                    heapq.heappush(queue, (-bound, group[0], group))
+
+        consider(*np.split(starts, run_bounds(self._places[starts] // longest)[1:-1]))
+        while queue:
+            promised, _, group = heapq.heappop(queue)
+            if len(group := group[~self._taken[group]]) == 1:
+                dice, shared, last = self._bound(group, size, longest)
+                if dice >= -promised:
+                    self._taken[group[0] : last + 1] = True
+                    yield dice, shared, self._places[group[0]], self._places[last] + 1
+                    continue
+            consider(group[: len(group) // 2], group[len(group) // 2 :])
+
+
+class _Catalogue:
+    """An index from bigrams to templates, with each template's bounds on a matching span."""
+
+    def __init__(self, templates: Sequence[Template], threshold: float) -> None:
+        self._templates, self._threshold = templates, threshold
+        words = _normalised(pa.array([template.text for template in templates], pa.string()))
+        self._sizes = words.counts - 1
+        if (self._sizes < 1).any():
+            raise ValueError("a template needs two words at least")
+        self._fewest = np.ceil(np.round(self._sizes * threshold / (2 - threshold), 9)).astype(int)
+        self._longest = np.floor(np.round(self._sizes * (2 - threshold) / threshold, 9)).astype(int)
+
+        owners, firsts = words.windows(2)
+        pairs = np.stack([words.sequence_hashes(2)[firsts].view(np.int64), owners])
+        (self._bigrams, self._owners), self._allowed = np.unique(pairs, axis=1, return_counts=True)
+        self._sieve = np.bincount(self._bigrams % 2**SIEVE_BITS, minlength=2**SIEVE_BITS) > 0
+        self._names = [
+            [_normalised(pa.array([name])).hashes.tobytes() for name in template.names or [""]]
+            for template in templates
+        ]
+
+    def matches(self, words: Words) -> Iterator[_Match]:
+        """Each template's best spans, which may overlap those of other templates."""
+        bigrams = words.sequence_hashes(2).view(np.int64)
+        places = np.flatnonzero(self._sieve[bigrams & 2**SIEVE_BITS - 1])
+        places = places[~np.isin(places + 1, words.bounds)]
+        sifted = bigrams[places]
+        low, high = (self._bigrams.searchsorted(sifted, side) for side in ("left", "right"))
+        entries, places = ranges(low, high - low), np.repeat(places, high - low)
+        order = np.argsort(self._owners[entries], kind="stable")
+        entries, places = entries[order], places[order]
+        owners, texts = self._owners[entries], words.bounds.searchsorted(places, "right") - 1
+
+        runs = run_bounds(owners * len(words.bounds) + texts)
+        enough = np.arange(len(places)) + self._fewest[owners] - 1
+        viable = places.take(enough, mode="clip") - places < self._longest[owners]
+        viable &= enough < np.repeat(runs[1:], np.diff(runs))
+        for run in np.unique(runs.searchsorted(np.flatnonzero(viable), "right")).tolist():
+            own = slice(runs[run - 1], runs[run])
+            owner, text = owners[own.start], texts[own.start]
+            hits = _Hits(places[own], entries[own], self._allowed[entries[own]])
+            limits = self._sizes[owner], self._longest[owner], self._threshold
+            for dice, shared, first, last in hits.spans(np.flatnonzero(viable[own]), *limits):
+                spelled = words.hashes[first : last + 1].tobytes()
+                named = any(name in spelled for name in self._names[owner])
+                yield _Match(text, self._templates[owner], named, dice, shared, first, last)
+
+
+def _scan(texts: pa.Array, catalogue: _Catalogue) -> list[list[list[tuple]]]:
     words = _normalised(texts)
+    claimed, chosen = np.zeros(len(words.starts), bool), []
+    for match in sorted(catalogue.matches(words), key=_Match.precedence):
+        if not claimed[match.first_word : match.last_word + 1].any():
+            claimed[match.first_word : match.last_word + 1] = True
+            chosen.append(match)
+    chosen.sort(key=lambda match: match.first_word)
+    formulas = {
+        one.first_word
+        for pair in pairwise(chosen)
+        for one, other in (pair, pair[::-1])
+        if one.template.terms == RESERVED and one.text == other.text and other.grants_near(one)
+    }
+
     continuations = np.flatnonzero(text_bytes(texts)[1] & 0xC0 == 0x80)
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
-    claimed = np.zeros(len(words.starts), bool)
-    ranked = sorted(_candidates(words, patterns), key=lambda pair: -pair[1].dice * pair[1].shared)
-    for text, (template, dice, _, first, last) in ranked:
-        if not claimed[first : last + 1].any():
-            claimed[first : last + 1] = True
+    for text, template, named, dice, _, first, last in chosen:
+        if first not in formulas:
             at = np.array([words.byte_bounds[text], words.starts[first], words.ends[last]])
             origin, start, end = (at - continuations.searchsorted(at)).tolist()
-            span = start - origin, end - origin
-            found[text].append((template.license, template.terms, dice, *span))
-    return [[sorted(matches, key=lambda match: match[3]) for matches in found]]
+            verdict = (template.license, template.terms) if named else (UNKNOWN, UNKNOWN)
+            found[text].append((*verdict, dice, start - origin, end - origin, template.license))
+    return [found]
 
 
 def scan(
@@ -129,18 +194,21 @@ def scan(
 ) -> DataFrame:
     """Per row of `docs`: the `keep` columns, its `matches`, its `licenses` and `strictest_terms`.
 
-    A match has its Dice coefficient and its half-open span in code points. Of overlapping matches
-    the one that explains the most bigrams best is kept, so a licence is not also reported as the
-    shorter one that it contains. A text without a licence, a null or an empty one has no matches
-    and null terms. Rows are scanned one by one without a shuffle, so repeated rows and null ids
-    stay. Other columns are not read.
+    A match has its Dice coefficient, its half-open span in code points and the licence that it
+    `resembles`. Without the words that name that licence, its own name and terms are "unknown". Of
+    overlapping matches the one that explains the most bigrams best is kept, so a licence is not
+    also reported as the shorter one that it contains; ties go to a named match, then to the first
+    identifier by code point. A reservation of rights right beside a grant is not reported.
+
+    A text of any length is scanned whole. One without a licence, a null or an empty one has no
+    matches and null terms. Rows are scanned one by one without a shuffle, so repeated rows and null
+    ids stay and an empty table gives no rows. Other columns are not read.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    patterns = [_Pattern(template, threshold) for template in templates]
-    scanned = annotate(docs, keep, ["text"], partial(_scan, patterns=patterns), MATCHES)
+    kernel = partial(_scan, catalogue=_Catalogue(templates, threshold))
     by_strictness = F.array_intersect(F.lit(list(TERMS)), "matches.terms")
-    return scanned.withColumns(
+    return annotate(docs, keep, ["text"], kernel, MATCHES).withColumns(
         {
             "licenses": F.array_sort(F.array_distinct("matches.license")),
             "strictest_terms": F.try_element_at(by_strictness, F.lit(-1)),
