@@ -13,7 +13,7 @@ from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.rows import by_key
 from tillscope.llm import warc
 from tillscope.llm.derivatives import derive, plain_texts
-from tillscope.llm.markup import read_page
+from tillscope.llm.markup import Page
 
 PAGE = """<!DOCTYPE html><html lang=fr><title>Caf&eacute;</title><meta name="robots" content="all">
 <script>var end = "</p>";</script><style>p {}</style><!-- <p>hidden --><h1>Menu</h1>
@@ -115,4 +115,5 @@ def test_a_file_with_one_gzip_member_per_record_is_read_whole(spark, tmp_path):
 
 @pytest.mark.parametrize("unclosed", ["<!--", "<script>", "<a b='", "<a ", "<title "])
 def test_markup_that_is_never_closed_takes_linear_time(unclosed):
-    assert read_page("text" + unclosed * 200_000).text == "text"
+    page = Page()
+    assert "".join(page.read(["text" + unclosed * 200_000])) == "text" and page.unclosed

@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import json
 import re
 import uuid
+import zlib
+from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import Columns, map_batches, slices
-from tillscope.llm.markup import Page, read_page
+from tillscope.llm.batches import SLICE_SIZE, Columns, map_batches, slices
+from tillscope.llm.markup import Page
 from tillscope.llm.warc import Message, format_record
 
 DERIVED = """warc_type string, record_id string, refers_to string, target_uri string, date string,
-    source_payload_digest string, block_digest string, content_length long, problem string,
-    record binary"""
+    source_payload_digest string, block_digest string, content_length long, segment int,
+    problem string, record binary"""
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-# HTML has to name its character set within this many bytes.
-CHARSET_REACH = 1024
+BYTE_ORDER_MARKS = {b"\xef\xbb": "utf-8-sig", b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16"}
+SEGMENT_BYTES = 2**25
 
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE | re.ASCII)
+_CHARSET = rb"""charset\s*+=\s*+["']?([\w-]+)(?=[^\w-])"""
+_HEADER_CHARSET = re.compile(_CHARSET, re.IGNORECASE)
+_PAGE_CHARSET = re.compile(rb"<meta\s[^<>]*?" + _CHARSET, re.IGNORECASE)
 
 
 def _digest(content: bytes) -> str:
@@ -50,98 +56,163 @@ def _contradicts(stated: str | None, content: bytes) -> bool:
     return value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def _as_text(payload: bytes, content_type: str) -> str:
-    """The payload in the character set that the server or else the page names, by default UTF-8."""
-    named = _CHARSET.search(content_type) or _CHARSET.search(payload[:CHARSET_REACH].decode("l1"))
-    if named and named[1].lower() != "utf-8":
-        with suppress(LookupError, UnicodeError):
-            return payload.decode(named[1], "replace").encode(errors="replace").decode()
-    return payload.decode("utf-8-sig", "replace")
-
-
-def _convert(source: Message, http: Message) -> tuple[Page | None, str | None]:
-    """The page in a response, or why there is none."""
+def _obstacle(source: Message, http: Message, content_type: str) -> str | None:
+    """Why a response cannot be converted, if it cannot."""
     stated = source.by_name
     if stated.get("content-length", "").lstrip("0") != str(len(source.body)).lstrip("0"):
-        return None, "wrong_length"
+        return "wrong_length"
     digested = {"warc-block-digest": source.body, "warc-payload-digest": http.body}
     if any(_contradicts(stated.get(name), content) for name, content in digested.items()):
-        return None, "wrong_digest"
+        return "wrong_digest"
     if not http.first_line.startswith("HTTP/"):
-        return None, "not_http"
-    content_type = http.by_name.get("content-type", HTML_TYPES[0]).lower()
+        return "not_http"
     if not content_type.startswith((*HTML_TYPES, "text/plain")):
-        return None, "not_text"
-    payload = http.decoded_body()
-    if payload is None:
-        return None, "undecodable"
-    text = _as_text(payload, content_type)
-    return read_page(text) if content_type.startswith(HTML_TYPES) else Page(text), None
-
-
-def _derive(raw: bytes) -> Iterator[tuple]:
-    source = Message.parse(raw)
-    stated = source.by_name
-    if not source.first_line.startswith("WARC/") or "warc-type" not in stated:
-        yield *[None] * 8, "not_warc", None
-    elif stated["warc-type"].lower() == "response":
-        http = Message.parse(source.body)
-        page, problem = _convert(source, http)
-        origin = stated.get("warc-record-id") or f"<urn:{_digest(raw)}>"
+        return "not_text"
+    try:
+        deque(http.payload(), maxlen=0)
+    except (ValueError, OverflowError, zlib.error):
+        return "undecodable"
+    return None
+
+
+def _charset(http: Message, content_type: str) -> str:
+    """The character set that a byte order mark, the server or any tag of the page names."""
+    named, open_tag = _HEADER_CHARSET.search(f"{content_type};".encode()), b""
+    for number, piece in enumerate(http.payload()):
+        if not number and piece[:2] in BYTE_ORDER_MARKS:
+            return BYTE_ORDER_MARKS[piece[:2]]
+        if named or not content_type.startswith(HTML_TYPES):
+            break
+        named = _PAGE_CHARSET.search(open_tag + piece)
+        _, bracket, rest = (open_tag + piece).rpartition(b"<")
+        open_tag = bracket + rest if bracket and b">" not in rest else b""
+    return named[1].decode() if named else "utf-8"
+
+
+def _characters(http: Message, content_type: str) -> tuple[Iterator[str], bool]:
+    """The payload as text, by default in UTF-8, and whether some bytes became U+FFFD."""
+    for charset in (_charset(http, content_type), "utf-8"):
+        for errors in ("strict", "replace"):
+            with suppress(LookupError, ValueError):
+                b" ".decode(charset, "replace")
+                deque(codecs.iterdecode(http.payload(), charset, errors), maxlen=0)
+                return codecs.iterdecode(http.payload(), charset, errors), errors == "replace"
+    raise AssertionError("UTF-8 with replacement decodes anything")
+
+
+class _Response:
+    """A response, and the rows of the records that are derived from it."""
+
+    def __init__(self, raw: bytes, source: Message, damage: str | None) -> None:
+        self._source, self._http = source, Message.parse(source.body)
+        self._origin = source.by_name.get("warc-record-id") or f"<urn:{_digest(raw)}>"
+        self._digest = source.by_name.get("warc-payload-digest") or _digest(self._http.body)
+        self._content_type = self._http.by_name.get("content-type", HTML_TYPES[0]).lower()
+        self._problem = damage or _obstacle(source, self._http, self._content_type)
+
+    def _row(self, kind: str, block: bytes, more: dict[str, object], segment: int | None) -> tuple:
+        stated, digest = self._source.by_name, _digest(block)
         uri, date = stated.get("warc-target-uri"), stated.get("warc-date")
-        payload_digest = stated.get("warc-payload-digest") or _digest(http.body)
-
-        about = {"warc": source.fields, "status": http.first_line, "http": http.fields}
-        about |= {"payload_digest": payload_digest, "payload_length": len(http.body)}
+        name = _derived_id(self._origin, f"{kind}-{segment}" if kind == "continuation" else kind)
+        fields = {
+            "WARC-Type": kind,
+            "WARC-Record-ID": name,
+            "WARC-Date": date,
+            "WARC-Target-URI": uri,
+            "WARC-Refers-To": self._origin,
+            **more,
+            "WARC-Source-Payload-Digest": self._digest,
+            "WARC-Block-Digest": digest,
+            "Content-Type": CONTENT_TYPES.get(kind),
+        }
+        links = name, self._origin, uri, date, self._digest
+        record = format_record(fields, block)
+        return kind, *links, digest, len(block), segment, self._problem, record
+
+    def _metadata(self, page: Page | None) -> tuple:
+        http = self._http
+        about = {"warc": self._source.fields, "status": http.first_line, "http": http.fields}
+        about |= {"payload_digest": self._digest, "payload_length": len(http.body)}
         if page:
             about |= {name: getattr(page, name) for name in ("title", "language", "meta", "links")}
-        blocks = {"metadata": json.dumps(about | {"problem": problem})}
-        blocks |= {"conversion": page.text} if page else {}
-        ids = {kind: _derived_id(origin, kind) for kind in blocks}
-        for kind, content in blocks.items():
-            block = content.encode()
-            digest = _digest(block)
-            fields = {
-                "WARC-Type": kind,
-                "WARC-Record-ID": ids[kind],
-                "WARC-Date": date,
-                "WARC-Target-URI": uri,
-                "WARC-Refers-To": origin,
-                "WARC-Concurrent-To": ids.get("conversion") if kind == "metadata" else None,
-                "WARC-Source-Payload-Digest": payload_digest,
-                "WARC-Block-Digest": digest,
-                "Content-Type": CONTENT_TYPES[kind],
-            }
-            record = format_record(fields, block)
-            links = ids[kind], origin, uri, date, payload_digest
-            yield kind, *links, digest, len(block), problem, record
-
-
-def _derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        block = json.dumps(about | {"problem": self._problem}).encode()
+        companion = {"WARC-Concurrent-To": page and _derived_id(self._origin, "conversion")}
+        return self._row("metadata", block, companion, None)
+
+    def _text(self, block: bytes, segment: int, total: int | None = None) -> tuple:
+        if segment == 1:
+            return self._row("conversion", block, {"WARC-Segment-Number": int(total is None)}, 1)
+        sequel = {
+            "WARC-Segment-Origin-ID": _derived_id(self._origin, "conversion"),
+            "WARC-Segment-Number": segment,
+            "WARC-Segment-Total-Length": total,
+        }
+        return self._row("continuation", block, sequel, segment)
+
+    def rows(self, segment_bytes: int) -> Iterator[tuple]:
+        if self._problem:
+            yield self._metadata(None)
+            return
+        (characters, replaced), page = _characters(self._http, self._content_type), Page()
+        self._problem = "bad_characters" if replaced else None
+        texts = page.read(characters) if self._content_type.startswith(HTML_TYPES) else characters
+        block, segment, passed = bytearray(), 1, 0
+        for text in filter(None, texts):
+            if len(block) >= segment_bytes:
+                yield self._text(block, segment)
+                block, segment, passed = bytearray(), segment + 1, passed + len(block)
+            block += text.encode(errors="replace")
+        self._problem = self._problem or ("unclosed_markup" if page.unclosed else None)
+        yield self._metadata(page)
+        yield self._text(block, segment, passed + len(block))
+
+
+def _derive(raw: bytes | None, damage: str | None, segment_bytes: int) -> Iterator[tuple]:
+    source = Message.parse(raw or b"")
+    kind = source.first_line.startswith("WARC/") and source.by_name.get("warc-type")
+    if kind and kind.lower() == "response":
+        yield from _Response(raw, source, damage).rows(segment_bytes)
+    elif damage or not kind:
+        yield *[None] * 9, damage or "not_warc", None
+
+
+def _derive_batches(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[Columns]:
+    rows, size = [], 0
     for part in slices(batches, "record"):
-        rows = [row for raw in part["record"].to_pylist() for row in _derive(raw or b"")]
-        if rows:
-            yield [list(values) for values in zip(*rows, strict=True)]
-
-
-def derive(records: DataFrame) -> DataFrame:
+        for raw, damage in zip(*part.to_pydict().values(), strict=True):
+            for row in _derive(raw, damage, segment_bytes):
+                rows.append(row)
+                size += len(row) + len(row[-1] or b"")
+                if size >= SLICE_SIZE:
+                    yield list(zip(*rows, strict=True))
+                    rows, size = [], 0
+    if rows:
+        yield list(zip(*rows, strict=True))
+
+
+def derive(records: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """For each response among the WARC `record`s: a `metadata` and a `conversion` record.
 
     Both refer to the response by its id, or by its digest if it has none, and carry its address,
     date and payload digest. The metadata is JSON with all its WARC and HTTP header fields in order,
-    and the page's title, language, meta tags and links; it names the conversion, which holds the
-    whole plain text, as its companion. Ids follow from the response's, so a retried task and a
-    repeated row give the same bytes again.
-
-    A response that is damaged or not text gets metadata only, with the reason in `problem`. A null
-    or unreadable record gives one row with the problem `not_warc` and no record. Other types of
-    record give nothing, other columns are not read, and nothing is shuffled.
+    and the page's title, language, meta tags and links; it names the conversion as its companion.
+    That holds the whole plain text, whatever its length: beyond `segment_bytes` it goes on in
+    `continuation` records. Ids follow from the response's, so a retried task and a repeated row
+    give the same bytes again.
+
+    A response that is damaged or not text gets metadata only, with the reason in `problem`. One
+    with `bad_characters` or `unclosed_markup` is converted as far as it can be, and marked so. A
+    null or unreadable record gives one row with no record and the problem `not_warc`, or the
+    `damage` that `read_records` found. Other types of record and an empty table give nothing, other
+    columns are not read, and nothing is shuffled.
     """
-    return map_batches(records.select("record"), _derive_batches, DERIVED)
+    damage = F.col("damage") if ("damage", "string") in records.dtypes else F.lit("")
+    kernel = partial(_derive_batches, segment_bytes=segment_bytes)
+    return map_batches(records.select("record", damage.alias("damage")), kernel, DERIVED)
 
 
 def plain_texts(derived: DataFrame) -> DataFrame:
-    """`refers_to`, `target_uri`, `date` and `text` of the conversion records that `derive` made."""
+    """`refers_to`, `target_uri`, `date`, `segment` and `text` of what `derive` converted."""
     start = F.octet_length("record") - F.col("content_length") + 1
     text = F.substr("record", start.cast("int")).cast("string").alias("text")
-    return derived.where("warc_type = 'conversion'").select("refers_to", "target_uri", "date", text)
+    return derived.where("segment > 0").select("refers_to", "target_uri", "date", "segment", text)

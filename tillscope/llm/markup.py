@@ -1,74 +1,126 @@
-"""The text, title and links of an HTML page, in one linear pass that tolerates broken markup."""
+"""The text, title and links of an HTML page that arrives in pieces and may be badly formed."""
 
 from __future__ import annotations
 
+import html
 import re
-from dataclasses import dataclass, field
-from html import unescape
+from collections.abc import Iterable, Iterator
 
-# Elements that start a new line of text.
+# Elements that start a new line of text, and those among them whose white space counts.
 BLOCK_ELEMENTS = frozenset(
-    """address article aside blockquote br caption dd details div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th
-    tr ul""".split()
+    """address article aside blockquote body br caption dd details div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table
+    td textarea th title tr ul""".split()
 )
+PREFORMATTED = ("pre", "textarea")
 
-# Whatever is left open runs to the end of the page, so no match is ever tried twice.
-_REST_OF_TAG = r"""((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?"""
-_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style|template|title)(?![\w-]){_REST_OF_TAG}(.*?)(?:</\1[^>]*+>?|\Z)"
-    rf"|(/?)([a-z][^\s/>]*+){_REST_OF_TAG})",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
+# A tag that is left open runs to the end of the page, so no match is ever tried twice.
+_ATTRIBUTES = r"""((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)"""
+_TAG = rf"(/?)([a-zA-Z][^\s/>]*+){_ATTRIBUTES}(>?)"
+_MARKUP = re.compile(rf"<(?:(!)(?=--)|[!?][^>]*+>?|{_TAG})", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# What ends a comment, and each element whose content a reader does not see.
+_HIDDEN_UNTIL = {"!": re.compile("--!?>")} | {
+    name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
+    for name in ("script", "style", "template")
+}
+_UNFINISHED = re.compile(r"(?:&#?\w*+|</?)?\Z")
+# Python refuses to convert very long numbers. Eight digits are already beyond every character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass
-class Page:
-    """What a reader sees of a page, and what it says about itself."""
-
-    text: str = ""
-    title: str | None = None
-    language: str | None = None
-    meta: dict[str, str] = field(default_factory=dict)
-    links: list[str] = field(default_factory=list)
+def _unescaped(source: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
 
 
 def _attributes(source: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(source)
-    return {name.lower(): unescape("".join(value)) for name, *value in found}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
+
 
+class Page:
+    """What a page says about itself, which is complete once `read` has given all its text.
+
+    `unclosed` tells that it ended inside a tag, a comment or a script, which may hide some text.
+    """
 
-def _tidy(source: str) -> str:
-    text = unescape(source)
-    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+    def __init__(self) -> None:
+        self.title: str | None = None
+        self.language: str | None = None
+        self.meta: dict[str, str] = {}
+        self.links: list[str] = []
+        self.unclosed = False
+        self._written: list[str] = []
+        self._begun = self._in_line = self._in_title = False
+        self._gap = ""
+        self._depths = dict.fromkeys((*PREFORMATTED, "svg"), 0)
+        self._hidden_until: re.Pattern | None = None
 
+    def read(self, pieces: Iterable[str]) -> Iterator[str]:
+        """The text without scripts, styles and comments, with each block on a line of its own."""
+        pending = ""
+        for piece in pieces:
+            pending = (pending and pending[self._consume(pending, last=False) :]) + piece
+            yield "".join(self._written)
+            self._written = []
+        self._consume(pending, last=True)
+        self.unclosed |= self._hidden_until is not None
+        yield "".join(self._written)
 
-def read_page(html: str) -> Page:
-    """The page without scripts, styles and comments, with its title and each block on a line."""
-    page, lines, line, done = Page(), [], [], 0
-    for markup in _MARKUP.finditer(html):
-        start, end = markup.span()
-        if start > done:
-            line.append(html[done:start])
-        done = end
-        opaque, _, content, closing, name, rest = markup.groups("")
-        name = name.lower()
+    def _consume(self, source: str, last: bool) -> int:
+        """Read as far as later pieces cannot change the meaning, and return how far that is."""
+        done, limit = 0, len(source) + last
+        while True:
+            if self._hidden_until:
+                ending = self._hidden_until.search(source, done)
+                if not ending or ending.end() == limit:
+                    return ending.start() if ending else max(done, len(source) - len("</template"))
+                self._hidden_until, done = None, ending.end()
+            markup = _MARKUP.search(source, done)
+            if not markup or markup.end() == limit:
+                end = len(source) if last else (markup or _UNFINISHED.search(source, done)).start()
+                self._write(source[done:end])
+                return end
+            if markup.start() > done:
+                self._write(source[done : markup.start()])
+            done = markup.end()
+            self._note(*markup.groups(""))
+
+    def _note(self, comment: str, closing: str, name: str, rest: str, bracket: str) -> None:
+        name, opening = name.lower(), not closing and not rest.endswith("/")
+        self.unclosed |= bool(name and not bracket)
+        if name in self._depths:
+            self._depths[name] = max(self._depths[name] + opening - bool(closing), 0)
         if name in BLOCK_ELEMENTS:
-            if line:
-                lines.append("".join(line))
-                line = []
-        elif opaque.lower() == "title" and page.title is None:
-            page.title = _tidy(content)
+            first_title = name == "title" and self.title is None and not self._depths["svg"]
+            self._in_line, self._in_title = False, first_title and opening
+            self.title = "" if self._in_title else self.title
+        elif opening and (comment or name) in _HIDDEN_UNTIL:
+            self._hidden_until = _HIDDEN_UNTIL[comment or name]
         elif not closing and name in ("a", "html", "meta"):
             values = _attributes(rest)
             if name == "a" and "href" in values:
-                page.links.append(values["href"])
+                self.links.append(values["href"])
             elif name == "html":
-                page.language = values.get("lang")
+                self.language = values.get("lang")
             elif name == "meta" and (key := values.get("name") or values.get("property")):
-                page.meta[key] = values.get("content", "")
-    lines.append("".join([*line, html[done:]]))
-    page.text = "\n".join(filter(None, [page.title, *map(_tidy, lines)]))
-    return page
+                self.meta[key] = values.get("content", "")
+
+    def _write(self, source: str) -> None:
+        """Add text. The gap at its end is held back until more follows in the same block."""
+        text = _unescaped(source)
+        if self._depths["pre"] or self._depths["textarea"]:
+            text = (self._gap + text if self._in_line else text.lstrip("\r\n")).replace("\r", "")
+            body = text.rstrip("\n")
+            self._gap = text[len(body) :]
+        elif text:
+            tidy = text.isprintable() and "  " not in text
+            body = text.strip() if tidy else " ".join(text.split())
+            if body and self._in_line and (self._gap or text[0].isspace()):
+                body = f" {body}"
+            self._gap = " " if text[-1].isspace() else ""
+        else:
+            return
+        if body:
+            self._written += ["\n", body] if self._begun and not self._in_line else [body]
+            self._begun = self._in_line = True
+            self.title = self.title + body if self._in_title else self.title

@@ -6,10 +6,9 @@ A row holds a record's header and block, without the two line ends that follow i
 from __future__ import annotations
 
 import io
-import zlib
 from collections.abc import Iterator, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -18,12 +17,12 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.llm import inflation
 from tillscope.llm.batches import SLICE_SIZE, Columns, map_batches
+from tillscope.llm.framing import Content, split_records
 
 LINE_END = b"\r\n"
 BLANK_LINE = 2 * LINE_END
-# A compressed payload that expands beyond this is treated as undecodable.
-LARGEST_PAYLOAD = 2**28
 
 
 @dataclass(frozen=True, slots=True)
@@ -46,18 +45,24 @@ class Message:
         fields = [(name.strip(), value.strip()) for name, colon, value in parted if colon]
         return cls(first_line, fields, {name.lower(): value for name, value in fields}, body)
 
-    def decoded_body(self) -> bytes | None:
-        """An HTTP body without chunking and gzip or deflate coding; None if that fails."""
+    def payload(self) -> Iterator[bytes]:
+        """An HTTP body in pieces, without chunking and gzip or deflate coding, however large.
+
+        Raises `ValueError`, `OverflowError` or `zlib.error` at a fault or an unknown coding.
+        """
         body, coding = self.body, self.by_name.get("content-encoding", "identity").lower()
-        with suppress(ValueError, OverflowError, zlib.error):
-            if "chunked" in self.by_name.get("transfer-encoding", "").lower():
-                body = b"".join(_chunks(io.BytesIO(body)))
-            if coding in ("", "identity"):
-                return body
-            inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-            body = inflater.decompress(body, LARGEST_PAYLOAD)
-            return body if inflater.eof else None
-        return None
+        if body and "chunked" in self.by_name.get("transfer-encoding", "").lower():
+            body = b"".join(_chunks(io.BytesIO(body)))
+        stream = io.BytesIO(body)
+        if coding in ("", "identity") or not body:
+            yield from inflation.in_pieces(stream)
+        elif coding == "deflate" and not body.startswith(inflation.GZIP_MAGIC):
+            wrapped = body[0] % 16 == 8 and int.from_bytes(body[:2]) % 31 == 0
+            yield from inflation.inflated(stream, inflation.ZLIB if wrapped else inflation.BARE)
+        while body.startswith(inflation.GZIP_MAGIC, stream.tell()):
+            yield from inflation.inflated(stream, inflation.GZIP)
+        if stream.read().strip(b"\0\r\n"):
+            raise ValueError(f"the body is not in the coding {coding}")
 
 
 def _chunks(stream: BinaryIO) -> Iterator[bytes]:
@@ -72,42 +77,40 @@ def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def _split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """Records by their stated lengths, so a block may itself hold WARC. Stray lines are skipped."""
-    while line := stream.readline():
-        if line.startswith(b"WARC/"):
-            head, length = [line], 0
-            while line.strip():
-                head.append(line := stream.readline())
-                name, _, value = line.partition(b":")
-                if name.lower() == b"content-length" and value.strip().isdigit():
-                    length = int(value)
-            yield b"".join(head) + stream.read(length)
+def _content(name: str) -> Content:
+    system, path = pyarrow.fs.FileSystem.from_uri(quote(name, safe="/:@"))
+    zipped = name.endswith(".gz")
+    file = system.open_input_file(path) if zipped else system.open_input_stream(path)
+    with io.BufferedReader(file, SLICE_SIZE) as stream:
+        yield from inflation.gzip_members(stream) if zipped else inflation.in_pieces(stream)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for name in batch["path"].to_pylist():
-            system, path = pyarrow.fs.FileSystem.from_uri(quote(name, safe="/:@"))
-            with io.BufferedReader(system.open_input_stream(path), SLICE_SIZE) as stream:
-                records, size = [], 0
-                for record in _split_records(stream):
-                    records.append(record)
-                    size += len(record)
-                    if size >= SLICE_SIZE:
-                        yield [name] * len(records), records
-                        records, size = [], 0
-                yield [name] * len(records), records
+    rows, size = [], 0
+    for name in (name for batch in batches for name in batch["path"].to_pylist()):
+        for record, damage in split_records(partial(_content, name)):
+            rows.append((name, record, damage))
+            size += len(name) + len(record or b"")
+            if size >= SLICE_SIZE:
+                yield list(zip(*rows, strict=True))
+                rows, size = [], 0
+    if rows:
+        yield list(zip(*rows, strict=True))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """`file, record` for all records under `path`; files ending in `.gz` are decompressed.
+    """`file, record, damage` for all records under `path`; files ending in `.gz` are inflated.
+
+    `damage` is null for a sound record, and no damage affects the records around it. It is
+    `wrong_length` or `broken_gzip` with the bytes that are left, if any; `stray_bytes` for what
+    lies between records; or `too_large` with the header of a record beyond the 2 GB of a row. In a
+    file that is one gzip member, nothing after a fault can be inflated.
 
-    Spark deals out the files and each task streams its own, so their size does not matter. They
-    must lie on a file system that Arrow can open.
+    Spark deals out the files and each task streams its own twice, so their size does not matter.
+    They must lie on a file system that Arrow can open.
     """
     files = spark.read.format("binaryFile").load(path).select("path")
-    return map_batches(files, _read_files, "file string, record binary")
+    return map_batches(files, _read_files, "file string, record binary, damage string")
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
