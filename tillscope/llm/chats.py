@@ -109,15 +109,15 @@ class ChatLog:
         goes whole to the part in which it starts, and the parts in order give the entire text.
         A null text is rendered as empty and a null role as the template's `missing_role`.
         """
+        maximal = Stored(self.maximal(), measure="octet_length(string(conv_id))")
+        chosen = maximal.for_join(extra_bytes=maximal.total)
         parts = self._prefixes.withColumn("part", F.expr(f"offset div {part_chars}"))
         later = Stored(parts.where("part > 0").select("slot", "part"))
-        slotted = self._turns.withColumn("slot", _slot())
+        slotted = self._turns.join(chosen, "conv_id").withColumn("slot", _slot())
         placed = slotted.join(later.for_join(extra_bytes=SLOT_BYTES * later.count), "slot", "left")
-        gathered = placed.fillna({"part": 0}).groupBy("conv_id", "part").agg(
+        kept = placed.fillna({"part": 0}).groupBy("conv_id", "part", "n_turns", "n_copies").agg(
             F.sort_array(F.collect_set(F.struct("slot", "role", "text"))).alias("turns")
         )
-        kept_parts = parts.select("conv_id", "part").distinct().join(self.maximal(), "conv_id")
-        kept = gathered.join(kept_parts, ["conv_id", "part"])
         text, spans = self._text(F.col("turns")), self._trained_spans(F.col("turns"))
         return kept.select(
             *["conv_id", "part", "n_turns", "n_copies"],
