@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. Every stage takes texts of any length whole, and
+an empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from tillscope.llm.mixing import Mixer
 from tillscope.llm.near_duplicates import NearDuplicates
 from tillscope.llm.queries import plan_standard_mix
 from tillscope.llm.substrings import Repeats
+from tillscope.sources import scratch
 from tillscope.sources.dataset import Dataset
-from tillscope.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's result in the shared folder."""
+    """Apply all stages to `documents`, keeping each one's result but not its working tables."""
     docs = Dataset(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch.new_path(spark, name)
+        with scratch.scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

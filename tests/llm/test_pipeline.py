@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import struct
 import zlib
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -38,6 +41,27 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert by_key(bpe.decode(encoded), "text") == by_key(mixed, "text") == expected
 
 
+def test_a_whole_run_reweighs_the_sources_and_takes_a_very_long_text_whole(spark, tmp_path):
+    passage, long = prose("passage", 60), prose("long", 60_000)
+    texts = [*(prose(at, 200) for at in range(150)), passage, f"{long} {passage}"]
+    sources = ["b", "c", "c"] * 50 + ["a", "a"]
+    columns = {"doc_id": range(len(texts)), "text": texts, "source": sources}
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+
+    rows = bpe.decode(encoded, keep=["doc_id", "source"]).collect()
+    assert all(row.text == [*texts[:-1], long][row.doc_id] for row in rows)
+    drawn = Counter(row.source for row in rows)
+    assert 151 in {row.doc_id for row in rows}
+    assert abs(drawn["b"] - 90_060 / 4 / 200) < 1 and abs(drawn["c"] - 90_060 / 8 / 200) < 1
+
+
+def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
+    table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert (encoded.columns, encoded.collect()) == (["doc_id", "source", "ids", "n_tokens"], [])
+
+
 def test_the_token_queries_digest_the_librarys_ids(spark, small_dir):
     library, start, stored, decoded = Tokenizer.from_file(default_tokenizer()), 0, {}, {}
     for doc_id, text in sorted(by_key(Dataset(spark, small_dir).read("documents"), "text").items()):

@@ -1,14 +1,18 @@
-"""The exact corpus queries against their SQL, on the sample tables and on made-up awkward ones."""
+"""The corpus queries against SQL or plain Python, on sample tables and made-up awkward ones."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, edited, prose
+from tests.llm.corpus import ODD_TEXTS, edited, prose, windows, words_of
+from tests.llm.test_chats import rendered
+from tests.rows import by_key
 from tillscope.llm import quality, queries, queries_sql
 
 
@@ -55,3 +59,52 @@ def test_vector_clusters_equal_their_sql(spark, folder):
 
 def test_mined_negatives_equal_their_sql(spark, folder):
     assert_matches_sql(queries.mined_negatives(spark, folder), folder, queries_sql.MINED_NEGATIVES)
+
+
+def sample(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def test_the_mix_brings_every_source_near_its_target(spark, medium_dir):
+    quotas = by_key(queries.source_mix(spark, medium_dir), "size", "target", "taken")
+    taken = Counter()
+    for doc in sample(medium_dir, "documents"):
+        size, target, words = quotas[doc["doc_id"]]
+        assert size == len(words_of(doc["text"])) and 0 <= words <= 3 * size
+        taken[doc["source"], target] += words
+    longest = max(size for size, *_ in quotas.values())
+    assert all(abs(words - target) <= longest for (_, target), words in taken.items())
+
+
+def test_the_scan_finds_the_licence_lines_of_the_sample(spark, medium_dir):
+    lines = {
+        "Apache-2.0": "Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
+        "GPL-3.0": "GNU General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved",
+        "MIT": "MIT License",
+    }
+    assert by_key(queries.license_scan(spark, medium_dir), "licenses") == {
+        doc["doc_id"]: [name for name in lines if lines[name].lower() in doc["text"].lower()]
+        for doc in sample(medium_dir, "documents")
+    }
+
+
+def test_every_passage_that_an_earlier_sample_document_has_is_removed(spark, small_dir):
+    found = by_key(queries.repeated_substrings(spark, small_dir), "removed", "n_passage_words")
+    owners = {}
+    for key, text in sorted((doc["doc_id"], doc["text"]) for doc in sample(small_dir, "documents")):
+        own = enumerate(windows(words_of(text, lower=True), 50))
+        starts = [start for start, window in own if owners.setdefault(window, key) < key]
+        repeated, (spans, count) = {at + step for at in starts for step in range(50)}, found[key]
+        assert count == len(repeated) and repeated <= {at for span in spans for at in range(*span)}
+
+
+def test_the_sample_conversations_are_rendered_turn_by_turn(spark, small_dir):
+    chats = defaultdict(list)
+    for turn in sorted(sample(small_dir, "conversations"), key=lambda turn: turn["turn"]):
+        chats[turn["conv_id"]].append((turn["role"], turn["text"]))
+    texts = {rendered(turns) for turns in chats.values()}
+    begun = {rendered(turns[:length]) for turns in chats.values() for length in range(len(turns))}
+    found = by_key(queries.formatted_chats(spark, small_dir), "text")
+    assert sorted(found.values()) == sorted(texts - begun)

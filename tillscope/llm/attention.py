@@ -19,7 +19,7 @@ LARGEST_LOGIT = 30
 
 @dataclass(frozen=True)
 class Architecture:
-    """Vectors have `width` features. A window of `context` symbols predicts after its last `stride`.
+    """Vectors have `width` features. Of a window's `context` places, the last `stride` predict.
 
     The others are there to be attended to, and are predicted in the window before.
     """
@@ -165,7 +165,8 @@ class Network:
         targets = windows[:, -stride:].take(places)
         order = np.argsort(targets, kind="stable")
         places, targets = places[order], targets[order].astype(np.intp)
-        hidden, cuts = attention.hidden.take(places, axis=0), targets.searchsorted(self.class_bounds)
+        hidden = attention.hidden.take(places, axis=0)
+        cuts = targets.searchsorted(self.class_bounds)
         # The extra row stands for the places that are not wanted.
         at_hidden = slopes and np.zeros((len(hidden) + 1, hidden.shape[1]), hidden.dtype)
 

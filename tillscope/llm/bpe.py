@@ -138,8 +138,9 @@ def encode(
     """Per row of `docs`: the `keep` columns and the token `ids` of its whole `text`.
 
     The ids equal those of the tokenizers library without added special tokens; a special token that
-    is spelled out in a text gets its id. A null text is empty and has no ids. Rows are encoded one
-    by one without a shuffle, so repeated rows and null ids stay. Other columns are not read.
+    is spelled out in a text gets its id. A null text is empty and has no ids, and a very long one
+    takes linear time. Rows are encoded one by one without a shuffle, so repeated rows and null ids
+    stay and an empty table gives no rows. Other columns are not read.
     Every executor must find the tokenizer file at `tokenizer_path`.
     """
     path = tokenizer_path or default_tokenizer()
@@ -156,7 +157,7 @@ def decode(
     """Per row: the `keep` columns and the `text` that its `ids` spell, special tokens included.
 
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that are not valid
-    UTF-8 become U+FFFD.
+    UTF-8 become U+FFFD. A list of any length is decoded whole, and an empty table gives no rows.
     """
     path = tokenizer_path or default_tokenizer()
     return annotate(

@@ -94,9 +94,9 @@ def _moved(tiles: RDD, slices: list[Broadcast]) -> list[np.ndarray]:
 
 
 def _tiles(blocks: Stored, shards: int) -> RDD:
-    rows = blocks.rows.selectExpr("block", "size(ids)", "posexplode(tiles)").rdd
+    rows = blocks.rows.selectExpr("block", "size(ids) AS n", "posexplode(tiles)").rdd
     tiles = rows.map(
-        lambda row: (row.block * shards + row.pos, np.frombuffer(row.col, "<i4").reshape(row[1], -1))
+        lambda row: (row.block * shards + row.pos, np.frombuffer(row.col, "<i4").reshape(row.n, -1))
     )
     # Block numbers differ by powers of two, which only an odd number of groups spreads evenly.
     groups = min(blocks.count, shuffle_partitions(blocks.rows.sparkSession) // shards) | 1

@@ -153,7 +153,7 @@ class LanguageModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add the model to a folder as its newest version."""
         network = self.network
-        arrays = {"symbols": self.symbols, "bounds": network.class_bounds, "weights": network.weights}
+        arrays = dict(symbols=self.symbols, bounds=network.class_bounds, weights=network.weights)
         settings = {"subwords": asdict(self.subwords), "shape": asdict(network.shape)}
         Journal(spark, folder).save(settings | {name: arrays[name].tolist() for name in arrays})
 
@@ -178,15 +178,20 @@ def _id_counts(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
     return np.bincount(*map(np.asarray, totals.toArrow().columns), minlength=subwords.size + 1)
 
 
-def _untrained(counts: np.ndarray, subwords: Subwords, shape: Architecture, seed: int) -> LanguageModel:
+def _untrained(
+    counts: np.ndarray, subwords: Subwords, shape: Architecture, seed: int
+) -> LanguageModel:
     counts[-1] = max(counts[-1], 1)
     seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     symbols = np.full(len(counts), len(seen), np.min_scalar_type(len(seen)))
     symbols[seen] = np.arange(len(seen))
-    return LanguageModel(subwords, symbols, Network.untrained(np.append(counts[seen], 1), shape, seed))
+    network = Network.untrained(np.append(counts[seen], 1), shape, seed)
+    return LanguageModel(subwords, symbols, network)
 
 
-def _train_copy(batches: Iterator[pa.RecordBatch], start: Broadcast, seed: int) -> Iterator[Columns]:
+def _train_copy(
+    batches: Iterator[pa.RecordBatch], start: Broadcast, seed: int
+) -> Iterator[Columns]:
     """Adagrad on one task's texts: each row of weights with its sums of squared gradients."""
     model, squares = start.value[0], start.value[1].copy()
     network = replace(model.network, weights=model.network.weights.copy())

@@ -160,7 +160,7 @@ def hard_negatives(
     percent: tuple[int, int] = (30, 90),
     scale: int = 256,
 ) -> DataFrame:
-    """The `MINED` rows: per anchor and positive, the best `negatives` within `percent` of its score.
+    """`MINED` rows: per anchor and positive, the best `negatives` within `percent` of its score.
 
     A score is the exact inner product of two `embedding`s taken as `floor(scale * x)`; higher ones
     come first, and ties go to the smaller `vec_id`. An anchor's positives are the best other rows

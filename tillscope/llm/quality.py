@@ -123,8 +123,9 @@ def ledger(
 
     `word_chars` counts the code points in words, `n_dup_lines` the lines with a word that equal an
     earlier line, and `n_repeat_words` the words in five-word windows that the text has twice.
-    A null or empty text measures 0 throughout. Rows are judged one by one without a shuffle, so
-    repeated rows and null ids each get their own entry. Other columns are not read.
+    A null or empty text measures 0 throughout, and a very long one is measured whole. Rows are
+    judged one by one without a shuffle, so repeated rows and null ids each get their own entry and
+    an empty table gives an empty ledger. Other columns are not read.
     """
     if len({rule.bit for rule in rules} & set(range(63))) < len(rules):
         raise ValueError("every rule needs a bit of its own between 0 and 62")

@@ -118,7 +118,9 @@ centroids_{step + 1} AS MATERIALIZED (
 
 VECTOR_CLUSTERS = f"""
 WITH kept AS MATERIALIZED (FROM ({_WHOLE_VECTORS}) WHERE len(vector) = 64),
-components AS (SELECT vec_id, generate_subscripts(vector, 1) AS axis, unnest(vector) AS x FROM kept),
+components AS (
+    SELECT vec_id, generate_subscripts(vector, 1) AS axis, unnest(vector) AS x FROM kept
+),
 seeds AS (
     SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INTEGER AS cluster
     FROM kept QUALIFY cluster < 40
