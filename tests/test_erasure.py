@@ -30,7 +30,7 @@ FEED = [
 
 def files_naming_the_customer(store):
     def content(file):
-        return str(pq.read_table(file).to_pylist()) if file.suffix == ".parquet" else file.read_bytes()
+        return pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
 
     files = filter(Path.is_file, Path(store.root).rglob("*"))
     return sorted(str(file) for file in files if "gone" in str(content(file)).lower())
@@ -126,7 +126,9 @@ def test_streaming_jobs_forget_the_customer_and_carry_on(spark, frames, store, t
 
 
 def test_every_table_with_customer_ids_is_covered():
-    modules = tables, loading, merging, marts, hygiene, history, feed_jobs, line_jobs, cluster_tracking
-    declared = [value for one in modules for value in vars(one).values() if isinstance(value, Table)]
+    modules = [tables, loading, merging, marts, hygiene, history]
+    modules += [feed_jobs, line_jobs, cluster_tracking]
+    values = [value for module in modules for value in vars(module).values()]
+    declared = [value for value in values if isinstance(value, Table)]
     personal = {table.name for table in declared if "customer_id" in table.schema.names}
     assert personal <= {trace.table.name for trace in TRACES}

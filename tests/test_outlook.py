@@ -45,7 +45,7 @@ def weekly_lines(weeks, revenue_of):
 
 
 def forecasts(frames, lines):
-    catalogue = frames.products([product("SKI", "Winter"), product("SUN", None), product("NEW", "")])
+    catalogue = frames.products(map(product, ["SKI", "SUN", "NEW"], ["Winter", None, ""]))
     rows = forecast_revenue(frames.lines(lines), catalogue, TEST_CUT).collect()
     return {(name, (week - TEST_CUT).days // 7): round(value, 6) for name, week, value in rows}
 

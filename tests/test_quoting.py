@@ -67,7 +67,9 @@ def test_lines_are_judged_in_batches_as_a_reader_of_the_whole_file_would(lines,
     judged = list(quoting.judged(parts, width, inside=False, delimiters_ahead=None))
     assert [text for part, _ in judged for text in part.to_pylist()] == whole.to_pylist()
     assert [flag for _, continued in judged for flag in continued] == [
-        at + 1 < len(record) for record in records_in_turn(lines, width) for at in range(len(record))
+        at < len(record)
+        for record in records_in_turn(lines, width)
+        for at in range(1, len(record) + 1)
     ]
 
 
@@ -136,7 +138,8 @@ def test_a_strict_load_refuses_bad_quotes_and_keeps_the_table(store, tmp_path, c
 
 def test_every_file_that_a_csv_writer_makes_is_sound(spark, tmp_path):
     texts = [*ODD_TEXT, '"', '",', ',"\n', '\n"', '1,"a"\n2,"b"\n', "\n,\n"]
-    rows = [("a wrapped\nname", "other"), *((one or "", two or "-") for one, two in pairwise(texts))]
+    rows = [("a wrapped\nname", "other")]
+    rows += [(one or "", two or "-") for one, two in pairwise(texts)]
     with (tmp_path / "sound.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows(rows)
     header, records = read_records(in_splits(spark, 31), str(tmp_path))

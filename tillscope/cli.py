@@ -99,7 +99,8 @@ def _history(spark: SparkSession, options: Options) -> None:
     store = Store(spark, options.store)
     if not store.changed_in(history.CUSTOMER_HISTORY):
         history.start_history(store, tables.read_customers(store))
-    history.merge_history(store, spark.read.schema(schemas.CUSTOMER_FEED).parquet(options.customers))
+    feed = spark.read.schema(schemas.CUSTOMER_FEED).parquet(options.customers)
+    history.merge_history(store, feed)
 
 
 def _erase(spark: SparkSession, options: Options) -> None:

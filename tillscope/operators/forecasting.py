@@ -67,7 +67,8 @@ def forecast_revenue(
     own, shop, season, habit = map(F.col, ("own", "shop", "season", "habit"))
     share = F.zeroifnull(F.try_divide(summed(own, YEAR), summed(shop, YEAR)))
     series = series.withColumns({"share": share, "departure": own - share * shop})
-    series = series.withColumns({"season": _a_year_before("shop"), "habit": _a_year_before("departure")})
+    last_year = {"season": _a_year_before("shop"), "habit": _a_year_before("departure")}
+    series = series.withColumns(last_year)
     now, then = (summed(F.when(season > 0, value), RECENT) for value in (shop, season))
     slope = F.try_divide(summed(F.col("departure") * habit, YEAR), summed(habit * habit, YEAR))
     recurring = F.least(F.greatest(slope, F.lit(0)), F.lit(1))

@@ -96,7 +96,7 @@ def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def with_registered_id(ids: DataFrame, customers: DataFrame) -> DataFrame:
-    """Unregistered ids that differ from exactly one `registered_id` only in case or outer spaces."""
+    """The unknown ids that differ from exactly one `registered_id` only in case or outer spaces."""
     tidied = F.upper(F.trim("customer_id")).alias("tidied")
     strays = ids.join(customers, "customer_id", "left_anti").select("*", tidied)
     unambiguous = (

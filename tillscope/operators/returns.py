@@ -88,7 +88,7 @@ def _movements(lines: DataFrame, customers: DataFrame) -> Stored:
 
 
 def _transfers(leftovers: DataFrame) -> DataFrame:
-    """Both ends of each `transfer`: the units from `low` to `high` that it has of a slice's side."""
+    """Both ends of each `transfer`: which units, `low` to `high`, it has of a slice's side."""
     totals = leftovers.groupBy("pile", F.col("slice").alias("entry"), "sign").agg(
         F.sum(F.col("sign") * F.col("units")).alias("quantity")
     )

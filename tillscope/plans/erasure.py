@@ -124,7 +124,7 @@ def erase_customers(store: Store, feed: DataFrame) -> None:
     holding = lookup(on_disk, ids, KEY, spread_by=["path"]).select("path").distinct()
     doomed = {path for (path,) in holding.collect()}
     named = {path.partition("/")[0] for path in doomed}
-    affected = [trace for trace in TRACES if trace.table.name in named and store.layout(trace.table)]
+    affected = [one for one in TRACES if one.table.name in named and store.layout(one.table)]
     changes = [_without(store, trace, ids) for trace in affected]
     if Trace(cluster_tracking.MEMBERS) in affected:
         changes.append(cluster_tracking.centres_without(store, ids))

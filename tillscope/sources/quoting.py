@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A quote that nothing closes within this many bytes counts as unclosed, so no task waits for longer.
+# A quote that nothing closes within this many bytes counts as unclosed, which bounds what is held.
 FARTHEST_CLOSING = 2**28
 
 _CONTENT = '(?:[^"]|"")*'
