@@ -47,7 +47,7 @@ def next_symbol(network, seen):
     """The distribution after the symbols `seen`, one position and one softmax at a time."""
 
     def softmax(logits):
-        powers = np.clip(logits, -30, 30) / math.log(2)
+        powers = np.clip(logits, -40, 40)
         odds = 2 ** np.floor(powers) * (1 + powers % 1)
         return odds / odds.sum()
 
@@ -70,7 +70,7 @@ def base_scores(training, texts):
 
 
 def test_the_gradient_is_that_of_the_log_likelihood(monkeypatch):
-    monkeypatch.setattr(attention, "_odds", np.exp)
+    monkeypatch.setattr(attention, "_odds", np.exp2)
     network, draw = scrambled_network(), np.random.default_rng(2)
     weights = network.weights.astype(float)
     windows, wanted = draw.integers(12, size=(9, 7)), draw.random((9, 4)) < 0.8
@@ -78,7 +78,7 @@ def test_the_gradient_is_that_of_the_log_likelihood(monkeypatch):
     replace(network, weights=weights).run(windows, wanted, gradient)
 
     def loss(nudge):
-        return -np.log(replace(network, weights=weights + nudge).run(windows, wanted)).sum()
+        return -np.log2(replace(network, weights=weights + nudge).run(windows, wanted)).sum()
 
     nudges = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
     differences = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in nudges]

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-LARGEST_LOGIT = 30
+# Logits are in bits.
+LARGEST_LOGIT = 40
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,16 @@ class _Parts(NamedTuple):
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
-    """The exponential, drawn straight between powers of two, in the memory of its argument.
+    """Two to the power of each logit, drawn straight between whole powers, and in their place.
 
-    That is what a float's bits spell (Schraudolph, 1999), so it costs a fraction of the true one.
-    Odds are always divided by their own sum, so probabilities lose nothing by it.
+    The mantissa of 512 + 127 + x spells that number's exponent and fraction (Schraudolph, 1999), at
+    a tenth of the true power's cost. Odds are divided by their own sum, so no probability is lost.
     """
     logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
-    logits *= 2**23 / math.log(2)
-    logits += 127 * 2**23
-    return logits.astype(np.int32).view(np.float32)
+    logits += 512 + 127
+    bits = logits.view(np.uint32)
+    bits *= 2**9
+    return logits
 
 
 def _softmax(
@@ -62,19 +65,18 @@ def _softmax(
     chosen: np.ndarray,
     slopes: tuple[np.ndarray, np.ndarray] | None,
 ) -> np.ndarray:
-    """For each row of `hidden`, the probability of its `chosen` row of `weights`.
+    """For each column of `hidden`, the probability of its `chosen` row of `weights`.
 
     The gradients at `weights` and `hidden` are added to `slopes`, if given.
     """
-    odds = _odds(weights @ hidden.T)
-    scale, cells = 1 / odds.sum(axis=0), chosen * len(chosen) + np.arange(len(chosen))
-    probabilities = odds.take(cells) * scale
+    odds = _odds(weights @ hidden)
+    totals, cells = odds.sum(axis=0), chosen * len(chosen) + np.arange(len(chosen))
+    own = odds.take(cells)
     if slopes:
-        errors = np.multiply(odds, scale, out=odds)
-        errors.put(cells, probabilities - 1)
-        slopes[0][:] += errors @ hidden
-        slopes[1][:] += errors.T @ weights
-    return probabilities
+        odds.ravel()[cells] = own - totals
+        slopes[0][:] += odds @ (hidden / totals).T
+        slopes[1][:] += weights.T @ odds / totals
+    return own / totals
 
 
 class _Attention:
@@ -104,8 +106,8 @@ class _Attention:
         at_gathered = (at_hidden @ parts.value.T) * self._scale
         expected = np.einsum("ij,ij->i", at_gathered, self._gathered).reshape(-1, stride, 1)
         at_gathered = at_gathered.reshape(-1, stride, width)
-        at_logits = at_gathered @ self._seen.mT
-        at_logits -= expected
+        at_logits = math.log(2) * at_gathered @ self._seen.mT
+        at_logits -= math.log(2) * expected
         at_logits *= self._shares
         np.add.at(slopes.distances.ravel(), self._distances, at_logits.sum(axis=0))
 
@@ -140,9 +142,9 @@ class Network:
         weights = np.random.default_rng(seed).normal(0, 0.1, (rows, shape.width))
         network = cls(shape, bounds, weights.astype(np.float32))
         parts = network._parts(network.weights)
-        parts.classes[:, -1] = np.log(masses)
-        parts.members[:, -1] = np.log(shares / np.repeat(masses, np.diff(bounds)))
-        parts.distances.flat = -np.abs(np.arange(parts.distances.size) - 1) ** 0.5 * 2
+        parts.classes[:, -1] = np.log2(masses)
+        parts.members[:, -1] = np.log2(shares / np.repeat(masses, np.diff(bounds)))
+        parts.distances.flat = -np.abs(np.arange(parts.distances.size) - 1) ** 0.5 * 3
         return network
 
     def _parts(self, matrix: np.ndarray) -> _Parts:
@@ -155,8 +157,8 @@ class Network:
     ) -> np.ndarray:
         """The probabilities of the last `stride` symbols of each window, or 1 where not `wanted`.
 
-        A window has `context + 1` symbols. If a `gradient` matrix is given, that of the negative
-        log-likelihood is added to it.
+        A window has `context + 1` symbols. If a `gradient` matrix is given, that of their cost
+        in bits is added to it.
         """
         parts, stride = self._parts(self.weights), self.shape.stride
         slopes = None if gradient is None else self._parts(gradient)
@@ -165,22 +167,22 @@ class Network:
         targets = windows[:, -stride:].take(places)
         order = np.argsort(targets, kind="stable")
         places, targets = places[order], targets[order].astype(np.intp)
-        hidden = attention.hidden.take(places, axis=0)
-        cuts = targets.searchsorted(self.class_bounds)
-        # The extra row stands for the places that are not wanted.
-        at_hidden = slopes and np.zeros((len(hidden) + 1, hidden.shape[1]), hidden.dtype)
+        hidden, bounds = attention.hidden.take(places, axis=0).T.copy(), self.class_bounds.tolist()
+        cuts = targets.searchsorted(bounds).tolist()
+        # The extra column stands for the places that are not wanted.
+        at_hidden = slopes and np.zeros((len(hidden), len(places) + 1), hidden.dtype)
 
         classes = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-        into = slopes and (slopes.classes, at_hidden[:-1])
-        probabilities = _softmax(parts.classes, hidden, classes, into).astype(np.float64)
-        for number in np.flatnonzero(np.diff(cuts)).tolist():
-            options, own = (slice(*ends[number : number + 2]) for ends in (self.class_bounds, cuts))
-            into = slopes and (slopes.members[options], at_hidden[own])
-            chosen = targets[own] - options.start
-            probabilities[own] *= _softmax(parts.members[options], hidden[own], chosen, into)
+        into = slopes and (slopes.classes, at_hidden[:, :-1])
+        probabilities = np.append(_softmax(parts.classes, hidden, classes, into), 1.0)
+        for (low, high), (first, end) in zip(pairwise(bounds), pairwise(cuts), strict=True):
+            if first < end:
+                into = slopes and (slopes.members[low:high], at_hidden[:, first:end])
+                members, chosen = parts.members[low:high], targets[first:end] - low
+                probabilities[first:end] *= _softmax(members, hidden[:, first:end], chosen, into)
 
         rows = np.full(wanted.size, len(places))
         rows[places] = np.arange(len(places))
         if slopes:
-            attention.backward(slopes, at_hidden.take(rows, axis=0))
-        return np.append(probabilities, 1)[rows].reshape(wanted.shape)
+            attention.backward(slopes, at_hidden.T.take(rows, axis=0))
+        return probabilities.take(rows).reshape(wanted.shape)

@@ -45,6 +45,8 @@ LEARNING_RATE = 0.4
 # Batches grow with the root of the tokens that a task has seen, between these sizes.
 BATCH_TOKENS = (2**10, 2**15)
 BATCH_GROWTH = 24
+# Windows are cut from, and shuffled within, this many bytes of ids at a time.
+SLICE_BYTES = 2**22
 
 
 def _spaced_words(texts: pa.Array) -> pa.Array:
@@ -146,8 +148,12 @@ class LanguageModel:
         repeated rows and null ids stay, and no rows give no rows. Other columns are not read.
         """
         shared = encoded.sparkSession.sparkContext.broadcast(self)
+
+        def kernel(packed: pa.Array) -> Columns:
+            return shared.value._scores(packed)
+
         added = "n_subwords long, score double"
-        scored = annotate(encoded, keep, ["subwords"], lambda ids: shared.value._scores(ids), added)
+        scored = annotate(encoded, keep, ["subwords"], kernel, added, SLICE_BYTES)
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_subwords")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -196,7 +202,7 @@ def _train_copy(
     model, squares = start.value[0], start.value[1].copy()
     network = replace(model.network, weights=model.network.weights.copy())
     shuffle, tokens = np.random.default_rng(seed).permutation, 0
-    for part in slices(batches, "subwords", 2 * TEXT_SLICE):
+    for part in slices(batches, "subwords", SLICE_BYTES):
         bounds, ids = model.subwords.unpack(part["subwords"])
         windows = model._windows(bounds, model.symbols.take(ids))
         queue = shuffle(len(windows))
