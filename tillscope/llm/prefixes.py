@@ -5,32 +5,104 @@ common shingle on, so a similar pair must share one of the first few of each. Th
 stands in a set, the smaller a partner has to be. These are the prefix and positional filters of
 Xiao, Wang, Lin and Yu (2008); they lose no pair. A template's shingles come last, so texts that
 have too little else in common never meet.
+
+Sets are counted and ordered in packs of bounded size. A pack sends each of its shingles once,
+however many of its texts have it, in one array per bucket. Only the repeated ones are answered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.batches import (
+    Columns,
+    as_lists,
+    from_lists,
+    map_batches,
+    ranges,
+    run_bounds,
+    slices,
+    whole_groups,
+)
 from tillscope.llm.minhash import MinHash
 from tillscope.operators.joins import Stored
+from tillscope.session import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
+PACK_SHINGLES = 2**16
+BUCKET_KEYS = 2**20
 
-def rare_shingles(sets: DataFrame, scheme: MinHash) -> DataFrame:
-    """Entries `key, id` such that any two similar sets of `n_shingles` `shingles` share a key."""
+# The sets lie end to end as `places` in the pack's distinct `keys`.
+_COUNTED = "places array<int>, keys array<long>, counts array<int>"
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in slices(batches, "shingles", PACK_SHINGLES):
+        bounds, shingles = from_lists(part["shingles"])
+        keys, places, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        counted = places.astype(np.int32), keys, counts.astype(np.int32)
+        yield [[values] for values in (part["id"].to_numpy(), np.diff(bounds), *counted)]
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
+    for pack, *lists in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        keys, counts = (values.values.to_numpy() for values in lists)
+        places = np.argsort(keys % buckets).astype(np.int32)
+        bounds = run_bounds(keys[places] % buckets)
+        counted = (as_lists(bounds, values) for values in (places, keys[places], counts[places]))
+        yield keys[places[bounds[:-1]]] % buckets, np.full(len(bounds) - 1, pack.as_py()), *counted
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "bucket"):
+        (bounds, places), (_, keys), (_, counts) = map(from_lists, batch.columns[2:])
+        which = np.unique(keys, return_inverse=True)[1]
+        totals = np.bincount(which, counts).astype(np.int64)[which]
+        packs = np.repeat(batch["pack"].to_numpy(), np.diff(bounds))
+        yield [values[totals > 1] for values in (packs, places, keys, totals)]
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[Columns]:
+    """Each set's leading keys with its `size` and `reach`, the most a partner there may have."""
     above, below = scheme.ratio
-    shingles = sets.selectExpr("id", "n_shingles AS size", "explode(shingles) AS key")
-    repeated = Stored(shingles.groupBy("key").count().where("count > 1"))
-    # A set's shingles from this one on. Those that no other set has would all come before it.
-    rest = "row_number() OVER (PARTITION BY id ORDER BY count DESC, key) AS rest"
-    ranked = shingles.join(repeated.for_join(), "key").selectExpr("key", "id", "size", rest)
-    largest_partner = f"rest * {above + below}L div {above} - size AS reach"
-    leading = ranked.where(f"rest * {below}L >= size * {above}")
-    prefixes = materialize(leading.selectExpr("key", "id", "size", largest_partner))
+    for pack in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        ids, sizes, places, commonest, keys = (values.values.to_numpy() for values in pack)
+        ranks = np.full(places.max() + 1, len(keys))
+        ranks[commonest] = np.arange(len(keys))
+        owners = np.repeat(np.arange(len(ids)), sizes)
+        ranked = np.sort(owners * (len(keys) + 1) + ranks[places]) % (len(keys) + 1)
+        # A set's shingles from this one on. Those that no other set has all come before it.
+        rest, size = ranges(np.ones_like(sizes), sizes), sizes[owners]
+        leading = (ranked < len(keys)) & scheme.reaches(rest, size)
+        reach = rest * (above + below) // above - size
+        yield keys[ranked[leading]], ids[owners[leading]], size[leading], reach[leading]
+
+
+def rare_shingles(sets: DataFrame, scheme: MinHash) -> DataFrame:
+    """Entries `key, id` such that any two similar, non-empty sets of `shingles` share a key."""
+    layout = f"ids array<long>, sizes array<long>, {_COUNTED}"
+    packed = map_batches(sets.select("id", "shingles"), _packs, layout)
+    packs = Stored(packed.withColumn("pack", F.monotonically_increasing_id()), "size(keys)")
+    buckets = max(shuffle_partitions(sets.sparkSession), packs.total // BUCKET_KEYS + 1)
+    deal, layout = partial(_by_bucket, buckets=buckets), f"bucket long, pack long, {_COUNTED}"
+    dealt = map_batches(packs.rows.select("pack", "keys", "counts"), deal, layout)
+    gathered = dealt.repartition("bucket").sortWithinPartitions("bucket")
+    repeated = map_batches(gathered, _repeated, "pack long, place int, key long, total long")
+
+    in_order = F.expr("sort_array(collect_list(struct(total, key, place)), false) AS order")
+    ordered = packs.rows.join(repeated.groupBy("pack").agg(in_order), "pack")
+    needed = ordered.select("ids", "sizes", "places", "order.place", "order.key")
+    layout = "key long, id long, size long, reach long"
+    prefixes = materialize(map_batches(needed, partial(_prefixes, scheme=scheme), layout))
 
     figures = "count(*) AS members", "min(size) AS smallest", "max(reach) AS farthest"
-    buckets = prefixes.groupBy("key").agg(*map(F.expr, figures))
-    promising = Stored(buckets.where("members > 1 AND smallest <= farthest")).for_join()
+    per_key = prefixes.groupBy("key").agg(*map(F.expr, figures))
+    promising = Stored(per_key.where("members > 1 AND smallest <= farthest")).for_join()
     fitting = prefixes.join(promising, "key").where("smallest <= reach AND size <= farthest")
     return fitting.select("key", "id")
