@@ -83,7 +83,7 @@ def test_similar_sets_always_share_a_rare_shingle(spark, percent):
     sets = [own | {100 * at + more for more in range(at % 4)} for at, own in enumerate(sets, 1)]
     rows = [(at, len(own), list(own)) for at, own in enumerate(sets)]
     listed = table(spark, rows, "id long, n_shingles long, shingles array<long>")
-    for key, at in rare_shingles(listed, MinHash(percent / 100)).collect():
+    for key, at, _ in rare_shingles(listed, MinHash(percent / 100)).collect():
         keys[at].add(key)
     linked = [(a, b) for a, b in combinations(range(300), 2) if similar(sets[a], sets[b], percent)]
     assert linked and all(keys[a] & keys[b] for a, b in linked)

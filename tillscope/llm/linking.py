@@ -43,7 +43,7 @@ from tillscope.llm.minhash import MinHash, ShingleSets
 from tillscope.llm.prefixes import rare_shingles
 from tillscope.llm.tables import in_blocks
 from tillscope.llm.words import Words
-from tillscope.operators.joins import Stored
+from tillscope.operators.joins import Stored, broadcast_if_small
 from tillscope.sources.scratch import materialize
 
 # A block holds about this many shingles. Each text counts a surcharge, which bounds their number.
@@ -97,13 +97,19 @@ def _plausible(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[C
 
 
 def _sifted(sketches: DataFrame, scheme: MinHash) -> DataFrame:
-    """The band entries `key, id` that are in a `hot` bucket or have a plausible partner."""
+    """The band entries `key, id` that are in a `hot` bucket or have a plausible partner.
+
+    A key's `anchor` is the least id that has it.
+    """
     entries = materialize(colliding(sketches.selectExpr("explode(bands) AS key", "id")))
-    buckets = Stored(entries.groupBy("key").count().where("count > 1"))
-    members = entries.join(buckets.for_join("key", f"count > {SIFTED_TEXTS} AS hot"), "key")
-    signed = members.where("NOT hot").join(sketches, "id").select(*members.columns, "signature")
+    per_key = entries.groupBy("key").agg(F.expr("min(id) AS anchor"), F.expr("count(*) AS n"))
+    shared = per_key.where("n > 1").withColumn("hot", F.col("n") > SIFTED_TEXTS)
+    buckets = Stored(shared, measure="if(hot, 0, n)")
+    members = entries.join(buckets.for_join("key", "anchor", "hot"), "key")
+    few = broadcast_if_small(members.where("NOT hot"), buckets.total)
+    signed = sketches.join(few, "id").select(*members.columns, "signature")
     in_order = signed.repartition("key").sortWithinPartitions("key")
-    layout = "key long, id long, hot boolean"
+    layout = "key long, id long, anchor long, hot boolean"
     kept = map_batches(in_order, partial(_plausible, scheme=scheme), layout)
     return materialize(kept.union(members.where("hot")))
 
@@ -199,13 +205,6 @@ def _away_seats(members: DataFrame, places: Stored, block_shingles: int) -> Data
     )
 
 
-def _anchors(entries: DataFrame) -> DataFrame:
-    """Per text, the least id under any of its keys."""
-    buckets = Stored(entries.groupBy("key").agg(F.expr("min(id) AS anchor")))
-    members = entries.join(buckets.for_join(), "key")
-    return members.groupBy("id").agg(F.expr("min(anchor) AS anchor"))
-
-
 def _through(members: DataFrame, roots: Stored) -> DataFrame:
     """Two levels of `id, root` as one: the roots of `members` may have `roots` of their own."""
     lifted = members.join(roots.for_join("id AS root", "root AS top"), "root", "left")
@@ -233,10 +232,13 @@ class Candidates:
         scheme, entries = self._scheme, self._entries.where("NOT hot").drop("hot")
         profiles = materialize(_profiles(texts, scheme))
         if self.wanted.total:
-            cool = entries.join(self.wanted.for_join(), "id").where("NOT hot")
-            uncovered = entries.join(cool.select("key"), "key", "left_semi")
+            # A small bucket is still needed if one of its texts is in no hot bucket.
+            cool = entries.join(self.wanted.for_join(), "id").where("NOT hot").select("key")
+            most = (self.wanted.count - self.wanted.total) * scheme.banding[0]
+            uncovered = entries.join(broadcast_if_small(cool, most), "key", "left_semi")
             entries = materialize(uncovered.union(rare_shingles(profiles.where("hot"), scheme)))
-        anchored = materialize(_anchors(entries).join(profiles.select("id", "n_shingles"), "id"))
+        anchors = entries.groupBy("id").agg(F.expr("min(anchor) AS anchor"))
+        anchored = materialize(anchors.join(profiles.select("id", "n_shingles"), "id"))
         places = Stored(in_blocks(anchored, TEXT_WEIGHT, block_shingles))
         roots = components(_links(profiles.join(_at_home(places.for_join()), "id"), scheme))
         groups = _through(self._copies.rows, roots)

@@ -85,7 +85,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[Co
 
 
 def rare_shingles(sets: DataFrame, scheme: MinHash) -> DataFrame:
-    """Entries `key, id` such that any two similar, non-empty sets of `shingles` share a key."""
+    """Entries `key, id` such that any two similar, non-empty sets of `shingles` share a key.
+
+    A key's `anchor` is the least id that has it.
+    """
     layout = f"ids array<long>, sizes array<long>, {_COUNTED}"
     packed = map_batches(sets.select("id", "shingles"), _packs, layout)
     packs = Stored(packed.withColumn("pack", F.monotonically_increasing_id()), "size(keys)")
@@ -102,7 +105,7 @@ def rare_shingles(sets: DataFrame, scheme: MinHash) -> DataFrame:
     prefixes = materialize(map_batches(needed, partial(_prefixes, scheme=scheme), layout))
 
     figures = "count(*) AS members", "min(size) AS smallest", "max(reach) AS farthest"
-    per_key = prefixes.groupBy("key").agg(*map(F.expr, figures))
+    per_key = prefixes.groupBy("key").agg(F.min("id").alias("anchor"), *map(F.expr, figures))
     promising = Stored(per_key.where("members > 1 AND smallest <= farthest")).for_join()
     fitting = prefixes.join(promising, "key").where("smallest <= reach AND size <= farthest")
-    return fitting.select("key", "id")
+    return fitting.select("key", "id", "anchor")
