@@ -70,7 +70,11 @@ def base_scores(training, texts):
 
 
 def test_the_gradient_is_that_of_the_log_likelihood(monkeypatch):
-    monkeypatch.setattr(attention, "_odds", np.exp2)
+    def smooth_odds(logits, allowed=True):
+        return np.exp2(logits - attention.OFFSET) * allowed
+
+    monkeypatch.setattr(attention, "OFFSET", 0)
+    monkeypatch.setattr(attention, "_odds", smooth_odds)
     network, draw = scrambled_network(), np.random.default_rng(2)
     weights = network.weights.astype(float)
     windows, wanted = draw.integers(12, size=(9, 7)), draw.random((9, 4)) < 0.8

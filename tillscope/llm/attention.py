@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Logits are in bits.
+# Logits are in bits, and their biases carry an offset that no softmax notices; see `_odds`.
 LARGEST_LOGIT = 40
+OFFSET = 512 + 127
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,14 @@ class _Parts(NamedTuple):
     distances: np.ndarray
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    """Two to the power of each logit, drawn straight between whole powers, and in their place.
+def _odds(logits: np.ndarray, allowed: np.ndarray | bool = True) -> np.ndarray:
+    """Two to the power of each logit, drawn straight between whole powers; 0 if not `allowed`.
 
-    The mantissa of 512 + 127 + x spells that number's exponent and fraction (Schraudolph, 1999), at
-    a tenth of the true power's cost. Odds are divided by their own sum, so no probability is lost.
+    The mantissa of `OFFSET` + x spells that number's exponent and fraction (Schraudolph, 1999), so
+    one shift in place does it. Odds are divided by their own sum, so no probability is lost.
     """
-    logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
-    logits += 512 + 127
-    bits = logits.view(np.uint32)
-    bits *= 2**9
+    bits = logits.clip(OFFSET - LARGEST_LOGIT, OFFSET + LARGEST_LOGIT, out=logits).view(np.uint32)
+    bits *= np.uint32(2**9) * allowed
     return logits
 
 
@@ -69,9 +68,10 @@ def _softmax(
 
     The gradients at `weights` and `hidden` are added to `slopes`, if given.
     """
-    odds = _odds(weights @ hidden)
-    totals, cells = odds.sum(axis=0), chosen * len(chosen) + np.arange(len(chosen))
-    own = odds.take(cells)
+    raised = weights.copy()
+    raised[:, -1] += OFFSET
+    odds, cells = _odds(raised @ hidden), chosen * len(chosen) + np.arange(len(chosen))
+    own, totals = odds.take(cells), np.ones(len(odds), odds.dtype) @ odds
     if slopes:
         odds.ravel()[cells] = own - totals
         slopes[0][:] += odds @ (hidden / totals).T
@@ -90,9 +90,8 @@ class _Attention:
         self._own = self._seen[:, context - stride :].reshape(-1, width)
         self._queries = (self._own @ parts.query).reshape(-1, stride, width)
         logits = self._queries @ self._seen.mT
-        logits += parts.distances.take(self._distances)
-        self._shares = _odds(logits)
-        self._shares *= (self._distances >= 0).astype(logits.dtype)
+        logits += parts.distances.take(self._distances) + OFFSET
+        self._shares = _odds(logits, self._distances >= 0)
         self._scale = 1 / (self._shares.reshape(-1, context) @ np.ones((context, 1), logits.dtype))
         self._gathered = (self._shares @ self._seen).reshape(-1, width) * self._scale
         self.hidden = self._gathered @ parts.value
@@ -176,7 +175,7 @@ class Network:
         into = slopes and (slopes.classes, at_hidden[:, :-1])
         probabilities = np.append(_softmax(parts.classes, hidden, classes, into), 1.0)
         for (low, high), (first, end) in zip(pairwise(bounds), pairwise(cuts), strict=True):
-            if first < end:
+            if first < end and high - low > 1:
                 into = slopes and (slopes.members[low:high], at_hidden[:, first:end])
                 members, chosen = parts.members[low:high], targets[first:end] - low
                 probabilities[first:end] *= _softmax(members, hidden[:, first:end], chosen, into)

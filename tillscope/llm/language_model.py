@@ -134,11 +134,11 @@ class LanguageModel:
         symbols, unseen = self.symbols.take(ids), self.network.class_bounds[-1] - 1
         windows, step = self._windows(bounds, symbols), BATCH_TOKENS[1] // self.network.shape.stride
         batches = (windows[first : first + step] for first in range(0, len(windows), step))
-        logs = np.concatenate([np.log10(self.network.run(*batch)).sum(axis=1) for batch in batches])
+        logs = np.concatenate([np.log(self.network.run(*batch)).sum(axis=1) for batch in batches])
         guesses = np.diff(np.flatnonzero(symbols == unseen).searchsorted(bounds))
         among = max(np.count_nonzero(self.symbols == unseen), 1)
-        scores = np.add.reduceat(logs, windows.bounds[:-1]) - guesses * math.log10(among)
-        return np.diff(bounds) + 1, scores
+        scores = np.add.reduceat(logs, windows.bounds[:-1]) - guesses * math.log(among)
+        return np.diff(bounds) + 1, scores / math.log(10)
 
     def score(self, encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row of `Subwords.encode`: `keep`, `n_subwords`, the `score` and its `perplexity`.
