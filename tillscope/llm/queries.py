@@ -24,6 +24,7 @@ from tillscope.sources.scratch import materialize, new_path
 
 WEIGHT_CYCLE = (5, 2, 1)
 MAX_PASSES = 3
+ANCHOR_SPACING = 100
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +111,9 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding, once every seventh has the next label."""
-    vec_id, label = F.col("vec_id"), F.col("label")
-    shifted = F.when(vec_id % 7 == 0, (label.cast("long") + 1) % 10).otherwise(label)
-    vectors = Dataset(spark, folder).read("embeddings").withColumn("label", shifted)
-    return hard_negatives(vectors, is_anchor=vec_id % 100 == 0)
+    """Hard negatives for every hundredth embedding, mined from all the others."""
+    vectors = Dataset(spark, folder).read("embeddings")
+    return hard_negatives(vectors, is_anchor=F.col("vec_id") % ANCHOR_SPACING == 0)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,8 +139,7 @@ FROM assigned_5 JOIN digests USING (cluster)
 
 MINED_NEGATIVES = f"""
 WITH labelled AS MATERIALIZED (
-    SELECT vec_id, vector, if(vec_id % 7 = 0, (label + 1) % 10, label) AS class
-    FROM ({_WHOLE_VECTORS}) WHERE label IS NOT NULL
+    SELECT vec_id, vector, label AS class FROM ({_WHOLE_VECTORS}) WHERE label IS NOT NULL
 ),
 pairs AS MATERIALIZED (
     SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.class = other.class AS alike,
