@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillscope.operators.joins import Stored
 from tillscope.sources.scratch import materialize
 
+# With more unsettled edge ends per node than this, merging equal edges is worth its shuffle.
+DENSE_DEGREE = 4
+
 
 def _oriented(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
@@ -19,20 +22,24 @@ def components(edges: DataFrame) -> Stored:
 
     In each step every node takes its smallest neighbour as its parent. Edges to parents then skip a
     generation and all other edges move up to the parents of their ends, until only stars are left.
-    The edges never grow in number, and a chain of n nodes takes about log n steps.
+    The edges never grow in number, and a chain of n nodes takes about log n steps. Those of a dense
+    graph come to coincide and are merged; a forest has none to merge and is spared that shuffle.
     """
     edges = materialize(_oriented(edges))
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (id, other)")
-        nodes = ends.groupBy("id").agg(F.expr("min(other) AS root"), F.expr("max(other) AS last"))
-        parents = Stored(nodes.where("root < id"), measure="last > root")
+        unsettled = F.expr("if(max(other) > min(other), count(*), 0) AS unsettled")
+        nodes = ends.groupBy("id").agg(F.expr("min(other) AS root"), unsettled)
+        parents = Stored(nodes.where("root < id"), measure="unsettled")
         if not parents.total:
             return parents
         for end in ("high", "low"):
             above = parents.for_join(f"id AS {end}", f"root AS above_{end}")
             edges = edges.join(above, end, "left")
         moved = "if(low = above_high, high, above_high) AS a", "coalesce(above_low, low) AS b"
-        edges = materialize(_oriented(edges.selectExpr(*moved)).distinct())
+        edges = _oriented(edges.selectExpr(*moved))
+        dense = parents.total > DENSE_DEGREE * parents.count
+        edges = materialize(edges.distinct() if dense else edges)
 
 
 def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
