@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_dated, is_sale
-from tillscope.operators.joins import Stored, lookup
+from tillscope.operators.joins import Stored, lookup, partitions_for
 from tillscope.sources.scratch import materialize
 
+# The pairs of a larger basket are too many to list, so it is mined as it is.
+MOST_PAIRED_ITEMS = 32
+
 
 def baskets(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct catalogue `items` that a registered customer bought on one day."""
@@ -19,6 +22,48 @@ def baskets(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Data
     return lookup(filled, customers.select("customer_id"), "customer_id").select("items")
 
 
+def _baskets_per_product(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
+
+
+def _trimmed(numbered: DataFrame, needed: int) -> DataFrame:
+    """The baskets without the items that cannot share a frequent set with another item in them.
+
+    Any two products of a frequent set are a frequent pair. Pairs are counted in the small baskets
+    and credited with every large one that might hold both products, so no frequent pair is missed.
+    """
+    large = numbered.where(F.size("items") > MOST_PAIRED_ITEMS).select("items")
+    pairs = (
+        numbered.where(F.size("items").between(2, MOST_PAIRED_ITEMS))
+        .withColumn("one", F.explode("items"))
+        .withColumn("other", F.explode("items"))
+        .where("one < other")
+    )
+    counted, in_large = pairs.groupBy("one", "other").count(), _baskets_per_product(large)
+    for side in ("one", "other"):
+        counted = counted.join(in_large.toDF(side, f"with_{side}"), side, "left")
+    at_most = F.col("count") + F.least(F.zeroifnull("with_one"), F.zeroifnull("with_other"))
+    pair = F.struct("one", "other").alias("pair")
+    possible = materialize(counted.where(at_most >= needed).select(pair))
+    kept = lookup(pairs.select("basket", pair), possible, "pair")
+    items = kept.select("basket", F.explode(F.array("pair.one", "pair.other")).alias("item"))
+    return large.union(items.groupBy("basket").agg(F.collect_set("item")).drop("basket"))
+
+
+def _frequent_sets(numbered: DataFrame, needed: int) -> DataFrame:
+    """The sorted `items` of each set that is in `needed` baskets or more, and their number."""
+    alone = _baskets_per_product(numbered)
+    sets = alone.selectExpr("array(product_id) AS items", "count AS freq")
+    trimmed = Stored(_trimmed(numbered, needed), measure="size(items)")
+    if trimmed.count >= needed:
+        # Half a basket less, so that no rounding of the share can raise the count it stands for.
+        miner = FPGrowth(minSupport=(needed - 0.5) / trimmed.count)
+        spread = trimmed.rows.repartition(partitions_for(numbered.sparkSession, trimmed.total))
+        mined = miner.fit(spread).freqItemsets.where("size(items) > 1")
+        sets = sets.union(mined.select(F.sort_array("items"), "freq"))
+    return materialize(sets.where(F.col("freq") >= needed))
+
+
 def association_rules(
     all_baskets: DataFrame, min_baskets: int = 5, one_in: int = 5000
 ) -> DataFrame:
@@ -26,15 +71,11 @@ def association_rules(
 
     A set of any size gives a rule for each of its products if it is in at least `min_baskets`
     baskets and in at least one basket in `one_in`. Sets are mined by Spark's parallel FP-growth,
-    so the pairs within a basket are never listed.
+    whose trees hold only the items that can be part of a rule.
     """
-    stored = Stored(all_baskets)
+    stored = Stored(all_baskets.withColumn("basket", F.monotonically_increasing_id()))
     total, needed = stored.count, max(min_baskets, -(-stored.count // one_in))
-    # Half a basket less, so that no rounding of the share can raise the count that it stands for.
-    mined = FPGrowth(minSupport=(needed - 0.5) / max(total, needed)).fit(stored.rows).freqItemsets
-    sets = materialize(
-        mined.where(F.col("freq") >= needed).selectExpr("sort_array(items) AS items", "freq")
-    )
+    sets = _frequent_sets(stored.rows, needed)
     rules = sets.where("size(items) > 1").selectExpr("*", "explode(items) AS product_id")
     rules = rules.withColumn("given", F.expr("array_remove(items, product_id)"))
     singles = sets.where("size(items) = 1").selectExpr("items[0] AS product_id", "freq AS alone")

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.session import shuffle_partitions
@@ -20,15 +20,31 @@ SALTS_PER_TASK = 8
 BROADCAST_BYTES = 32 * 2**20
 NARROW_ROW_BYTES = 96
 
+# What one task can group and sort in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+
+def partitions_for(spark: SparkSession, count: int) -> int:
+    """How many tasks should share `count` rows, so that what each holds doesn't grow with them."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+
+
+def few_enough(count: int, extra_bytes: int = 0) -> bool:
+    """Whether `count` narrow rows with `extra_bytes` of text or lists fit `BROADCAST_BYTES`."""
+    return count * NARROW_ROW_BYTES + extra_bytes <= BROADCAST_BYTES
+
+
+def _may_broadcast(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
 
 def broadcast_if_small(rows: DataFrame, count: int, extra_bytes: int = 0) -> DataFrame:
     """`count` narrow rows with `extra_bytes` of text or lists, marked for broadcast if they fit.
 
     Beyond `BROADCAST_BYTES`, or with broadcasts switched off, a join shuffles both sides.
     """
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    small = count * NARROW_ROW_BYTES + extra_bytes <= BROADCAST_BYTES
-    return F.broadcast(rows) if allowed and small else rows
+    small = _may_broadcast(rows.sparkSession) and few_enough(count, extra_bytes)
+    return F.broadcast(rows) if small else rows
 
 
 class Stored:
@@ -60,6 +76,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def _underrated(rows: DataFrame, key: str) -> bool:
+    """Whether Spark might broadcast `rows` although they are too many.
+
+    Its estimate is the size of the files, where an id can take one byte against a hundred in a
+    broadcast.
+    """
+    return fits_broadcast(rows.select(key)) and not few_enough(rows.count())
+
+
 def tasks_needed(rows: DataFrame, key: str) -> Column:
     """Over how many tasks the rows of each `key` should be spread: 1 unless the key is hot.
 
@@ -88,17 +113,19 @@ def lookup(
 ) -> DataFrame:
     """Inner or left join of `facts` to a `dimension` that has few rows per `key`.
 
-    A dimension of checked small size is broadcast. Beyond that both sides are shuffled, with the
+    A dimension of few bytes and rows is broadcast. Beyond that both sides are shuffled, with the
     facts of each hot key salted over several tasks and its dimension row copied to each of them.
     The salt is a hash of `spread_by`, columns that tell facts apart: by default the first.
     """
     columns = [*facts.columns, *(name for name in dimension.columns if name != key)]
-    if fits_broadcast(dimension):
+    underrated = _underrated(dimension, key)
+    if fits_broadcast(dimension) and not underrated:
         return facts.join(F.broadcast(dimension), key, how).select(columns)
     tasks = tasks_needed(facts, key)
     salts = F.when(tasks > 1, tasks * SALTS_PER_TASK).otherwise(1)
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(*(spread_by or columns[:1])), salts))
     copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = copied.hint("merge") if underrated else copied
     return salted.join(copied, [key, "salt"], how).select(columns)
 
 
