@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import contextmanager
+from datetime import date
 from itertools import combinations
 from unittest import mock
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrameWriter
 
-from tests.rows import product
+from tests.rows import by_key, product
 from tests.test_plans import plan
-from tillscope.operators import baskets, joins
+from tillscope.operators import baskets, joins, snapshots
 from tillscope.sources import schemas
 from tillscope.sources.scratch import materialize
 
@@ -83,3 +86,25 @@ def test_baskets_do_not_broadcast_a_long_register(cramped, frames, lines, regist
     filled = baskets.baskets(lines, register, frames.products([product("P1")]))
     assert "BroadcastExchange" not in plan(filled)
     assert filled.count() == 6000
+
+
+@contextmanager
+def each_write(inspect):
+    """Gather what `inspect` says of every table that is written inside the block."""
+    found, start = [], DataFrameWriter.__init__
+
+    def spy(writer, rows):
+        found.append(inspect(rows))
+        start(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", spy):
+        yield found
+
+
+def test_snapshots_get_more_tasks_as_customers_grow(cramped, monkeypatch, lines, register):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    with each_write(lambda rows: (plan(rows), rows.rdd.getNumPartitions())) as writes:
+        taken = snapshots.segment_snapshots(lines, register, [date(2024, 2, 1), date(2024, 4, 1)])
+    steps, tasks = writes[0]
+    assert "BroadcastExchange" not in steps and tasks >= 40
+    assert by_key(taken.groupBy("frequency").count(), "count") == {1: 2000, 3: 2000}

@@ -85,6 +85,11 @@ def _underrated(rows: DataFrame, key: str) -> bool:
     return fits_broadcast(rows.select(key)) and not few_enough(rows.count())
 
 
+def join_side(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` for a plain join on `key`, kept out of a broadcast if they are too many for one."""
+    return rows.hint("merge") if _underrated(rows, key) else rows
+
+
 def tasks_needed(rows: DataFrame, key: str) -> Column:
     """Over how many tasks the rows of each `key` should be spread: 1 unless the key is hot.
 

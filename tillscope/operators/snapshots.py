@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import share
 from tillscope.operators import rfm
+from tillscope.operators.joins import join_side, partitions_for
 from tillscope.operators.scoring import with_scores_within
 from tillscope.operators.segments import STANDARD_RULES, Rule, with_segments
 from tillscope.sources.schemas import DATE, HUNDREDTHS, INT, LONG, TEXT, schema_of
@@ -53,7 +54,10 @@ def segment_snapshots(
     first_seen = F.coalesce(*[F.when(day < as_of, place) for place, as_of in enumerate(days, 1)])
     seen = lines.where(day < days[-1]).withColumn("first_seen", first_seen)
     periods = rfm.customer_totals(seen, by=["first_seen"])
-    registered = periods.join(customers.select("customer_id"), "customer_id")
+    # Tasks are sized for the totals once carried forward, which then need no further shuffle.
+    tasks = partitions_for(lines.sparkSession, customers.count() * len(days))
+    register = join_side(customers.select("customer_id"), "customer_id")
+    registered = periods.repartition(tasks, "customer_id").join(register, "customer_id")
     later = F.slice(F.lit(days), F.col("first_seen"), len(days))
     totals = rfm.combine_totals(registered.withColumn("as_of", F.explode(later)), by=["as_of"])
     buyers = rfm.with_features(totals, F.col("as_of")).select("customer_id", "as_of", *rfm.MEASURES)
