@@ -12,11 +12,13 @@ from unittest import mock
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.rows import by_key, product
-from tests.test_plans import plan
+from tests.test_plans import plan, shuffles
 from tillscope.operators import baskets, joins, snapshots
-from tillscope.sources import schemas
+from tillscope.plans import loading, merging
+from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
 
 
@@ -108,3 +110,28 @@ def test_snapshots_get_more_tasks_as_customers_grow(cramped, monkeypatch, lines,
     steps, tasks = writes[0]
     assert "BroadcastExchange" not in steps and tasks >= 40
     assert by_key(taken.groupBy("frequency").count(), "count") == {1: 2000, 3: 2000}
+
+
+def largest_shuffle(rows) -> int:
+    return max((count for _, count, _ in shuffles(rows)), default=0)
+
+
+def every(step: int, rows, key: str):
+    return rows.where(f"int(substring({key}, 2)) % {step} = 0")
+
+
+def test_a_large_batch_shuffles_little_more_than_the_lines_it_corrects(cramped, store, lines):
+    loading.seed(store, transactions=lines)
+    corrected = every(12, lines, "transaction_id").withColumn("quantity", F.lit(2))
+    batch = corrected.selectExpr("1L AS message_id", "TIMESTAMP_NTZ '2025-01-01' AS sent_at", "*")
+    with each_write(largest_shuffle) as moved:
+        merging.upsert_transactions(store, batch)
+    assert max(moved) < 1200
+    expected = {f"T{number}": 1 if number % 12 else 2 for number in range(12_000)}
+    assert by_key(tables.read_transactions(store), "quantity") == expected
+
+
+def test_an_overfull_filter_loses_no_match(cramped):
+    rows = cramped.range(90_000).selectExpr("int(id) AS id")
+    found = joins.matching(rows, cramped.range(0, 90_000, 3), "id")
+    assert sorted(number for (number,) in found.collect()) == list(range(0, 90_000, 3))

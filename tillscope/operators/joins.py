@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ SALTS_PER_TASK = 8
 BROADCAST_BYTES = 32 * 2**20
 NARROW_ROW_BYTES = 96
 
+# A Bloom filter's 64-bit words per row, and the keys per word: about 1 other key in 200 passes.
+FILTER_WORDS = 16
+KEYS_PER_WORD = 4
+
 # What one task can group and sort in a few hundred megabytes.
 ROWS_PER_TASK = 500_000
 
@@ -90,6 +95,29 @@ def join_side(rows: DataFrame, key: str) -> DataFrame:
     return rows.hint("merge") if _underrated(rows, key) else rows
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among `count` `keys`, and those whose key certainly is not.
+
+    Neither part is shuffled: a Bloom filter of the keys is broadcast. It never outgrows
+    `BROADCAST_BYTES`, so beyond some ten million keys it lets more rows into the first part.
+    """
+    if not _may_broadcast(rows.sparkSession):
+        return rows, rows.limit(0)
+    room = BROADCAST_BYTES // (NARROW_ROW_BYTES + 8 * FILTER_WORDS)
+    blocks = max(1, min(room, math.ceil(count / (FILTER_WORDS * KEYS_PER_WORD))))
+    code = f"xxhash64(try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
+    block = F.expr(f"pmod(shiftright({code}, 32), {blocks})")
+    word = f"int(pmod(shiftright({code}, 24), {FILTER_WORDS}))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12, 18))
+
+    marks = keys.select(block, F.expr(word), F.expr(bits)).toDF("filter_block", "word", "bits")
+    words = ", ".join(f"bit_or(if(word = {at}, bits, 0L))" for at in range(FILTER_WORDS))
+    bloom = marks.groupBy("filter_block").agg(F.expr(f"array({words}) AS filter_words"))
+    passes = (block == F.col("filter_block")) & F.expr(f"(~filter_words[{word}] & ({bits})) = 0")
+    shared = F.broadcast(bloom)
+    return rows.join(shared, passes, "left_semi"), rows.join(shared, passes, "left_anti")
+
+
 def tasks_needed(rows: DataFrame, key: str) -> Column:
     """Over how many tasks the rows of each `key` should be spread: 1 unless the key is hot.
 
@@ -134,24 +162,36 @@ def lookup(
     return salted.join(copied, [key, "salt"], how).select(columns)
 
 
-def _measured_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The keys of `rows` as the small side of a join, and the test for lying in their range."""
+class _Keys(NamedTuple):
+    """Distinct keys as one side of a join, at most `number` of them, and a test of their range."""
+
+    rows: DataFrame
+    number: int
+    few: bool
+    in_range: Column
+
+
+def _measured_keys(rows: DataFrame, key: str) -> _Keys:
     size = F.sum(F.octet_length(F.col(key).cast("string")))
     lowest, highest, count, text = rows.agg(F.min(key), F.max(key), F.count(key), size).first()
-    keys = broadcast_if_small(rows.select(key).dropna(), count, text or 0)
-    return keys, F.col(key).between(F.lit(lowest), F.lit(highest))
+    keys, few = rows.select(key).dropna().distinct(), few_enough(count, text or 0)
+    side = broadcast_if_small(keys, count) if few else keys.hint("merge")
+    return _Keys(side, count, few, F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose `key` occurs in the smaller `wanted`.
 
     The scan is limited to the range of the wanted keys, which skips most files where ids grow with
-    time. Only if the keys are too many to broadcast are the rows in that range shuffled.
+    time. If the keys are too many to broadcast, only the rows that `sift` lets pass are shuffled.
     """
-    keys, in_range = _measured_keys(wanted, key)
-    return rows.where(in_range).join(keys.distinct(), key, "left_semi")
+    keys = _measured_keys(wanted, key)
+    near = rows.where(keys.in_range)
+    if not keys.few:
+        near, _ = sift(near, wanted, key, keys.number)
+    return near.join(keys.rows, key, "left_semi")
 
 
 def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is not in `unwanted`; they stay in place if those keys are few."""
-    return rows.join(_measured_keys(unwanted, key)[0].distinct(), key, "left_anti")
+    return rows.join(_measured_keys(unwanted, key).rows, key, "left_anti")

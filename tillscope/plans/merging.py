@@ -17,7 +17,7 @@ from tillscope.operators.changes import (
     overlay,
     register_after,
 )
-from tillscope.operators.joins import broadcast_if_small, matching
+from tillscope.operators.joins import broadcast_if_small, few_enough, matching, sift
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Change, Store, Table
@@ -62,9 +62,15 @@ def _patch(store: Store, table: Table, rows: DataFrame, leaving: DataFrame, key:
     size = F.sum(F.octet_length(F.col(key).cast("string"))).alias("size")
     hit = leaving.groupBy("stored_in").agg(F.count("*").alias("rows"), size).collect()
     files = [file.stored_in for file in hit]
-    measured = sum(file.rows for file in hit), sum(file.size for file in hit)
-    keys = broadcast_if_small(leaving.select(key), *measured)
-    return table.patch(rows, files, store.read_files(table, files).join(keys, key, "left_anti"))
+    count, text = sum(file.rows for file in hit), sum(file.size for file in hit)
+    stored, keys = store.read_files(table, files), leaving.select(key)
+    if few_enough(count, text):
+        survivors = stored.join(broadcast_if_small(keys, count, text), key, "left_anti")
+        return table.patch(rows, files, survivors)
+    doubtful, survivors = sift(stored, keys, key, count)
+    # The join scatters the few rows that it spares, so they are laid out again with the new ones.
+    spared = doubtful.join(keys.hint("merge"), key, "left_anti")
+    return table.patch(rows.select(spared.columns).union(spared), files, survivors)
 
 
 def upsert(store: Store, table: Table, winners: DataFrame) -> Change:
