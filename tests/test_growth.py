@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import by_key, product
 from tests.test_plans import plan, shuffles
-from tillscope.operators import baskets, joins, snapshots
+from tillscope.operators import baskets, changes, joins, rfm, snapshots
 from tillscope.plans import loading, merging
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
@@ -135,3 +135,14 @@ def test_an_overfull_filter_loses_no_match(cramped):
     rows = cramped.range(90_000).selectExpr("int(id) AS id")
     found = joins.matching(rows, cramped.range(0, 90_000, 3), "id")
     assert sorted(number for (number,) in found.collect()) == list(range(0, 90_000, 3))
+
+
+def test_recounting_many_customers_leaves_the_lines_of_others_in_place(cramped, lines):
+    totals = materialize(rfm.customer_totals(lines))
+    replaced = every(10, lines, "customer_id").where("transaction_date = '2024-01-01'")
+    versions = replaced.withColumn("transaction_date", F.lit(date(2024, 3, 1)))
+    with each_write(largest_shuffle) as moved:
+        changed = changes.changed_totals(totals, lines, replaced, versions)
+    assert max(moved) < 1500
+    expected = {f"C{number}": (3, date(2024, 2, 10)) for number in range(0, 4000, 10)}
+    assert by_key(changed, "frequency", "first_purchase_date") == expected

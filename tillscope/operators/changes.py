@@ -85,7 +85,8 @@ def changed_totals(
         before = before.join(blank, key, "left_anti").unionByName(blank, allowMissingColumns=True)
         # Spark would move an anti join ahead of the lookup and so shuffle every customer's lines.
         marks = replaced.select("transaction_id", F.lit(True).alias("gone"))
-        history = lookup(lines.select(needed), unsettled.rows, key).join(marks, needed[0], "left")
+        theirs = lookup(lines.select(needed), unsettled.rows, key, sparse=True)
+        history = theirs.join(marks, needed[0], "left")
         added = added.union(history.where(F.col("gone").isNull()).select(needed))
     return materialize(rfm.combine_totals(before.unionByName(rfm.customer_totals(added))))
 

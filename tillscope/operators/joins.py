@@ -143,23 +143,30 @@ def lookup(
     key: str,
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Inner or left join of `facts` to a `dimension` that has few rows per `key`.
 
     A dimension of few bytes and rows is broadcast. Beyond that both sides are shuffled, with the
     facts of each hot key salted over several tasks and its dimension row copied to each of them.
     The salt is a hash of `spread_by`, columns that tell facts apart: by default the first.
+    Set `sparse` if few facts have a match; most of the others then stay out of the shuffle.
     """
     columns = [*facts.columns, *(name for name in dimension.columns if name != key)]
     underrated = _underrated(dimension, key)
     if fits_broadcast(dimension) and not underrated:
         return facts.join(F.broadcast(dimension), key, how).select(columns)
+    if sparse:
+        facts, unmatched = sift(facts, dimension, key, dimension.count())
     tasks = tasks_needed(facts, key)
     salts = F.when(tasks > 1, tasks * SALTS_PER_TASK).otherwise(1)
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(*(spread_by or columns[:1])), salts))
     copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     copied = copied.hint("merge") if underrated else copied
-    return salted.join(copied, [key, "salt"], how).select(columns)
+    joined = salted.join(copied, [key, "salt"], how).select(columns)
+    if sparse and how != "inner":
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
 class _Keys(NamedTuple):
