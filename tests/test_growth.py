@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import by_key, product
 from tests.test_plans import plan, shuffles
-from tillscope.operators import baskets, changes, joins, rfm, snapshots
+from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions
 from tillscope.plans import loading, merging
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
@@ -146,3 +146,13 @@ def test_recounting_many_customers_leaves_the_lines_of_others_in_place(cramped,
     assert max(moved) < 1500
     expected = {f"C{number}": (3, date(2024, 2, 10)) for number in range(0, 4000, 10)}
     assert by_key(changed, "frequency", "first_purchase_date") == expected
+
+
+def test_suggestions_get_more_tasks_as_candidates_grow(frames, monkeypatch, register):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 250)
+    owned = register.select("customer_id", F.lit("P0").alias("product_id"))
+    catalogue = frames.products([product(f"P{number}") for number in range(8)])
+    suggested = suggestions.suggest(owned, catalogue)
+    assert suggested.rdd.getNumPartitions() >= 40
+    picks = Counter((row.place, row.product_id) for row in suggested.collect())
+    assert picks == {(place, f"P{place}"): 2000 for place in range(1, 6)}

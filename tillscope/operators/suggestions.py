@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_sale
 from tillscope.functions.numbers import share
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import join_side, lookup, partitions_for
 from tillscope.operators.ranking import largest_first
 from tillscope.sources.schemas import INT, TEXT, schema_of
 from tillscope.sources.scratch import materialize
@@ -33,7 +33,7 @@ def owned_products(lines: DataFrame, customers: DataFrame, products: DataFrame)
     """The distinct (customer, product) pairs among sales whose two ids are both known."""
     sales = lookup(lines.where(is_sale()), products.select("product_id"), "product_id")
     pairs = sales.select("customer_id", "product_id").distinct()
-    return pairs.join(customers.select("customer_id"), "customer_id")
+    return pairs.join(join_side(customers.select("customer_id"), "customer_id"), "customer_id")
 
 
 def _shelves(owned: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,9 +57,12 @@ def suggest(
     """For each customer in `owned_products`, the `count` likeliest products they don't own yet."""
     owned = materialize(owned)
     shelves = materialize(_shelves(owned, products))
+    # Tasks are sized for the candidates, which far outnumber the shuffled rows that Spark goes by.
+    tasks = partitions_for(owned.sparkSession, owned.count() * count)
+    by_customer = owned.repartition(tasks, "customer_id")
     # A customer's spots on a shelf are bounded by the catalogue, however many lines they have.
     taken = (
-        lookup(owned.repartition("customer_id"), shelves, "product_id", spread_by=["customer_id"])
+        lookup(by_customer, shelves, "product_id", spread_by=["customer_id"])
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("spot").alias("taken"))
     )
