@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import by_key, product
 from tests.test_plans import plan, shuffles
+from tillscope import session
 from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions
 from tillscope.plans import loading, merging
 from tillscope.sources import schemas, tables
@@ -156,3 +157,22 @@ def test_suggestions_get_more_tasks_as_candidates_grow(frames, monkeypatch, regi
     assert suggested.rdd.getNumPartitions() >= 40
     picks = Counter((row.place, row.product_id) for row in suggested.collect())
     assert picks == {(place, f"P{place}"): 2000 for place in range(1, 6)}
+
+
+def test_storing_lines_streams_them_to_buckets_and_files(spark, store, lines):
+    spark.conf.unset(session.OPEN_OUTPUT_FILES)
+    with each_write(shuffles) as writes:
+        loading.seed(store, transactions=lines)
+    [[(_, count, buckets)]] = writes
+    streamed = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    assert count == 12_000 and len(buckets) <= int(streamed)
+    assert int(spark.conf.get(session.OPEN_OUTPUT_FILES)) > 1
+
+
+def test_a_task_stores_more_months_than_it_keeps_files_open(store, lines):
+    month = F.expr("add_months(DATE '2020-01-01', int(substring(transaction_id, 2)) % 40)")
+    scattered = lines.withColumn("transaction_date", month)
+    loading.seed(store, transactions=scattered)
+    stored = tables.read_transactions(store)
+    assert len(stored.inputFiles()) == 40
+    assert sorted(stored.collect()) == sorted(scattered.collect())

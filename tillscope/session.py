@@ -21,7 +21,13 @@ STARTUP_SETTINGS = {
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 TIME_ZONE = "spark.sql.session.timeZone"
-SQL_DEFAULTS = {TIME_ZONE: "UTC", SPLIT_HOT_KEYS: "true", ARROW_BATCH_BYTES: str(2**22)}
+OPEN_OUTPUT_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SQL_DEFAULTS = {
+    TIME_ZONE: "UTC",
+    SPLIT_HOT_KEYS: "true",
+    ARROW_BATCH_BYTES: str(2**22),
+    OPEN_OUTPUT_FILES: "16",
+}
 
 
 def use_default(spark: SparkSession, name: str) -> None:

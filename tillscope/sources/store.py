@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.functions.frames import literal_table
-from tillscope.session import concurrently, shuffle_partitions
+from tillscope.session import OPEN_OUTPUT_FILES, concurrently, use_default
 from tillscope.sources.files import Folder, Journal, TemporaryFolder
 
 WHOLE = "all"
-# Enough that partitions seldom hash together; Spark merges small buckets again afterwards.
-MIN_REBALANCE_BUCKETS = 256
+# Enough that partitions seldom hash together; Spark merges small buckets and splits large ones.
+# With any more, a task would gather and sort its rows instead of streaming them to the buckets.
+REBALANCE_BUCKETS = 200
 
 
 @dataclass(frozen=True)
@@ -180,14 +181,15 @@ class Store:
 
         rows = laid_out(change.rows)
         if table.rebalance:
-            buckets = max(MIN_REBALANCE_BUCKETS, shuffle_partitions(self.spark))
-            rows = rows.hint("rebalance", buckets, "part")
+            rows = rows.hint("rebalance", REBALANCE_BUCKETS, "part")
         if change.files:
             # Survivors already lie together by partition, so they bypass the shuffle.
             rows = rows.union(laid_out(change.survivors))
         target = TemporaryFolder(self.spark, f"{self.root}/{table.name}")
         self._own_writes.append(target)
         if table.partition:
+            # With a file open per partition, a task that meets only a few need not sort its rows.
+            use_default(rows.sparkSession, OPEN_OUTPUT_FILES)
             rows.write.mode("append").partitionBy("part").parquet(target.path)
         else:
             rows.write.parquet(f"{target.path}/part={WHOLE}")
