@@ -14,13 +14,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import by_key, product
+from tests.rows import by_key, product, tuples
 from tests.test_plans import plan, shuffles
 from tillscope import session
 from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions
 from tillscope.plans import loading, merging
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
+from tillscope.sources.text_formats import read_raw_csv
 
 
 @pytest.fixture
@@ -176,3 +177,20 @@ def test_a_task_stores_more_months_than_it_keeps_files_open(store, lines):
     stored = tables.read_transactions(store)
     assert len(stored.inputFiles()) == 40
     assert sorted(stored.collect()) == sorted(scattered.collect())
+
+
+@pytest.mark.parametrize("tolerant", [False, True])
+def test_records_without_quotes_need_no_parser_and_read_the_same(spark, tmp_path, tolerant):
+    # Awkward records, made up for this test.
+    records = ["1,2,3", ",,", " x , ,\t", "#x,\\,é🛒", "short", "a\rb,'c',\\n", "  ", "\0,null,"]
+    path, schema = tmp_path / "plain.csv", schemas.schema_of(**dict.fromkeys("abc", schemas.TEXT))
+    path.write_bytes("\n".join(["a,b,c", *records]).encode())
+    texts = spark.createDataFrame([(record,) for record in records], "record string")
+    parsed = texts.select(F.from_csv("record", schema.simpleString()).alias("row")).select("row.*")
+
+    def no_parser(record, layout, options):
+        return F.raise_error(record).cast(f"struct<{layout}>")
+
+    with mock.patch.object(F, "from_csv", no_parser):
+        read = read_raw_csv(spark, str(path), schema, tolerant)
+    assert tuples(read.select(schema.names)) == tuples(parsed)

@@ -102,28 +102,35 @@ def read_raw_csv(
     names = _in_file_order(header, path, schema).names
     layout = ", ".join(f"_{at} string" for at in range(len(names)))
     dialect = {name: str(value) for name, value in CSV_DIALECT.items()} | {"header": "false"}
-    fields = F.from_csv("record", layout, dialect)
-    places = {name: f"_{names.index(name)}" for name in schema.names}
+    # Most records have no quote, and cutting those at their commas is much cheaper than parsing.
+    quoted = F.col("record").contains('"')
+    fields = F.when(quoted, F.from_csv("record", layout, dialect))
+    pieces = F.when(~quoted, F.split("record", ","))
+
+    def value(name: str, parsed: Column, cut: Column) -> Column:
+        at = names.index(name)
+        return F.coalesce(parsed[f"_{at}"], F.when(F.get(cut, at) != "", F.get(cut, at)))
 
     def refusal(complaint: str) -> Column:
         return F.raise_error(F.concat(F.lit(f"{complaint} in {path}: "), "record"))
 
     count, bad_quotes = _field_count(F.col("record")), _badly_quoted(F.col("record"))
-    heading = F.array(*[fields[place] for place in places.values()])
+    heading = F.array(*[value(name, fields, pieces) for name in schema.names])
     conforms = heading.eqNullSafe(F.lit(schema.names)) & (count == len(names))
     wanted = F.when(F.col("header"), F.when(conforms, False).otherwise(refusal("another header")))
-    columns = [F.col("fields")[place].alias(name) for name, place in places.items()]
+    columns = [value(name, F.col("fields"), F.col("pieces")).alias(name) for name in schema.names]
     if not tolerant:
         wanted = wanted.when(bad_quotes, refusal("a quote is not closed properly"))
         wanted = wanted.when(count > len(names), refusal("too many fields"))
-        return records.where(wanted.otherwise(True)).withColumn("fields", fields).select(columns)
+        sound = records.where(wanted.otherwise(True))
+        return sound.withColumns({"fields": fields, "pieces": pieces}).select(columns)
 
     fault = F.when(bad_quotes, "bad_quotes").when(count > len(names), "too_many_fields")
     judged = records.where(wanted.otherwise(True)).withColumn(FAULT, fault)
     literal = F.from_csv("record", layout, dialect | {"quote": "", "escape": ""})
     read = F.when(F.col(FAULT) == "bad_quotes", literal).otherwise(fields)
     raw = F.when(F.isnotnull(FAULT), F.col("record")).alias(RAW_RECORD)
-    return judged.withColumn("fields", read).select(*columns, FAULT, raw)
+    return judged.withColumns({"fields": read, "pieces": pieces}).select(*columns, FAULT, raw)
 
 
 def write_json(documents: DataFrame, path: str) -> None:
