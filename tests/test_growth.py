@@ -14,11 +14,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import by_key, product, tuples
+from tests.rows import by_key, erasure, message, product, tuples
 from tests.test_plans import plan, shuffles
 from tillscope import session
 from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions
 from tillscope.plans import loading, merging
+from tillscope.plans.erasure import erase_customers
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
 from tillscope.sources.text_formats import read_raw_csv
@@ -194,3 +195,17 @@ def test_records_without_quotes_need_no_parser_and_read_the_same(spark, tmp_path
     with mock.patch.object(F, "from_csv", no_parser):
         read = read_raw_csv(spark, str(path), schema, tolerant)
     assert tuples(read.select(schema.names)) == tuples(parsed)
+
+
+def test_erasing_many_customers_leaves_most_lines_in_place(cramped, frames, store, lines, register):
+    loading.seed(store, transactions=lines, customers=register)
+    feed = frames.customer_feed(message(at, 0, erasure(f"C{at}")) for at in range(0, 4000, 10))
+
+    def lines_moved(rows) -> int:
+        return largest_shuffle(rows) if "transaction_id" in rows.columns else 0
+
+    with each_write(lines_moved) as moved:
+        erase_customers(store, feed)
+    assert 0 < max(moved) < 1500
+    expected = {f"T{at}": f"C{at % 4000}" if at % 10 else None for at in range(12_000)}
+    assert by_key(tables.read_transactions(store), "customer_id") == expected

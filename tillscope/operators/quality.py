@@ -14,7 +14,7 @@ from tillscope.functions.lines import (
     sale_revenue,
 )
 from tillscope.functions.numbers import percent
-from tillscope.operators.joins import Stored, lookup
+from tillscope.operators.joins import Stored, join_side, lookup
 from tillscope.sources.schemas import LONG, TENTHS, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 
@@ -72,6 +72,12 @@ def revenue_reconciliation(
     )
 
 
+def _unknown(totals: DataFrame, known: DataFrame, *key: str) -> DataFrame:
+    """The `totals` whose key is not `known`. Spark would run an anti join before the totalling."""
+    marks = known.select(*key, F.lit(True).alias("known"))
+    return totals.join(marks, list(key), "left").where("known IS NULL").drop("known")
+
+
 def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Customer and product ids that match nothing, with the lines and revenue they carry."""
     measures = ["transaction_date", "quantity", "revenue"]
@@ -98,9 +104,10 @@ def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
 def with_registered_id(ids: DataFrame, customers: DataFrame) -> DataFrame:
     """The unknown ids that differ from exactly one `registered_id` only in case or outer spaces."""
     tidied = F.upper(F.trim("customer_id")).alias("tidied")
-    strays = ids.join(customers, "customer_id", "left_anti").select("*", tidied)
+    register = join_side(customers, "customer_id")
+    strays = _unknown(ids, register, "customer_id").select("*", tidied)
     unambiguous = (
-        customers.groupBy(tidied)
+        register.groupBy(tidied)
         .agg(F.min("customer_id").alias("registered_id"), F.count("*").alias("matches"))
         .where("matches = 1 AND tidied != ''")
     )

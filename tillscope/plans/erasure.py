@@ -100,7 +100,7 @@ def _erased_ids(store: Store, feed: DataFrame, on_disk: DataFrame) -> DataFrame:
 def _without(store: Store, trace: Trace, ids: DataFrame) -> Change:
     if not trace.detach:
         return merging.remove(store, trace.table, ids.toDF(trace.column), trace.column)
-    theirs = lookup(store.read_located(trace.table), ids, KEY)
+    theirs = lookup(store.read_located(trace.table), ids, KEY, sparse=True)
     detached = materialize(theirs.withColumn(KEY, F.lit(None).cast(TEXT)))
     return merging.upsert(store, trace.table, detached)
 
@@ -121,7 +121,7 @@ def erase_customers(store: Store, feed: DataFrame) -> None:
     """
     on_disk = _ids_on_disk(store)
     ids = _erased_ids(store, feed, on_disk)
-    holding = lookup(on_disk, ids, KEY, spread_by=["path"]).select("path").distinct()
+    holding = lookup(on_disk, ids, KEY, spread_by=["path"], sparse=True).select("path").distinct()
     doomed = {path for (path,) in holding.collect()}
     named = {path.partition("/")[0] for path in doomed}
     affected = [one for one in TRACES if one.table.name in named and store.layout(one.table)]
