@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tests.rows import by_key, erasure, message, product, tuples
 from tests.test_plans import plan, shuffles
 from tillscope import session
-from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions
+from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions, validation
 from tillscope.plans import loading, merging
 from tillscope.plans.erasure import erase_customers
 from tillscope.sources import schemas, tables
@@ -209,3 +209,10 @@ def test_erasing_many_customers_leaves_most_lines_in_place(cramped, frames, stor
     assert 0 < max(moved) < 1500
     expected = {f"T{at}": f"C{at % 4000}" if at % 10 else None for at in range(12_000)}
     assert by_key(tables.read_transactions(store), "customer_id") == expected
+
+
+def test_the_audit_gets_more_tasks_as_keys_grow(monkeypatch, lines):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 300)
+    audit = validation.audit({"transactions": lines.union(every(1000, lines, "transaction_id"))})
+    assert max(len(sizes) for _, _, sizes in shuffles(audit)) >= 40
+    assert tuples(audit) == [("transactions", 12_012, 0, 12)]

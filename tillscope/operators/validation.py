@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tillscope.functions.frames import stack
 from tillscope.functions.parsing import EXTRACT_DIGITS, Digits, parse
-from tillscope.operators.joins import lookup, matching
+from tillscope.operators.joins import lookup, matching, partitions_for
 from tillscope.sources.schemas import FAULT, RAW_RECORD, RETAIL, TEXT, TRANSACTIONS, columns_of_type
 from tillscope.sources.scratch import materialize
 
@@ -39,8 +39,10 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         key = F.col(RETAIL[name].names[0])
         return tables[name].select(key.alias("key"), _any_null(numbers).alias("bad"))
 
+    # Keys seldom repeat, so counting them ahead of the shuffle would only fill memory and spill.
+    every_key = stack({name: keys(name) for name in tables}, "table_name")
     per_key = (
-        stack({name: keys(name) for name in tables}, "table_name")
+        every_key.repartition(partitions_for(every_key.sparkSession, every_key.count()), "key")
         .groupBy("table_name", "key")
         .agg(F.count("*").alias("rows"), F.count_if("bad").alias("bad"))
     )
