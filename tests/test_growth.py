@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from tests.rows import by_key, erasure, message, product, tuples
 from tests.test_plans import plan, shuffles
 from tillscope import session
-from tillscope.operators import baskets, changes, joins, rfm, snapshots, suggestions, validation
+from tillscope.operators import (
+    baskets,
+    changes,
+    joins,
+    quality,
+    rfm,
+    snapshots,
+    suggestions,
+    validation,
+)
 from tillscope.plans import loading, merging
 from tillscope.plans.erasure import erase_customers
 from tillscope.sources import schemas, tables
@@ -216,3 +225,17 @@ def test_the_audit_gets_more_tasks_as_keys_grow(monkeypatch, lines):
     audit = validation.audit({"transactions": lines.union(every(1000, lines, "transaction_id"))})
     assert max(len(sizes) for _, _, sizes in shuffles(audit)) >= 40
     assert tuples(audit) == [("transactions", 12_012, 0, 12)]
+
+
+def test_many_double_bookings_are_found_in_bounded_tasks(cramped, monkeypatch, lines, register):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 300)
+    new_id = F.expr("concat(transaction_id, 'b')")
+    again = every(20, lines, "transaction_id").withColumn("transaction_id", new_id)
+    booked = materialize(lines.union(again))
+    with each_write(shuffles) as writes:
+        surplus = quality.double_bookings(booked, register)
+    [(_, _, counting_tasks)], fetching = writes[:2]
+    assert len(counting_tasks) >= 40
+    assert max(count for _, count, _ in fetching) < 1500
+    expected = {f"T{at}b": (f"T{at}", at % 4000 < 2000) for at in range(0, 12_000, 20)}
+    assert by_key(surplus, "repeats_id", "likely") == expected

@@ -14,7 +14,7 @@ from tillscope.functions.lines import (
     sale_revenue,
 )
 from tillscope.functions.numbers import percent
-from tillscope.operators.joins import Stored, join_side, lookup
+from tillscope.operators.joins import join_side, lookup, matching, partitions_for
 from tillscope.sources.schemas import LONG, TENTHS, TEXT, schema_of
 from tillscope.sources.scratch import materialize
 
@@ -133,9 +133,12 @@ def double_bookings(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """
     key, *fields = lines.columns
     hashed = lines.withColumn("hash", F.xxhash64(*fields))
-    repeated = Stored(hashed.groupBy("hash").count().where("count > 1")).for_join("hash")
+    # Hashes seldom repeat, so counting them ahead of the shuffle would hold a whole split's worth.
+    tasks = partitions_for(lines.sparkSession, lines.count())
+    counted = hashed.select("hash").repartition(tasks, "hash").groupBy("hash").count()
+    repeated = materialize(counted.where("count > 1").select("hash"))
     booking = F.struct(*fields).alias("booking")
-    suspects = materialize(hashed.join(repeated, "hash", "left_semi").select(key, booking))
+    suspects = materialize(matching(hashed, repeated, "hash").select(key, booking))
     firsts = materialize(suspects.groupBy("booking").agg(F.min(key).alias("repeats_id")))
     paired = lookup(suspects, firsts, "booking").where(F.col(key) != F.col("repeats_id"))
     register = customers.select("customer_id", F.lit(True).alias("known"))
