@@ -20,6 +20,7 @@ from tillscope import session
 from tillscope.operators import (
     baskets,
     changes,
+    cleaning,
     joins,
     quality,
     rfm,
@@ -239,3 +240,21 @@ def test_many_double_bookings_are_found_in_bounded_tasks(cramped, monkeypatch, l
     assert max(count for _, count, _ in fetching) < 1500
     expected = {f"T{at}b": (f"T{at}", at % 4000 < 2000) for at in range(0, 12_000, 20)}
     assert by_key(surplus, "repeats_id", "likely") == expected
+
+
+def test_dropping_many_lines_leaves_the_others_in_place(cramped, lines):
+    key = "transaction_id"
+    ids = lines.select(key).union(cramped.range(1).select(F.lit(None).cast("string")))
+    kept = joins.without(materialize(ids), every(12, lines, key), key)
+    assert largest_shuffle(kept) < 1200
+    expected = [None, *(f"T{number}" for number in range(12_000) if number % 12)]
+    assert Counter(row[key] for row in kept.collect()) == Counter(expected)
+
+
+def test_repairing_many_ids_leaves_the_sound_lines_in_place(cramped, lines, register):
+    spelt = "if(endswith(customer_id, '0') OR endswith(customer_id, '5'), 'c', 'C')"
+    damaged = lines.withColumn("customer_id", F.expr(f"replace(customer_id, 'C', {spelt})"))
+    mended = cleaning.mended_lines(materialize(damaged), register)
+    assert largest_shuffle(mended) < 1500
+    owners = [f"C{at}" if at % 5 or at < 2000 else f"c{at}" for at in range(4000)]
+    assert by_key(mended, "customer_id") == {f"T{at}": owners[at % 4000] for at in range(12_000)}

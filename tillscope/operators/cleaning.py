@@ -42,7 +42,7 @@ def mended_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
     `changes` lists each altered value's `column`, `old_value` and `new_value`, in table order.
     """
     repairs = repairable_customer_ids(lines, customers).select("customer_id", "registered_id")
-    joined = lookup(lines, materialize(repairs), "customer_id", "left")
+    joined = lookup(lines, materialize(repairs), "customer_id", "left", sparse=True)
     mended = {"customer_id": F.coalesce("registered_id", "customer_id")}
     spellings = usual_spellings(lines)
     for name in SPELLED_FREELY:

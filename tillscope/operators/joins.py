@@ -200,5 +200,9 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is not in `unwanted`; they stay in place if those keys are few."""
-    return rows.join(_measured_keys(unwanted, key).rows, key, "left_anti")
+    """The rows whose `key` is not in `unwanted`; all or nearly all of them stay in place."""
+    keys = _measured_keys(unwanted, key)
+    if keys.few:
+        return rows.join(keys.rows, key, "left_anti")
+    doubtful, clear = sift(rows, unwanted, key, keys.number)
+    return doubtful.join(keys.rows, key, "left_anti").unionByName(clear)
