@@ -26,6 +26,7 @@ from tillscope.operators import (
     rfm,
     snapshots,
     suggestions,
+    trends,
     validation,
 )
 from tillscope.plans import loading, merging
@@ -258,3 +259,10 @@ def test_repairing_many_ids_leaves_the_sound_lines_in_place(cramped, lines, regi
     assert largest_shuffle(mended) < 1500
     owners = [f"C{at}" if at % 5 or at < 2000 else f"c{at}" for at in range(4000)]
     assert by_key(mended, "customer_id") == {f"T{at}": owners[at % 4000] for at in range(12_000)}
+
+
+def test_cohorts_do_not_broadcast_a_long_register(cramped, lines, register):
+    cohorts = trends.cohort_retention(lines, register)
+    assert "BroadcastExchange" not in plan(cohorts)
+    active = by_key(cohorts.drop("cohort_month"), "active_customers")
+    assert active == {0: 2000, 1: 2000, 2: 2000}

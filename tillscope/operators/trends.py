@@ -19,6 +19,7 @@ from tillscope.functions.lines import (
     sale_revenue,
 )
 from tillscope.functions.numbers import share, total
+from tillscope.operators.joins import join_side
 from tillscope.sources.schemas import DATE, LONG, schema_of
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -68,7 +69,7 @@ def cohort_retention(lines: DataFrame, customers: DataFrame) -> DataFrame:
         lines.where(is_sale() & is_dated())
         .groupBy("customer_id", month_start().alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
-        .join(customers.select("customer_id"), "customer_id")
+        .join(join_side(customers.select("customer_id"), "customer_id"), "customer_id")
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     )
     cells = active.groupBy("cohort", "month").agg(
