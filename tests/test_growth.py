@@ -266,3 +266,13 @@ def test_cohorts_do_not_broadcast_a_long_register(cramped, lines, register):
     assert "BroadcastExchange" not in plan(cohorts)
     active = by_key(cohorts.drop("cohort_month"), "active_customers")
     assert active == {0: 2000, 1: 2000, 2: 2000}
+
+
+def test_unmatched_keys_are_totalled_before_they_meet_a_long_register(
+    cramped, frames, lines, register
+):
+    unmatched = quality.unmatched_keys(lines, register, frames.products([product("P1")]))
+    assert "BroadcastExchange" not in plan(unmatched)
+    assert largest_shuffle(unmatched) < 13_000
+    expected = {f"C{number}": 3 for number in range(2000, 4000)}
+    assert by_key(unmatched.drop("key_type"), "line_count") == expected

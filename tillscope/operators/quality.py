@@ -98,7 +98,7 @@ def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
         .union(products.select(F.lit("product"), "product_id"))
         .toDF("key_type", "key_value")
     )
-    return used.join(known, ["key_type", "key_value"], "left_anti")
+    return _unknown(used, join_side(known, "key_value"), "key_type", "key_value")
 
 
 def with_registered_id(ids: DataFrame, customers: DataFrame) -> DataFrame:
