@@ -21,6 +21,7 @@ from tillscope.operators import (
     baskets,
     changes,
     cleaning,
+    facts,
     joins,
     quality,
     rfm,
@@ -276,3 +277,20 @@ def test_unmatched_keys_are_totalled_before_they_meet_a_long_register(
     assert largest_shuffle(unmatched) < 13_000
     expected = {f"C{number}": 3 for number in range(2000, 4000)}
     assert by_key(unmatched.drop("key_type"), "line_count") == expected
+
+
+def test_fact_rows_do_not_broadcast_a_long_register(cramped, register):
+    ordered = cramped.range(8000).selectExpr(
+        "id % 4000",
+        "1",
+        "concat('C', id % 4000)",
+        "'P1'",
+        "TIMESTAMP_NTZ '2024-01-01'",
+        "2",
+        "1.2500",
+        "false",
+        "'Web'",
+    )
+    built = facts.fact_rows(ordered.toDF(*schemas.ORDER_LINES.names), register)
+    assert "BroadcastExchange" not in plan(built) and "HashAggregate" not in plan(built)
+    assert by_key(built.groupBy("country").count(), "count") == {"Norland": 2000, None: 2000}

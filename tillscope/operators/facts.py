@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.lines import line_class, sale_revenue
 from tillscope.operators.joins import lookup
 from tillscope.sources.schemas import INT, MONEY, TEXT, TRANSACTIONS, schema_of
+from tillscope.sources.scratch import materialize
 
 ORDER_DIGITS = 10
 
@@ -46,7 +47,8 @@ def fact_rows(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
     The country is the customer's; a line of an unregistered customer stays, without one.
     """
     quantity = F.when(F.col("is_return"), -F.col("units")).otherwise(F.col("units"))
-    priced = order_lines.where(_is_priced()).distinct()
+    # A lookup in a long register reads its facts twice, first to find the hot customers.
+    priced = materialize(order_lines.where(_is_priced()).distinct())
     countries = customers.select("customer_id", "country")
     located = lookup(priced, countries, "customer_id", "left", spread_by=["order_id", "line_no"])
     return located.withColumns(
