@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import by_key, erasure, message, product, tuples
+from tests.rows import AS_OF, by_key, erasure, message, product, tuples
 from tests.test_plans import plan, shuffles
 from tillscope import session
 from tillscope.operators import (
@@ -23,6 +23,7 @@ from tillscope.operators import (
     cleaning,
     facts,
     joins,
+    purchases,
     quality,
     rfm,
     snapshots,
@@ -294,3 +295,9 @@ def test_fact_rows_do_not_broadcast_a_long_register(cramped, register):
     built = facts.fact_rows(ordered.toDF(*schemas.ORDER_LINES.names), register)
     assert "BroadcastExchange" not in plan(built) and "HashAggregate" not in plan(built)
     assert by_key(built.groupBy("country").count(), "count") == {"Norland": 2000, None: 2000}
+
+
+def test_purchase_intervals_do_not_broadcast_a_long_register(cramped, lines, register):
+    rhythm = purchases.purchase_intervals(lines, register, AS_OF)
+    assert "BroadcastExchange" not in plan(rhythm)
+    assert by_key(rhythm, "median_gap_days") == {f"C{number}": 40 for number in range(2000)}

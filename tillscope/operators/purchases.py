@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_dated, is_sale
-from tillscope.operators.joins import tasks_needed
+from tillscope.operators.joins import join_side, tasks_needed
 from tillscope.operators.ranking import preceding_in_window, with_preceding
 
 
@@ -22,7 +22,7 @@ def purchase_intervals(lines: DataFrame, customers: DataFrame, as_of: date) -> D
         lines.where(is_sale() & is_dated())
         .select("customer_id", F.col("transaction_date").alias("day"))
         .distinct()
-        .join(customers.select("customer_id"), "customer_id")
+        .join(join_side(customers.select("customer_id"), "customer_id"), "customer_id")
     )
     previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     rhythm = (
