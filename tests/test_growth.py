@@ -35,7 +35,7 @@ from tillscope.plans import loading, merging
 from tillscope.plans.erasure import erase_customers
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
-from tillscope.sources.text_formats import read_raw_csv
+from tillscope.sources.text_formats import read_raw_csv, write_csv
 
 
 @pytest.fixture
@@ -301,3 +301,14 @@ def test_purchase_intervals_do_not_broadcast_a_long_register(cramped, lines, reg
     rhythm = purchases.purchase_intervals(lines, register, AS_OF)
     assert "BroadcastExchange" not in plan(rhythm)
     assert by_key(rhythm, "median_gap_days") == {f"C{number}": 40 for number in range(2000)}
+
+
+def test_a_csv_load_stores_its_lines_without_a_shuffle(frames, store, tmp_path, lines, register):
+    catalogue = frames.products([product("P1")])
+    for name, rows in zip(schemas.RETAIL, (lines, register, catalogue), strict=True):
+        write_csv(rows, str(tmp_path / "inputs" / f"{name}.csv"))
+    with each_write(largest_shuffle) as moved:
+        loading.load_csv_inputs(store, str(tmp_path / "inputs"))
+    assert moved == [0, 0, 0]
+    assert sorted(tables.read_transactions(store).collect()) == sorted(lines.collect())
+    assert tables.read_transactions(store, ["2024-02"]).count() == 4000

@@ -95,12 +95,14 @@ def load_csv_inputs(store: Store, folder: str) -> dict[str, Audit]:
     """Replace all three tables from `transactions.csv`, `customers.csv` and `products.csv`.
 
     The text is parsed only once: it is written to the store unpublished, audited there, and made
-    visible if it is faultless. Otherwise `LoadRefused` is raised.
+    visible if it is faultless. Otherwise `LoadRefused` is raised. Lines are stored by the task that
+    parses them, so a month gets a file from each split of the input that has lines in it.
     """
-    changes = [
-        tables.loaded(name, validation.typed(raw, schemas.RETAIL[name], COLUMN_DIGITS))
+    typed = {
+        name: validation.typed(raw, schemas.RETAIL[name], COLUMN_DIGITS)
         for name, raw in read_extracts(store.spark, folder).items()
-    ]
+    }
+    changes = [tables.loaded(name, rows, in_place=True) for name, rows in typed.items()]
     staged = store.stage(*changes)
     audits = _require_clean({change.table.name: store.preview(change) for change in staged})
     store.publish(staged)

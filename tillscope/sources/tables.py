@@ -7,6 +7,7 @@ from a late old message. An erased customer leaves only such a marker, in a part
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,14 @@ def copies(name: str) -> Table:
     return Table(f"{name}_copies", schema_of(schemas.RETAIL[name][:1], source_rows=LONG))
 
 
-def loaded(name: str, rows: DataFrame, partitions: Collection[str] | None = None) -> Change:
-    """The change that replaces a retail table, or partitions of it, with bulk-loaded rows."""
-    table = RETAIL[name]
+def loaded(
+    name: str, rows: DataFrame, partitions: Collection[str] | None = None, in_place: bool = False
+) -> Change:
+    """The change that replaces a retail table, or partitions of it, with bulk-loaded rows.
+
+    With `in_place` nothing is shuffled, and each task writes a file for every partition it meets.
+    """
+    table = replace(RETAIL[name], rebalance=False) if in_place else RETAIL[name]
     feed_only = [field for field in table.schema if field not in schemas.RETAIL[name].fields]
     blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in feed_only]
     return table.replace(rows.select(*schemas.RETAIL[name].names, *blanks), partitions)
