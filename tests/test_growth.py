@@ -312,3 +312,12 @@ def test_a_csv_load_stores_its_lines_without_a_shuffle(frames, store, tmp_path,
     assert moved == [0, 0, 0]
     assert sorted(tables.read_transactions(store).collect()) == sorted(lines.collect())
     assert tables.read_transactions(store, ["2024-02"]).count() == 4000
+
+
+def test_metrics_broadcast_only_a_short_register(cramped, lines, register):
+    short = materialize(every(20, register, "customer_id"))
+    assert "BroadcastExchange" in plan(rfm.rfm_metrics(lines, short, AS_OF))
+    metrics = rfm.rfm_metrics(lines, register, AS_OF)
+    assert "BroadcastExchange" not in plan(metrics)
+    expected = {f"C{number}": ("Norland", 3) for number in range(2000)}
+    assert by_key(metrics, "country", "frequency") == expected

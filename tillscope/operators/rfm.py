@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_return, is_sale, sale_revenue
 from tillscope.functions.numbers import mean, percent, ratio, share, total
+from tillscope.operators.joins import join_side
 from tillscope.operators.ranking import value_order, with_preceding
 from tillscope.sources.schemas import RFM_METRICS
 from tillscope.sources.scratch import materialize
@@ -72,7 +73,8 @@ def with_features(totals: DataFrame, as_of: date | Column) -> DataFrame:
 
 def metrics_from_totals(totals: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The metrics of the registered buyers among `totals`, with their own country."""
-    return with_features(totals, as_of).join(customers, "customer_id").select(RFM_METRICS.names)
+    register = join_side(customers, "customer_id")
+    return with_features(totals, as_of).join(register, "customer_id").select(RFM_METRICS.names)
 
 
 def rfm_metrics(lines: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
