@@ -33,6 +33,7 @@ from tillscope.operators import (
 )
 from tillscope.plans import loading, merging
 from tillscope.plans.erasure import erase_customers
+from tillscope.queries import segmentation
 from tillscope.sources import schemas, tables
 from tillscope.sources.scratch import materialize
 from tillscope.sources.text_formats import read_raw_csv, write_csv
@@ -321,3 +322,12 @@ def test_metrics_broadcast_only_a_short_register(cramped, lines, register):
     assert "BroadcastExchange" not in plan(metrics)
     expected = {f"C{number}": ("Norland", 3) for number in range(2000)}
     assert by_key(metrics, "country", "frequency") == expected
+
+
+def test_country_segments_do_not_broadcast_a_long_register(cramped, tmp_path, lines, register):
+    lines.write.parquet(str(tmp_path / "retail_transactions.parquet"))
+    register.write.parquet(str(tmp_path / "retail_customers.parquet"))
+    with each_write(plan) as plans:
+        segmented = segmentation.country_segments(cramped, str(tmp_path))
+    assert "Join" in plans[0] and "BroadcastExchange" not in plans[0]
+    assert segmented.where("segment = global_segment").count() == 2000
